@@ -111,36 +111,41 @@ def _parse_batches(keep: list[str], arrow_schema: pa.Schema):
     return run
 
 
-def parse_documents(files: DataFrame) -> DataFrame:
-    """Parse the ``content`` of every row into ``doc`` (see ``xmldoc.DOCUMENT``); drops ``content``.
+def parse_documents(files: DataFrame, keep_content: bool = False) -> DataFrame:
+    """Parse the ``content`` of every row into ``doc`` (see ``xmldoc.DOCUMENT``).
 
-    Malformed files are rows with ``doc.well_formed = false``, never failures.
+    ``content`` is dropped unless ``keep_content``.  Malformed files are rows with
+    ``doc.well_formed = false``, never failures.
     """
-    keep = [f.name for f in files.schema.fields if f.name != "content"]
-    out_schema = T.StructType([f for f in files.schema.fields if f.name != "content"]
-                              + [T.StructField("doc", DOCUMENT)])
+    fields = [f for f in files.schema.fields if keep_content or f.name != "content"]
+    keep = [f.name for f in fields]
+    out_schema = T.StructType(fields + [T.StructField("doc", DOCUMENT)])
     arrow_schema = to_arrow_schema(out_schema)
     return files.mapInArrow(_parse_batches(keep, arrow_schema), out_schema)
 
 
-def xml_documents(files: DataFrame, base: str, roots: Sequence[str] | None = None) -> DataFrame:
+def xml_documents(files: DataFrame, base: str, roots: Sequence[str] | None = None,
+                  keep_content: bool = False) -> DataFrame:
     """Parsed XML files (lower-cased name ending in .xml) under ``base``, optionally only some roots."""
     laid = with_layout(files, base).filter(F.lower(F.col("name")).endswith(".xml"))
     if roots is not None:
         laid = laid.filter(F.col("root").isin(*roots))
-    return parse_documents(laid.select("path", "root", "work", "name", "depth", "content"))
+    return parse_documents(laid.select("path", "root", "work", "name", "depth", "content"), keep_content)
 
 
-def page_documents(files: DataFrame, base: str, roots: Sequence[str] = PAGE_ROOTS) -> DataFrame:
+def page_documents(files: DataFrame, base: str, roots: Sequence[str] = PAGE_ROOTS,
+                   keep_content: bool = False) -> DataFrame:
     """PAGE files under the given roots: well-formed XML whose root element is PcGts.
 
-    Columns: path, variant (the root folder), work, page_key (name without .xml), page (struct).
+    Columns: path, variant (the root folder), work, name, page_key (name without .xml), page
+    (struct) and, with ``keep_content``, content.
     """
-    docs = xml_documents(files, base, roots)
+    docs = xml_documents(files, base, roots, keep_content)
+    extra = ["content"] if keep_content else []
     return (docs.filter(F.col("doc.well_formed") & (F.col("doc.root") == "PcGts"))
-            .select("path", F.col("root").alias("variant"), "work",
+            .select("path", F.col("root").alias("variant"), "work", "name",
                     F.regexp_replace("name", r"(?i)\.xml$", "").alias("page_key"),
-                    F.col("doc.page").alias("page")))
+                    F.col("doc.page").alias("page"), *extra))
 
 
 def parse_points(points: Column) -> Column:
