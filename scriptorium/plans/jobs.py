@@ -12,8 +12,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scriptorium.operators import alignment, conversion, layout, models, rates
+from scriptorium.operators import alignment, blocks, conversion, datasets, layout, line_images, models, rates
 from scriptorium.plans import conversion as conversion_runs
+from scriptorium.plans import datasets as dataset_runs
 from scriptorium.session import run_folder
 from scriptorium.sources.tables import read_table
 
@@ -124,6 +125,18 @@ def character_performance(spark: SparkSession, tables: str, top_n: int = 20, min
     return alignment.character_performance(_recognitions(spark, tables), top_n, min_occurrences)
 
 
+def block_error_rates(spark: SparkSession, tables: str) -> DataFrame:
+    return blocks.block_error_rates(_recognitions(spark, tables))
+
+
+def error_by_length(spark: SparkSession, tables: str, bins: int = 10) -> DataFrame:
+    return blocks.error_by_length(_recognitions(spark, tables), bins)
+
+
+def legacy_evaluation(spark: SparkSession, tables: str) -> DataFrame:
+    return blocks.legacy_evaluation(_recognitions(spark, tables))
+
+
 # Model cards -----------------------------------------------------------------------------
 
 def read_model_history(spark: SparkSession, tables: str) -> DataFrame:
@@ -245,3 +258,64 @@ def convert_corpus_alto(spark: SparkSession, tables: str, root: str = DEFAULT_RO
     target, work_dir = _folders(spark, "convert_corpus_alto", target, work_dir)
     return conversion_runs.convert_corpus(spark, _files(spark, tables), root, target, work_dir,
                                           with_alto=True)["alto"]
+
+
+# Line datasets ---------------------------------------------------------------------------
+
+def _lines(spark: SparkSession, tables: str) -> DataFrame:
+    return read_table(spark, tables, "line_records")
+
+
+def read_line_dataset(spark: SparkSession, tables: str, split: str | None = None) -> DataFrame:
+    return datasets.read_line_dataset(_lines(spark, tables), split)
+
+
+def filter_split(spark: SparkSession, tables: str, split: str = "validation", dataset: str | None = None) -> DataFrame:
+    return datasets.filter_split(_lines(spark, tables), split, dataset)
+
+
+def sample_lines(spark: SparkSession, tables: str, n: int = 3, seed: int = 0) -> DataFrame:
+    return datasets.sample_lines(_lines(spark, tables), n, seed)
+
+
+def dataset_profile(spark: SparkSession, tables: str) -> DataFrame:
+    return datasets.dataset_profile(_lines(spark, tables), read_table(spark, tables, "dataset_meta"))
+
+
+def explore_dataset(spark: SparkSession, tables: str, n: int = 3, seed: int = 0) -> DataFrame:
+    return dataset_runs.explore_dataset(_lines(spark, tables), read_table(spark, tables, "dataset_meta"),
+                                        n, seed)["samples"]
+
+
+def dataset_alphabet(spark: SparkSession, tables: str) -> DataFrame:
+    return datasets.dataset_alphabet(_lines(spark, tables))
+
+
+def approx_distinct_words(spark: SparkSession, tables: str) -> DataFrame:
+    return datasets.approx_distinct_words(_lines(spark, tables))
+
+
+def normalize_text(spark: SparkSession, tables: str, rule_set: str = "diplomatic_to_normal") -> DataFrame:
+    return datasets.normalize_text(_lines(spark, tables), read_table(spark, tables, "norm_rules"), rule_set)
+
+
+def prepare_line_images(spark: SparkSession, tables: str, height: int = 48) -> DataFrame:
+    return datasets.prepare_line_images(_lines(spark, tables), height)
+
+
+def batch_lines(spark: SparkSession, tables: str, batch_size: int = 8) -> DataFrame:
+    return datasets.batch_lines(_lines(spark, tables), batch_size)
+
+
+def write_line_dataset(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
+    folder = folder or run_folder(spark, "write_line_dataset") + "/shards"
+    return dataset_runs.write_line_dataset(spark, _lines(spark, tables), folder)
+
+
+def extract_line_images(spark: SparkSession, tables: str, base: str = EXPORT_BASE) -> DataFrame:
+    return line_images.extract_line_images(_files(spark, tables), base)
+
+
+def build_line_dataset(spark: SparkSession, tables: str, base: str = EXPORT_BASE, folder: str | None = None) -> DataFrame:
+    folder = folder or run_folder(spark, "build_line_dataset") + "/shards"
+    return dataset_runs.build_line_dataset(spark, _files(spark, tables), base, folder)
