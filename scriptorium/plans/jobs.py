@@ -16,6 +16,8 @@ from scriptorium.operators import alignment, blocks, conversion, datasets, layou
 from scriptorium.plans import conversion as conversion_runs
 from scriptorium.plans import datasets as dataset_runs
 from scriptorium.session import run_folder
+from scriptorium.streaming import conversion as conversion_stream
+from scriptorium.streaming import recognitions as recognition_stream
 from scriptorium.sources.tables import read_table
 
 # Folder under which the export roots (abbreviated, expanded, repolygonized, alto_export) were
@@ -319,3 +321,39 @@ def extract_line_images(spark: SparkSession, tables: str, base: str = EXPORT_BAS
 def build_line_dataset(spark: SparkSession, tables: str, base: str = EXPORT_BASE, folder: str | None = None) -> DataFrame:
     folder = folder or run_folder(spark, "build_line_dataset") + "/shards"
     return dataset_runs.build_line_dataset(spark, _files(spark, tables), base, folder)
+
+
+# Streams ---------------------------------------------------------------------------------
+
+def _stream_folders(spark: SparkSession, name: str, state_dir: str | None, checkpoint_dir: str | None) -> tuple[str, str]:
+    run = run_folder(spark, name) if state_dir is None or checkpoint_dir is None else None
+    return state_dir or f"{run}/state", checkpoint_dir or f"{run}/checkpoint"
+
+
+def upsert_recognitions(spark: SparkSession, tables: str, state_dir: str | None = None,
+                        checkpoint_dir: str | None = None) -> DataFrame:
+    state_dir, checkpoint_dir = _stream_folders(spark, "upsert_recognitions", state_dir, checkpoint_dir)
+    source = recognition_stream.table_stream(spark, f"{tables.rstrip('/')}/recognitions.parquet")
+    return recognition_stream.upsert_recognitions(spark, source, state_dir, checkpoint_dir)
+
+
+def leaderboard_stream(spark: SparkSession, tables: str, state_dir: str | None = None,
+                       checkpoint_dir: str | None = None) -> DataFrame:
+    state_dir, checkpoint_dir = _stream_folders(spark, "leaderboard_stream", state_dir, checkpoint_dir)
+    source = recognition_stream.table_stream(spark, f"{tables.rstrip('/')}/recognitions.parquet")
+    return recognition_stream.leaderboard_stream(spark, source, state_dir, checkpoint_dir)
+
+
+def daily_error_stream(spark: SparkSession, tables: str, state_dir: str | None = None,
+                       checkpoint_dir: str | None = None) -> DataFrame:
+    state_dir, checkpoint_dir = _stream_folders(spark, "daily_error_stream", state_dir, checkpoint_dir)
+    source = recognition_stream.table_stream(spark, f"{tables.rstrip('/')}/recognitions.parquet")
+    return recognition_stream.daily_error_stream(spark, source, state_dir, checkpoint_dir)
+
+
+def convert_corpus_stream(spark: SparkSession, tables: str, root: str = DEFAULT_ROOT, target: str | None = None,
+                          state_dir: str | None = None, checkpoint_dir: str | None = None) -> DataFrame:
+    state_dir, checkpoint_dir = _stream_folders(spark, "convert_corpus_stream", state_dir, checkpoint_dir)
+    target = target or f"{state_dir.rsplit('/', 1)[0]}/published"
+    source = recognition_stream.table_stream(spark, f"{tables.rstrip('/')}/corpus_files.parquet")
+    return conversion_stream.convert_corpus_stream(spark, source, root, target, state_dir, checkpoint_dir)
