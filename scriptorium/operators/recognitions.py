@@ -14,16 +14,28 @@ from pyspark.sql import functions as F
 KEY = ["model", "dataset", "sample_id"]
 
 
+def scoring_partitions(df: DataFrame) -> int:
+    """Partitions for CPU-heavy per-line work: at least the shuffle setting and the cluster's cores.
+
+    Edit distances and alignments cost far more CPU than their bytes suggest, so the partition
+    count is pinned instead of letting adaptive execution merge small shuffle outputs into a
+    single task.
+    """
+    spark = df.sparkSession
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
 def current_recognitions(recognitions: DataFrame, with_versions: bool = False) -> DataFrame:
     """One row per (model, dataset, sample_id): the latest run of that line.
 
-    A ranking window partitioned by the key; Spark plans the ``row_number() = 1`` filter as a
-    window group limit, so each task keeps one row per key before the shuffle finishes the pick.
+    Rows are hash-partitioned by the key (the one shuffle; the ranking window reuses it) into
+    ``scoring_partitions`` partitions, so the per-line scoring that follows runs on every core.
     ``with_versions`` adds ``n_versions``, the number of stored rows carrying the key.
     """
     order = Window.partitionBy(*KEY).orderBy(
         F.col("predicted_at").desc(), F.col("prediction").isNull().asc(), F.col("prediction").asc())
-    ranked = recognitions.withColumn("_rank", F.row_number().over(order))
+    spread = recognitions.repartition(scoring_partitions(recognitions), *KEY)
+    ranked = spread.withColumn("_rank", F.row_number().over(order))
     if with_versions:
         ranked = ranked.withColumn("n_versions", F.count(F.lit(1)).over(Window.partitionBy(*KEY)).cast("int"))
     return ranked.filter(F.col("_rank") == 1).drop("_rank")
