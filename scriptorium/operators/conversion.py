@@ -267,3 +267,19 @@ def export_alto(files: DataFrame, base: str) -> DataFrame:
 __all__ = ["scan_work_files", "detect_page_xml", "match_images", "strip_vendor_metadata", "convert_page_version",
            "assign_page_ids", "work_summary", "run_summary", "export_alto", "conversion_plan", "summarise_works",
            "summarise_run", "alto_document", "image_matches", "clean_files", "with_layout"]
+
+
+# Reference SQL (DuckDB) for the default listing, over corpus_files registered under its name.
+SCAN_WORK_FILES_SQL = """
+SELECT path, split_part(rel, '/', 1) AS work, name,
+       CASE WHEN contains(name, '.') THEN regexp_extract(name, '^(.*)\\.[^.]*$', 1) ELSE name END AS stem,
+       CASE WHEN lower(name) SIMILAR TO '.*\\.(jpg|jpeg|tif|tiff)' THEN 'image' ELSE 'xml' END AS kind,
+       length AS size
+FROM (SELECT *, substr(path, length('file:/data/htr/abbreviated/') + 1) AS rel,
+             regexp_extract(path, '([^/]*)$', 1) AS name
+      FROM corpus_files WHERE starts_with(path, 'file:/data/htr/abbreviated/'))
+WHERE contains(rel, '/')
+  AND NOT (contains(lower(name), 'doc.xml') OR contains(lower(name), 'temp')
+           OR contains(lower(name), 'metadata.xml') OR contains(lower(name), 'config.xml'))
+  AND lower(name) SIMILAR TO '.*\\.(jpg|jpeg|tif|tiff|xml)'
+"""

@@ -229,3 +229,40 @@ def batch_lines(line_records: DataFrame, batch_size: int = 8) -> DataFrame:
     return batched.select(
         "shard", "batch_no", (F.row_number().over(order) - 1).cast("int").alias("pos"), "sample_id", "true_width",
         F.max("true_width").over(batch).alias("padded_width"), F.max("_height").over(batch).alias("padded_height"))
+
+
+# Reference SQL (DuckDB) for the dataset queries, over tables registered under their names.
+FILTER_SPLIT_SQL = """
+SELECT sample_id, dataset, lines.text AS text, train, validation, test FROM line_records WHERE validation
+"""
+
+SAMPLE_LINES_SQL = """
+SELECT split, rank::INTEGER AS rank, sample_id, dataset, text FROM (
+  SELECT *, row_number() OVER (PARTITION BY split ORDER BY md5('0:' || sample_id::VARCHAR), sample_id) AS rank
+  FROM (SELECT sample_id, dataset, lines.text AS text, 'train' AS split FROM line_records WHERE train
+        UNION ALL SELECT sample_id, dataset, lines.text, 'validation' FROM line_records WHERE validation
+        UNION ALL SELECT sample_id, dataset, lines.text, 'test' FROM line_records WHERE test)) WHERE rank <= 3
+"""
+
+EXPLORE_DATASET_SQL = """
+SELECT dataset, split, rank::INTEGER AS rank, sample_id, text, im_bytes FROM (
+  SELECT *, row_number() OVER (PARTITION BY dataset, split ORDER BY md5('0:' || sample_id::VARCHAR), sample_id) AS rank
+  FROM (SELECT sample_id, dataset, lines.text AS text, octet_length(lines.im)::INTEGER AS im_bytes, 'train' AS split
+        FROM line_records WHERE train
+        UNION ALL SELECT sample_id, dataset, lines.text, octet_length(lines.im)::INTEGER, 'validation'
+        FROM line_records WHERE validation
+        UNION ALL SELECT sample_id, dataset, lines.text, octet_length(lines.im)::INTEGER, 'test'
+        FROM line_records WHERE test)) WHERE rank <= 3
+"""
+
+DATASET_ALPHABET_SQL = """
+SELECT dataset, ch AS char, count(*) AS n
+FROM (SELECT dataset, unnest(string_split(lines.text, '')) AS ch FROM line_records
+      WHERE lines.text IS NOT NULL AND lines.text <> '')
+GROUP BY ALL
+"""
+
+APPROX_DISTINCT_WORDS_EXACT_SQL = """
+SELECT dataset, count(DISTINCT w) AS distinct_words, count(*) AS n_words
+FROM (SELECT dataset, unnest(regexp_extract_all(lines.text, '\\S+')) AS w FROM line_records) GROUP BY dataset
+"""

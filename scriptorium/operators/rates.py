@@ -185,3 +185,57 @@ def best_checkpoint(recognitions: DataFrame, line_records: DataFrame, last_accur
               .filter(F.col("_rank") == 1))
     return (ranked.join(last_accuracy, "model", "left")
             .select("family", F.col("model").alias("best_model"), "accuracy", "n_models", "last_accuracy"))
+
+
+# Reference SQL (DuckDB) for the rates above, over tables registered under their names.  DuckDB
+# measures edit distance in bytes, so each pair's distinct code points are first mapped onto
+# single ASCII characters; pairs with more than 127 distinct characters are out of its reach.
+CURRENT_ROWS_SQL = """
+current_rows AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY model, dataset, sample_id
+                                 ORDER BY predicted_at DESC, prediction IS NULL, prediction) AS rn
+    FROM recognitions) WHERE rn = 1),
+ascii AS (SELECT string_agg(chr(i::INTEGER), '' ORDER BY i) AS codes FROM range(1, 128) t(i)),
+scored AS (
+  SELECT c.*, length(ground_truth) AS chars,
+         levenshtein(translate(ground_truth, m, substr(a.codes, 1, length(m))),
+                     translate(prediction, m, substr(a.codes, 1, length(m)))) AS edits
+  FROM (SELECT *, array_to_string(list_distinct(string_split(ground_truth || prediction, '')), '') AS m
+        FROM current_rows WHERE prediction IS NOT NULL) c, ascii a)
+"""
+
+LINE_ERROR_RATES_SQL = "WITH " + CURRENT_ROWS_SQL + """
+SELECT model, dataset, sample_id, chars::INTEGER AS chars, edits::INTEGER AS edits,
+       CASE WHEN chars = 0 THEN 0.0 ELSE edits / chars END AS cer
+FROM scored
+"""
+
+CHAR_ACCURACY_SQL = "WITH " + CURRENT_ROWS_SQL + """
+, sums AS (SELECT model, count(*) AS n_lines, sum(chars)::BIGINT AS chars, sum(edits)::BIGINT AS edits
+           FROM scored GROUP BY model),
+failed AS (SELECT model, count(*) FILTER (WHERE prediction IS NULL) AS n_failed FROM current_rows GROUP BY model)
+SELECT f.model, coalesce(s.n_lines, 0) AS n_lines, f.n_failed, coalesce(s.chars, 0) AS chars,
+       coalesce(s.edits, 0) AS edits, s.edits / nullif(s.chars, 0) AS cer, 1 - s.edits / nullif(s.chars, 0) AS accuracy
+FROM failed f LEFT JOIN sums s USING (model)
+"""
+
+RECOGNITION_FAILURES_SQL = "WITH " + CURRENT_ROWS_SQL + """
+SELECT model, coalesce(error, 'unknown') AS error, count(*) AS n_failed,
+       min(predicted_at) AS first_at, max(predicted_at) AS last_at
+FROM current_rows WHERE prediction IS NULL GROUP BY ALL
+"""
+
+WORST_SAMPLES_SQL = "WITH " + CURRENT_ROWS_SQL + """
+SELECT model, rank::INTEGER AS rank, dataset, sample_id, ground_truth, prediction, cer FROM (
+  SELECT *, CASE WHEN chars = 0 THEN 0.0 ELSE edits / chars END AS cer,
+         row_number() OVER (PARTITION BY model ORDER BY CASE WHEN chars = 0 THEN 0.0 ELSE edits / chars END DESC,
+                            dataset, sample_id) AS rank
+  FROM scored) WHERE rank <= 5
+"""
+
+SAMPLES_WITH_TEXT_SQL = "WITH " + CURRENT_ROWS_SQL + """
+SELECT model, rank::INTEGER AS rank, dataset, sample_id, ground_truth, prediction FROM (
+  SELECT *, row_number() OVER (PARTITION BY model ORDER BY dataset, sample_id) AS rank
+  FROM current_rows WHERE prediction IS NOT NULL AND contains(ground_truth, 'am')) WHERE rank <= 5
+"""
