@@ -33,7 +33,11 @@ def region_type(type_attr: Column, custom: Column) -> Column:
 
 def read_page_layouts(files: DataFrame, base: str) -> DataFrame:
     """One row per PAGE file: header, image, size, counts and reading order."""
-    pages = page_documents(files, base)
+    return layouts_of(page_documents(files, base))
+
+
+def layouts_of(pages: DataFrame) -> DataFrame:
+    """``read_page_layouts`` over already parsed PAGE files (see ``sources.corpus.page_documents``)."""
     order = F.transform(F.array_sort("page.reading_order"), lambda r: r["region_ref"])
     return pages.select(
         "variant", "work", "page_key", "path",
@@ -52,7 +56,12 @@ def _regions(pages: DataFrame) -> DataFrame:
 
 def read_page_lines(files: DataFrame, base: str) -> DataFrame:
     """One row per TextLine with its region, positions, polygon, baseline and exact text."""
-    regions = _regions(page_documents(files, base))
+    return lines_of(page_documents(files, base))
+
+
+def lines_of(pages: DataFrame) -> DataFrame:
+    """``read_page_lines`` over already parsed PAGE files."""
+    regions = _regions(pages)
     return (regions
             .select("path", "variant", "work", "page_key", F.col("region.region_id").alias("region_id"),
                     F.col("region_pos").cast("int").alias("region_pos"),
@@ -81,7 +90,12 @@ def _page_types(page: Column) -> Column:
 
 def region_boxes(files: DataFrame, base: str) -> DataFrame:
     """One row per TextRegion: box, type and the page-level tag number of that type."""
-    pages = page_documents(files, base).withColumn("types", _page_types(F.col("page")))
+    return boxes_of(page_documents(files, base))
+
+
+def boxes_of(pages: DataFrame) -> DataFrame:
+    """``region_boxes`` over already parsed PAGE files."""
+    pages = pages.withColumn("types", _page_types(F.col("page")))
     regions = pages.select("path", "types", F.posexplode("page.regions").alias("region_pos", "region"))
     rtype = region_type(F.col("region.type_attr"), F.col("region.custom"))
     b = box(parse_points(F.col("region.points")))

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from scriptorium.operators import alignment, blocks, conversion, datasets, layout, line_images, models, rates
 from scriptorium.plans import conversion as conversion_runs
+from scriptorium.plans import corpus as corpus_runs
 from scriptorium.plans import datasets as dataset_runs
 from scriptorium.session import run_folder
 from scriptorium.streaming import conversion as conversion_stream
@@ -207,6 +208,11 @@ def export_alto(spark: SparkSession, tables: str, base: str = EXPORT_BASE) -> Da
     return conversion.export_alto(_files(spark, tables), base)
 
 
+def load_corpus_tables(spark: SparkSession, tables: str, base: str = EXPORT_BASE, folder: str | None = None) -> DataFrame:
+    folder = folder or run_folder(spark, "load_corpus_tables") + "/tables"
+    return corpus_runs.load_corpus_tables(spark, _files(spark, tables), base, folder)
+
+
 # Corpus conversion -----------------------------------------------------------------------
 
 def scan_work_files(spark: SparkSession, tables: str, root: str = DEFAULT_ROOT) -> DataFrame:
