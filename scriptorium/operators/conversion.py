@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 from scriptorium.functions.markup import (LATEST_PAGE_VERSION, alto_points, attr, convert_page_text,
                                           metadata_text, number_text, page_version, set_root_attribute,
                                           xml_escape, ALTO_NAMESPACE)
+from scriptorium.functions.partitioning import spread_for_cpu
 from scriptorium.functions.xmlclean import strip_vendor
 from scriptorium.operators.layout import _page_types, box, region_type
 from scriptorium.sources.corpus import listed_files, page_documents, parse_documents, parse_points, with_layout
@@ -110,7 +111,7 @@ def clean_files(xml: DataFrame) -> DataFrame:
     from pyspark.sql.pandas.types import to_arrow_schema
     keep = [f.name for f in xml.schema.fields]
     schema = T.StructType(xml.schema.fields + [T.StructField("cleaning", CLEANED)])
-    return xml.mapInArrow(_clean_batches(keep, to_arrow_schema(schema)), schema)
+    return spread_for_cpu(xml).mapInArrow(_clean_batches(keep, to_arrow_schema(schema)), schema)
 
 
 def strip_vendor_metadata(files: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from scriptorium.functions.images import decode_image, image_header, resize_lanczos, scaled_width, to_grey
 from scriptorium.functions.ordinal import group_ordinal
+from scriptorium.functions.partitioning import spread_for_cpu
 from scriptorium.functions.text import WORD_PATTERN, words
 
 SPLITS = ("train", "validation", "test")
@@ -209,7 +210,7 @@ def _prepare_batches(height: int):
 def prepare_line_images(line_records: DataFrame, height: int = 48) -> DataFrame:
     """Grey, Lanczos-resized to ``height`` (aspect kept), scaled to 0-1: sizes and mean per valid image."""
     valid = line_records.filter(image_header(F.col("lines.im"))["ok"]).select("sample_id", F.col("lines.im").alias("im"))
-    return valid.mapInArrow(_prepare_batches(height), PREPARED)
+    return spread_for_cpu(valid).mapInArrow(_prepare_batches(height), PREPARED)
 
 
 def batch_lines(line_records: DataFrame, batch_size: int = 8) -> DataFrame:

@@ -11,18 +11,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from scriptorium.functions.partitioning import cpu_partitions
+
 KEY = ["model", "dataset", "sample_id"]
 
 
 def scoring_partitions(df: DataFrame) -> int:
-    """Partitions for CPU-heavy per-line work: at least the shuffle setting and the cluster's cores.
+    """Partitions for CPU-heavy per-line work.
 
     Edit distances and alignments cost far more CPU than their bytes suggest, so the partition
     count is pinned instead of letting adaptive execution merge small shuffle outputs into a
     single task.
     """
-    spark = df.sparkSession
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    return cpu_partitions(df)
 
 
 def current_recognitions(recognitions: DataFrame, with_versions: bool = False) -> DataFrame:

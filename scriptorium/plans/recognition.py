@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from scriptorium.functions.images import decode_image, resize_lanczos, scaled_width, to_grey
+from scriptorium.functions.partitioning import spread_for_cpu
 from scriptorium.operators import alignment, rates
 
 Predict = Callable[[list[np.ndarray]], list[str]]
@@ -94,7 +95,7 @@ def recognize_lines(samples: DataFrame, recognisers: Mapping[str, RecogniserFact
     if not recognisers:
         raise ValueError("no recognisers given")
     rows = samples.select("sample_id", "dataset", F.col("lines.text").alias("text"), F.col("lines.im").alias("im"))
-    return rows.mapInArrow(_recognise(dict(recognisers), batch_size, height), PREDICTIONS)
+    return spread_for_cpu(rows).mapInArrow(_recognise(dict(recognisers), batch_size, height), PREDICTIONS)
 
 
 def evaluate_models(spark: SparkSession, line_records: DataFrame, recognisers: Mapping[str, RecogniserFactory],

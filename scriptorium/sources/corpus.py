@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from scriptorium.functions.partitioning import spread_for_cpu
 from scriptorium.functions.xmldoc import DOCUMENT, parse_document
 
 # Lower-cased substrings that exclude a file from a conversion listing.
@@ -121,7 +122,7 @@ def parse_documents(files: DataFrame, keep_content: bool = False) -> DataFrame:
     keep = [f.name for f in fields]
     out_schema = T.StructType(fields + [T.StructField("doc", DOCUMENT)])
     arrow_schema = to_arrow_schema(out_schema)
-    return files.mapInArrow(_parse_batches(keep, arrow_schema), out_schema)
+    return spread_for_cpu(files).mapInArrow(_parse_batches(keep, arrow_schema), out_schema)
 
 
 def xml_documents(files: DataFrame, base: str, roots: Sequence[str] | None = None,
