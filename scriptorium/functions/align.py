@@ -7,8 +7,10 @@ else an insertion.  Texts are compared by code point.
 Many pairs are aligned at once: pairs of similar size are stacked into a NumPy block and the table
 is filled row by row for the whole block, using the identity
 ``D[i][j] = min_k<=j (T[k] + j - k)`` to resolve the left-neighbour dependency with one
-cumulative minimum.  Only a one-byte choice per cell is kept for the traceback.  A common suffix is
-cut first: equal last characters are always matched on the diagonal, so the traceback is unchanged.
+cumulative minimum.  Only the diagonal band |i - j| <= w is filled, which is exact once the
+distance found is at most w (otherwise the pair is redone with w set to that upper bound), and
+only a one-byte choice per cell is kept for the traceback.  A common suffix is cut first: equal
+last characters are always matched on the diagonal, so the traceback is unchanged.
 """
 
 from __future__ import annotations
@@ -83,8 +85,152 @@ def _align_block(gs: list[np.ndarray], ps: list[np.ndarray]) -> list[tuple[np.nd
     return [(sg[:lengths[k], k][::-1], sp[:lengths[k], k][::-1]) for k in range(b)]
 
 
-def align_many(truths: list[str], predictions: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Alignments of many pairs as (truth code points or -1, predicted code points or -1)."""
+INF = 1 << 40
+
+
+def bit_parallel_distance(a: np.ndarray, b: np.ndarray) -> int:
+    """Unit-cost edit distance of two code-point arrays (Myers, JACM 1999), with the columns of
+    the table held as bits of Python integers, so a long line costs len(b) word-parallel steps."""
+    m = len(a)
+    if m == 0:
+        return len(b)
+    peq: dict[int, int] = {}
+    for i, c in enumerate(a.tolist()):
+        peq[c] = peq.get(c, 0) | (1 << i)
+    mask = (1 << m) - 1
+    high = 1 << (m - 1)
+    pv, mv, score = mask, 0, m
+    for c in b.tolist():
+        eq = peq.get(c, 0)
+        xv = eq | mv
+        xh = (((eq & pv) + pv) ^ pv) | eq
+        ph = mv | (~(xh | pv) & mask)
+        mh = pv & xh
+        if ph & high:
+            score += 1
+        elif mh & high:
+            score -= 1
+        ph = ((ph << 1) | 1) & mask
+        mh = (mh << 1) & mask
+        pv = mh | (~(xv | ph) & mask)
+        mv = ph & xv
+    return score
+
+
+def _banded_block(gs: list[np.ndarray], ps: list[np.ndarray], w: int):
+    """Band-limited edit tables for a block of pairs, all with half-width ``w``.
+
+    Band coordinates: cell (i, j) is stored at t = j - i + w.  Returns the distance found at each
+    pair's last cell (INF when it lies outside the band) and the choice codes for the traceback.
+    A found distance U <= w is exact and so is the traceback: every cell on an optimal path has
+    |i - j| <= D[i][j] <= U <= w, and every comparison against a cell outside the band fails in
+    the full table as well.
+    """
+    b = len(gs)
+    n_max = max(len(g) for g in gs)
+    m_max = max(len(p) for p in ps)
+    width = 2 * w + 1
+    n = np.array([len(g) for g in gs], dtype=np.int64)
+    m = np.array([len(p) for p in ps], dtype=np.int64)
+    G = np.full((b, max(n_max, 1)), -1, dtype=np.int64)
+    P = np.full((b, max(m_max, 1)), -2, dtype=np.int64)
+    for k, (g, p) in enumerate(zip(gs, ps)):
+        G[k, :len(g)] = g
+        P[k, :len(p)] = p
+    offs = np.arange(width, dtype=np.int64) - w
+    ramp = np.arange(width, dtype=np.int64)
+    choice = np.empty((b, n_max + 1, width), dtype=np.uint8)
+    choice[:, 0, :] = INSERT
+    j0 = offs
+    prev = np.where((j0[None, :] >= 0) & (j0[None, :] <= m[:, None]), j0[None, :], INF)
+    last = np.full(b, INF, dtype=np.int64)
+    done = n == 0
+    end_t = m - n + w
+    inside = (end_t >= 0) & (end_t < width)
+    last[done & inside] = prev[done & inside, end_t[done & inside]]
+    inf_col = np.full((b, 1), INF, dtype=np.int64)
+    for i in range(1, n_max + 1):
+        j = i + offs
+        invalid = (j[None, :] < 0) | (j[None, :] > m[:, None])
+        pj = P[:, np.clip(j - 1, 0, P.shape[1] - 1)]
+        cost = (G[:, i - 1][:, None] != pj) | (j[None, :] < 1)
+        diag = prev + cost
+        up = np.concatenate([prev[:, 1:], inf_col], axis=1) + 1
+        row = np.minimum(diag, up)
+        at_zero = j == 0
+        if at_zero.any():
+            row[:, at_zero] = i
+        row[invalid] = INF
+        cur = np.minimum.accumulate(row - ramp, axis=1) + ramp
+        cur[invalid] = INF
+        code = np.where(cur == diag, DIAGONAL, np.where(cur == up, DELETE, INSERT)).astype(np.uint8)
+        if at_zero.any():
+            code[:, at_zero] = DELETE
+        choice[:, i, :] = code
+        ends = (n == i) & inside
+        if ends.any():
+            last[ends] = cur[ends, end_t[ends]]
+        prev = cur
+    return last, choice
+
+
+def _trace_banded(choice: np.ndarray, k: int, n: int, m: int, w: int) -> tuple[np.ndarray, np.ndarray]:
+    i, t = n, m - n + w
+    steps_g, steps_p = [], []
+    block = choice[k]
+    while i > 0 or i - w + t > 0:
+        j = i - w + t
+        code = INSERT if i == 0 else block[i, t]
+        if code == DIAGONAL:
+            steps_g.append(i - 1)
+            steps_p.append(j - 1)
+            i -= 1
+        elif code == DELETE:
+            steps_g.append(i - 1)
+            steps_p.append(-1)
+            i -= 1
+            t += 1
+        else:
+            steps_g.append(-1)
+            steps_p.append(j - 1)
+            t -= 1
+    return np.array(steps_g[::-1], dtype=np.int64), np.array(steps_p[::-1], dtype=np.int64)
+
+
+def _align_banded(pairs: list[tuple[int, np.ndarray, np.ndarray, int]]) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    """Align (key, g, p, half_width) pairs; pairs whose band was too narrow are retried once with
+    the width set to the upper bound found, which is then exact."""
+    out: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+    pending = sorted(pairs, key=lambda e: (e[3], len(e[1]), len(e[2])))
+    retry = []
+    start = 0
+    while start < len(pending):
+        stop, w, n_max = start, 0, 0
+        while stop < len(pending):
+            ww, nn = max(w, pending[stop][3]), max(n_max, len(pending[stop][1]))
+            if stop > start and (stop - start + 1) * (nn + 1) * (2 * ww + 1) > CELL_BUDGET:
+                break
+            w, n_max, stop = ww, nn, stop + 1
+        block = pending[start:stop]
+        last, choice = _banded_block([g for _, g, _, _ in block], [p for _, _, p, _ in block], w)
+        for idx, (key, g, p, _) in enumerate(block):
+            if last[idx] <= w:
+                out[key] = _trace_banded(choice, idx, len(g), len(p), w)
+            else:
+                retry.append((key, g, p, int(min(last[idx], len(g) + len(p)))))
+        start = stop
+    if retry:
+        out.update(_align_banded(retry))
+    return out
+
+
+def align_many(truths: list[str], predictions: list[str],
+               distances: list[int | None] | None = None) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Alignments of many pairs as (truth code points or -1, predicted code points or -1).
+
+    Each pair's band width is its edit distance: given in ``distances`` when already known,
+    else computed bit-parallel first.
+    """
     out: list[tuple[np.ndarray, np.ndarray] | None] = [None] * len(truths)
     pending = []
     for k, (t, p) in enumerate(zip(truths, predictions)):
@@ -93,28 +239,19 @@ def align_many(truths: list[str], predictions: list[str]) -> list[tuple[np.ndarr
             out[k] = (g, q)
             continue
         cut = _common_suffix(g, q)
-        pending.append((len(g) - cut + len(q) - cut, k, g, q, cut))
-    pending.sort(key=lambda e: e[0])
-    start = 0
-    while start < len(pending):
-        stop, n_max, m_max = start, 0, 0
-        while stop < len(pending):
-            _, _, g, q, cut = pending[stop]
-            nn, mm = max(n_max, len(g) - cut), max(m_max, len(q) - cut)
-            if stop > start and (stop - start + 1) * (nn + 1) * (mm + 1) > CELL_BUDGET:
-                break
-            n_max, m_max, stop = nn, mm, stop + 1
-        block = pending[start:stop]
-        paths = _align_block([g[:len(g) - cut] for _, _, g, _, cut in block],
-                             [q[:len(q) - cut] for _, _, _, q, cut in block])
-        for (_, k, g, q, cut), (gi, pj) in zip(block, paths):
-            tail_g = np.arange(len(g) - cut, len(g))
-            tail_p = np.arange(len(q) - cut, len(q))
-            gi = np.concatenate([gi, tail_g])
-            pj = np.concatenate([pj, tail_p])
-            out[k] = (np.where(gi >= 0, g[np.maximum(gi, 0)] if len(g) else -1, -1),
-                      np.where(pj >= 0, q[np.maximum(pj, 0)] if len(q) else -1, -1))
-        start = stop
+        gg, qq = g[:len(g) - cut], q[:len(q) - cut]
+        known = distances[k] if distances is not None else None
+        width = known if known is not None else bit_parallel_distance(gg, qq)
+        pending.append((k, gg, qq, max(int(width), 1)))
+    paths = _align_banded(pending)
+    for k, gg, qq, _ in pending:
+        g, q = code_point_array(truths[k]), code_point_array(predictions[k])
+        cut = len(g) - len(gg)
+        gi, pj = paths[k]
+        gi = np.concatenate([gi, np.arange(len(g) - cut, len(g))])
+        pj = np.concatenate([pj, np.arange(len(q) - cut, len(q))])
+        out[k] = (np.where(gi >= 0, g[np.maximum(gi, 0)] if len(g) else -1, -1),
+                  np.where(pj >= 0, q[np.maximum(pj, 0)] if len(q) else -1, -1))
     return out  # type: ignore[return-value]
 
 
@@ -152,9 +289,10 @@ def utf8_strings(code_points: np.ndarray) -> pa.Array:
 ALIGNMENT_TYPE = pa.list_(pa.struct([("gt_char", pa.string()), ("pred_char", pa.string())]))
 
 
-def alignment_array(truths: list[str], predictions: list[str]) -> pa.Array:
+def alignment_array(truths: list[str], predictions: list[str],
+                    distances: list[int | None] | None = None) -> pa.Array:
     """Arrow list<struct<gt_char, pred_char>> alignment for each pair, a gap being null."""
-    paths = align_many(truths, predictions)
+    paths = align_many(truths, predictions, distances)
     sizes = np.array([len(g) for g, _ in paths], dtype=np.int32)
     offsets = np.zeros(len(paths) + 1, dtype=np.int32)
     np.cumsum(sizes, out=offsets[1:])
@@ -189,3 +327,28 @@ def align_reference(truth: str, prediction: str) -> list[tuple[str | None, str |
             path.append((None, p[j - 1]))
             j -= 1
     return path[::-1]
+
+
+MISMATCH_TYPE = pa.struct([("pos", pa.int32()), ("gt_char", pa.string()), ("pred_char", pa.string())])
+
+
+def mismatch_arrays(truths: list[str], predictions: list[str],
+                    distances: list[int | None] | None = None) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """Only the unequal pairs of every alignment: (row index, pos, gt_char, pred_char) columns,
+    gaps as null, ``pos`` the position in the alignment."""
+    paths = align_many(truths, predictions, distances)
+    rows, positions, gts, preds = [], [], [], []
+    for k, (g, p) in enumerate(paths):
+        unequal = np.nonzero(g != p)[0]
+        if len(unequal):
+            rows.append(np.full(len(unequal), k, dtype=np.int64))
+            positions.append(unequal.astype(np.int32))
+            gts.append(g[unequal])
+            preds.append(p[unequal])
+    if not rows:
+        empty = np.empty(0, np.int64)
+        return empty, np.empty(0, np.int32), pa.StructArray.from_arrays(
+            [utf8_strings(empty), utf8_strings(empty)], names=["gt_char", "pred_char"])
+    flat_g, flat_p = np.concatenate(gts), np.concatenate(preds)
+    return (np.concatenate(rows), np.concatenate(positions),
+            pa.StructArray.from_arrays([utf8_strings(flat_g), utf8_strings(flat_p)], names=["gt_char", "pred_char"]))

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from scriptorium.functions.align import ALIGNMENT_TYPE, alignment_array
+from scriptorium.functions.align import ALIGNMENT_TYPE, alignment_array, mismatch_arrays
 from scriptorium.functions.text import GAP_SIGN, characters, edit_distance, error_kind, error_label, safe_ratio
 from scriptorium.operators.recognitions import scored_recognitions
 
@@ -27,17 +27,56 @@ def _align_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     for batch in batches:
         truths = batch.column("ground_truth").to_pylist()
         preds = batch.column("prediction").to_pylist()
-        aligned = alignment_array(truths, preds)
-        yield pa.RecordBatch.from_arrays(list(batch.columns) + [aligned],
-                                         schema=batch.schema.append(pa.field("alignment", ALIGNMENT_TYPE)))
+        names = batch.schema.names
+        distances = batch.column("_distance").to_pylist() if "_distance" in names else None
+        aligned = alignment_array(truths, preds, distances)
+        keep = [i for i, n in enumerate(names) if n != "_distance"]
+        schema = pa.schema([batch.schema.field(i) for i in keep]).append(pa.field("alignment", ALIGNMENT_TYPE))
+        yield pa.RecordBatch.from_arrays([batch.column(i) for i in keep] + [aligned], schema=schema)
 
 
 def add_alignment(pairs: DataFrame) -> DataFrame:
-    """Add ``alignment`` to rows with non-null ``ground_truth`` and ``prediction`` columns."""
-    schema = T.StructType(pairs.schema.fields + [T.StructField("alignment", ALIGNMENT_SPARK_TYPE)])
+    """Add ``alignment`` to rows with non-null ``ground_truth`` and ``prediction`` columns.
+
+    The aligner fills only the diagonal band the optimal paths can use, its width being the
+    pair's edit distance (a ``_distance`` column when present, else computed bit-parallel).
+    """
+    fields = [f for f in pairs.schema.fields if f.name != "_distance"]
+    schema = T.StructType(fields + [T.StructField("alignment", ALIGNMENT_SPARK_TYPE)])
     return pairs.mapInArrow(_align_batches, schema)
 
 
+EVENT_KEYS = ["model", "dataset", "sample_id"]
+MISMATCHES = T.StructType([
+    T.StructField("model", T.StringType()), T.StructField("dataset", T.StringType()),
+    T.StructField("sample_id", T.LongType()), T.StructField("pos", T.IntegerType()),
+    T.StructField("gt_char", T.StringType()), T.StructField("pred_char", T.StringType()),
+])
+
+
+def _mismatch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        rows, positions, chars = mismatch_arrays(batch.column("ground_truth").to_pylist(),
+                                                 batch.column("prediction").to_pylist())
+        take = pa.array(rows, pa.int64())
+        yield pa.RecordBatch.from_arrays(
+            [batch.column(k).take(take) for k in EVENT_KEYS]
+            + [pa.array(positions, pa.int32()), chars.field("gt_char"), chars.field("pred_char")],
+            names=[f.name for f in MISMATCHES.fields])
+
+
+def mismatches(recognitions: DataFrame) -> DataFrame:
+    """(model, dataset, sample_id, pos, gt_char, pred_char) for every unequal aligned pair.
+
+    Only mismatches leave the Python worker, a few percent of all aligned positions, and lines
+    whose JVM-side edit distance is 0 never reach it.
+    """
+    scored = (scored_recognitions(recognitions)
+              .filter(F.col("ground_truth") != F.col("prediction"))
+              .select(*EVENT_KEYS, "ground_truth", "prediction"))
+    return scored.mapInArrow(_mismatch_batches, MISMATCHES)
+
+
 def _unequal(pair: Column) -> Column:
     return ~pair["gt_char"].eqNullSafe(pair["pred_char"])
 
@@ -51,20 +90,16 @@ def align_lines(recognitions: DataFrame) -> DataFrame:
 def aligned_mismatching_lines(recognitions: DataFrame) -> DataFrame:
     """Scored lines with at least one edit, aligned: the only lines that carry mismatches."""
     scored = (scored_recognitions(recognitions)
-              .filter(edit_distance("ground_truth", "prediction") > 0)
+              .filter(F.col("ground_truth") != F.col("prediction"))
               .select("model", "dataset", "sample_id", "ground_truth", "prediction"))
     return add_alignment(scored)
 
 
 def error_events(recognitions: DataFrame) -> DataFrame:
     """One row per unequal aligned pair, with its position, kind and label."""
-    aligned = aligned_mismatching_lines(recognitions)
-    return (aligned.select("model", "dataset", "sample_id", F.posexplode("alignment").alias("pos", "pair"))
-            .filter(_unequal(F.col("pair")))
-            .select("model", "dataset", "sample_id", F.col("pos").cast("int").alias("pos"),
-                    error_kind("pair.gt_char", "pair.pred_char").alias("kind"),
-                    F.col("pair.gt_char").alias("gt_char"), F.col("pair.pred_char").alias("pred_char"),
-                    error_label("pair.gt_char", "pair.pred_char").alias("label")))
+    return mismatches(recognitions).select(
+        "model", "dataset", "sample_id", "pos", error_kind("gt_char", "pred_char").alias("kind"),
+        "gt_char", "pred_char", error_label("gt_char", "pred_char").alias("label"))
 
 
 def confusion_counts(recognitions: DataFrame) -> DataFrame:
@@ -137,13 +172,14 @@ def _normalise_label_query(value: str) -> str:
 def samples_with_error(recognitions: DataFrame, value: str, n: int = 5) -> DataFrame:
     """Per model the first ``n`` lines (by dataset, sample_id) with a mismatch whose label contains ``value``."""
     wanted = _normalise_label_query(value)
-    aligned = aligned_mismatching_lines(recognitions)
-    has_error = F.exists("alignment", lambda p: _unequal(p) & error_label(p["gt_char"], p["pred_char"]).contains(wanted))
+    hits = (mismatches(recognitions).filter(error_label("gt_char", "pred_char").contains(wanted))
+            .select(*EVENT_KEYS).distinct())
     order = Window.partitionBy("model").orderBy("dataset", "sample_id")
-    return (aligned.filter(has_error)
-            .withColumn("rank", F.row_number().over(order))
-            .filter(F.col("rank") <= n)
-            .select("model", "rank", "dataset", "sample_id", "ground_truth", "prediction"))
+    first = hits.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= n)
+    texts = scored_recognitions(recognitions).select(*EVENT_KEYS, "ground_truth", "prediction")
+    return (first.join(texts, EVENT_KEYS)
+            .select("model", F.col("rank").cast("int").alias("rank"), "dataset", "sample_id", "ground_truth",
+                    "prediction"))
 
 
 def highlight_errors(recognitions: DataFrame, open_mark: str = "[", close_mark: str = "]") -> DataFrame:

@@ -92,3 +92,10 @@ def test_confusion_matrix_is_dense_with_zero_diagonal(spark):
     rows = alignment.confusion_matrix(recognition_rows(spark), top_n=2).collect()
     cells = {(r.gt_char, r.pred_char): r.n for r in rows if r.model == "m"}
     assert len(cells) == 4 and all(cells[(c, c)] == 0 for c in {g for g, _ in cells})
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.text(alphabet=ALPHABET, max_size=80), st.text(alphabet=ALPHABET, max_size=80))
+def test_bit_parallel_distance_equals_the_table(g, p):
+    from scriptorium.functions.align import bit_parallel_distance, code_point_array
+    assert bit_parallel_distance(code_point_array(g), code_point_array(p)) == levenshtein(g, p)
