@@ -8,7 +8,7 @@ ordinary character distance is taken over the recoded strings.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Maximal runs of non-white-space code points; (?U) makes \S follow Unicode white space.
@@ -42,29 +42,30 @@ def words(c: str | Column) -> Column:
 
 
 def _recode(word_array: Column, vocabulary: Column) -> Column:
-    """Replace each word by the character U+10000 + (its position in ``vocabulary``)."""
-    return F.array_join(
-        F.transform(
-            word_array,
-            lambda w: F.decode(
-                F.unhex(F.lpad(F.hex(F.array_position(vocabulary, w) + F.lit(0x10000)), 8, "0")),
-                "UTF-32")),
-        "")
+    """Replace each word by the character U+10000 + (its position in ``vocabulary``).
+
+    The code points are written as one UTF-32 hex string and decoded once per text.
+    """
+    hex_codes = F.transform(word_array,
+                            lambda w: F.lpad(F.hex(F.array_position(vocabulary, w) + F.lit(0x10000)), 8, "0"))
+    return F.decode(F.unhex(F.array_join(hex_codes, "")), "UTF-32")
 
 
-def word_edit_distance(truth: str | Column, hypothesis: str | Column) -> Column:
-    """Levenshtein distance between the word sequences of two texts, words compared exactly.
+def with_word_edits(df: DataFrame, truth: str, hypothesis: str, name: str = "word_edits") -> DataFrame:
+    """Add ``name``: the Levenshtein distance between the word sequences of two text columns.
 
-    A pair with more distinct words than the recoding range raises an error instead of
-    returning a wrong count.
+    The word arrays and the pair's vocabulary are bound as columns before the recoding lambdas
+    use them, so each is computed once per row rather than once per word.  A pair with more
+    distinct words than the recoding range raises an error instead of returning a wrong count.
     """
-    wt = words(truth)
-    wh = words(hypothesis)
-    vocabulary = F.array_distinct(F.concat(wt, wh))
-    distance = edit_distance(_recode(wt, vocabulary), _recode(wh, vocabulary))
-    return (F.when(F.size(vocabulary) > MAX_WORDS_PER_PAIR,
-                   F.raise_error(F.lit("too many distinct words in one pair")).cast("int"))
-            .otherwise(distance))
+    staged = (df.withColumn("_wt", words(truth)).withColumn("_wh", words(hypothesis))
+              .withColumn("_wv", F.array_distinct(F.concat("_wt", "_wh"))))
+    vocabulary = F.col("_wv")
+    distance = edit_distance(_recode(F.col("_wt"), vocabulary), _recode(F.col("_wh"), vocabulary))
+    checked = (F.when(F.size(vocabulary) > MAX_WORDS_PER_PAIR,
+                      F.raise_error(F.lit("too many distinct words in one pair")).cast("int"))
+               .otherwise(distance))
+    return staged.withColumn(name, checked).drop("_wt", "_wh", "_wv")
 
 
 def error_label(gt_char: str | Column, pred_char: str | Column) -> Column:

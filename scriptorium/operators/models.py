@@ -67,7 +67,8 @@ def read_model_history(model_cards: DataFrame) -> DataFrame:
 def last_accuracy(model_cards: DataFrame) -> DataFrame:
     """(model, last_accuracy): the accuracy value at the last list position of each card."""
     cards = parse_cards(model_cards)
-    return cards.select("model", F.try_element_at("c.accuracy", F.lit(-1))[1].alias("last_accuracy"))
+    last = F.try_element_at("c.accuracy", F.lit(-1))[1]
+    return cards.select("model", F.when(valid(last), last).alias("last_accuracy"))
 
 
 def model_summary(model_cards: DataFrame) -> DataFrame:
@@ -83,7 +84,8 @@ def model_summary(model_cards: DataFrame) -> DataFrame:
         F.col("c.alphabet_size").alias("alphabet_size"),
         F.coalesce(F.col("c.hyper_params.completed_epochs"), F.lit(0)).alias("completed_epochs"),
         F.when(n_points > 0, F.array_max(valid_values)).alias("best_accuracy"),
-        F.when(n_points > 0, F.try_element_at("c.accuracy", F.lit(-1))[1]).alias("last_accuracy"),
+        F.when((n_points > 0) & valid(F.try_element_at("c.accuracy", F.lit(-1))[1]),
+               F.try_element_at("c.accuracy", F.lit(-1))[1]).alias("last_accuracy"),
         F.array_join(F.transform("c.input", lambda v: v.cast("string")), "x").alias("input_shape"),
         n_points.cast("int").alias("n_points"))
 

@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from scriptorium.functions.text import word_edit_distance
+from scriptorium.functions.text import with_word_edits
 from scriptorium.operators import rates
 from scriptorium.operators.recognitions import current_recognitions
 
@@ -73,7 +73,7 @@ def test_word_edit_distance_matches_brute_force(spark):
     pairs = [("one  two\tthree ", " one two tree"), ("a b c", "a c"), ("", "x y"), ("x x x", "x"),
              ("ä b", "a b"), ("  ", "")]
     df = spark.createDataFrame(pairs, "g string, p string")
-    got = [r.d for r in df.select(word_edit_distance("g", "p").alias("d")).collect()]
+    got = [r.d for r in with_word_edits(df, "g", "p", "d").collect()]
     assert got == [levenshtein(g.split(), p.split()) for g, p in pairs]
 
 
