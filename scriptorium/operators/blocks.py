@@ -78,7 +78,10 @@ def error_by_length(recognitions: DataFrame, bins: int = 10) -> DataFrame:
     and skips lines with an empty truth.
     """
     rates = block_error_rates(recognitions)
-    bounds = rates.groupBy("model").agg(F.min("chars").alias("lo"), F.max("chars").alias("hi"))
+    # Bounds need only truth lengths, so they come from the JVM side instead of a second pass
+    # through the diff stage.
+    bounds = (scored_recognitions(recognitions).groupBy("model")
+              .agg(F.min(F.length("ground_truth")).alias("lo"), F.max(F.length("ground_truth")).alias("hi")))
     span = (F.col("hi") - F.col("lo")).cast("long")
     bucket = F.when(span == 0, F.lit(max(bins // 2 - 1, 0))).otherwise(F.greatest(
         F.lit(0), F.ceil(F.lit(bins) * (F.col("chars") - F.col("lo")).cast("long") / span).cast("int") - 1))
