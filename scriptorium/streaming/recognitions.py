@@ -1,30 +1,56 @@
 """Recognition rows as a stream: the current row per line, a live leaderboard, daily rates.
 
 Runs append recognition rows as they finish; a line can be retried (exact repeats) or re-run
-later with another prediction.  One stateful streaming aggregation keeps, per (model, dataset,
-sample_id), the winning row (latest ``predicted_at``, then non-null prediction, then the
-smaller prediction by code point) and the number of rows seen.  Spark's state store holds that
-state and the checkpoint makes it exactly-once across stops and restarts.
-
-Each micro-batch's updated keys are written to ``updates/batch=<id>`` with an overwrite of that
-partition only, so a batch replayed after a failure rewrites the same rows.  The current table
-is the latest update of every key; the leaderboard and the daily rates are recomputed from it at
-the end of every micro-batch and stored, so they are live while the stream runs.
+later with another prediction.  Each arriving row is scored in the JVM first (characters, edits,
+words and word edits of its texts).  A custom stateful operator (``applyInPandasWithState``)
+keyed by (model, dataset, sample_id) keeps the winning row of every line (latest
+``predicted_at``, then a present prediction, then the smaller prediction by code point), its
+score and the number of rows seen.  For every line a micro-batch touches it emits the new
+winner together with the score of the winner it replaces, so every report is maintained from
+changes only: a re-run moves its line's score from the old winner to the new one, and a retry
+only adds a version.
+
+Each micro-batch writes its outputs under ``<name>/batch=<id>`` with an overwrite of that
+partition only, so a batch replayed after a failure rewrites the same rows; Spark's state store
+and the checkpoint make the state exactly-once.  Reports are sums over those small partitions.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupStateTimeout
 
-from scriptorium.operators.rates import _rate_sums
+from scriptorium.functions.text import code_points, edit_distance, safe_ratio, with_word_edits, words
 from scriptorium.operators.recognitions import KEY
 
 # Recognition rows later than this behind the latest predicted_at seen may be dropped.
 DAILY_LATENESS = "40 days"
+SCORES = ["n_lines", "n_failed", "chars", "edits", "words", "word_edits"]
+
+STATE = T.StructType([
+    T.StructField("predicted_at", T.TimestampNTZType()), T.StructField("prediction", T.StringType()),
+    T.StructField("ground_truth", T.StringType()), T.StructField("error", T.StringType()),
+    T.StructField("n_versions", T.LongType()),
+    *[T.StructField(s, T.LongType()) for s in SCORES],
+])
+
+CHANGES = T.StructType([
+    T.StructField("model", T.StringType()), T.StructField("dataset", T.StringType()),
+    T.StructField("sample_id", T.LongType()),
+    T.StructField("ground_truth", T.StringType()), T.StructField("prediction", T.StringType()),
+    T.StructField("error", T.StringType()), T.StructField("predicted_at", T.TimestampNTZType()),
+    T.StructField("n_versions", T.LongType()),
+    *[T.StructField(s, T.LongType()) for s in SCORES],
+    T.StructField("old_predicted_at", T.TimestampNTZType()),
+    *[T.StructField("old_" + s, T.LongType()) for s in SCORES],
+])
 
 
 def table_stream(spark: SparkSession, location: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -41,73 +67,148 @@ def table_stream(spark: SparkSession, location: str, max_files_per_trigger: int
     return reader.parquet(folder)
 
 
-def current_row_state(rows: DataFrame, lateness: str | None = None) -> DataFrame:
-    """Streaming aggregation: per key the winning row so far and the number of rows seen.
+def scored_arrivals(rows: DataFrame) -> DataFrame:
+    """Arriving rows with their score: one line or one failure, characters, edits, words."""
+    ok = F.col("prediction").isNotNull()
+    scored = with_word_edits(rows.withColumn("_prediction", F.coalesce("prediction", F.lit(""))),
+                             "ground_truth", "_prediction", "_word_edits")
+    zero = F.lit(0).cast("long")
+    return scored.select(
+        *KEY, "ground_truth", "prediction", "error", "predicted_at",
+        F.when(ok, 1).otherwise(0).cast("long").alias("n_lines"),
+        F.when(ok, 0).otherwise(1).cast("long").alias("n_failed"),
+        F.when(ok, code_points("ground_truth")).otherwise(zero).cast("long").alias("chars"),
+        F.when(ok, edit_distance("ground_truth", "prediction")).otherwise(zero).cast("long").alias("edits"),
+        F.when(ok, F.size(words("ground_truth"))).otherwise(zero).cast("long").alias("words"),
+        F.when(ok, F.col("_word_edits")).otherwise(zero).cast("long").alias("word_edits"))
+
+
+_OUT_COLUMNS = [f.name for f in CHANGES.fields]
+
+
+def _rank(predicted_at, prediction) -> tuple:
+    """Sort key of a row: smaller is better (latest time, then a present prediction, then the
+    smaller prediction by code point)."""
+    return (-pd.Timestamp(predicted_at).value, prediction is None, prediction or "")
+
+
+def _keep_winner(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    versions = 0
+    best = None
+    for frame in batches:
+        versions += len(frame)
+        times = frame["predicted_at"].tolist()
+        preds = frame["prediction"].where(frame["prediction"].notna(), None).tolist()
+        for i in range(len(frame)):
+            rank = _rank(times[i], preds[i])
+            if best is None or rank < best[0]:
+                row = frame.iloc[i]
+                best = (rank, (times[i], preds[i], row["ground_truth"],
+                               None if pd.isna(row["error"]) else row["error"]),
+                        tuple(int(row[s]) for s in SCORES))
+    old = state.get if state.exists else None
+    if old is not None:
+        versions += old[4]
+        if _rank(old[0], old[1]) <= best[0]:
+            best = (None, tuple(old[:4]), tuple(old[5:]))
+    _, fields, scores = best
+    state.update((*fields, versions, *scores))
+    old_time = old[0] if old is not None else None
+    old_scores = tuple(old[5:]) if old is not None else (0,) * len(SCORES)
+    record = (*key, fields[2], fields[1], fields[3], fields[0], versions, *scores, old_time, *old_scores)
+    yield pd.DataFrame.from_records([record], columns=_OUT_COLUMNS)
+
+
+def line_changes(rows: DataFrame, lateness: str | None = None) -> DataFrame:
+    """Streaming: per line touched by a micro-batch, its winner and the winner it replaces."""
+    scored = scored_arrivals(rows)
+    if lateness:
+        scored = (scored.withColumn("event_time", F.col("predicted_at").cast("timestamp"))
+                  .withWatermark("event_time", lateness).drop("event_time"))
+    return scored.groupBy(*KEY).applyInPandasWithState(
+        _keep_winner, CHANGES, STATE, "update", GroupStateTimeout.NoTimeout)
+
+
+def current_row_state(rows: DataFrame) -> DataFrame:
+    """Streaming aggregation in the JVM: per line the winning row so far and the rows seen.
 
-    The winner is the minimum of (-predicted_at, prediction is null, prediction), so the latest
-    time wins, then a present prediction, then the smaller prediction.
+    The winner is the minimum of (-time, prediction is null, prediction): the latest time, then
+    a present prediction, then the smaller prediction.  Used where no report needs the score of
+    the replaced winner, since it keeps all per-line work out of Python.
     """
-    if lateness:
-        rows = (rows.withColumn("event_time", F.col("predicted_at").cast("timestamp"))
-                .withWatermark("event_time", lateness))
-    order = F.struct((-F.unix_micros(F.col("predicted_at").cast("timestamp"))).alias("neg_time"),
-                     F.col("prediction").isNull().alias("failed"), F.col("prediction").alias("prediction"),
-                     F.col("ground_truth").alias("ground_truth"), F.col("error").alias("error"),
-                     F.col("predicted_at").alias("predicted_at"))
-    return rows.groupBy(*KEY).agg(F.min(order).alias("best"), F.count(F.lit(1)).alias("n_versions"))
+    order = F.struct(
+        (-F.unix_micros(F.col("predicted_at").cast("timestamp"))).alias("neg_time"),
+        F.col("prediction").isNull().alias("failed"), F.col("prediction").alias("prediction"),
+        F.col("ground_truth").alias("ground_truth"), F.col("error").alias("error"),
+        F.col("predicted_at").alias("predicted_at"))
+    best = rows.groupBy(*KEY).agg(F.min(order).alias("best"), F.count(F.lit(1)).alias("n_versions"))
+    return best.select(*KEY, F.col("best.ground_truth").alias("ground_truth"),
+                       F.col("best.prediction").alias("prediction"), F.col("best.error").alias("error"),
+                       F.col("best.predicted_at").alias("predicted_at"), "n_versions")
 
 
 def resolved_current(spark: SparkSession, state_dir: str) -> DataFrame:
-    """The current row of every key from the stored updates: its latest update wins."""
+    """The current row of every line from the stored changes: its latest change wins."""
     updates = spark.read.parquet(f"{state_dir.rstrip('/')}/updates")
-    latest = updates.groupBy(*KEY).agg(F.max_by(F.struct("best", "n_versions"), "batch").alias("u"))
-    return latest.select(*KEY, F.col("u.best.ground_truth").alias("ground_truth"),
-                         F.col("u.best.prediction").alias("prediction"), F.col("u.best.error").alias("error"),
-                         F.col("u.best.predicted_at").alias("predicted_at"),
+    latest = updates.groupBy(*KEY).agg(F.max_by(F.struct("ground_truth", "prediction", "error", "predicted_at",
+                                                         "n_versions"), "batch").alias("u"))
+    return latest.select(*KEY, F.col("u.ground_truth").alias("ground_truth"), F.col("u.prediction").alias("prediction"),
+                         F.col("u.error").alias("error"), F.col("u.predicted_at").alias("predicted_at"),
                          F.col("u.n_versions").cast("int").alias("n_versions"))
 
 
-def leaderboard(current: DataFrame) -> DataFrame:
-    """Per model over current rows: line, character and word totals and rates."""
-    scored = F.col("prediction").isNotNull()
-    failed = current.groupBy("model").agg(F.count_if(~scored).alias("n_failed"))
-    sums = _rate_sums(current.filter(scored), ["model"], with_words=True)
-    return (failed.join(sums, "model", "left")
-            .select("model", F.coalesce("n_lines", F.lit(0)).alias("n_lines"), "n_failed",
-                    F.coalesce("chars", F.lit(0)).alias("chars"), F.coalesce("edits", F.lit(0)).alias("edits"), "cer",
-                    F.coalesce("words", F.lit(0)).alias("words"),
-                    F.coalesce("word_edits", F.lit(0)).alias("word_edits"), "wer"))
+def _model_deltas(changes: DataFrame) -> DataFrame:
+    return changes.groupBy("model").agg(*[F.sum(F.col(s) - F.col("old_" + s)).alias(s) for s in SCORES])
 
 
-def daily_rates(current: DataFrame) -> DataFrame:
-    """Per model and calendar day of the winning row's predicted_at: lines, characters, edits, CER."""
-    scored = current.filter(F.col("prediction").isNotNull()).withColumn("day", F.to_date("predicted_at"))
-    return (_rate_sums(scored, ["model", "day"], with_words=False)
-            .select("model", "day", "n_lines", "chars", "edits", "cer"))
+def _daily_deltas(changes: DataFrame) -> DataFrame:
+    new = changes.select("model", F.to_date("predicted_at").alias("day"), *SCORES)
+    old = changes.filter(F.col("old_predicted_at").isNotNull()).select(
+        "model", F.to_date("old_predicted_at").alias("day"), *[(-F.col("old_" + s)).alias(s) for s in SCORES])
+    return new.unionByName(old).groupBy("model", "day").agg(*[F.sum(s).alias(s) for s in SCORES])
 
 
-REPORTS = {"leaderboard": leaderboard, "daily": daily_rates}
+def leaderboard(spark: SparkSession, state_dir: str) -> DataFrame:
+    """Per model: lines, failures, character and word totals and rates over current rows."""
+    sums = spark.read.parquet(f"{state_dir.rstrip('/')}/board").groupBy("model") \
+        .agg(*[F.sum(s).alias(s) for s in SCORES])
+    return sums.select("model", "n_lines", "n_failed", "chars", "edits", safe_ratio("edits", "chars").alias("cer"),
+                       "words", "word_edits", safe_ratio("word_edits", "words").alias("wer"))
 
 
-def _writer(state_dir: str, reports: tuple[str, ...]):
+def daily_rates(spark: SparkSession, state_dir: str) -> DataFrame:
+    """Per model and calendar day of the winning row's predicted_at: lines, characters, edits, CER."""
+    sums = spark.read.parquet(f"{state_dir.rstrip('/')}/daily").groupBy("model", "day") \
+        .agg(*[F.sum(s).alias(s) for s in ("n_lines", "chars", "edits")])
+    return (sums.filter(F.col("n_lines") > 0)
+            .select("model", "day", "n_lines", "chars", "edits", safe_ratio("edits", "chars").alias("cer")))
+
+
+def _writer(state_dir: str, outputs: tuple[str, ...]):
     state_dir = state_dir.rstrip("/")
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch", F.lit(batch_id).cast("long"))
-         .write.mode("overwrite").parquet(f"{state_dir}/updates/batch={batch_id}"))
-        if reports:
-            current = resolved_current(batch.sparkSession, state_dir)
-            for name in reports:
-                REPORTS[name](current).write.mode("overwrite").parquet(f"{state_dir}/{name}")
+    def write_batch(changes: DataFrame, batch_id: int) -> None:
+        changes = changes.withColumn("batch", F.lit(batch_id).cast("long"))
+        if "updates" in outputs:
+            changes.select(*KEY, "ground_truth", "prediction", "error", "predicted_at", "n_versions", "batch") \
+                .write.mode("overwrite").parquet(f"{state_dir}/updates/batch={batch_id}")
+        if "board" in outputs:
+            _model_deltas(changes).write.mode("overwrite").parquet(f"{state_dir}/board/batch={batch_id}")
+        if "daily" in outputs:
+            _daily_deltas(changes).write.mode("overwrite").parquet(f"{state_dir}/daily/batch={batch_id}")
     return write_batch
 
 
-def run_current_rows(spark: SparkSession, source: DataFrame, state_dir: str, checkpoint_dir: str,
-                     reports: tuple[str, ...] = (), lateness: str | None = None,
-                     wait: bool = True) -> StreamingQuery:
-    """Start the per-key stream over ``source``; with ``wait`` process what is there and stop."""
-    query = (current_row_state(source, lateness).writeStream.outputMode("update")
-             .foreachBatch(_writer(state_dir, reports))
+def run_line_changes(source: DataFrame, state_dir: str, checkpoint_dir: str, outputs: tuple[str, ...],
+                     lateness: str | None = None, wait: bool = True) -> StreamingQuery:
+    """Start the per-line stream over ``source``; with ``wait`` process what is there and stop.
+
+    Only the current rows (``updates``) need no replaced scores, so that output alone runs on the
+    JVM aggregation; the reports run on the stateful operator that emits changes.
+    """
+    changes = current_row_state(source) if outputs == ("updates",) else line_changes(source, lateness)
+    query = (changes.writeStream.outputMode("update")
+             .foreachBatch(_writer(state_dir, outputs))
              .option("checkpointLocation", checkpoint_dir))
     query = query.trigger(availableNow=True) if wait else query.trigger(processingTime="10 seconds")
     started = query.start()
@@ -118,20 +219,20 @@ def run_current_rows(spark: SparkSession, source: DataFrame, state_dir: str, che
 
 def upsert_recognitions(spark: SparkSession, source: DataFrame, state_dir: str, checkpoint_dir: str) -> DataFrame:
     """Merge the arrived recognition rows into the stored predictions table (``state_dir/merged``)."""
-    run_current_rows(spark, source, state_dir, checkpoint_dir)
+    run_line_changes(source, state_dir, checkpoint_dir, ("updates",))
     merged = f"{state_dir.rstrip('/')}/merged"
     resolved_current(spark, state_dir).write.mode("overwrite").parquet(merged)
     return spark.read.parquet(merged)
 
 
 def leaderboard_stream(spark: SparkSession, source: DataFrame, state_dir: str, checkpoint_dir: str) -> DataFrame:
-    """Keep the per-model leaderboard current while rows arrive; returns the stored board."""
-    run_current_rows(spark, source, state_dir, checkpoint_dir, reports=("leaderboard",))
-    return spark.read.parquet(f"{state_dir.rstrip('/')}/leaderboard")
+    """Keep the per-model leaderboard current while rows arrive; returns the board so far."""
+    run_line_changes(source, state_dir, checkpoint_dir, ("board",))
+    return leaderboard(spark, state_dir)
 
 
 def daily_error_stream(spark: SparkSession, source: DataFrame, state_dir: str, checkpoint_dir: str,
                        lateness: str = DAILY_LATENESS) -> DataFrame:
     """Per-model daily CER by recognition time, counting rows up to ``lateness`` late."""
-    run_current_rows(spark, source, state_dir, checkpoint_dir, reports=("daily",), lateness=lateness)
-    return spark.read.parquet(f"{state_dir.rstrip('/')}/daily")
+    run_line_changes(source, state_dir, checkpoint_dir, ("daily",), lateness=lateness)
+    return daily_rates(spark, state_dir)
