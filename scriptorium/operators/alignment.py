@@ -165,6 +165,16 @@ def compare_errors(recognitions: DataFrame, top_n: int = 10) -> DataFrame:
             .select("rank", "label", "model", F.coalesce("_n", F.lit(0)).cast("long").alias("n")))
 
 
+def compare_errors_wide(recognitions: DataFrame, top_n: int = 10) -> DataFrame:
+    """``compare_errors`` as one row per label with one count column per model.
+
+    The model names become columns, so they are the only values brought to the driver.
+    """
+    long = compare_errors(recognitions, top_n)
+    names = [r["model"] for r in long.select("model").distinct().orderBy("model").collect()]
+    return long.groupBy("rank", "label").pivot("model", names).agg(F.first("n")).orderBy("rank")
+
+
 def _normalise_label_query(value: str) -> str:
     return value.replace("''", GAP_SIGN)
 
@@ -197,17 +207,23 @@ def highlight_errors(recognitions: DataFrame, open_mark: str = "[", close_mark:
         F.size(F.filter("alignment", _unequal)).cast("int").alias("n_errors"))
 
 
-def character_performance(recognitions: DataFrame, top_n: int = 20, min_occurrences: int = 5) -> DataFrame:
+def character_performance(recognitions: DataFrame, top_n: int = 20, min_occurrences: int = 5,
+                          errors_only: bool = False) -> DataFrame:
     """Per model and truth character: occurrences, errors, error rate and accuracy.
 
     Every truth character appears exactly once in an alignment, so occurrences are counted from
-    the truth texts directly; only the errors need the alignments of mismatching lines.
+    the truth texts directly; only the errors need the alignments of mismatching lines.  With
+    ``errors_only`` occurrences are counted among mismatches alone, as an earlier analysis did,
+    which makes every character's accuracy 0.
     """
-    scored = scored_recognitions(recognitions)
-    occurrences = (scored.select("model", F.explode(characters("ground_truth")).alias("char"))
-                   .groupBy("model", "char").agg(F.count(F.lit(1)).alias("occurrences")))
-    errors = (error_events(recognitions).filter(F.col("gt_char").isNotNull())
+    errors = (mismatches(recognitions).filter(F.col("gt_char").isNotNull())
               .groupBy("model", F.col("gt_char").alias("char")).agg(F.count(F.lit(1)).alias("errors")))
+    if errors_only:
+        occurrences = errors.select("model", "char", F.col("errors").alias("occurrences"))
+    else:
+        occurrences = (scored_recognitions(recognitions)
+                       .select("model", F.explode(characters("ground_truth")).alias("char"))
+                       .groupBy("model", "char").agg(F.count(F.lit(1)).alias("occurrences")))
     table = (occurrences.filter(F.col("occurrences") >= min_occurrences)
              .join(errors, ["model", "char"], "left")
              .withColumn("errors", F.coalesce("errors", F.lit(0)).cast("long"))

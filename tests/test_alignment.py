@@ -99,3 +99,14 @@ def test_confusion_matrix_is_dense_with_zero_diagonal(spark):
 def test_bit_parallel_distance_equals_the_table(g, p):
     from scriptorium.functions.align import bit_parallel_distance, code_point_array
     assert bit_parallel_distance(code_point_array(g), code_point_array(p)) == levenshtein(g, p)
+
+
+def test_errors_only_reproduces_zero_accuracy(spark):
+    rows = alignment.character_performance(recognition_rows(spark), min_occurrences=1, errors_only=True).collect()
+    assert rows and all(r.accuracy == 0.0 for r in rows)
+
+
+def test_wide_comparison_has_a_column_per_model(spark):
+    wide = alignment.compare_errors_wide(recognition_rows(spark), top_n=3)
+    assert wide.columns == ["rank", "label", "m", "n"]
+    assert {r.label: (r.m, r.n) for r in wide.collect()}["a → x"] == (1, 0)
