@@ -124,6 +124,37 @@ def read_shards(spark: SparkSession, folder: str) -> DataFrame:
     return listing.mapInArrow(_read_shards, RECORDS)
 
 
+SHARD_META = T.StructType([T.StructField("dataset", T.StringType()), T.StructField("path", T.StringType()),
+                           T.StructField("meta", T.StringType())])
+
+
+def _read_meta(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        paths = batch.column("path").to_pylist()
+        metas = []
+        for path in paths:
+            fs, local = _filesystem(path)
+            with fs.open_input_file(local) as source:
+                meta = pa.ipc.open_file(source).schema.metadata or {}
+            raw = meta.get(b"metadata")
+            metas.append(raw.decode("utf-8") if raw is not None else None)
+        yield pa.RecordBatch.from_arrays([batch.column("dataset"), batch.column("path"), pa.array(metas, pa.string())],
+                                         names=["dataset", "path", "meta"])
+
+
+def read_shard_meta(spark: SparkSession, folder: str) -> DataFrame:
+    """(dataset, meta) from the shards under ``folder``, in the ``dataset_meta`` layout.
+
+    Only schema headers are read.  Shards of one dataset carry the same metadata; the shard
+    with the smallest path speaks for its dataset.
+    """
+    listing = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+               .option("pathGlobFilter", "*.arrow").load(folder).select("path"))
+    listing = listing.withColumn("dataset", F.element_at(F.split("path", "/"), -2))
+    metas = listing.select("dataset", "path").mapInArrow(_read_meta, SHARD_META)
+    return metas.groupBy("dataset").agg(F.min_by("meta", "path").alias("meta"))
+
+
 def read_shard_metadata(path: str) -> dict:
     """The JSON metadata stored in one shard."""
     fs, local = _filesystem(path)

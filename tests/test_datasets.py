@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from scriptorium.functions.ordinal import group_ordinal
 from scriptorium.operators import datasets
 from scriptorium.plans import datasets as runs
-from scriptorium.sources.datasets import read_shards
+from scriptorium.sources.datasets import read_shard_meta, read_shards
 
 SCHEMA = ("sample_id long, dataset string, shard string, row_index long, lines struct<text:string, im:binary>, "
           "train boolean, validation boolean, test boolean")
@@ -120,3 +120,12 @@ def test_written_shards_read_back_unchanged(spark, scratch):
     written = df.filter(F.col("sample_id").isin(1, 2) | (F.col("dataset") == "c")) \
         .select("sample_id", "lines", "train", "validation", "test")
     assert back.exceptAll(written).count() == 0 and written.exceptAll(back).count() == 0
+
+
+def test_shard_metadata_feeds_the_profile(spark, scratch):
+    df = records(spark)
+    runs.write_line_dataset(spark, df, scratch + "/ds", {"type": "made-up"}).collect()
+    meta = read_shard_meta(spark, scratch + "/ds")
+    profile = {r.dataset: r for r in datasets.dataset_profile(read_shards(spark, scratch + "/ds"), meta).collect()}
+    assert profile["a"].meta == {"type": "made-up"} and profile["a"].stored_alphabet_size == len(set("ab c  tab\tx "))
+    assert profile["c"].n_rows == 23
