@@ -1,31 +1,27 @@
 """Recognition rows as a stream: the current row per line, a live leaderboard, daily rates.
 
 Runs append recognition rows as they finish; a line can be retried (exact repeats) or re-run
-later with another prediction.  Each arriving row is scored in the JVM first (characters, edits,
-words and word edits of its texts).  A custom stateful operator (``applyInPandasWithState``)
-keyed by (model, dataset, sample_id) keeps the winning row of every line (latest
-``predicted_at``, then a present prediction, then the smaller prediction by code point), its
-score and the number of rows seen.  For every line a micro-batch touches it emits the new
-winner together with the score of the winner it replaces, so every report is maintained from
-changes only: a re-run moves its line's score from the old winner to the new one, and a retry
-only adds a version.
-
-Each micro-batch writes its outputs under ``<name>/batch=<id>`` with an overwrite of that
-partition only, so a batch replayed after a failure rewrites the same rows; Spark's state store
-and the checkpoint make the state exactly-once.  Reports are sums over those small partitions.
+later with another prediction.  Each arriving row is scored once in the JVM (one line or one
+failure, characters, edits, words, word edits).  A streaming aggregation keyed by (model,
+dataset, sample_id) keeps in Spark's state store the winning row of every line (latest
+``predicted_at``, then a present prediction, then the smaller prediction by code point) with its
+score, and the number of rows seen; the checkpoint makes that state exactly-once.
+
+Every micro-batch writes the lines it changed to ``updates/batch=<id>``.  For the reports it
+looks up the winners those lines had before (a filter scan of earlier update partitions,
+semi-joined to the batch's keys) and stores only the difference, per model in ``board`` and per
+model and day in ``daily``: a re-run moves its line's score from the old winner to the new
+one, a retry only adds a version.  Every write overwrites its own batch partition, so a batch
+replayed after a failure rewrites the same rows; reports are sums over those small partitions.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from scriptorium.functions.text import code_points, edit_distance, safe_ratio, with_word_edits, words
 from scriptorium.operators.recognitions import KEY
@@ -34,25 +30,6 @@ from scriptorium.operators.recognitions import KEY
 DAILY_LATENESS = "40 days"
 SCORES = ["n_lines", "n_failed", "chars", "edits", "words", "word_edits"]
 
-STATE = T.StructType([
-    T.StructField("predicted_at", T.TimestampNTZType()), T.StructField("prediction", T.StringType()),
-    T.StructField("ground_truth", T.StringType()), T.StructField("error", T.StringType()),
-    T.StructField("n_versions", T.LongType()),
-    *[T.StructField(s, T.LongType()) for s in SCORES],
-])
-
-CHANGES = T.StructType([
-    T.StructField("model", T.StringType()), T.StructField("dataset", T.StringType()),
-    T.StructField("sample_id", T.LongType()),
-    T.StructField("ground_truth", T.StringType()), T.StructField("prediction", T.StringType()),
-    T.StructField("error", T.StringType()), T.StructField("predicted_at", T.TimestampNTZType()),
-    T.StructField("n_versions", T.LongType()),
-    *[T.StructField(s, T.LongType()) for s in SCORES],
-    T.StructField("old_predicted_at", T.TimestampNTZType()),
-    *[T.StructField("old_" + s, T.LongType()) for s in SCORES],
-])
-
-
 def table_stream(spark: SparkSession, location: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the Parquet files of a folder (or one Parquet file) as they arrive, oldest first."""
     local = location[len("file:"):] if location.startswith("file:") else location
@@ -83,68 +60,28 @@ def scored_arrivals(rows: DataFrame) -> DataFrame:
         F.when(ok, F.col("_word_edits")).otherwise(zero).cast("long").alias("word_edits"))
 
 
-_OUT_COLUMNS = [f.name for f in CHANGES.fields]
-
-
-def _rank(predicted_at, prediction) -> tuple:
-    """Sort key of a row: smaller is better (latest time, then a present prediction, then the
-    smaller prediction by code point)."""
-    return (-pd.Timestamp(predicted_at).value, prediction is None, prediction or "")
-
-
-def _keep_winner(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    versions = 0
-    best = None
-    for frame in batches:
-        versions += len(frame)
-        times = frame["predicted_at"].tolist()
-        preds = frame["prediction"].where(frame["prediction"].notna(), None).tolist()
-        for i in range(len(frame)):
-            rank = _rank(times[i], preds[i])
-            if best is None or rank < best[0]:
-                row = frame.iloc[i]
-                best = (rank, (times[i], preds[i], row["ground_truth"],
-                               None if pd.isna(row["error"]) else row["error"]),
-                        tuple(int(row[s]) for s in SCORES))
-    old = state.get if state.exists else None
-    if old is not None:
-        versions += old[4]
-        if _rank(old[0], old[1]) <= best[0]:
-            best = (None, tuple(old[:4]), tuple(old[5:]))
-    _, fields, scores = best
-    state.update((*fields, versions, *scores))
-    old_time = old[0] if old is not None else None
-    old_scores = tuple(old[5:]) if old is not None else (0,) * len(SCORES)
-    record = (*key, fields[2], fields[1], fields[3], fields[0], versions, *scores, old_time, *old_scores)
-    yield pd.DataFrame.from_records([record], columns=_OUT_COLUMNS)
-
-
-def line_changes(rows: DataFrame, lateness: str | None = None) -> DataFrame:
-    """Streaming: per line touched by a micro-batch, its winner and the winner it replaces."""
-    scored = scored_arrivals(rows)
-    if lateness:
-        scored = (scored.withColumn("event_time", F.col("predicted_at").cast("timestamp"))
-                  .withWatermark("event_time", lateness).drop("event_time"))
-    return scored.groupBy(*KEY).applyInPandasWithState(
-        _keep_winner, CHANGES, STATE, "update", GroupStateTimeout.NoTimeout)
-
-
-def current_row_state(rows: DataFrame) -> DataFrame:
-    """Streaming aggregation in the JVM: per line the winning row so far and the rows seen.
+def line_changes(rows: DataFrame, lateness: str | None = None, with_scores: bool = True) -> DataFrame:
+    """Streaming aggregation: per line touched by a micro-batch, its winning row (and, with
+    ``with_scores``, its score) so far.
 
-    The winner is the minimum of (-time, prediction is null, prediction): the latest time, then
-    a present prediction, then the smaller prediction.  Used where no report needs the score of
-    the replaced winner, since it keeps all per-line work out of Python.
+    The winner is the minimum of (-time, prediction is null, prediction, ...): the latest time,
+    then a present prediction, then the smaller prediction.
     """
+    # Hash-partition by line first, into the partitions the state store uses: scoring then runs
+    # on every core, and the aggregation needs no second shuffle.
+    spread = rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *KEY)
+    scored = scored_arrivals(spread) if with_scores else spread
+    if lateness:
+        scored = (scored.withColumn("event_time", F.col("predicted_at").cast("timestamp"))
+                  .withWatermark("event_time", lateness))
     order = F.struct(
         (-F.unix_micros(F.col("predicted_at").cast("timestamp"))).alias("neg_time"),
         F.col("prediction").isNull().alias("failed"), F.col("prediction").alias("prediction"),
         F.col("ground_truth").alias("ground_truth"), F.col("error").alias("error"),
-        F.col("predicted_at").alias("predicted_at"))
-    best = rows.groupBy(*KEY).agg(F.min(order).alias("best"), F.count(F.lit(1)).alias("n_versions"))
-    return best.select(*KEY, F.col("best.ground_truth").alias("ground_truth"),
-                       F.col("best.prediction").alias("prediction"), F.col("best.error").alias("error"),
-                       F.col("best.predicted_at").alias("predicted_at"), "n_versions")
+        F.col("predicted_at").alias("predicted_at"), *[F.col(c).alias(c) for c in (SCORES if with_scores else [])])
+    best = scored.groupBy(*KEY).agg(F.min(order).alias("best"), F.count(F.lit(1)).alias("n_versions"))
+    fields = ("ground_truth", "prediction", "error", "predicted_at", *(SCORES if with_scores else []))
+    return best.select(*KEY, *[F.col("best." + c).alias(c) for c in fields], "n_versions")
 
 
 def resolved_current(spark: SparkSession, state_dir: str) -> DataFrame:
@@ -157,15 +94,26 @@ def resolved_current(spark: SparkSession, state_dir: str) -> DataFrame:
                          F.col("u.n_versions").cast("int").alias("n_versions"))
 
 
-def _model_deltas(changes: DataFrame) -> DataFrame:
-    return changes.groupBy("model").agg(*[F.sum(F.col(s) - F.col("old_" + s)).alias(s) for s in SCORES])
+def _replaced(spark: SparkSession, state_dir: str, changes: DataFrame, batch_id: int) -> DataFrame:
+    """The winners the changed lines had before this batch, with their scores (lines new in
+    this batch have none)."""
+    if batch_id == 0:
+        return spark.createDataFrame([], changes.select(*KEY, "predicted_at", *SCORES).schema)
+    earlier = (spark.read.parquet(f"{state_dir}/updates").filter(F.col("batch") < batch_id)
+               .join(changes.select(*KEY), KEY, "left_semi"))
+    latest = earlier.groupBy(*KEY).agg(F.max_by(F.struct("predicted_at", *SCORES), "batch").alias("o"))
+    return latest.select(*KEY, F.col("o.predicted_at").alias("predicted_at"), *[F.col("o." + c).alias(c) for c in SCORES])
+
 
+def _model_deltas(new: DataFrame, old: DataFrame) -> DataFrame:
+    both = new.select("model", *SCORES).unionByName(old.select("model", *[(-F.col(c)).alias(c) for c in SCORES]))
+    return both.groupBy("model").agg(*[F.sum(c).alias(c) for c in SCORES])
 
-def _daily_deltas(changes: DataFrame) -> DataFrame:
-    new = changes.select("model", F.to_date("predicted_at").alias("day"), *SCORES)
-    old = changes.filter(F.col("old_predicted_at").isNotNull()).select(
-        "model", F.to_date("old_predicted_at").alias("day"), *[(-F.col("old_" + s)).alias(s) for s in SCORES])
-    return new.unionByName(old).groupBy("model", "day").agg(*[F.sum(s).alias(s) for s in SCORES])
+
+def _daily_deltas(new: DataFrame, old: DataFrame) -> DataFrame:
+    plus = new.select("model", F.to_date("predicted_at").alias("day"), *SCORES)
+    minus = old.select("model", F.to_date("predicted_at").alias("day"), *[(-F.col(c)).alias(c) for c in SCORES])
+    return plus.unionByName(minus).groupBy("model", "day").agg(*[F.sum(c).alias(c) for c in SCORES])
 
 
 def leaderboard(spark: SparkSession, state_dir: str) -> DataFrame:
@@ -188,26 +136,25 @@ def _writer(state_dir: str, outputs: tuple[str, ...]):
     state_dir = state_dir.rstrip("/")
 
     def write_batch(changes: DataFrame, batch_id: int) -> None:
-        changes = changes.withColumn("batch", F.lit(batch_id).cast("long"))
-        if "updates" in outputs:
-            changes.select(*KEY, "ground_truth", "prediction", "error", "predicted_at", "n_versions", "batch") \
-                .write.mode("overwrite").parquet(f"{state_dir}/updates/batch={batch_id}")
-        if "board" in outputs:
-            _model_deltas(changes).write.mode("overwrite").parquet(f"{state_dir}/board/batch={batch_id}")
-        if "daily" in outputs:
-            _daily_deltas(changes).write.mode("overwrite").parquet(f"{state_dir}/daily/batch={batch_id}")
+        spark = changes.sparkSession
+        folder = f"{state_dir}/updates/batch={batch_id}"
+        changes.withColumn("batch", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(folder)
+        new = spark.read.parquet(folder)
+        reports = [o for o in outputs if o in ("board", "daily")]
+        if reports:
+            old = _replaced(spark, state_dir, new, batch_id)
+            if "board" in reports:
+                _model_deltas(new, old).write.mode("overwrite").parquet(f"{state_dir}/board/batch={batch_id}")
+            if "daily" in reports:
+                _daily_deltas(new, old).write.mode("overwrite").parquet(f"{state_dir}/daily/batch={batch_id}")
     return write_batch
 
 
 def run_line_changes(source: DataFrame, state_dir: str, checkpoint_dir: str, outputs: tuple[str, ...],
                      lateness: str | None = None, wait: bool = True) -> StreamingQuery:
-    """Start the per-line stream over ``source``; with ``wait`` process what is there and stop.
-
-    Only the current rows (``updates``) need no replaced scores, so that output alone runs on the
-    JVM aggregation; the reports run on the stateful operator that emits changes.
-    """
-    changes = current_row_state(source) if outputs == ("updates",) else line_changes(source, lateness)
-    query = (changes.writeStream.outputMode("update")
+    """Start the per-line stream over ``source``; with ``wait`` process what is there and stop."""
+    with_scores = any(o in ("board", "daily") for o in outputs)
+    query = (line_changes(source, lateness, with_scores).writeStream.outputMode("update")
              .foreachBatch(_writer(state_dir, outputs))
              .option("checkpointLocation", checkpoint_dir))
     query = query.trigger(availableNow=True) if wait else query.trigger(processingTime="10 seconds")
@@ -219,7 +166,7 @@ def run_line_changes(source: DataFrame, state_dir: str, checkpoint_dir: str, out
 
 def upsert_recognitions(spark: SparkSession, source: DataFrame, state_dir: str, checkpoint_dir: str) -> DataFrame:
     """Merge the arrived recognition rows into the stored predictions table (``state_dir/merged``)."""
-    run_line_changes(source, state_dir, checkpoint_dir, ("updates",))
+    run_line_changes(source, state_dir, checkpoint_dir, ())
     merged = f"{state_dir.rstrip('/')}/merged"
     resolved_current(spark, state_dir).write.mode("overwrite").parquet(merged)
     return spark.read.parquet(merged)
