@@ -61,3 +61,16 @@ def test_leaderboard_stream_equals_batch_rates(spark, scratch):
     for model, r in batch.items():
         assert (board[model].n_lines, board[model].n_failed, board[model].chars, board[model].edits) == \
             (r.n_lines, r.n_failed, r.chars, r.edits)
+
+
+def test_daily_stream_moves_rerun_lines_between_days(spark, scratch):
+    day1, day2 = dt.datetime(2024, 3, 1, 10), dt.datetime(2024, 3, 5, 9)
+    first = [("m", "d", 1, "abcd", "abxd", None, day1), ("m", "d", 2, "xy", "xy", None, day1)]
+    second = [("m", "d", 1, "abcd", "abcd", None, day2)]
+    arrivals(spark, scratch + "/in", 0, first)
+    arrivals(spark, scratch + "/in", 1, second)
+    schema = spark.createDataFrame(first, SCHEMA).schema
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(scratch + "/in")
+    rows = {(r.day.day, r.n_lines, r.chars, r.edits) for r in
+            st.daily_error_stream(spark, stream, scratch + "/state", scratch + "/ckpt").collect()}
+    assert rows == {(1, 1, 2, 0), (5, 1, 4, 0)}
