@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import xml.parsers.expat as expat
 
+# Name of the vendor metadata element the export tool writes, and the suffix of the element
+# names that can hold it; both are fixed by the export format.
 VENDOR_ELEMENT = "TranskribusMetadata"
 CONTAINER_SUFFIX = "Metadata"
 
