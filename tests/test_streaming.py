@@ -74,3 +74,34 @@ def test_daily_stream_moves_rerun_lines_between_days(spark, scratch):
     rows = {(r.day.day, r.n_lines, r.chars, r.edits) for r in
             st.daily_error_stream(spark, stream, scratch + "/state", scratch + "/ckpt").collect()}
     assert rows == {(1, 1, 2, 0), (5, 1, 4, 0)}
+
+
+def test_conversion_stream_matches_late_images_and_survives_replay(spark, scratch):
+    import os as _os
+
+    from scriptorium.streaming.conversion import convert_corpus_stream
+    from tests.corpus_fixtures import BASE, files_frame, page_xml
+
+    root = BASE + "/abbreviated"
+    lines = [[("l1", "text", "0,0 5,5", None)]]
+    first = [(f"{root}/w/page/a.xml", page_xml(lines)), (f"{root}/w/b.xml", b"<broken")]
+    second = [(f"{root}/w/a.jpg", b"\xff\xd8image"), (f"{root}/v/c.xml", page_xml(lines))]
+    files_frame(spark, first).coalesce(1).write.parquet(scratch + "/in/part=0")
+    files_frame(spark, second).coalesce(1).write.parquet(scratch + "/in/part=1")
+    schema = files_frame(spark, first).schema
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(scratch + "/in")
+    target, state, ckpt = scratch + "/pub", scratch + "/state", scratch + "/ckpt"
+    rows = {r.path: r for r in convert_corpus_stream(spark, stream, root, target, state, ckpt).collect()}
+    assert rows[f"{root}/w/page/a.xml"].image_path == f"{root}/w/a.jpg"
+    assert rows[f"{root}/w/b.xml"].status == "skipped" and rows[f"{root}/v/c.xml"].status == "processed"
+    assert open(_os.path.join(target, "w", "a.jpg"), "rb").read() == b"\xff\xd8image"
+    assert sorted(_os.listdir(_os.path.join(target, "w"))) == ["a.jpg", "a.xml"]
+
+    commits = _os.path.join(ckpt, "commits")
+    last = max(int(f) for f in _os.listdir(commits) if f.isdigit())
+    _os.remove(_os.path.join(commits, str(last)))
+    if _os.path.exists(_os.path.join(commits, f".{last}.crc")):
+        _os.remove(_os.path.join(commits, f".{last}.crc"))
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(scratch + "/in")
+    again = {r.path: r for r in convert_corpus_stream(spark, stream, root, target, state, ckpt).collect()}
+    assert again == rows
