@@ -93,4 +93,9 @@ def build_line_dataset(spark: SparkSession, files: DataFrame, base: str, folder:
                         F.struct(F.col("text"), F.col("im")).alias("lines"),
                         masks["train"].alias("train"), masks["validation"].alias("validation"),
                         masks["test"].alias("test"))
-    return write_line_dataset(spark, rows, folder, {"type": "line_recognition_baseline", "source": "pages"})
+    # The writer reads its input several times (alphabet, shards, quarantine, counts); storing
+    # the crops once keeps XML parsing and cropping to a single pass.
+    staged = f"{folder.rstrip('/')}/_lines"
+    rows.write.mode("overwrite").parquet(staged)
+    return write_line_dataset(spark, spark.read.parquet(staged), folder,
+                              {"type": "line_recognition_baseline", "source": "pages"})
