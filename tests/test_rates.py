@@ -92,3 +92,14 @@ def test_leaderboard_ranks_by_accuracy(spark):
     board = rates.model_leaderboard(df, lines).collect()
     assert [r.rank for r in board] == [1, 2]
     assert board[0].accuracy >= board[1].accuracy
+
+
+def test_approximate_quantiles_rank_within_one_percent(spark):
+    data = [("m", "d", i, "a" * (1 + i % 37), "a" * (1 + i % 37 - (i % 5 > 2)), None, T0) for i in range(4000)]
+    df = spark.createDataFrame(data, SCHEMA)
+    r = rates.approx_cer_quantiles(df).collect()[0]
+    cers = sorted(x.cer for x in rates.line_error_rates(df).collect())
+    for q, value in ((0.5, r.p50), (0.9, r.p90)):
+        lo = sum(c < value for c in cers)
+        hi = sum(c <= value for c in cers)
+        assert lo - 0.01 * len(cers) <= q * len(cers) <= hi + 0.01 * len(cers)
