@@ -1,11 +1,11 @@
 """Positions of rows within large ordered groups, without putting a group into one task.
 
-A ranking window over a group sorts the whole group in one task.  For groups that can hold a
-large share of the data (a dataset shard, a hot work), rows are instead range-partitioned and
-sorted by (group, order), numbered within each partition, and shifted by the number of rows of
-the same group in earlier partitions.  Only one small row per (group, partition) is aggregated
-and joined back.  ``order`` must make rows unique within a group so the numbering is
-deterministic across recomputation.
+A ranking window over a whole group sorts the group in one task.  For groups that can hold a
+large share of the data (a dataset shard, a hot work), rows are instead cut into buckets of at
+most ``bucket_width`` consecutive values of the first order column.  Each bucket is ranked on
+its own (a bounded window), and shifted by the number of rows of the same group in earlier
+buckets, taken from one small count per (group, bucket).  The result depends on the data only,
+never on partitioning, so recomputation after a lost executor gives the same positions.
 """
 
 from __future__ import annotations
@@ -17,16 +17,18 @@ from pyspark.sql import functions as F
 
 
 def group_ordinal(df: DataFrame, group: Sequence[str], order: Sequence[str], name: str = "ordinal",
-                  partitions: int | None = None) -> DataFrame:
-    """Add ``name``: the 0-based position of each row in its group under ``order``."""
-    keys = list(group) + list(order)
-    ranged = df.repartitionByRange(partitions, *keys) if partitions else df.repartitionByRange(*keys)
-    ranged = (ranged.sortWithinPartitions(*keys)
-              .withColumn("_pid", F.spark_partition_id())
-              .withColumn("_mid", F.monotonically_increasing_id()))
-    stats = ranged.groupBy(*group, "_pid").agg(F.min("_mid").alias("_first"), F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(*group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = stats.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
-    return (ranged.join(offsets, list(group) + ["_pid"])
-            .withColumn(name, F.col("_offset") + F.col("_mid") - F.col("_first"))
-            .drop("_pid", "_mid", "_first", "_offset"))
+                  bucket_width: int = 1 << 16) -> DataFrame:
+    """Add ``name``: the 0-based position of each row in its group under ``order``.
+
+    The first order column must be numeric; later ones break its ties.
+    """
+    group, order = list(group), list(order)
+    with_bucket = df.withColumn("_bucket", F.floor(F.col(order[0]) / F.lit(bucket_width)))
+    counts = with_bucket.groupBy(*group, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
+    within = Window.partitionBy(*group, "_bucket").orderBy(*order)
+    ranked = with_bucket.withColumn("_rank", F.row_number().over(within) - 1)
+    return (ranked.join(offsets, group + ["_bucket"])
+            .withColumn(name, (F.col("_offset") + F.col("_rank")).cast("long"))
+            .drop("_bucket", "_offset", "_rank"))

@@ -216,8 +216,8 @@ def prepare_line_images(line_records: DataFrame, height: int = 48) -> DataFrame:
 def batch_lines(line_records: DataFrame, batch_size: int = 8) -> DataFrame:
     """Consecutive valid images per shard in padded batches, widest first within a batch.
 
-    Row positions within a shard come from ``group_ordinal`` (range partitioning and offsets),
-    so a shard of any size is never sorted in one task; only the batches themselves (at most
+    Row positions within a shard come from ``group_ordinal`` (bounded buckets and offsets), so
+    a shard of any size is never sorted in one task; the batches themselves (at most
     ``batch_size`` rows) are windowed.
     """
     h = image_header(F.col("lines.im"))

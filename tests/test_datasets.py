@@ -83,9 +83,9 @@ def test_profile_counts_and_meta(spark):
     assert got["z"].meta == {} and got["z"].n_rows == 0 and got["b"].n_unassigned == 1
 
 
-def test_group_ordinal_matches_a_sort_across_partitions(spark):
+def test_group_ordinal_matches_a_sort_across_buckets(spark):
     df = spark.range(0, 500).select((F.col("id") % 3).alias("g"), (F.col("id") * 7919 % 1000).alias("k"))
-    got = {(r.g, r.k): r.ordinal for r in group_ordinal(df, ["g"], ["k"], partitions=5).collect()}
+    got = {(r.g, r.k): r.ordinal for r in group_ordinal(df, ["g"], ["k"], bucket_width=37).collect()}
     for g in range(3):
         keys = sorted(k for (gg, k) in got if gg == g)
         assert [got[(g, k)] for k in keys] == list(range(len(keys)))
