@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from scriptorium.functions.align import ALIGNMENT_TYPE, alignment_array, mismatch_arrays
-from scriptorium.functions.text import GAP_SIGN, characters, edit_distance, error_kind, error_label, safe_ratio
+from scriptorium.functions.text import GAP_SIGN, characters, error_kind, error_label, safe_ratio
 from scriptorium.operators.recognitions import scored_recognitions
 
 ALIGNMENT_SPARK_TYPE = T.ArrayType(T.StructType([

@@ -25,7 +25,7 @@ from scriptorium.functions.markup import (LATEST_PAGE_VERSION, alto_points, attr
 from scriptorium.functions.partitioning import spread_for_cpu
 from scriptorium.functions.xmlclean import strip_vendor
 from scriptorium.operators.layout import _page_types, box, region_type
-from scriptorium.sources.corpus import listed_files, page_documents, parse_documents, parse_points, with_layout
+from scriptorium.sources.corpus import listed_files, page_documents, parse_documents, parse_points
 
 CLEANED = T.StructType([
     T.StructField("well_formed", T.BooleanType()),
@@ -265,11 +265,6 @@ def export_alto(files: DataFrame, base: str) -> DataFrame:
                         alto_document(F.col("page")).alias("alto"))
 
 
-__all__ = ["scan_work_files", "detect_page_xml", "match_images", "strip_vendor_metadata", "convert_page_version",
-           "assign_page_ids", "work_summary", "run_summary", "export_alto", "conversion_plan", "summarise_works",
-           "summarise_run", "alto_document", "image_matches", "clean_files", "with_layout"]
-
-
 # Reference SQL (DuckDB) for the default listing, over corpus_files registered under its name.
 SCAN_WORK_FILES_SQL = """
 SELECT path, split_part(rel, '/', 1) AS work, name,

@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from scriptorium.functions.images import decode_image, image_header, resize_lanczos, scaled_width, to_grey
 from scriptorium.functions.ordinal import group_ordinal
 from scriptorium.functions.partitioning import spread_for_cpu
-from scriptorium.functions.text import WORD_PATTERN, words
+from scriptorium.functions.text import words
 
 SPLITS = ("train", "validation", "test")
 # Maximal number of normalisation rules taken from a rule table; rule tables are small lists.
