@@ -137,11 +137,13 @@ def _entries(custom: Column) -> Column:
 
 
 def _props(body: Column) -> Column:
+    """'key:value; key:value;' as a map, spaces trimmed; a repeated key keeps its first value."""
     parts = F.filter(F.split(body, ";"), lambda s: F.trim(s) != "")
     pairs = F.transform(parts, lambda s: F.struct(
         F.trim(F.regexp_extract(s, r"^([^:]*)", 1)).alias("key"),
         F.trim(F.regexp_extract(s, r"^[^:]*:(.*)$", 1)).alias("value")))
-    return F.map_from_entries(pairs)
+    first = F.filter(pairs, lambda p, i: ~F.exists(F.slice(pairs, 1, i), lambda q: q["key"] == p["key"]))
+    return F.map_from_entries(first)
 
 
 def extract_annotations(files: DataFrame, base: str) -> DataFrame:

@@ -134,3 +134,11 @@ def test_alto_export_reads_back_as_region_boxes(spark):
     assert (back.hpos, back.vpos, back.width, back.height, back.region_type) == \
         (box.hpos, box.vpos, box.width, box.height, box.region_type)
     assert back.n_lines == 3 and back.text.split("\n")[0] == "ab cd"
+
+
+def test_repeated_annotation_keys_keep_the_first_value(spark):
+    data = page_xml([[("l1", "abcdef", "0,0 1,1", None)]]).replace(
+        b"unclear {offset:1; length:2;}", b"unclear {offset:1; length:2; offset:4;}")
+    rows = layout.extract_annotations(files_frame(spark, [(f"{BASE}/abbreviated/w/a.xml", data)]), BASE).collect()
+    unclear = [r for r in rows if r.name == "unclear"][0]
+    assert unclear.props == {"offset": "1", "length": "2"} and unclear.span_text == "bc"
