@@ -100,7 +100,8 @@ def extract_line_images(files: DataFrame, base: str) -> DataFrame:
     page_rows = pages.select("path", F.col("page.width").alias("page_width"), F.col("page.height").alias("page_height"),
                              lines.alias("lines"))
     matched = page_rows.join(page_images(files, base), "path", "left")
-    images = files.select(F.col("path").alias("image_path"), "content")
+    is_image = F.lower(F.col("path")).rlike(r"\.(" + "|".join(IMAGE_EXTENSIONS) + r")$")
+    images = files.filter(is_image).select(F.col("path").alias("image_path"), "content")
     joined = matched.join(images, "image_path", "left")
     return joined.select("path", "image_path", "page_width", "page_height", "lines", "content") \
         .mapInArrow(_crop_pages, CROP)
