@@ -140,6 +140,10 @@ def legacy_evaluation(spark: SparkSession, tables: str) -> DataFrame:
     return blocks.legacy_evaluation(_recognitions(spark, tables))
 
 
+def legacy_confusions(spark: SparkSession, tables: str) -> DataFrame:
+    return blocks.legacy_confusions(_recognitions(spark, tables))
+
+
 # Model cards -----------------------------------------------------------------------------
 
 def read_model_history(spark: SparkSession, tables: str) -> DataFrame:

@@ -110,3 +110,10 @@ def test_wide_comparison_has_a_column_per_model(spark):
     wide = alignment.compare_errors_wide(recognition_rows(spark), top_n=3)
     assert wide.columns == ["rank", "label", "m", "n"]
     assert {r.label: (r.m, r.n) for r in wide.collect()}["a → x"] == (1, 0)
+
+
+def test_legacy_confusions_zip_replaced_blocks(spark):
+    from scriptorium.operators import blocks
+    rows = {(r.model, r.gt_char, r.pred_char): r.n for r in blocks.legacy_confusions(recognition_rows(spark)).collect()}
+    assert rows[("m", "a", "x")] == 1 and rows[("m", None, "z")] == 1
+    assert sum(n for (model, _, _), n in rows.items() if model == "n") == 0
