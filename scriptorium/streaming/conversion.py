@@ -48,7 +48,13 @@ def _batch_writer(root: str, target: str, state_dir: str, strict: bool, version:
                    .withColumn("batch", F.lit(batch_id).cast("long")))
         arrived.write.mode("overwrite").parquet(f"{state_dir}/arrived/batch={batch_id}")
 
-        everything = _latest(spark.read.parquet(f"{state_dir}/arrived"))
+        arrived_all = spark.read.parquet(f"{state_dir}/arrived")
+        # Latest version of every file from light columns only; file bytes join in below for
+        # the files that are published.
+        light = arrived_all.select("path", "work", "name", "stem", "kind", "status", "batch")
+        everything = (light.groupBy("path").agg(F.max_by(F.struct(*[c for c in light.columns if c != "path"]),
+                                                          "batch").alias("v"))
+                      .select("path", "v.*"))
         this_batch = everything.filter(F.col("batch") == batch_id)
         touched = this_batch.select("work").distinct()
         in_touched = everything.join(touched, "work", "left_semi")
@@ -63,11 +69,13 @@ def _batch_writer(root: str, target: str, state_dir: str, strict: bool, version:
         plan.write.mode("overwrite").parquet(f"{status_dir}/batch={batch_id}")
         plan = spark.read.parquet(f"{status_dir}/batch={batch_id}")
 
-        arrivals = in_touched.select("path", F.col("batch").alias("_arrived"), "kind", "converted", "content")
+        arrivals = in_touched.select("path", F.col("batch").alias("_arrived"), "kind")
         winners = (plan.filter(F.col("out_path").isNotNull() & ~F.col("collision")).select("path", "out_path")
                    .join(before, "path", "left").join(arrivals, "path"))
         fresh = winners.filter(F.col("_was_out").isNull() | F.coalesce(F.col("_was_collision"), F.lit(False))
                                | (F.col("_arrived") == batch_id))
+        data = arrived_all.select("path", F.col("batch").alias("_arrived"), "converted", "content")
+        fresh = fresh.join(data, ["path", "_arrived"])
         rows = fresh.select("path", F.col("out_path").alias("target"),
                             F.when(F.col("kind") == "xml", F.encode("converted", "UTF-8"))
                             .otherwise(F.col("content")).alias("data"))
