@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from scriptorium.functions.align import ALIGNMENT_TYPE, alignment_array, mismatch_arrays
 from scriptorium.functions.text import GAP_SIGN, characters, error_kind, error_label, safe_ratio
+from scriptorium.operators.rates import first_lines, with_fallback
 from scriptorium.operators.recognitions import scored_recognitions
 
 ALIGNMENT_SPARK_TYPE = T.ArrayType(T.StructType([
@@ -179,17 +180,23 @@ def _normalise_label_query(value: str) -> str:
     return value.replace("''", GAP_SIGN)
 
 
-def samples_with_error(recognitions: DataFrame, value: str, n: int = 5) -> DataFrame:
-    """Per model the first ``n`` lines (by dataset, sample_id) with a mismatch whose label contains ``value``."""
+def samples_with_error(recognitions: DataFrame, value: str, n: int = 5, pool: int | None = None,
+                       fallback: bool = False, seed: int = 0) -> DataFrame:
+    """Per model the first ``n`` lines (by dataset, sample_id) with a mismatch whose label contains ``value``.
+
+    ``pool`` limits the search to each model's first lines; ``fallback`` gives a model without
+    any such line ``n`` seeded random lines instead.
+    """
     wanted = _normalise_label_query(value)
+    texts = first_lines(scored_recognitions(recognitions), pool).select(*EVENT_KEYS, "ground_truth", "prediction")
     hits = (mismatches(recognitions).filter(error_label("gt_char", "pred_char").contains(wanted))
-            .select(*EVENT_KEYS).distinct())
+            .select(*EVENT_KEYS).distinct().join(texts.select(*EVENT_KEYS), EVENT_KEYS, "left_semi"))
     order = Window.partitionBy("model").orderBy("dataset", "sample_id")
     first = hits.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= n)
-    texts = scored_recognitions(recognitions).select(*EVENT_KEYS, "ground_truth", "prediction")
-    return (first.join(texts, EVENT_KEYS)
-            .select("model", F.col("rank").cast("int").alias("rank"), "dataset", "sample_id", "ground_truth",
-                    "prediction"))
+    found = (first.join(texts, EVENT_KEYS)
+             .select("model", F.col("rank").cast("int").alias("rank"), "dataset", "sample_id", "ground_truth",
+                     "prediction"))
+    return with_fallback(found, texts, n, seed) if fallback else found
 
 
 def highlight_errors(recognitions: DataFrame, open_mark: str = "[", close_mark: str = "]") -> DataFrame:

@@ -117,3 +117,8 @@ def test_legacy_confusions_zip_replaced_blocks(spark):
     rows = {(r.model, r.gt_char, r.pred_char): r.n for r in blocks.legacy_confusions(recognition_rows(spark)).collect()}
     assert rows[("m", "a", "x")] == 1 and rows[("m", None, "z")] == 1
     assert sum(n for (model, _, _), n in rows.items() if model == "n") == 0
+
+
+def test_error_samples_fall_back_to_seeded_lines(spark):
+    got = alignment.samples_with_error(recognition_rows(spark), "q → ∅", n=1, fallback=True).collect()
+    assert {r.model for r in got} == {"m", "n"} and all(r.rank == 1 for r in got)
