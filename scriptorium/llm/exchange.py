@@ -13,6 +13,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import SparkSession
 
+ANSWER_SCHEMA = "home int, texts binary, positions binary"
+GATHERED_SCHEMA = "text_key long, found binary"
 ITEM_SCHEMA = "bucket int, texts binary, firsts binary, steps binary, hashes binary"
 _ARROW = pa.schema([("bucket", pa.int32()), ("texts", pa.binary()), ("firsts", pa.binary()),
                     ("steps", pa.binary()), ("hashes", pa.binary())])
@@ -24,14 +26,14 @@ def bucket_count(spark: SparkSession) -> int:
 
 
 def pack(ascending: np.ndarray) -> bytes:
-    """Ascending numbers as steps, byte planes apart, so that the empty high bytes compress."""
+    """Mostly ascending numbers as steps, byte planes apart, so that the empty high bytes compress."""
     steps = np.diff(ascending, prepend=0).astype("<u4")
     return steps.view(np.uint8).reshape(-1, 4).T.tobytes()
 
 
 def unpack(packed: bytes) -> np.ndarray:
     planes = np.frombuffer(packed, dtype=np.uint8).reshape(4, -1)
-    return np.cumsum(np.ascontiguousarray(planes.T).view("<u4").ravel(), dtype=np.int64)
+    return np.cumsum(np.ascontiguousarray(planes.T).view("<u4").ravel(), dtype=np.uint32).astype(np.int64)
 
 
 def send(keys: np.ndarray, first: np.ndarray, at: np.ndarray, hashes: np.ndarray, buckets: int,
@@ -69,9 +71,24 @@ def receive(bucket: pa.Table, width: type = np.uint64) -> tuple[np.ndarray, np.n
     return np.concatenate(keys), np.concatenate(positions), np.concatenate(hashes)
 
 
-def by_text(keys: np.ndarray, positions: np.ndarray) -> tuple[np.ndarray, list[bytes]]:
-    """Group positions by text: the keys, and for each its packed ascending positions."""
+def answer(keys: np.ndarray, positions: np.ndarray, buckets: int) -> pa.Table:
+    """Send positions back towards their texts, in one row for all texts of the same home bucket."""
+    home = (keys.view(np.uint64) % np.uint64(buckets)).astype(np.int32)
+    order = np.lexsort((positions, keys, home))
+    home, keys, positions = home[order], keys[order], positions[order]
+    starts = np.flatnonzero(np.diff(home, prepend=-1))
+    rows = [(home[start], keys[start:stop].astype("<i8").tobytes(), pack(positions[start:stop]))
+            for start, stop in zip(starts, np.append(starts[1:], len(home)))]
+    return pa.table({name: pa.array([row[place] for row in rows], kind) for place, (name, kind) in enumerate(
+        [("home", pa.int32()), ("texts", pa.binary()), ("positions", pa.binary())])})
+
+
+def gather(home: pa.Table) -> pa.Table:
+    """All positions sent back to one home bucket, packed in one row per text."""
+    keys = np.concatenate([np.frombuffer(row, dtype="<i8") for row in home["texts"].to_pylist()])
+    positions = np.concatenate([unpack(row) for row in home["positions"].to_pylist()])
     order = np.lexsort((positions, keys))
     keys, positions = keys[order], positions[order]
-    starts = np.flatnonzero(np.diff(keys, prepend=keys[0] - 1 if len(keys) else 0))
-    return keys[starts], [pack(part) for part in np.split(positions, starts[1:])] if len(keys) else []
+    starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+    return pa.table({"text_key": pa.array(keys[starts], pa.int64()),
+                     "found": pa.array([pack(part) for part in np.split(positions, starts[1:])], pa.binary())})

@@ -20,8 +20,6 @@ from pyspark.sql import types as T
 from scriptorium.llm import exchange
 from scriptorium.llm.wordhash import slices, words_of
 
-_FOUND = "text_key long, positions binary"
-
 
 def _probes(window: int, buckets: int):
     """Rolling block-size windows of every text long enough to hold a repeat."""
@@ -37,7 +35,7 @@ def _probes(window: int, buckets: int):
     return run
 
 
-def _anchor_hits(window: int):
+def _anchor_hits(window: int, buckets: int):
     """Of one bucket, the windows that equal a reference block at another place."""
     block = (window + 1) // 2
 
@@ -46,26 +44,17 @@ def _anchor_hits(window: int):
         reference = positions % block == 0
         blocks, counts = np.unique(hashes[reference], return_counts=True)
         if not len(blocks):
-            return _found(keys[:0], positions[:0])
+            return exchange.answer(keys[:0], positions[:0], buckets)
         likely = np.zeros(1 << 22, dtype=bool)
         likely[blocks & (len(likely) - 1)] = True
         chosen = np.flatnonzero(likely[hashes & (len(likely) - 1)])
         place = np.minimum(np.searchsorted(blocks, hashes[chosen]), len(blocks) - 1)
         elsewhere = counts[place] > reference[chosen]
         chosen = chosen[(blocks[place] == hashes[chosen]) & elsewhere]
-        return _found(keys[chosen], positions[chosen])
+        return exchange.answer(keys[chosen], positions[chosen], buckets)
     return run
 
 
-def _found(keys: np.ndarray, positions: np.ndarray) -> pa.Table:
-    texts, packed = exchange.by_text(keys, positions)
-    return pa.table({"text_key": pa.array(texts, pa.int64()), "positions": pa.array(packed, pa.binary())})
-
-
-def _positions(parts: list[bytes] | None) -> np.ndarray:
-    return np.concatenate([exchange.unpack(part) for part in parts]) if parts else np.zeros(0, np.int64)
-
-
 def _extensions(window: int, buckets: int):
     """All windows of the full size that cover a hit."""
     block = (window + 1) // 2
@@ -79,7 +68,7 @@ def _extensions(window: int, buckets: int):
                 words = words_of(part.column("text"))
                 edges = np.zeros(len(words.hashes) + window + 1, dtype=np.int64)
                 for first, found in zip(words.first, part.column("found").to_pylist()):
-                    hits = first + _positions(found)
+                    hits = first + exchange.unpack(found)
                     np.add.at(edges, np.maximum(hits - (window - block), first), 1)
                     np.add.at(edges, hits + 1, -1)
                 covered = np.cumsum(edges) > 0
@@ -90,12 +79,14 @@ def _extensions(window: int, buckets: int):
     return run
 
 
-def _repeats(bucket: pa.Table) -> pa.Table:
+def _repeats(buckets: int):
     """Of one bucket, the windows that occur more than once."""
-    keys, positions, hashes = exchange.receive(bucket)
-    _, group, counts = np.unique(hashes, return_inverse=True, return_counts=True)
-    repeated = counts[group] > 1
-    return _found(keys[repeated], positions[repeated])
+    def run(bucket: pa.Table) -> pa.Table:
+        keys, positions, hashes = exchange.receive(bucket)
+        _, group, counts = np.unique(hashes, return_inverse=True, return_counts=True)
+        repeated = counts[group] > 1
+        return exchange.answer(keys[repeated], positions[repeated], buckets)
+    return run
 
 
 def _cut(window: int, schema: pa.Schema):
@@ -114,7 +105,7 @@ def _cut(window: int, schema: pa.Schema):
                         removed.append(0)
                         continue
                     edges = np.zeros(last - first + 2, dtype=np.int64)
-                    starts = np.unique(_positions(found))
+                    starts = np.unique(exchange.unpack(found))
                     np.add.at(edges, starts, 1)
                     np.add.at(edges, np.minimum(starts + window, last - first), -1)
                     gone = np.cumsum(edges)[:last - first] > 0
@@ -161,13 +152,13 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, id_column: str =
     keyed = inner.select(F.struct(*names).alias("document"), key.alias("text_key"))
 
     def gathered(found: DataFrame) -> DataFrame:
-        return found.groupBy("text_key").agg(F.collect_list("positions").alias("found"))
+        return found.groupBy("home").applyInArrow(exchange.gather, exchange.GATHERED_SCHEMA)
 
     hits = (inner.select(key.alias("text_key"), "text").mapInArrow(_probes(window, buckets), exchange.ITEM_SCHEMA)
-            .groupBy("bucket").applyInArrow(_anchor_hits(window), _FOUND))
+            .groupBy("bucket").applyInArrow(_anchor_hits(window, buckets), exchange.ANSWER_SCHEMA))
     repeats = (keyed.join(gathered(hits), "text_key")
                .mapInArrow(_extensions(window, buckets), exchange.ITEM_SCHEMA)
-               .groupBy("bucket").applyInArrow(_repeats, _FOUND))
+               .groupBy("bucket").applyInArrow(_repeats(buckets), exchange.ANSWER_SCHEMA))
     result = T.StructType([*(T.StructField(name, field.dataType) for name, field in zip(names, docs.select(*(f"`{c}`" for c in columns)).schema)),
                            T.StructField("n_words", T.LongType()), T.StructField("n_removed_words", T.LongType())])
     cut = (keyed.join(gathered(repeats), "text_key", "left")
