@@ -29,7 +29,7 @@ from scriptorium.llm.wordhash import mix, slices, words_of
 
 ORDERS = 2
 #: Sets and shingles in one part of a tile; a tile has two parts.
-TILE_SETS, TILE_SHINGLES = 1500, 1_000_000
+TILE_SETS, TILE_SHINGLES = 1000, 1_000_000
 _SEEDS = np.array([0x5851F42D4C957F2D, 0x14057B7EF767814F], dtype=np.uint64)
 
 
@@ -140,7 +140,6 @@ def _verify(words_each: int, percent: int):
         chosen = chosen[keys[chosen] == tile["set_key"].to_numpy()[chosen]]
         sizes = np.diff(first)[chosen]
         candidates = np.triu(np.ones((len(chosen), len(chosen)), dtype=bool), 1)
-        candidates &= 100 * np.minimum(sizes[:, None], sizes) >= percent * np.maximum(sizes[:, None], sizes)
         for order in range(ORDERS):
             rare = [np.array(row, dtype=np.int64) for row in tile[f"rare_{order}"].take(pa.array(chosen)).to_pylist()]
             candidates &= _sharing(np.repeat(np.arange(len(rare)), [len(row) for row in rare]), np.concatenate([*rare, np.zeros(0, np.int64)]), len(rare))
@@ -150,7 +149,8 @@ def _verify(words_each: int, percent: int):
         marked = np.zeros(len(numbers) + 1, dtype=bool)
         label = np.arange(len(chosen))
         for row in np.flatnonzero(candidates.any(axis=1)):
-            others = np.flatnonzero(candidates[row] & (label != label[row]))
+            close = 100 * np.minimum(sizes, sizes[row]) >= percent * np.maximum(sizes, sizes[row])
+            others = np.flatnonzero(candidates[row] & close & (label != label[row]))
             if not len(others):
                 continue
             own = numbers[begins[row]:begins[row + 1]]

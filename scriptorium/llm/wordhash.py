@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes of text hashed at once; a single longer text still makes one slice.
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 20
 
 WHITE = np.zeros(256, dtype=bool)
 WHITE[[0x20, *range(0x09, 0x0E)]] = True
@@ -32,7 +32,7 @@ def _power_table(base: int, size: int) -> np.ndarray:
     """1, base, base**2, ... modulo 2**64, at least ``size`` of them."""
     table = _powers.get(base)
     if table is None or len(table) < size:
-        factors = np.full(max(size, SLICE_BYTES + 1), base, dtype=np.uint64)
+        factors = np.full(size + size // 4, base, dtype=np.uint64)
         factors[0] = 1
         table = _powers[base] = np.multiply.accumulate(factors)
     return table
