@@ -110,8 +110,8 @@ def exact_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     collided = stored(spark, known_digests(docs.filter(new), incoming, snapshot, id_column, text_column),
                       "known_digests").filter("not same_bytes").select(F.col("digest").alias("text_sha256"), F.lit(True).alias("apart"))
     # a digest that stands for two texts, which only a collision can bring about, makes two groups
-    parted = rows.join(collided, "text_sha256", "left").withColumn(
-        "part", F.when(F.col("apart"), F.col("new")).otherwise(F.lit(False)))
+    parted = stored(spark, rows.join(collided, "text_sha256", "left").withColumn(
+        "part", F.when(F.col("apart"), F.col("new")).otherwise(F.lit(False))), "document_parts")
     best = F.min(F.struct(-F.col("n_chars"), F.col("doc_id").isNull(), F.col("doc_id"), F.col("row_key"))).alias("best")
     marked = join_groups(parted, ["text_sha256", "part"], [best, F.count("*").alias("group_size")], F.col("row_key"))
     return marked.select("doc_id", "row_key", F.col("best.doc_id").alias("keep_id"), F.col("best.row_key").alias("keep_key"),
