@@ -32,6 +32,11 @@ def local_forest(nodes: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, np.
     return names[moved], names[label[moved]]
 
 
+def thinned(edges: DataFrame) -> DataFrame:
+    """Fewer edges with the same components, where many of them join the same nodes."""
+    return edges.toDF("node", "other").mapInArrow(_thin, _EDGES)
+
+
 def _thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace the edges of each batch by a forest with the same components."""
     for batch in batches:
@@ -52,7 +57,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     the graph's size.  Rounds are stored, and hubs with very many neighbours are dealt over many tasks.
     """
     spark = edges.sparkSession
-    current = stored(spark, edges.toDF("node", "other").filter("node <> other").mapInArrow(_thin, _EDGES).distinct(), "components")
+    current = stored(spark, edges.toDF("node", "other").filter("node <> other").distinct(), "components")
     before = None
     while (now := _fingerprint(current)) != before:
         before = now

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from scriptorium.llm import exchange
-from scriptorium.llm.components import connected_components, local_forest
+from scriptorium.llm.components import connected_components, local_forest, thinned
 from scriptorium.llm.tables import join_groups, row_key, stored
 from scriptorium.llm.wordhash import mix, slices, words_of
 
@@ -205,7 +205,7 @@ def similar_documents(docs: DataFrame, words_each: int = 5, percent: int = 80, i
 
     # sets and shingles as one graph: a block is what rare shingles hold together
     holds = able.select("set_key", F.explode("rare_0").alias("shingle")).select("set_key", F.xxhash64("shingle", F.lit("shingle")))
-    blocks = connected_components(holds).withColumnsRenamed({"node": "set_key", "component": "block"})
+    blocks = connected_components(thinned(holds)).withColumnsRenamed({"node": "set_key", "component": "block"})
     placed = stored(spark, able.join(blocks, "set_key").withColumn("band", F.floor(F.log("n_shingles") / -np.log(percent / 100)).cast("int")), "similar_blocks")
     # similar sets lie in the same band of sizes or in neighbouring ones
     banded = stored(spark, placed.select("set_key", "block", "n_shingles", F.explode(F.array("band", F.col("band") + 1)).alias("band")), "similar_bands")
