@@ -20,7 +20,7 @@ _HEADER_BYTES = re.compile(rb"^(P[56])\s+(\d+)\s+(\d+)\s+(\d+)\s")
 
 def image_header(im: Column) -> dict[str, Column]:
     """width, height, channels and ok for a binary image column, checked inside the JVM."""
-    head = F.decode(F.substring(im, 1, 64), "ISO-8859-1")
+    head = F.decode(im, "ISO-8859-1")
     magic = F.regexp_extract(head, _HEADER, 1)
     width = F.regexp_extract(head, _HEADER, 2).try_cast("long")
     height = F.regexp_extract(head, _HEADER, 3).try_cast("long")

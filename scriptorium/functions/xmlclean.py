@@ -8,6 +8,7 @@ original bytes and nothing else in the file changes.
 
 from __future__ import annotations
 
+import re
 import xml.parsers.expat as expat
 
 # Name of the vendor metadata element the export tool writes, and the suffix of the element
@@ -91,8 +92,8 @@ def vendor_span(data: bytes) -> tuple[bool, str | None, bool, tuple[int, int] |
 
 
 def strip_vendor(data: bytes | None) -> dict:
-    """well_formed, root, loose_page, removed (the element's text) and cleaned (UTF-8 text
-    without it); cleaned is null when the bytes are not UTF-8."""
+    """well_formed, root, loose_page, removed (the element's text) and cleaned (text
+    without it); cleaned is null when the bytes are not in the declared encoding."""
     empty = {"well_formed": False, "root": None, "loose_page": False, "removed": None, "cleaned": None}
     if data is None:
         return empty
@@ -100,14 +101,16 @@ def strip_vendor(data: bytes | None) -> dict:
     ok, root, loose, span = vendor_span(data)
     if not ok:
         return empty
+    declared = re.match(rb"""\s*<\?xml[^>]*?encoding\s*=\s*["']([\w.-]+)""", data)
+    encoding = declared.group(1).decode() if declared else "utf-8"
     out = {"well_formed": True, "root": root, "loose_page": loose, "removed": None, "cleaned": None}
     try:
         if span is None:
-            out["cleaned"] = data.decode("utf-8")
+            out["cleaned"] = data.decode(encoding)
         else:
             start, end = span
-            out["removed"] = data[start:end].decode("utf-8")
-            out["cleaned"] = (data[:start] + data[end:]).decode("utf-8")
-    except UnicodeDecodeError:
+            out["removed"] = data[start:end].decode(encoding)
+            out["cleaned"] = (data[:start] + data[end:]).decode(encoding)
+    except (UnicodeDecodeError, LookupError):
         pass
     return out

@@ -94,6 +94,9 @@ DOCUMENT = T.StructType([
 
 # Text between two tags; carriage returns inside it are written as character references.
 _TEXT_SEGMENT = re.compile(rb">[^<]*<")
+_CDATA = re.compile(rb"<!\[CDATA\[(.*?)\]\]>", re.S)
+# What may stand before the root element, where character references are not allowed.
+_PROLOG = re.compile(rb"(?:\s|\xef\xbb\xbf|<\?.*?\?>|<!--.*?-->|<!DOCTYPE[^>\[]*(?:\[.*?\]\s*)?>)*", re.S)
 
 # Substrings of lower-cased tags (namespace included) that make the loose PAGE test succeed.
 LOOSE_ROOT_MARKS = ("pcgts", "pagecontent")
@@ -101,9 +104,12 @@ LOOSE_TAG_MARKS = ("page", "textregion", "textline", "coords")
 
 
 def _protect_cr(data: bytes) -> bytes:
-    if b"\r" not in data:
+    """Keep the carriage returns of the root element's text, which parsers turn into line feeds."""
+    if b"\r" not in data or b"\0" in data[:4]:
         return data
-    return _TEXT_SEGMENT.sub(lambda m: m.group(0).replace(b"\r", b"&#13;"), data)
+    start, end = _PROLOG.match(data).end(), data.rfind(b"</") + 1
+    inside = _CDATA.sub(lambda m: m.group(1).replace(b"&", b"&amp;").replace(b"<", b"&lt;").replace(b">", b"&gt;"), data[start:end])
+    return data[:start] + _TEXT_SEGMENT.sub(lambda m: m.group(0).replace(b"\r", b"&#13;"), inside) + data[end:]
 
 
 def local_name(tag) -> str | None:

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from scriptorium.functions.align import ALIGNMENT_TYPE, alignment_array, mismatch_arrays
 from scriptorium.functions.text import GAP_SIGN, characters, error_kind, error_label, safe_ratio
-from scriptorium.operators.rates import first_lines, with_fallback
+from scriptorium.operators.rates import with_fallback
 from scriptorium.operators.recognitions import scored_recognitions
 
 ALIGNMENT_SPARK_TYPE = T.ArrayType(T.StructType([
@@ -114,7 +114,7 @@ def error_totals(recognitions: DataFrame) -> DataFrame:
     """Total errors and distinct error labels per model with at least one scored line."""
     models = scored_recognitions(recognitions).select("model").distinct()
     counts = (confusion_counts(recognitions).groupBy("model")
-              .agg(F.sum("n").alias("total_errors"), F.count(F.lit(1)).alias("distinct_errors")))
+              .agg(F.sum("n").alias("total_errors"), F.count_distinct("label").alias("distinct_errors")))
     return (models.join(counts, "model", "left")
             .select("model", F.coalesce("total_errors", F.lit(0)).cast("long").alias("total_errors"),
                     F.coalesce("distinct_errors", F.lit(0)).cast("long").alias("distinct_errors")))
@@ -122,7 +122,7 @@ def error_totals(recognitions: DataFrame) -> DataFrame:
 
 def top_errors(recognitions: DataFrame, top_n: int = 20) -> DataFrame:
     """Commonest error labels per model, as a percentage of all that model's errors."""
-    counts = confusion_counts(recognitions)
+    counts = confusion_counts(recognitions).groupBy("model", "label").agg(F.sum("n").alias("n"))
     order = Window.partitionBy("model").orderBy(F.col("n").desc(), F.col("label").asc())
     return (counts
             .withColumn("total", F.sum("n").over(Window.partitionBy("model")))
@@ -180,15 +180,14 @@ def _normalise_label_query(value: str) -> str:
     return value.replace("''", GAP_SIGN)
 
 
-def samples_with_error(recognitions: DataFrame, value: str, n: int = 5, pool: int | None = None,
+def samples_with_error(recognitions: DataFrame, value: str, n: int = 5,
                        fallback: bool = False, seed: int = 0) -> DataFrame:
     """Per model the first ``n`` lines (by dataset, sample_id) with a mismatch whose label contains ``value``.
 
-    ``pool`` limits the search to each model's first lines; ``fallback`` gives a model without
-    any such line ``n`` seeded random lines instead.
+    ``fallback`` gives a model without any such line ``n`` seeded random lines instead.
     """
     wanted = _normalise_label_query(value)
-    texts = first_lines(scored_recognitions(recognitions), pool).select(*EVENT_KEYS, "ground_truth", "prediction")
+    texts = scored_recognitions(recognitions).select(*EVENT_KEYS, "ground_truth", "prediction")
     hits = (mismatches(recognitions).filter(error_label("gt_char", "pred_char").contains(wanted))
             .select(*EVENT_KEYS).distinct().join(texts.select(*EVENT_KEYS), EVENT_KEYS, "left_semi"))
     order = Window.partitionBy("model").orderBy("dataset", "sample_id")

@@ -1,72 +1,43 @@
-"""Error measures built from diff blocks rather than from a minimal alignment.
+"""Error measures built from blocks of mismatches rather than from single edits.
 
-Two older measures of the evaluation code are kept alongside the edit-distance rates, under
-their own names, because they count differently:
+A block is a run of unequal pairs in a line's character alignment.  Two older measures count blocks:
 
-* the block error rate of a line sums, over the unequal blocks of a ``difflib`` comparison,
-  the longer side of each block, divided by the truth length;
-* the legacy evaluation pairs the characters of replaced blocks position by position (the
-  longer side's excess is lost) and counts deleted and inserted characters one by one.
-
-Only the diff blocks come from Python (``mapInArrow`` over Arrow batches); sums, buckets and
-confusion counts are built-in Spark.
+* the block error rate of a line sums the longer side of each block, divided by the truth length;
+* the legacy evaluation pairs the characters of a block that has both sides position by position
+  (the longer side's excess is lost) and counts the characters of one-sided blocks one by one.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from difflib import SequenceMatcher
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from scriptorium.functions.text import error_label, safe_ratio
+from scriptorium.operators.alignment import EVENT_KEYS, mismatches
 from scriptorium.operators.recognitions import scored_recognitions
 
-OPCODE = T.StructType([T.StructField("tag", T.StringType()), T.StructField("i1", T.IntegerType()),
-                       T.StructField("i2", T.IntegerType()), T.StructField("j1", T.IntegerType()),
-                       T.StructField("j2", T.IntegerType())])
-OPCODES = T.ArrayType(OPCODE)
-_ARROW_OPCODES = pa.list_(pa.struct([("tag", pa.string()), ("i1", pa.int32()), ("i2", pa.int32()),
-                                     ("j1", pa.int32()), ("j2", pa.int32())]))
-
-
-def diff_blocks(truth: str, prediction: str) -> list[dict]:
-    """difflib opcodes of truth against prediction, with difflib's default heuristics."""
-    return [{"tag": t, "i1": i1, "i2": i2, "j1": j1, "j2": j2}
-            for t, i1, i2, j1, j2 in SequenceMatcher(None, truth, prediction).get_opcodes()]
-
-
-def _block_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        truths = batch.column("ground_truth").to_pylist()
-        preds = batch.column("prediction").to_pylist()
-        ops = pa.array([diff_blocks(g, p) for g, p in zip(truths, preds)], type=_ARROW_OPCODES)
-        yield pa.RecordBatch.from_arrays(list(batch.columns) + [ops],
-                                         schema=batch.schema.append(pa.field("opcodes", _ARROW_OPCODES)))
-
 
-def with_opcodes(pairs: DataFrame) -> DataFrame:
-    """Add ``opcodes`` to rows with non-null ``ground_truth`` and ``prediction``."""
-    schema = T.StructType(pairs.schema.fields + [T.StructField("opcodes", OPCODES)])
-    return pairs.mapInArrow(_block_batches, schema)
+def mismatch_blocks(recognitions: DataFrame) -> DataFrame:
+    """One row per block of a line: its truth characters and its predicted characters, in order."""
+    line = Window.partitionBy(*EVENT_KEYS).orderBy("pos")
+    pairs = F.sort_array(F.collect_list(F.struct("pos", "gt_char", "pred_char")))
 
+    def side(name: str):
+        return F.filter(F.transform("pairs", lambda pair: pair[name]), lambda char: char.isNotNull()).alias(name + "s")
 
-def _scored_blocks(recognitions: DataFrame) -> DataFrame:
-    scored = scored_recognitions(recognitions).select("model", "dataset", "sample_id", "ground_truth", "prediction")
-    return with_opcodes(scored)
+    return (mismatches(recognitions).withColumn("block", F.col("pos") - F.row_number().over(line))
+            .groupBy(*EVENT_KEYS, "block").agg(pairs.alias("pairs"))
+            .select(*EVENT_KEYS, side("gt_char"), side("pred_char")))
 
 
 def block_error_rates(recognitions: DataFrame) -> DataFrame:
     """Per scored line: truth length, block errors and their ratio (null for an empty truth)."""
-    lines = _scored_blocks(recognitions)
-    errors = F.aggregate(F.filter("opcodes", lambda o: o["tag"] != "equal"), F.lit(0),
-                         lambda acc, o: acc + F.greatest(o["i2"] - o["i1"], o["j2"] - o["j1"]))
-    return lines.select("model", "dataset", "sample_id", F.length("ground_truth").alias("chars"),
-                        errors.alias("block_errors"),
-                        safe_ratio(errors, F.length("ground_truth")).alias("block_rate"))
+    lines = scored_recognitions(recognitions).select(*EVENT_KEYS, F.length("ground_truth").alias("chars"))
+    errors = mismatch_blocks(recognitions).groupBy(*EVENT_KEYS).agg(
+        F.sum(F.greatest(F.size("gt_chars"), F.size("pred_chars"))).cast("int").alias("errors"))
+    found = F.coalesce("errors", F.lit(0))
+    return (lines.join(errors, EVENT_KEYS, "left")
+            .select(*EVENT_KEYS, "chars", found.alias("block_errors"), safe_ratio(found, F.col("chars")).alias("block_rate")))
 
 
 def error_by_length(recognitions: DataFrame, bins: int = 10) -> DataFrame:
@@ -78,8 +49,7 @@ def error_by_length(recognitions: DataFrame, bins: int = 10) -> DataFrame:
     and skips lines with an empty truth.
     """
     rates = block_error_rates(recognitions)
-    # Bounds need only truth lengths, so they come from the JVM side instead of a second pass
-    # through the diff stage.
+    # Bounds need only truth lengths, so they come without a second alignment.
     bounds = (scored_recognitions(recognitions).groupBy("model")
               .agg(F.min(F.length("ground_truth")).alias("lo"), F.max(F.length("ground_truth")).alias("hi")))
     span = (F.col("hi") - F.col("lo")).cast("long")
@@ -98,24 +68,14 @@ def error_by_length(recognitions: DataFrame, bins: int = 10) -> DataFrame:
 
 def legacy_errors(recognitions: DataFrame) -> DataFrame:
     """One row per error of the legacy evaluator: (model, gt_char, pred_char, kind, label)."""
-    lines = _scored_blocks(recognitions)
-    ops = lines.select("model", "ground_truth", "prediction", F.explode("opcodes").alias("o")).filter(
-        F.col("o.tag") != "equal")
-    g, p = F.col("ground_truth"), F.col("prediction")
-    o = F.col("o")
-    pairs = F.when(o["tag"] == "replace", F.transform(
-        F.sequence(F.lit(0), F.least(o["i2"] - o["i1"], o["j2"] - o["j1"]) - 1),
-        lambda k: F.struct(g.substr(o["i1"] + k + 1, F.lit(1)).alias("gt_char"),
-                           p.substr(o["j1"] + k + 1, F.lit(1)).alias("pred_char")))
-    ).when(o["tag"] == "delete", F.transform(
-        F.sequence(o["i1"], o["i2"] - 1),
-        lambda i: F.struct(g.substr(i + 1, F.lit(1)).alias("gt_char"), F.lit(None).cast("string").alias("pred_char")))
-    ).otherwise(F.transform(
-        F.sequence(o["j1"], o["j2"] - 1),
-        lambda j: F.struct(F.lit(None).cast("string").alias("gt_char"), p.substr(j + 1, F.lit(1)).alias("pred_char"))))
-    return (ops.select("model", F.col("o.tag").alias("kind"), F.explode(pairs).alias("e"))
-            .select("model", F.col("e.gt_char").alias("gt_char"), F.col("e.pred_char").alias("pred_char"), "kind",
-                    error_label("e.gt_char", "e.pred_char").alias("label")))
+    gone, new = F.size("pred_chars") == 0, F.size("gt_chars") == 0
+    kind = F.when(gone, F.lit("delete")).when(new, F.lit("insert")).otherwise(F.lit("replace"))
+    kept = F.when(gone | new, F.greatest(F.size("gt_chars"), F.size("pred_chars"))).otherwise(
+        F.least(F.size("gt_chars"), F.size("pred_chars")))
+    pairs = F.slice(F.arrays_zip("gt_chars", "pred_chars"), F.lit(1), kept)
+    return (mismatch_blocks(recognitions).select("model", kind.alias("kind"), F.explode(pairs).alias("e"))
+            .select("model", F.col("e.gt_chars").alias("gt_char"), F.col("e.pred_chars").alias("pred_char"), "kind",
+                    error_label("e.gt_chars", "e.pred_chars").alias("label")))
 
 
 def legacy_confusions(recognitions: DataFrame) -> DataFrame:

@@ -22,8 +22,6 @@ from scriptorium.functions.partitioning import spread_for_cpu
 from scriptorium.functions.text import words
 
 SPLITS = ("train", "validation", "test")
-# Maximal number of normalisation rules taken from a rule table; rule tables are small lists.
-MAX_RULES = 10_000
 
 
 def _check_split(split: str) -> None:
@@ -151,12 +149,10 @@ def ordered_rules(norm_rules: DataFrame, rule_set: str) -> list[tuple[str, str]]
     """The rules of one set in application order (sort_index, then rule text).
 
     Rule tables are short configuration lists; they are the only rows this module brings to the
-    driver, and a set larger than ``MAX_RULES`` is refused.
+    driver.
     """
     rows = (norm_rules.filter(F.col("rule_set") == rule_set).select("sort_index", "rule")
-            .orderBy("sort_index", "rule").limit(MAX_RULES + 1).collect())
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"rule set {rule_set!r} has more than {MAX_RULES} rules")
+            .orderBy("sort_index", "rule").collect())
     return [parse_rule(r["rule"]) for r in rows]
 
 

@@ -141,15 +141,6 @@ def recognition_failures(recognitions: DataFrame) -> DataFrame:
                  F.max("predicted_at").alias("last_at")))
 
 
-def first_lines(scored: DataFrame, pool: int | None) -> DataFrame:
-    """With ``pool``, only each model's first ``pool`` lines by (dataset, sample_id) are searched,
-    as an earlier review tool did; without it the whole table is."""
-    if pool is None:
-        return scored
-    order = Window.partitionBy("model").orderBy("dataset", "sample_id")
-    return scored.withColumn("_p", F.row_number().over(order)).filter(F.col("_p") <= pool).drop("_p")
-
-
 def with_fallback(found: DataFrame, scored: DataFrame, n: int, seed: int = 0) -> DataFrame:
     """Add up to ``n`` seeded random lines for every model with no line in ``found``."""
     missing = scored.join(found.select("model").distinct(), "model", "left_anti")
@@ -162,25 +153,24 @@ def with_fallback(found: DataFrame, scored: DataFrame, n: int, seed: int = 0) ->
     return found.unionByName(picks.select(*found.columns).withColumn("rank", F.col("rank").cast("int")))
 
 
-def worst_samples(recognitions: DataFrame, n: int = 5, pool: int | None = None) -> DataFrame:
+def worst_samples(recognitions: DataFrame, n: int = 5) -> DataFrame:
     """Per model the ``n`` lines with the highest CER, ties by dataset then sample_id."""
     order = Window.partitionBy("model").orderBy(F.col("cer").desc(), "dataset", "sample_id")
-    return (with_line_scores(first_lines(scored_recognitions(recognitions), pool))
+    return (with_line_scores(scored_recognitions(recognitions))
             .withColumn("rank", F.row_number().over(order))
             .filter(F.col("rank") <= n)
             .select("model", "rank", "dataset", "sample_id", "ground_truth", "prediction", "cer"))
 
 
-def samples_with_text(recognitions: DataFrame, value: str, n: int = 5, pool: int | None = None,
+def samples_with_text(recognitions: DataFrame, value: str, n: int = 5,
                       fallback: bool = False, seed: int = 0) -> DataFrame:
     """Per model the first ``n`` lines (by dataset, sample_id) whose truth contains ``value``.
 
-    ``pool`` limits the search to each model's first lines; ``fallback`` gives a model without
-    any such line ``n`` seeded random lines instead.
+    ``fallback`` gives a model without any such line ``n`` seeded random lines instead.
     """
     if not value:
         raise ValueError("value must be a non-empty text")
-    scored = first_lines(scored_recognitions(recognitions), pool)
+    scored = scored_recognitions(recognitions)
     order = Window.partitionBy("model").orderBy("dataset", "sample_id")
     found = (scored.filter(F.col("ground_truth").contains(value))
              .withColumn("rank", F.row_number().over(order))

@@ -3,7 +3,7 @@
 The shard writer stores the rows it accepts as Arrow IPC shards with the dataset's alphabet in
 their metadata, quarantines the rows it rejects (null text or unreadable image) as Parquet, and
 reports per dataset.  Alphabets are the only rows brought to the driver: one count per distinct
-character, refused beyond ``MAX_ALPHABET_ROWS``.
+character.
 """
 
 from __future__ import annotations
@@ -17,18 +17,14 @@ from scriptorium.functions.images import image_header
 from scriptorium.operators.datasets import code_point_chars, dataset_profile, explore_samples
 from scriptorium.sources.datasets import write_shards
 
-MAX_ALPHABET_ROWS = 1_000_000
 SPLIT_SHARES = (0.8, 0.1)
 
 
 def _alphabets(rows: DataFrame) -> dict[str, dict[str, int]]:
     counts = (rows.select("dataset", F.explode(code_point_chars(F.col("text"))).alias("char"))
               .groupBy("dataset", "char").agg(F.count(F.lit(1)).alias("n")))
-    collected = counts.limit(MAX_ALPHABET_ROWS + 1).collect()
-    if len(collected) > MAX_ALPHABET_ROWS:
-        raise ValueError("alphabets too large to store as shard metadata")
     out: dict[str, dict[str, int]] = {}
-    for r in collected:
+    for r in counts.toLocalIterator():
         out.setdefault(r["dataset"], {})[r["char"]] = r["n"]
     return {ds: dict(sorted(a.items())) for ds, a in out.items()}
 

@@ -105,9 +105,7 @@ def test_approximate_quantiles_rank_within_one_percent(spark):
         assert lo - 0.01 * len(cers) <= q * len(cers) <= hi + 0.01 * len(cers)
 
 
-def test_pool_and_fallback_for_text_samples(spark):
+def test_fallback_for_text_samples(spark):
     df = spark.createDataFrame(rows(), SCHEMA)
-    assert rates.samples_with_text(df, "abc", pool=1).collect() != []
-    assert rates.samples_with_text(df, "wörld", pool=1).count() == 0
     picked = rates.samples_with_text(df, "no such text", n=2, fallback=True).collect()
     assert {r.model for r in picked} == {"m1", "m2"} and all(r.rank in (1, 2) for r in picked)
