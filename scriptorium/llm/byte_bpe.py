@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Encoded pieces that a worker remembers; all are forgotten when it is full.
-REMEMBERED_PIECES = 600_000
+REMEMBERED_PIECES = 800_000
 _LEAF = 8  # a leaf of the bitmap covers 2**8 ranks
 
 
@@ -36,13 +36,29 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in file if line.strip())}
 
 
+class _Remembered(dict):
+    """Encoded pieces by piece; a new one is encoded when first asked for."""
+
+    def __init__(self, merge):
+        self.merge = merge
+
+    def __missing__(self, piece: str) -> bytes:
+        ids = self.merge(piece.encode())
+        known = pack(f"<{len(ids)}I", *ids)
+        if len(self) >= REMEMBERED_PIECES:
+            self.clear()
+        if len(piece) <= 64:
+            self[piece] = known
+        return known
+
+
 class ByteBpe:
     """Encoder and decoder for one rank table and split pattern."""
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
         self.ranks = ranks
         self.split = regex.compile(pattern).findall
-        self.remembered: dict[str, bytes] = {}
+        self.remembered = _Remembered(self.merge)
         tokens = sorted(ranks, key=ranks.get)
         self.tokens = dict(zip((ranks[token] for token in tokens), tokens))
 
@@ -72,9 +88,10 @@ class ByteBpe:
             bits = leaves[leaf]
             rank = leaf << _LEAF | (bits & -bits).bit_length() - 1
             bucket = buckets[rank]
-            start, end = heappop(bucket)
-            if not bucket:
-                del buckets[rank]
+            if len(bucket) > 1:
+                start, end = heappop(bucket)
+            else:
+                start, end = buckets.pop(rank)[0]
                 leaves[leaf] = bits = bits & (bits - 1)
                 if not bits:
                     top &= top - 1
@@ -84,13 +101,9 @@ class ByteBpe:
             following[start], following[middle] = end, -1
             if end < size:
                 before[end] = start
-            first = before[start]
-            pairs = []
-            if end < size:
-                pairs.append((start, following[end]))
-            if first >= 0:
-                pairs.append((first, end))
-            for pair in pairs:
+            for pair in ((start, following[end] if end < size else 0), (before[start], end)):
+                if pair[0] < 0 or not pair[1]:
+                    continue
                 rank = ranks.get(piece[pair[0]:pair[1]])
                 if rank is None:
                     continue
@@ -109,23 +122,7 @@ class ByteBpe:
 
     def encode(self, text: str) -> bytes:
         """Token ids of a whole text as little-endian unsigned 32-bit integers."""
-        remembered = self.remembered
-        pieces = self.split(text)
-        encoded = list(map(remembered.get, pieces))
-        if None in encoded:
-            for place, known in enumerate(encoded):
-                if known is None:
-                    piece = pieces[place]
-                    known = remembered.get(piece)
-                    if known is None:
-                        ids = self.merge(piece.encode())
-                        known = pack(f"<{len(ids)}I", *ids)
-                        if len(remembered) >= REMEMBERED_PIECES:
-                            remembered.clear()
-                        if len(piece) <= 64:
-                            remembered[piece] = known
-                    encoded[place] = known
-        return b"".join(encoded)
+        return b"".join(map(self.remembered.__getitem__, self.split(text)))
 
     def decode(self, ids: bytes) -> bytes:
         """The bytes that token ids stand for."""
