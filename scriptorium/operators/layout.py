@@ -227,33 +227,29 @@ def compare_geometry(files: DataFrame, base: str, before_root: str = "abbreviate
     pages = page_documents(files, base, roots=(before_root, after_root))
     lines = (pages.withColumn("page_key", F.regexp_replace("page_key", REWRITE_SUFFIX, ""))
              .select("variant", "work", "page_key", "path",
-                     F.posexplode(F.flatten(F.transform("page.regions", lambda r: r["lines"]))).alias("pos", "line"))
-             .select("variant", "work", "page_key", "path", "pos", F.col("line.line_id").alias("line_id"),
-                     parse_points(F.col("line.points")).alias("polygon"),
-                     F.col("line.baseline").isNull().alias("no_baseline")))
-    page_keys = ["work", "page_key"]
-    sides = {}
-    for name, root in (("b", before_root), ("a", after_root)):
-        side = lines.filter(F.col("variant") == root)
-        counts = side.groupBy(*page_keys).agg(F.count("line_id").alias(f"n_{name}"),
-                                              F.count_if("no_baseline").alias(f"nb_{name}"))
-        first = (side.groupBy(*page_keys, "line_id")
-                 .agg(F.min_by("polygon", F.struct("path", "pos")).alias(f"poly_{name}")))
-        sides[name] = (counts, first)
-    page_pairs = sides["b"][0].join(sides["a"][0], page_keys, "inner")
-    ids = sides["b"][1].join(sides["a"][1], page_keys + ["line_id"], "full_outer")
-    per_page = (ids.groupBy(*page_keys)
-                .agg(F.count_if(F.col("poly_b").isNull() & F.col("poly_a").isNotNull()).alias("added"),
-                     F.count_if(F.col("poly_a").isNull() & F.col("poly_b").isNotNull()).alias("removed"),
-                     F.count_if(F.col("poly_a").isNotNull() & F.col("poly_b").isNotNull()
-                                & ~F.col("poly_a").eqNullSafe(F.col("poly_b"))).alias("reshaped")))
-    return (page_pairs.join(per_page, page_keys, "left")
-            .select("work", "page_key", F.col("n_b").cast("int").alias("lines_before"),
-                    F.col("n_a").cast("int").alias("lines_after"),
-                    F.coalesce("added", F.lit(0)).cast("int").alias("added"),
-                    F.coalesce("removed", F.lit(0)).cast("int").alias("removed"),
-                    F.coalesce("reshaped", F.lit(0)).cast("int").alias("reshaped"),
-                    F.col("nb_a").cast("int").alias("no_baseline_after")))
+                     F.posexplode_outer(F.flatten(F.transform("page.regions", lambda r: r["lines"]))).alias("pos", "line"))
+             .select("work", "page_key", F.struct("path", "pos").alias("place"), F.col("line.line_id").alias("line_id"),
+                     (F.col("variant") == before_root).alias("before"), parse_points(F.col("line.points")).alias("polygon"),
+                     (F.col("line").isNotNull() & F.col("line.baseline").isNull()).alias("no_baseline")))
+    named = F.col("line_id").isNotNull()
+
+    def first_polygon(side):
+        return F.min_by(F.when(side, F.struct("polygon")), F.when(side, F.col("place")))["polygon"]
+
+    # pages without lines have one row with a null line
+    per_line = lines.groupBy("work", "page_key", "line_id").agg(
+        F.max("before").alias("page_before"), F.max(~F.col("before")).alias("page_after"),
+        F.count_if(F.col("before") & named).alias("n_before"), F.count_if(~F.col("before") & named).alias("n_after"),
+        F.count_if(~F.col("before") & F.col("no_baseline")).alias("no_baseline_after"),
+        (~first_polygon(F.col("before")).eqNullSafe(first_polygon(~F.col("before")))).alias("differs"))
+    was, now = F.col("n_before") > 0, F.col("n_after") > 0
+    return (per_line.groupBy("work", "page_key").agg(
+        F.max("page_before").alias("page_before"), F.max("page_after").alias("page_after"),
+        F.sum("n_before").cast("int").alias("lines_before"), F.sum("n_after").cast("int").alias("lines_after"),
+        F.count_if(now & ~was).cast("int").alias("added"), F.count_if(was & ~now).cast("int").alias("removed"),
+        F.count_if(was & now & F.col("differs")).cast("int").alias("reshaped"),
+        F.sum("no_baseline_after").cast("int").alias("no_baseline_after"))
+        .filter("page_before and page_after").drop("page_before", "page_after"))
 
 
 def read_alto_corpus(files: DataFrame, base: str) -> DataFrame:
@@ -273,7 +269,8 @@ def read_alto_corpus(files: DataFrame, base: str) -> DataFrame:
 
 def read_manifests(files: DataFrame, base: str) -> DataFrame:
     """One row per page of every METS manifest, with document metadata and resolved files."""
-    docs = (xml_documents(files, base)
+    manifests = files.filter(F.substring_index("path", "/", -1) == "mets.xml")
+    docs = (xml_documents(manifests, base)
             .filter((F.col("name") == "mets.xml") & F.col("doc.well_formed") & (F.col("doc.root") == "mets")))
     m = F.col("doc.mets")
     return (docs.select("path", m.alias("m"), F.explode(m["pages"]).alias("p"))
