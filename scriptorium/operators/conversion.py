@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from scriptorium.functions.markup import (LATEST_PAGE_VERSION, alto_points, attr, convert_page_text,
-                                          metadata_text, number_text, page_version, set_root_attribute,
+                                          declare_utf8, metadata_text, number_text, page_version, set_root_attribute,
                                           xml_escape, xml_text, ALTO_NAMESPACE)
 from scriptorium.functions.partitioning import spread_for_cpu
 from scriptorium.functions.xmlclean import strip_vendor
@@ -59,12 +59,11 @@ def detect_page_xml(files: DataFrame, strict: bool = True) -> DataFrame:
                        (ok & F.coalesce(test, F.lit(False))).alias("is_page"))
 
 
-def _substrings(text: Column) -> Column:
-    """Every distinct substring of ``text`` in code points, the empty one included."""
-    n = F.length(text)
-    return F.array_distinct(F.flatten(F.transform(
-        F.sequence(F.lit(1), n + 1),
-        lambda i: F.transform(F.sequence(F.lit(0), n - i + 1), lambda k: text.substr(i, k)))))
+def _substrings(text: Column, lengths: Column) -> Column:
+    """Every distinct substring of ``text`` that has one of ``lengths`` code points."""
+    fitting = F.filter(lengths, lambda k: k <= F.length(text))
+    return F.array_distinct(F.flatten(F.transform(fitting, lambda k: F.transform(
+        F.sequence(F.lit(1), F.length(text) - k + 1), lambda i: text.substr(i, k)))))
 
 
 def image_matches(listed: DataFrame) -> DataFrame:
@@ -73,18 +72,22 @@ def image_matches(listed: DataFrame) -> DataFrame:
     Exact: an image of the same work with an equal stem, the smallest path if several.
     Substring: else the smallest-path image of the work whose stem occurs in the XML stem.
     Comparison is case-sensitive and works compare exactly.
+
+    Only the smallest path of a stem can ever match, so images are reduced to one row per
+    (work, stem) first and an XML file meets at most one image per substring.
     """
     xml = listed.filter(F.col("kind") == "xml").select("path", "work", "stem")
-    images = listed.filter(F.col("kind") == "image").select(F.col("path").alias("image_path"), "work", "stem")
-    exact = (xml.join(images, ["work", "stem"]).groupBy("path")
-             .agg(F.min("image_path").alias("exact_path")))
-    pending = xml.join(exact, "path", "left_anti")
-    candidates = pending.select("path", "work", F.explode(_substrings(F.col("stem"))).alias("stem"))
+    images = (listed.filter(F.col("kind") == "image").groupBy("work", "stem")
+              .agg(F.min("path").alias("image_path")))
+    exact = xml.join(images, ["work", "stem"], "left")
+    lengths = images.groupBy("work").agg(F.collect_set(F.length("stem")).alias("lengths"))
+    pending = exact.filter(F.col("image_path").isNull()).join(lengths, "work")
+    candidates = pending.select("path", "work", F.explode(_substrings(F.col("stem"), F.col("lengths"))).alias("stem"))
     contained = (candidates.join(images, ["work", "stem"]).groupBy("path")
                  .agg(F.min("image_path").alias("contained_path")))
-    return (xml.join(exact, "path", "left").join(contained, "path", "left")
-            .select("path", "work", F.coalesce("exact_path", "contained_path").alias("image_path"),
-                    F.when(F.col("exact_path").isNotNull(), F.lit("exact"))
+    return (exact.join(contained, "path", "left")
+            .select("path", "work", F.coalesce("image_path", "contained_path").alias("image_path"),
+                    F.when(F.col("image_path").isNotNull(), F.lit("exact"))
                     .when(F.col("contained_path").isNotNull(), F.lit("substring"))
                     .otherwise(F.lit("none")).alias("match")))
 
@@ -156,8 +159,13 @@ def cleaned_xml(listed: DataFrame, strict: bool = True) -> DataFrame:
     """
     xml = clean_files(listed.filter(F.col("kind") == "xml").select("path", "work", "name", "content"))
     return (xml.withColumn("status", file_status(F.col("cleaning"), strict))
-            .withColumn("cleaned", F.when(F.col("status") == "processed", F.col("cleaning.cleaned")))
-            .select("path", "status", "cleaned"))
+            .withColumn("cleaned", F.when(F.col("status") == "processed", declare_utf8(F.col("cleaning.cleaned"))))
+            .select("path", "work", "name", "status", "cleaned"))
+
+
+def published_path(target: str) -> Column:
+    """Where a file of ``work`` called ``name`` is published."""
+    return F.concat(F.lit(target.rstrip("/") + "/"), F.col("work"), F.lit("/"), F.col("name"))
 
 
 def conversion_plan(listed: DataFrame, statuses: DataFrame, target: str) -> DataFrame:
@@ -172,7 +180,7 @@ def conversion_plan(listed: DataFrame, statuses: DataFrame, target: str) -> Data
     matches = image_matches(light).select("path", "image_path")
     rows = light.join(statuses.select("path", "status"), "path", "left").join(matches, "path", "left")
     published = (F.col("kind") == "image") | (F.col("status") == "processed")
-    out_path = F.when(published, F.concat(F.lit(target.rstrip("/") + "/"), F.col("work"), F.lit("/"), F.col("name")))
+    out_path = F.when(published, published_path(target))
     first = F.min(F.when(published, F.col("path"))).over(Window.partitionBy("work", "name"))
     return (rows.withColumn("out_path", out_path)
             .withColumn("collision", published & (F.col("path") != first))
@@ -182,7 +190,7 @@ def conversion_plan(listed: DataFrame, statuses: DataFrame, target: str) -> Data
 def work_summary(files: DataFrame, root: str, strict: bool = True) -> DataFrame:
     """Per work: images, XML files, processed, skipped, without image and errors."""
     listed = listed_files(files, root)
-    plan = conversion_plan(listed, cleaned_xml(listed, strict).drop("cleaned"), "unused")
+    plan = conversion_plan(listed, cleaned_xml(listed, strict), "unused")
     return summarise_works(plan)
 
 

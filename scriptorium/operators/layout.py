@@ -148,18 +148,16 @@ def _props(body: Column) -> Column:
 
 def extract_annotations(files: DataFrame, base: str) -> DataFrame:
     """One row per entry of the custom attribute of every region and line, spans resolved."""
-    pages = page_documents(files, base)
-    regions = pages.select("path", F.lit("region").alias("element"),
-                           F.posexplode("page.regions").alias("element_pos", "e"))
-    regions = regions.select("path", "element", "element_pos", F.col("e.region_id").alias("element_id"),
-                             F.col("e.custom").alias("custom"), F.col("e.text").alias("text"))
-    lines = pages.select("path", F.lit("line").alias("element"),
-                         F.posexplode(F.flatten(F.transform("page.regions", lambda r: r["lines"])))
-                         .alias("element_pos", "e"))
-    lines = lines.select("path", "element", "element_pos", F.col("e.line_id").alias("element_id"),
-                         F.col("e.custom").alias("custom"), F.col("e.text").alias("text"))
-    elements = regions.unionByName(lines).filter(F.col("custom").isNotNull())
-    entries = elements.select("path", "element", F.col("element_pos").cast("int").alias("element_pos"),
+    def elements_of(kind: str, items: Column, id_field: str) -> Column:
+        return F.transform(items, lambda e, i: F.struct(
+            F.lit(kind).alias("element"), i.cast("int").alias("element_pos"), e[id_field].alias("element_id"),
+            e["custom"].alias("custom"), e["text"].alias("text")))
+
+    lines = F.flatten(F.transform("page.regions", lambda r: r["lines"]))
+    both = F.concat(elements_of("region", F.col("page.regions"), "region_id"), elements_of("line", lines, "line_id"))
+    elements = (page_documents(files, base).select("path", F.explode(both).alias("e")).select("path", "e.*")
+                .filter(F.col("custom").isNotNull()))
+    entries = elements.select("path", "element", "element_pos",
                               "element_id", "text", F.posexplode(_entries(F.col("custom"))).alias("entry_pos", "entry"))
     props = _props(F.col("entry.body"))
     offset = props["offset"].try_cast("int")
@@ -172,24 +170,23 @@ def extract_annotations(files: DataFrame, base: str) -> DataFrame:
                           F.col("entry.name").alias("name"), props.alias("props"), span.alias("span_text"))
 
 
-def _first_lines(files: DataFrame, base: str, variant: str) -> DataFrame:
-    """(work, page_key, line_id) -> text of one variant; a repeated key keeps the first line."""
-    lines = read_page_lines(files, base).filter(F.col("variant") == variant)
-    lines = lines.withColumn("page_key", F.regexp_replace("page_key", REWRITE_SUFFIX, ""))
-    return (lines.groupBy("work", "page_key", "line_id")
-            .agg(F.min_by(F.struct(F.col("text").alias("text")),
-                          F.struct("path", "region_pos", "line_pos")).alias("first"))
-            .select("work", "page_key", "line_id", F.col("first.text").alias(variant)))
-
-
 def pair_transcriptions(files: DataFrame, base: str, left: str = "abbreviated",
                         right: str = "expanded") -> DataFrame:
-    """Abbreviated and expanded text of every line key present in either variant."""
-    a = _first_lines(files, base, left).withColumn("_in_left", F.lit(True))
-    b = _first_lines(files, base, right).withColumn("_in_right", F.lit(True))
-    return (a.join(b, ["work", "page_key", "line_id"], "full_outer")
-            .select("work", "page_key", "line_id", F.col(left).alias("abbreviated"), F.col(right).alias("expanded"),
-                    (F.col("_in_left").isNotNull() & F.col("_in_right").isNotNull()).alias("in_both")))
+    """Abbreviated and expanded text of every line key present in either variant.
+
+    Both variants are parsed in one pass and met by one grouping; a key repeated in a variant
+    keeps its first line there.
+    """
+    lines = (lines_of(page_documents(files, base, roots=(left, right)))
+             .withColumn("page_key", F.regexp_replace("page_key", REWRITE_SUFFIX, "")))
+
+    def first(variant: str) -> Column:
+        here = F.col("variant") == variant
+        return F.min_by(F.when(here, F.struct("text")), F.when(here, F.struct("path", "region_pos", "line_pos")))
+
+    return (lines.groupBy("work", "page_key", "line_id").agg(first(left).alias("a"), first(right).alias("b"))
+            .select("work", "page_key", "line_id", F.col("a.text").alias("abbreviated"),
+                    F.col("b.text").alias("expanded"), (F.col("a").isNotNull() & F.col("b").isNotNull()).alias("in_both")))
 
 
 def variant_agreement(files: DataFrame, base: str) -> DataFrame:

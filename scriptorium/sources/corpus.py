@@ -112,17 +112,18 @@ def _parse_batches(keep: list[str], arrow_schema: pa.Schema):
     return run
 
 
-def parse_documents(files: DataFrame, keep_content: bool = False) -> DataFrame:
+def parse_documents(files: DataFrame, keep_content: bool = False, spread: bool = True) -> DataFrame:
     """Parse the ``content`` of every row into ``doc`` (see ``xmldoc.DOCUMENT``).
 
     ``content`` is dropped unless ``keep_content``.  Malformed files are rows with
-    ``doc.well_formed = false``, never failures.
+    ``doc.well_formed = false``, never failures.  ``spread=False`` leaves rows that an earlier
+    step has spread over the cores where they are.
     """
     fields = [f for f in files.schema.fields if keep_content or f.name != "content"]
     keep = [f.name for f in fields]
     out_schema = T.StructType(fields + [T.StructField("doc", DOCUMENT)])
     arrow_schema = to_arrow_schema(out_schema)
-    return spread_for_cpu(files).mapInArrow(_parse_batches(keep, arrow_schema), out_schema)
+    return (spread_for_cpu(files) if spread else files).mapInArrow(_parse_batches(keep, arrow_schema), out_schema)
 
 
 def xml_documents(files: DataFrame, base: str, roots: Sequence[str] | None = None,
