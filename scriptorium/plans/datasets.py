@@ -2,8 +2,7 @@
 
 The shard writer stores the rows it accepts as Arrow IPC shards with the dataset's alphabet in
 their metadata, quarantines the rows it rejects (null text or unreadable image) as Parquet, and
-reports per dataset.  Alphabets are the only rows brought to the driver: one count per distinct
-character.
+reports per dataset.  The loader reads such files, and those of others, into one table.
 """
 
 from __future__ import annotations
@@ -15,18 +14,29 @@ from pyspark.sql import functions as F
 
 from scriptorium.functions.images import image_header
 from scriptorium.operators.datasets import code_point_chars, dataset_profile, explore_samples
-from scriptorium.sources.datasets import write_shards
+from scriptorium.sources.datasets import load_files, write_shards
 
 SPLIT_SHARES = (0.8, 0.1)
 
 
-def _alphabets(rows: DataFrame) -> dict[str, dict[str, int]]:
-    counts = (rows.select("dataset", F.explode(code_point_chars(F.col("text"))).alias("char"))
+def _store(df: DataFrame, folder: str) -> DataFrame:
+    df.write.mode("overwrite").parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+def dataset_metadata(rows: DataFrame, meta: dict | None = None) -> DataFrame:
+    """(dataset, meta, alphabet_size): ``meta`` with the counts of the dataset's characters added, as JSON.
+
+    A dataset's alphabet has at most as many entries as there are code points.
+    """
+    counts = (rows.select("dataset", F.explode_outer(code_point_chars(F.col("text"))).alias("char"))
               .groupBy("dataset", "char").agg(F.count(F.lit(1)).alias("n")))
-    out: dict[str, dict[str, int]] = {}
-    for r in counts.toLocalIterator():
-        out.setdefault(r["dataset"], {})[r["char"]] = r["n"]
-    return {ds: dict(sorted(a.items())) for ds, a in out.items()}
+    entries = F.array_sort(F.collect_list(F.when(F.col("char").isNotNull(), F.struct("char", "n"))))
+    given = json.dumps(meta or {}, ensure_ascii=False)[:-1] + (", " if meta else "")
+    return (counts.groupBy("dataset").agg(entries.alias("alphabet"))
+            .select("dataset", F.concat(F.lit(given + '"alphabet": '), F.to_json(F.map_from_entries("alphabet")),
+                                        F.lit("}")).alias("meta"),
+                    F.size("alphabet").alias("alphabet_size")))
 
 
 def write_line_dataset(spark: SparkSession, rows: DataFrame, folder: str, meta: dict | None = None) -> DataFrame:
@@ -34,29 +44,40 @@ def write_line_dataset(spark: SparkSession, rows: DataFrame, folder: str, meta:
 
     ``rows`` has the ``line_records`` layout (dataset, sample_id, lines{text, im}, masks).  Rows
     with null text or an invalid image go to ``folder/_rejected`` instead.  Masks are kept as
-    stored.  Returns dataset, n_rows, n_train, n_validation, n_test, alphabet_size, n_rejected.
+    stored.  Writing to a folder again replaces its rows.  Returns dataset, n_rows, n_train,
+    n_validation, n_test, alphabet_size, n_rejected.
     """
     folder = folder.rstrip("/")
     h = image_header(F.col("lines.im"))
     flat = rows.select("dataset", "sample_id", F.col("lines.text").alias("text"), F.col("lines.im").alias("im"),
                        "train", "validation", "test", (F.col("lines.text").isNotNull() & h["ok"]).alias("_ok"))
     accepted = flat.filter("_ok").drop("_ok")
-    alphabets = _alphabets(accepted)
-    metadata = {ds: json.dumps({**(meta or {}), "alphabet": a}, ensure_ascii=False) for ds, a in alphabets.items()}
-    shards = write_shards(accepted, folder, metadata)
-    shards.write.mode("overwrite").parquet(f"{folder}/_shards")
-    (flat.filter(~F.col("_ok")).select("dataset", "sample_id",
-                                        F.when(F.col("text").isNull(), F.lit("null text"))
-                                        .otherwise(F.lit("unreadable image")).alias("reason"))
-     .write.mode("overwrite").parquet(f"{folder}/_rejected"))
-    sizes = spark.createDataFrame([(ds, len(a)) for ds, a in alphabets.items()], "dataset string, alphabet_size int")
-    stats = flat.groupBy("dataset").agg(
-        F.count_if("_ok").alias("n_rows"), F.count_if(F.col("_ok") & F.col("train")).alias("n_train"),
-        F.count_if(F.col("_ok") & F.col("validation")).alias("n_validation"),
-        F.count_if(F.col("_ok") & F.col("test")).alias("n_test"), F.count_if(~F.col("_ok")).alias("n_rejected"))
-    return (stats.join(sizes, "dataset", "left")
-            .select("dataset", "n_rows", "n_train", "n_validation", "n_test",
-                    F.coalesce("alphabet_size", F.lit(0)).alias("alphabet_size"), "n_rejected"))
+    metadata = _store(dataset_metadata(accepted, meta), f"{folder}/_metadata")
+    shards = write_shards(accepted, metadata.select("dataset", "meta"), folder)
+    rejected = _store(flat.filter(~F.col("_ok"))
+                      .select("dataset", "sample_id", F.when(F.col("text").isNull(), F.lit("null text"))
+                              .otherwise(F.lit("unreadable image")).alias("reason")), f"{folder}/_rejected")
+    counts = ("n_rows", "n_train", "n_validation", "n_test")
+    written = shards.groupBy("dataset").agg(*(F.sum(c).alias(c) for c in counts))
+    return (written.join(rejected.groupBy("dataset").agg(F.count(F.lit(1)).alias("n_rejected")), "dataset", "full_outer")
+            .join(metadata.select("dataset", "alphabet_size"), "dataset", "left")
+            .select("dataset", *(F.coalesce(c, F.lit(0)).alias(c) for c in (*counts, "alphabet_size", "n_rejected"))))
+
+
+def load_dataset_files(spark: SparkSession, files: DataFrame, folder: str) -> DataFrame:
+    """Load line dataset files, given as (path, content), into one line table.
+
+    Every file is read once.  Stores under ``folder``: ``loaded`` (the lines), ``metadata`` (path,
+    JSON object or null, number of lines of each readable file) and ``unreadable`` (path of each
+    file that is no complete dataset file; nothing of it is loaded).  Returns the lines.
+    """
+    folder = folder.rstrip("/")
+    loaded = _store(load_files(files), f"{folder}/loaded")
+    about = loaded.filter(F.col("row_index").isNull())
+    _store(about.filter("readable").select("path", "meta", "n_lines"), f"{folder}/metadata")
+    _store(about.filter("not readable").select("path"), f"{folder}/unreadable")
+    return (loaded.filter(F.col("row_index").isNotNull())
+            .select("path", "row_index", "text", "im", "train", "validation", "test"))
 
 
 def hash_splits(key: F.Column, shares: tuple[float, float] = SPLIT_SHARES) -> dict[str, F.Column]:

@@ -1,164 +1,246 @@
-"""Line dataset shards in Arrow IPC files: writing from executors and reading back.
+"""Line dataset files (Arrow IPC): writing them from executors and reading them back.
 
-A shard holds rows of ``lines`` (struct of ``text`` and ``im``), ``sample_id`` and the three
-split masks, and carries the dataset's metadata (JSON, with the alphabet as character counts)
-in its schema metadata under ``metadata``.  Every task writes one shard per dataset it holds,
-named after its partition, through a temporary name and a move, so retries replace rather than
-duplicate.  Reading lists shard paths (never their bytes) and streams each file's record
+A file holds rows of ``lines`` (struct of ``text`` and ``im``) and the three split masks, and
+carries the dataset's metadata (a JSON object, with the alphabet as character counts) in its
+schema metadata under ``lines``.  Files written here, the shards of a dataset, also hold
+``sample_id``; in files without it a row's position is its id.
+
+Every run of the writer gives its shards new names and lists them in a manifest that is stored
+last.  Readers take the newest manifest, so shards of earlier, retried or interrupted runs
+never count.  Reading lists shard paths (never their bytes) and streams each file's record
 batches on an executor, numbering rows by their position in the file.
 """
 
 from __future__ import annotations
 
 import json
+import time
 import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from scriptorium.functions.partitioning import spread_for_cpu
 from scriptorium.sources.files import _filesystem
 
-SHARD_SCHEMA = pa.schema([
-    ("sample_id", pa.int64()),
-    ("lines", pa.struct([("text", pa.string()), ("im", pa.binary())])),
-    ("train", pa.bool_()), ("validation", pa.bool_()), ("test", pa.bool_()),
-])
-
-WRITTEN = T.StructType([
-    T.StructField("dataset", T.StringType()), T.StructField("shard", T.StringType()),
-    T.StructField("n_rows", T.LongType()),
-])
-
-RECORDS = T.StructType([
-    T.StructField("sample_id", T.LongType()), T.StructField("dataset", T.StringType()),
-    T.StructField("shard", T.StringType()), T.StructField("row_index", T.LongType()),
-    T.StructField("lines", T.StructType([T.StructField("text", T.StringType()), T.StructField("im", T.BinaryType())])),
-    T.StructField("train", T.BooleanType()), T.StructField("validation", T.BooleanType()),
-    T.StructField("test", T.BooleanType()),
-])
-
-
-def _shard_batch(table: pa.Table) -> pa.Table:
-    lines = pa.StructArray.from_arrays([table.column("text").combine_chunks(), table.column("im").combine_chunks()],
-                                       names=["text", "im"])
-    return pa.Table.from_arrays([table.column("sample_id").combine_chunks(), lines,
-                                 table.column("train").combine_chunks(), table.column("validation").combine_chunks(),
-                                 table.column("test").combine_chunks()], schema=SHARD_SCHEMA)
-
-
-def _write_shards(folder: str, metadata: dict[str, str]):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part = TaskContext.get().partitionId()
-        fs, base = _filesystem(folder.rstrip("/"))
-        open_shards: dict[str, tuple] = {}
-        try:
-            for batch in batches:
-                table = pa.Table.from_batches([batch])
-                for ds in set(table.column("dataset").to_pylist()):
-                    if ds not in open_shards:
-                        fs.create_dir(f"{base}/{ds}", recursive=True)
-                        temporary = f"{base}/{ds}/.part-{part:05d}.{uuid.uuid4().hex}.tmp"
-                        sink = fs.open_output_stream(temporary)
-                        schema = SHARD_SCHEMA.with_metadata({"metadata": metadata.get(ds, "{}")})
-                        open_shards[ds] = (temporary, sink, pa.ipc.new_file(sink, schema), [0], schema)
-                    rows = _shard_batch(table.filter(pc.equal(table.column("dataset"), ds)))
-                    _, _, writer, count, schema = open_shards[ds]
-                    writer.write_table(rows.replace_schema_metadata(schema.metadata))
-                    count[0] += rows.num_rows
-            out_ds, out_shard, out_n = [], [], []
-            for ds, (temporary, sink, writer, count, _) in open_shards.items():
-                writer.close()
-                sink.close()
-                name = f"{ds}/part-{part:05d}.arrow"
-                fs.move(temporary, f"{base}/{name}")
-                out_ds.append(ds)
-                out_shard.append(name)
-                out_n.append(count[0])
-        finally:
-            for _, sink, _, _, _ in open_shards.values():
-                if not sink.closed:
-                    sink.close()
-        yield pa.RecordBatch.from_arrays([pa.array(out_ds, pa.string()), pa.array(out_shard, pa.string()),
-                                          pa.array(out_n, pa.int64())], names=["dataset", "shard", "n_rows"])
-    return run
-
-
-def write_shards(rows: DataFrame, folder: str, metadata: dict[str, str]) -> DataFrame:
+METADATA_KEY = b"lines"
+MASKS = ("train", "validation", "test")
+#: A dataset is dealt over up to this many shards.
+SHARDS_PER_DATASET = 64
+#: Rows handed to Spark at a time; line images take a few kB each.
+ROWS_PER_BATCH = 1024
+
+LINES_ARROW = pa.struct([("text", pa.string()), ("im", pa.binary())])
+SHARD_SCHEMA = pa.schema([("sample_id", pa.int64()), ("lines", LINES_ARROW), *((m, pa.bool_()) for m in MASKS)])
+
+WRITTEN = "dataset string, shard string, n_rows long, n_train long, n_validation long, n_test long"
+LINES = "struct<text: string, im: binary>"
+RECORDS = (f"sample_id long, dataset string, shard string, row_index long, lines {LINES}, "
+           "train boolean, validation boolean, test boolean")
+LOADED = ("path string, readable boolean, meta string, n_lines long, row_index long, text string, im binary, "
+          "train boolean, validation boolean, test boolean")
+
+
+class _Shard:
+    """One open shard: rows go to a temporary name until ``close`` moves it into place."""
+
+    def __init__(self, folder: str, dataset: str, name: str, metadata: str):
+        self.fs, base = _filesystem(folder)
+        self.dataset, self.name = dataset, f"{dataset}/{name}"
+        self.path = f"{base}/{self.name}"
+        self.temporary = f"{base}/{dataset}/.{name}.{uuid.uuid4().hex}.tmp"
+        self.fs.create_dir(f"{base}/{dataset}", recursive=True)
+        self.sink = self.fs.open_output_stream(self.temporary)
+        self.schema = SHARD_SCHEMA.with_metadata({METADATA_KEY: metadata})
+        self.writer = pa.ipc.new_file(self.sink, self.schema)
+        self.counts = [0, 0, 0, 0]
+
+    def add(self, rows: pa.RecordBatch) -> None:
+        lines = pa.StructArray.from_arrays([rows.column("text"), rows.column("im")], fields=list(LINES_ARROW))
+        masks = [rows.column(m) for m in MASKS]
+        self.writer.write_batch(pa.RecordBatch.from_arrays([rows.column("sample_id"), lines, *masks], schema=self.schema))
+        for i, n in enumerate([rows.num_rows, *(pc.sum(m).as_py() or 0 for m in masks)]):
+            self.counts[i] += n
+
+    def close(self) -> tuple:
+        self.writer.close()
+        self.sink.close()
+        self.fs.move(self.temporary, self.path)
+        return (self.dataset, self.name, *self.counts)
+
+
+def _write_shards(folder: str, run: str):
+    names = ["dataset", "shard", "n_rows", "n_train", "n_validation", "n_test"]
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        name = f"{run}-{TaskContext.get().partitionId():05d}.arrow"
+        shard, done = None, []
+        for batch in batches:
+            starts = pc.run_end_encode(batch.column("dataset")) if batch.num_rows else None
+            begin = 0
+            for dataset, end in zip(starts.values.to_pylist(), starts.run_ends.to_pylist()) if starts else ():
+                if shard is None or shard.dataset != dataset:
+                    if shard:
+                        done.append(shard.close())
+                    shard = _Shard(folder, dataset, name, batch.column("meta")[begin].as_py())
+                shard.add(batch.slice(begin, end - begin))
+                begin = end
+        if shard:
+            done.append(shard.close())
+        yield pa.RecordBatch.from_pylist([dict(zip(names, row)) for row in done], schema=pa.schema(
+            [("dataset", pa.string()), ("shard", pa.string()), *((n, pa.int64()) for n in names[2:])]))
+
+    return write
+
+
+def write_shards(rows: DataFrame, metadata: DataFrame, folder: str) -> DataFrame:
     """Write (dataset, sample_id, text, im, train, validation, test) rows as shards under
-    ``folder/<dataset>/``; returns one lazy status row per shard written."""
-    cols = rows.select("dataset", "sample_id", "text", "im", "train", "validation", "test")
-    return cols.mapInArrow(_write_shards(folder, metadata), WRITTEN)
+    ``folder/<dataset>/``, replacing what the folder held for readers.
+
+    ``metadata`` is a stored table of (dataset, meta), one JSON object each.  Each dataset is
+    dealt over ``SHARDS_PER_DATASET`` groups of rows, so a large one is written by many tasks and
+    a task has one file open at a time.  Returns the manifest: one row per shard with its counts.
+    """
+    folder = folder.rstrip("/")
+    run = f"run{time.time_ns():020d}"
+    dealt = (rows.select("dataset", "sample_id", "text", "im", *MASKS).join(metadata, "dataset")
+             .repartition("dataset", F.pmod(F.xxhash64("sample_id"), F.lit(SHARDS_PER_DATASET)))
+             .sortWithinPartitions("dataset"))
+    manifest = f"{folder}/_manifests/run={run}"
+    dealt.mapInArrow(_write_shards(folder, run), WRITTEN).write.parquet(manifest)
+    return rows.sparkSession.read.schema(WRITTEN).parquet(manifest)
+
+
+def list_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """(dataset, path) of the shards in the newest manifest, or of all .arrow files if there is none."""
+    folder = folder.rstrip("/")
+    try:
+        manifests = spark.read.schema(WRITTEN + ", run string").parquet(f"{folder}/_manifests")
+    except AnalysisException:
+        return (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+                .option("pathGlobFilter", "*.arrow").load(folder)
+                .select(F.element_at(F.split("path", "/"), -2).alias("dataset"), "path"))
+    newest = manifests.agg(F.max("run").alias("run"))
+    return manifests.join(newest, "run").select("dataset", F.concat(F.lit(folder + "/"), "shard").alias("path"))
+
+
+def _line_batches(reader: pa.ipc.RecordBatchFileReader) -> Iterator[pa.RecordBatch]:
+    """Rows as sample_id, row_index, text, im and the masks, in small batches."""
+    position = 0
+    for i in range(reader.num_record_batches):
+        whole = reader.get_batch(i)
+        for begin in range(0, whole.num_rows, ROWS_PER_BATCH):
+            b = whole.slice(begin, ROWS_PER_BATCH)
+            places = pa.array(range(position, position + b.num_rows), pa.int64())
+            lines = b.column("lines")
+            text, im = (pc.struct_field(lines, name) for name in ("text", "im"))
+            ids = b.column("sample_id").cast(pa.int64()) if "sample_id" in b.schema.names else places
+            yield pa.RecordBatch.from_arrays(
+                [ids, places, text.cast(pa.string()), im.cast(pa.binary()), *(b.column(m).cast(pa.bool_()) for m in MASKS)],
+                names=["sample_id", "row_index", "text", "im", *MASKS])
+            position += b.num_rows
 
 
 def _read_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for path, dataset in zip(batch.column("path").to_pylist(), batch.column("dataset").to_pylist()):
             fs, local = _filesystem(path)
+            shard = "/".join(path.rsplit("/", 2)[-2:])
             with fs.open_input_file(local) as source:
-                reader = pa.ipc.open_file(source)
-                offset = 0
-                shard = path.rsplit("/", 2)[-2] + "/" + path.rsplit("/", 1)[-1]
-                for i in range(reader.num_record_batches):
-                    b = reader.get_batch(i)
+                for b in _line_batches(pa.ipc.open_file(source)):
                     n = b.num_rows
-                    lines = b.column("lines")
-                    lines = pa.StructArray.from_arrays([lines.field("text"), lines.field("im")], names=["text", "im"])
+                    lines = pa.StructArray.from_arrays([b.column("text"), b.column("im")], fields=list(LINES_ARROW))
                     yield pa.RecordBatch.from_arrays(
                         [b.column("sample_id"), pa.array([dataset] * n, pa.string()), pa.array([shard] * n, pa.string()),
-                         pa.array(range(offset, offset + n), pa.int64()), lines,
-                         b.column("train"), b.column("validation"), b.column("test")],
-                        names=[f.name for f in RECORDS.fields])
-                    offset += n
+                         b.column("row_index"), lines, *(b.column(m) for m in MASKS)],
+                        names=["sample_id", "dataset", "shard", "row_index", "lines", *MASKS])
 
 
 def read_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows of every shard under ``folder/<dataset>/*.arrow`` in the ``line_records`` layout."""
-    listing = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-               .option("pathGlobFilter", "*.arrow").load(folder).select("path"))
-    listing = listing.withColumn("dataset", F.element_at(F.split("path", "/"), -2))
-    return listing.mapInArrow(_read_shards, RECORDS)
+    """Rows of the dataset files under ``folder/<dataset>/`` in the ``line_records`` layout."""
+    return spread_for_cpu(list_shards(spark, folder).select("path", "dataset")).mapInArrow(_read_shards, RECORDS)
 
 
-SHARD_META = T.StructType([T.StructField("dataset", T.StringType()), T.StructField("path", T.StringType()),
-                           T.StructField("meta", T.StringType())])
+def _metadata(reader: pa.ipc.RecordBatchFileReader) -> str | None:
+    """The JSON object stored with a file, as text; null without one."""
+    raw = (reader.schema.metadata or {}).get(METADATA_KEY)
+    try:
+        return raw.decode("utf-8") if raw is not None and isinstance(json.loads(raw), dict) else None
+    except ValueError:
+        return None
 
 
 def _read_meta(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        paths = batch.column("path").to_pylist()
         metas = []
-        for path in paths:
+        for path in batch.column("path").to_pylist():
             fs, local = _filesystem(path)
             with fs.open_input_file(local) as source:
-                meta = pa.ipc.open_file(source).schema.metadata or {}
-            raw = meta.get(b"metadata")
-            metas.append(raw.decode("utf-8") if raw is not None else None)
+                metas.append(_metadata(pa.ipc.open_file(source)))
         yield pa.RecordBatch.from_arrays([batch.column("dataset"), batch.column("path"), pa.array(metas, pa.string())],
                                          names=["dataset", "path", "meta"])
 
 
 def read_shard_meta(spark: SparkSession, folder: str) -> DataFrame:
-    """(dataset, meta) from the shards under ``folder``, in the ``dataset_meta`` layout.
+    """(dataset, meta) from the files under ``folder``, in the ``dataset_meta`` layout.
 
     Only schema headers are read.  Shards of one dataset carry the same metadata; the shard
     with the smallest path speaks for its dataset.
     """
-    listing = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-               .option("pathGlobFilter", "*.arrow").load(folder).select("path"))
-    listing = listing.withColumn("dataset", F.element_at(F.split("path", "/"), -2))
-    metas = listing.select("dataset", "path").mapInArrow(_read_meta, SHARD_META)
+    metas = list_shards(spark, folder).select("dataset", "path").mapInArrow(
+        _read_meta, "dataset string, path string, meta string")
     return metas.groupBy("dataset").agg(F.min_by("meta", "path").alias("meta"))
 
 
-def read_shard_metadata(path: str) -> dict:
-    """The JSON metadata stored in one shard."""
-    fs, local = _filesystem(path)
-    with fs.open_input_file(local) as source:
-        meta = pa.ipc.open_file(source).schema.metadata or {}
-    return json.loads(meta.get(b"metadata", b"{}"))
+def _check_columns(schema: pa.Schema) -> None:
+    """Raise KeyError unless ``schema`` has the columns of a dataset file, in any order."""
+    lines = schema.field("lines").type
+    if not pa.types.is_struct(lines) or not {"text", "im"} <= {f.name for f in lines}:
+        raise KeyError("lines")
+    for mask in MASKS:
+        schema.field(mask)
+
+
+def _load_file(path: str, content: pa.Buffer | None) -> Iterator[pa.RecordBatch]:
+    """One row about the file, then its lines; only the first row if any part is unreadable."""
+    types = {"path": pa.string(), "readable": pa.bool_(), "meta": pa.string(), "n_lines": pa.int64(),
+             "row_index": pa.int64(), "text": pa.string(), "im": pa.binary(), **{m: pa.bool_() for m in MASKS}}
+
+    def rows(n: int, **columns) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([columns[k] if k in columns else pa.nulls(n, t) for k, t in types.items()],
+                                          names=list(types))
+
+    name = pa.array([path], pa.string())
+    try:
+        reader = pa.ipc.open_file(pa.BufferReader(content if content is not None else b""))
+        _check_columns(reader.schema)
+        n_lines = 0
+        for batch in _line_batches(reader):
+            batch.validate(full=True)
+            n_lines += batch.num_rows
+    except (pa.ArrowException, KeyError, OSError, ValueError):
+        yield rows(1, path=name, readable=pa.array([False]))
+        return
+    yield rows(1, path=name, readable=pa.array([True]), meta=pa.array([_metadata(reader)], pa.string()),
+               n_lines=pa.array([n_lines], pa.int64()))
+    for b in _line_batches(reader):
+        yield rows(b.num_rows, path=pa.array([path] * b.num_rows, pa.string()),
+                   **{k: b.column(k) for k in ("row_index", "text", "im", *MASKS)})
+
+
+def _load_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for path, content in zip(batch.column("path"), batch.column("content")):
+            yield from _load_file(path.as_py(), content.as_buffer() if content.is_valid else None)
+
 
+def load_files(files: DataFrame) -> DataFrame:
+    """Dataset files given as (path, content): per file one row with ``readable``, ``meta`` and
+    ``n_lines`` (null ``row_index``), and for readable ones a row per line."""
+    return spread_for_cpu(files.select("path", "content")).mapInArrow(_load_files, LOADED)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -129,3 +130,39 @@ def test_shard_metadata_feeds_the_profile(spark, scratch):
     profile = {r.dataset: r for r in datasets.dataset_profile(read_shards(spark, scratch + "/ds"), meta).collect()}
     assert profile["a"].meta == {"type": "made-up"} and profile["a"].stored_alphabet_size == len(set("ab c  tab\tx "))
     assert profile["c"].n_rows == 23
+
+
+def test_writing_a_folder_again_replaces_its_rows(spark, scratch):
+    df = records(spark)
+    runs.write_line_dataset(spark, df.repartition(5), scratch + "/ds").collect()
+    runs.write_line_dataset(spark, df.filter("sample_id < 110").coalesce(1), scratch + "/ds").collect()
+    assert sorted(r.sample_id for r in read_shards(spark, scratch + "/ds").collect()) == [1, 2, *range(100, 110)]
+
+
+def dataset_file(fields=("text", "im"), rows=5, metadata=None, masks=("train", "validation", "test")) -> bytes:
+    """A made-up dataset file of two record batches."""
+    values = {"text": pa.array([None, "", *(f"t{i}" for i in range(rows - 2))]), "im": pa.array([b"x"] * rows)}
+    lines = pa.StructArray.from_arrays([values[f] for f in fields], names=list(fields))
+    batch = pa.RecordBatch.from_arrays([*(pa.array([m == "train"] * rows) for m in masks), lines], names=[*masks, "lines"])
+    batch = batch.replace_schema_metadata(metadata)
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_file(sink, batch.schema) as writer:
+        writer.write_batch(batch)
+        writer.write_batch(batch)
+    return sink.getvalue().to_pybytes()
+
+
+def test_dataset_files_load_whole_or_not_at_all(spark, scratch):
+    files = {"plain": dataset_file(), "swapped": dataset_file(("im", "text"), metadata={"lines": '{"type": "made up"}'}),
+             "cut": dataset_file()[:-40], "half": dataset_file()[:600], "pointer": b"version https://example.org\noid 1",
+             "no_mask": dataset_file(masks=("train", "test")), "no_im": dataset_file(("text",)), "empty": b""}
+    table = spark.createDataFrame([(k, bytearray(v)) for k, v in files.items()], "path string, content binary")
+    rows = runs.load_dataset_files(spark, table, scratch + "/out").collect()
+    for name in ("plain", "swapped"):
+        mine = sorted((r for r in rows if r.path == name), key=lambda r: r.row_index)
+        assert [(r.row_index, r.text) for r in mine] == list(enumerate([None, "", "t0", "t1", "t2"] * 2))
+        assert all((r.im, r.train, r.validation, r.test) == (b"x", True, False, False) for r in mine)
+    assert {r.path for r in rows} == {"plain", "swapped"}
+    meta = {r.path: (r.meta, r.n_lines) for r in spark.read.parquet(scratch + "/out/metadata").collect()}
+    assert meta == {"plain": (None, 10), "swapped": ('{"type": "made up"}', 10)}
+    assert {r.path for r in spark.read.parquet(scratch + "/out/unreadable").collect()} == set(files) - set(meta)
