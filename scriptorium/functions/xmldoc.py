@@ -49,6 +49,15 @@ PAGE = T.StructType([
     T.StructField("regions", T.ArrayType(REGION)),
 ])
 
+ALTO_LINE = T.StructType([
+    T.StructField("line_id", T.StringType()),
+    T.StructField("hpos", T.DoubleType()),
+    T.StructField("vpos", T.DoubleType()),
+    T.StructField("width", T.DoubleType()),
+    T.StructField("height", T.DoubleType()),
+    T.StructField("strings", T.ArrayType(T.StringType())),
+])
+
 ALTO_BLOCK = T.StructType([
     T.StructField("block_id", T.StringType()),
     T.StructField("tagrefs", T.StringType()),
@@ -59,9 +68,11 @@ ALTO_BLOCK = T.StructType([
     T.StructField("polygon", T.StringType()),
     T.StructField("n_lines", T.IntegerType()),
     T.StructField("text", T.StringType()),
+    T.StructField("lines", T.ArrayType(ALTO_LINE)),
 ])
 
 ALTO = T.StructType([
+    T.StructField("image_name", T.StringType()),
     T.StructField("page_width", T.IntegerType()),
     T.StructField("page_height", T.IntegerType()),
     T.StructField("tags", T.ArrayType(T.StructType([
@@ -80,6 +91,9 @@ METS = T.StructType([
         T.StructField("page_no", T.IntegerType()),
         T.StructField("image_href", T.StringType()), T.StructField("image_md5", T.StringType()),
         T.StructField("xml_href", T.StringType()), T.StructField("xml_md5", T.StringType())]))),
+    T.StructField("files", T.ArrayType(T.StructType([
+        T.StructField("file_id", T.StringType()), T.StructField("file_group", T.StringType()),
+        T.StructField("href", T.StringType()), T.StructField("checksum", T.StringType())]))),
 ])
 
 DOCUMENT = T.StructType([
@@ -216,6 +230,10 @@ def _page_record(root) -> dict:
     }
 
 
+def _alto_box(el) -> dict:
+    return {name.lower(): _float(_attr(el, name)) for name in ("HPOS", "VPOS", "WIDTH", "HEIGHT")}
+
+
 def _alto_record(root) -> dict:
     pages = _descendants(root, "Page")
     page = pages[0] if pages else None
@@ -225,13 +243,13 @@ def _alto_record(root) -> dict:
         shape = _first(block, "Shape")
         polygon = _first(shape, "Polygon") if shape is not None else None
         lines = _children(block, "TextLine")
-        strings = [_attr(s, "CONTENT") or "" for line in lines for s in _children(line, "String")]
-        blocks.append({"block_id": _attr(block, "ID"), "tagrefs": _attr(block, "TAGREFS"),
-                       "hpos": _float(_attr(block, "HPOS")), "vpos": _float(_attr(block, "VPOS")),
-                       "width": _float(_attr(block, "WIDTH")), "height": _float(_attr(block, "HEIGHT")),
-                       "polygon": _attr(polygon, "POINTS"), "n_lines": len(lines),
-                       "text": "\n".join(strings)})
-    return {"page_width": _int(_attr(page, "WIDTH")), "page_height": _int(_attr(page, "HEIGHT")),
+        records = [{"line_id": _attr(line, "ID"), **_alto_box(line),
+                    "strings": [_attr(s, "CONTENT") or "" for s in _children(line, "String")]} for line in lines]
+        blocks.append({"block_id": _attr(block, "ID"), "tagrefs": _attr(block, "TAGREFS"), **_alto_box(block),
+                       "polygon": _attr(polygon, "POINTS"), "n_lines": len(lines), "lines": records,
+                       "text": "\n".join(s for r in records for s in r["strings"])})
+    name = next(iter(_descendants(root, "fileName")), None)
+    return {"image_name": None if name is None else name.text, "page_width": _int(_attr(page, "WIDTH")), "page_height": _int(_attr(page, "HEIGHT")),
             "tags": tags, "blocks": blocks}
 
 
@@ -243,12 +261,16 @@ def _mets_record(root) -> dict:
     """
     meta = next(iter(_descendants(root, "trpDocMetadata")), None)
     files: dict[tuple[str, str], tuple[str | None, str | None]] = {}
+    listed: dict[str | None, dict] = {}
     for group in _descendants(root, "fileGrp"):
         name = _attr(group, "USE") or _attr(group, "ID")
         for f in _children(group, "file"):
             locat = _first(f, "FLocat")
             checksum = _attr(f, "CHECKSUM")
             files.setdefault((name, _attr(f, "ID")), (_attr(locat, "href"), checksum or None))
+            if name in ("IMG", "PAGEXML"):
+                listed.setdefault(_attr(f, "ID"), {"file_id": _attr(f, "ID"), "file_group": name,
+                                                   "href": _attr(locat, "href"), "checksum": checksum or None})
     pages, seen = [], set()
     struct_map = next(iter(_descendants(root, "structMap")), None)
     top = _first(struct_map, "div") if struct_map is not None else None
@@ -270,6 +292,7 @@ def _mets_record(root) -> dict:
         "uploaded": _text_of(meta, "uploadTimestamp"),
         "collections": [c.text or "" for c in _descendants(meta, "colName")] if meta is not None else [],
         "pages": pages,
+        "files": list(listed.values()),
     }
 
 

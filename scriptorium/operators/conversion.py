@@ -249,14 +249,19 @@ def alto_document(page: Column) -> Column:
                         F.coalesce(tagref, F.lit("")), F.lit(">"), F.coalesce(shape, F.lit("")),
                         F.array_join(F.transform(r["lines"], line), ""), F.lit("</TextBlock>"))
 
+    return _alto_file(page["image_name"], tags, page["width"], page["height"],
+                      F.array_join(F.transform(page["regions"], block), ""))
+
+
+def _alto_file(image_name: Column, tags: Column, width: Column, height: Column, blocks: Column) -> Column:
+    """An ALTO v4 document of one page around its serialised tags and blocks."""
     return F.concat(
         F.lit('<?xml version="1.0" encoding="UTF-8"?>\n<alto xmlns="' + ALTO_NAMESPACE + '">'),
         F.lit("<Description><MeasurementUnit>pixel</MeasurementUnit><sourceImageInformation><fileName>"),
-        F.coalesce(xml_escape(page["image_name"]), F.lit("")),
+        F.coalesce(xml_escape(image_name), F.lit("")),
         F.lit("</fileName></sourceImageInformation></Description><Tags>"), tags,
         F.lit('</Tags><Layout><Page ID="page_1" PHYSICAL_IMG_NR="1"'),
-        attr("WIDTH", page["width"]), attr("HEIGHT", page["height"]), F.lit("><PrintSpace>"),
-        F.array_join(F.transform(page["regions"], block), ""),
+        attr("WIDTH", width), attr("HEIGHT", height), F.lit("><PrintSpace>"), blocks,
         F.lit("</PrintSpace></Page></Layout></alto>\n"))
 
 
@@ -273,6 +278,37 @@ def export_alto(files: DataFrame, base: str) -> DataFrame:
                         alto_document(F.col("page")).alias("alto"))
 
 
+def reexport_alto(files: DataFrame) -> DataFrame:
+    """Every ALTO document of any version written anew as ALTO v4, with its block and line counts.
+
+    Blocks, lines, strings, boxes, polygons, region types and the image name are kept.
+    """
+    xml = files.filter(F.lower("path").endswith(".xml")).select("path", "content")
+    docs = parse_documents(xml).filter(F.col("doc.well_formed") & (F.col("doc.root") == "alto"))
+
+    def boxed(e: Column) -> Column:
+        return F.concat(*(attr(name.upper(), number_text(e[name])) for name in ("hpos", "vpos", "width", "height")))
+
+    def line(ln: Column) -> Column:
+        strings = F.transform(ln["strings"], lambda s: F.concat(F.lit("<String"), attr("CONTENT", s), F.lit("/>")))
+        return F.concat(F.lit("<TextLine"), attr("ID", ln["line_id"]), boxed(ln), F.lit(">"),
+                        F.array_join(strings, ""), F.lit("</TextLine>"))
+
+    def block(b: Column) -> Column:
+        shape = F.concat(F.lit("<Shape><Polygon"), attr("POINTS", b["polygon"]), F.lit("/></Shape>"))
+        return F.concat(F.lit("<TextBlock"), attr("ID", b["block_id"]), boxed(b), attr("TAGREFS", b["tagrefs"]), F.lit(">"),
+                        F.when(b["polygon"].isNotNull(), shape).otherwise(F.lit("")),
+                        F.array_join(F.transform(b["lines"], line), ""), F.lit("</TextBlock>"))
+
+    alto = F.col("doc.alto")
+    tags = F.transform(alto["tags"], lambda t: F.concat(F.lit("<OtherTag"), attr("ID", t["id"]), attr("LABEL", t["label"]),
+                                                        F.lit("/>")))
+    n_lines = F.aggregate(alto["blocks"], F.lit(0), lambda n, b: n + b["n_lines"])
+    return docs.select("path", F.size(alto["blocks"]).alias("n_blocks"), n_lines.alias("n_lines"),
+                       _alto_file(alto["image_name"], F.array_join(tags, ""), alto["page_width"], alto["page_height"],
+                                  F.array_join(F.transform(alto["blocks"], block), "")).alias("alto"))
+
+
 # Reference SQL (DuckDB) for the default listing, over corpus_files registered under its name.
 SCAN_WORK_FILES_SQL = """
 SELECT path, split_part(rel, '/', 1) AS work, name,

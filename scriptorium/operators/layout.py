@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scriptorium.functions.text import code_points, edit_distance, safe_ratio, words
-from scriptorium.sources.corpus import page_documents, parse_alto_points, parse_points, xml_documents
+from scriptorium.sources.corpus import page_documents, parse_alto_points, parse_documents, parse_points, xml_documents
 
 # Region type written in a custom attribute: 'structure {type:heading;}' or '{type:[heading];}'.
 STRUCTURE_TYPE_PATTERN = r"structure\s*\{[^}]*?\btype\s*:\s*\[?\s*([^;\]\}]*?)\s*\]?\s*;"
@@ -277,3 +277,20 @@ def read_manifests(files: DataFrame, base: str) -> DataFrame:
                     F.trim("m.n_pages").try_cast("int").alias("n_pages"), F.col("m.collections").alias("collections"),
                     F.col("p.image_href").alias("image_href"), F.col("p.image_md5").alias("image_md5"),
                     F.col("p.xml_href").alias("xml_href"), F.col("p.xml_md5").alias("xml_md5")))
+
+
+def verify_exports(files: DataFrame) -> DataFrame:
+    """Each image and PAGE file that an export folder's manifest lists: ok, missing or altered.
+
+    A file is altered when the manifest has a checksum that is not the MD5 of its bytes.  Digests
+    are taken where the files lie; only paths and digests move.
+    """
+    manifests = parse_documents(files.filter(F.substring_index("path", "/", -1) == "mets.xml").select("path", "content"))
+    listed = (manifests.filter(F.col("doc.well_formed") & (F.col("doc.root") == "mets"))
+              .select(F.col("path").alias("manifest"), F.explode("doc.mets.files").alias("f"))
+              .select("manifest", "f.*")
+              .withColumn("path", F.concat(F.regexp_extract("manifest", r"^(.*/)", 1), "href")))
+    digests = files.select("path", F.md5("content").alias("digest"))
+    status = (F.when(F.col("digest").isNull(), F.lit("missing"))
+              .when(F.lower("checksum") != F.col("digest"), F.lit("altered")).otherwise(F.lit("ok")))
+    return listed.join(digests, "path", "left").select("manifest", "file_id", "file_group", "href", status.alias("status"))

@@ -112,6 +112,45 @@ def model_leaderboard(recognitions: DataFrame, line_records: DataFrame, split: s
             .select("rank", "model", "n_lines", "chars", "edits", "cer", "accuracy", "word_accuracy"))
 
 
+def model_dataset_leaderboard(recognitions: DataFrame, line_records: DataFrame, split: str = "test") -> DataFrame:
+    """Per dataset, the models ranked by character accuracy on that dataset's ``split``."""
+    scored = restrict_to_split(scored_recognitions(recognitions), line_records, split)
+    sums = _rate_sums(scored, ["dataset", "model"], with_words=False).withColumn("accuracy", 1 - F.col("cer"))
+    order = Window.partitionBy("dataset").orderBy(F.col("accuracy").desc_nulls_last(), "model")
+    return (sums.withColumn("rank", F.row_number().over(order))
+            .select("dataset", "rank", "model", "n_lines", "chars", "edits", "cer", "accuracy"))
+
+
+def compare_model_pairs(recognitions: DataFrame, line_records: DataFrame, split: str = "test") -> DataFrame:
+    """For every two models, their errors on exactly the lines of ``split`` that both have read.
+
+    A line is scored once per model and its scores meet in one row, at most one per model; the
+    pairs of that row are summed in the same task, so only sums per pair are shuffled.
+    """
+    scored = with_line_scores(restrict_to_split(scored_recognitions(recognitions), line_records, split))
+    lines = (scored.groupBy("dataset", "sample_id", "ground_truth")
+             .agg(F.first("chars").alias("chars"), F.array_sort(F.collect_list(F.struct("model", "edits"))).alias("m")))
+    pairs = F.flatten(F.transform("m", lambda a, i: F.transform(
+        F.slice(F.col("m"), i + 2, F.size("m")), lambda b: F.struct(a.alias("a"), b.alias("b")))))
+    a, b = F.col("p.a.edits"), F.col("p.b.edits")
+    return (lines.select("chars", F.explode(pairs).alias("p"))
+            .groupBy(F.col("p.a.model").alias("model_a"), F.col("p.b.model").alias("model_b"))
+            .agg(F.count(F.lit(1)).alias("n_lines"), F.sum("chars").alias("chars"),
+                 F.sum(a).alias("edits_a"), F.sum(b).alias("edits_b"),
+                 F.count_if(a < b).alias("better_a"), F.count_if(b < a).alias("better_b")))
+
+
+def sample_predictions(recognitions: DataFrame, line_records: DataFrame, n: int = 5, seed: int = 0,
+                       split: str = "test") -> DataFrame:
+    """Up to ``n`` random recognised lines of ``split`` per model; a seed always draws the same lines."""
+    scored = restrict_to_split(scored_recognitions(recognitions), line_records, split)
+    key = F.md5(F.concat_ws(":", F.lit(str(seed)), "model", "dataset", F.col("sample_id").cast("string")))
+    order = Window.partitionBy("model").orderBy(key, "dataset", "sample_id")
+    drawn = scored.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= n)
+    return (with_line_scores(drawn)
+            .select("model", "rank", "dataset", "sample_id", "ground_truth", "prediction", "cer"))
+
+
 def model_dataset_matrix(recognitions: DataFrame) -> DataFrame:
     """Character and word error rate of every model on every dataset."""
     return (_rate_sums(scored_recognitions(recognitions), ["model", "dataset"], with_words=True)
@@ -257,3 +296,38 @@ SELECT model, rank::INTEGER AS rank, dataset, sample_id, ground_truth, predictio
   SELECT *, row_number() OVER (PARTITION BY model ORDER BY dataset, sample_id) AS rank
   FROM current_rows WHERE prediction IS NOT NULL AND contains(ground_truth, 'am')) WHERE rank <= 5
 """
+
+# Current test rows; a line record has one row per (dataset, sample_id).
+TEST_ROWS_SQL = CURRENT_ROWS_SQL + """,
+tested AS (SELECT * FROM scored SEMI JOIN (SELECT * FROM line_records WHERE test) USING (dataset, sample_id))
+"""
+
+MODEL_DATASET_LEADERBOARD_SQL = "WITH " + TEST_ROWS_SQL + """
+, sums AS (SELECT dataset, model, count(*) AS n_lines, sum(chars)::BIGINT AS chars, sum(edits)::BIGINT AS edits
+           FROM tested GROUP BY ALL)
+SELECT dataset, row_number() OVER (PARTITION BY dataset ORDER BY 1 - edits / nullif(chars, 0) DESC NULLS LAST, model)::INTEGER,
+       model, n_lines, chars, edits, edits / nullif(chars, 0) AS cer, 1 - edits / nullif(chars, 0) AS accuracy
+FROM sums
+"""
+
+COMPARE_MODEL_PAIRS_SQL = "WITH " + TEST_ROWS_SQL + """
+SELECT a.model AS model_a, b.model AS model_b, count(*) AS n_lines, sum(a.chars)::BIGINT AS chars,
+       sum(a.edits)::BIGINT AS edits_a, sum(b.edits)::BIGINT AS edits_b,
+       count(*) FILTER (WHERE a.edits < b.edits) AS better_a, count(*) FILTER (WHERE b.edits < a.edits) AS better_b
+FROM tested a JOIN tested b USING (dataset, sample_id, ground_truth)
+WHERE a.model < b.model GROUP BY ALL
+"""
+
+SAMPLE_PREDICTIONS_SQL = "WITH " + TEST_ROWS_SQL + """
+SELECT model, rank::INTEGER AS rank, dataset, sample_id, ground_truth, prediction,
+       CASE WHEN chars = 0 THEN 0.0 ELSE edits / chars END AS cer
+FROM (SELECT *, row_number() OVER (PARTITION BY model ORDER BY
+                md5('0:' || model || ':' || dataset || ':' || sample_id), dataset, sample_id) AS rank FROM tested)
+WHERE rank <= 5
+"""
+
+MODEL_DATASET_MATRIX_SQL = "WITH " + CURRENT_ROWS_SQL + """
+SELECT model, dataset, count(*) AS n_lines, sum(chars)::BIGINT AS chars, sum(edits)::BIGINT AS edits,
+       sum(edits) / nullif(sum(chars), 0) AS cer
+FROM scored GROUP BY ALL
+"""

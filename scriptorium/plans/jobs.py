@@ -73,6 +73,21 @@ def model_dataset_matrix(spark: SparkSession, tables: str) -> DataFrame:
     return rates.model_dataset_matrix(_recognitions(spark, tables))
 
 
+def model_dataset_leaderboard(spark: SparkSession, tables: str, split: str = "test") -> DataFrame:
+    """Per dataset, the models ranked by character accuracy on that dataset's split."""
+    return rates.model_dataset_leaderboard(_recognitions(spark, tables), _lines(spark, tables), split)
+
+
+def compare_model_pairs(spark: SparkSession, tables: str, split: str = "test") -> DataFrame:
+    """For every two models, their errors on exactly the lines that both have read."""
+    return rates.compare_model_pairs(_recognitions(spark, tables), _lines(spark, tables), split)
+
+
+def sample_predictions(spark: SparkSession, tables: str, n: int = 5, seed: int = 0, split: str = "test") -> DataFrame:
+    """Up to n seeded random recognised lines per model, for review."""
+    return rates.sample_predictions(_recognitions(spark, tables), _lines(spark, tables), n, seed, split)
+
+
 def approx_cer_quantiles(spark: SparkSession, tables: str) -> DataFrame:
     """Approximate median and 90th percentile of line CER per model."""
     return rates.approx_cer_quantiles(_recognitions(spark, tables))
@@ -255,6 +270,16 @@ def export_alto(spark: SparkSession, tables: str, base: str = EXPORT_BASE) -> Da
     return conversion.export_alto(_files(spark, tables), base)
 
 
+def reexport_alto(spark: SparkSession, tables: str) -> DataFrame:
+    """Every ALTO document written anew as ALTO v4, with its block and line counts."""
+    return conversion.reexport_alto(_files(spark, tables))
+
+
+def verify_exports(spark: SparkSession, tables: str) -> DataFrame:
+    """Each file listed in a scan folder's manifest: ok, missing or altered since the export."""
+    return layout.verify_exports(read_table(spark, tables, "scan_files"))
+
+
 def load_corpus_tables(spark: SparkSession, tables: str, base: str = EXPORT_BASE, folder: str | None = None) -> DataFrame:
     """Store pages, regions, lines and quarantine under folder; return the per-file status (page,
     other or malformed) with region, line and character counts."""
@@ -356,10 +381,20 @@ def dataset_profile(spark: SparkSession, tables: str) -> DataFrame:
     return datasets.dataset_profile(_lines(spark, tables), read_table(spark, tables, "dataset_meta"))
 
 
-def explore_dataset(spark: SparkSession, tables: str, n: int = 3, seed: int = 0) -> DataFrame:
-    """The profile of every dataset and up to n seeded random lines of each split."""
-    return dataset_runs.explore_dataset(_lines(spark, tables), read_table(spark, tables, "dataset_meta"),
-                                        n, seed)["samples"]
+def explore_dataset(spark: SparkSession, tables: str, n: int = 3, seed: int = 0, folder: str | None = None) -> DataFrame:
+    """Up to n seeded random lines of each split of every dataset; the profile of every dataset is
+    stored as folder/profile."""
+    found = dataset_runs.explore_dataset(_lines(spark, tables), read_table(spark, tables, "dataset_meta"), n, seed)
+    folder = folder or run_folder(spark, "explore_dataset")
+    found["profile"].write.mode("overwrite").parquet(f"{folder}/profile")
+    return found["samples"]
+
+
+def load_dataset_files(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
+    """Load line dataset files into one line table; their metadata and the paths of unreadable files
+    are stored under folder."""
+    folder = folder or run_folder(spark, "load_dataset_files")
+    return dataset_runs.load_dataset_files(spark, read_table(spark, tables, "dataset_files"), folder)
 
 
 def dataset_alphabet(spark: SparkSession, tables: str) -> DataFrame:

@@ -21,6 +21,11 @@ CASES = {
     "recognition_failures": (jobs.recognition_failures, rates.RECOGNITION_FAILURES_SQL),
     "worst_samples": (jobs.worst_samples, rates.WORST_SAMPLES_SQL),
     "samples_with_text": (jobs.samples_with_text, rates.SAMPLES_WITH_TEXT_SQL),
+    "model_dataset_leaderboard": (jobs.model_dataset_leaderboard, rates.MODEL_DATASET_LEADERBOARD_SQL),
+    "compare_model_pairs": (jobs.compare_model_pairs, rates.COMPARE_MODEL_PAIRS_SQL),
+    "sample_predictions": (jobs.sample_predictions, rates.SAMPLE_PREDICTIONS_SQL),
+    "model_dataset_matrix": (lambda spark, tables: jobs.model_dataset_matrix(spark, tables).drop("words", "word_edits", "wer"),
+                             rates.MODEL_DATASET_MATRIX_SQL),
     "filter_split": (jobs.filter_split, datasets.FILTER_SPLIT_SQL),
     "sample_lines": (jobs.sample_lines, datasets.SAMPLE_LINES_SQL),
     "explore_dataset": (jobs.explore_dataset, datasets.EXPLORE_DATASET_SQL),

@@ -109,3 +109,14 @@ def test_fallback_for_text_samples(spark):
     df = spark.createDataFrame(rows(), SCHEMA)
     picked = rates.samples_with_text(df, "no such text", n=2, fallback=True).collect()
     assert {r.model for r in picked} == {"m1", "m2"} and all(r.rank in (1, 2) for r in picked)
+
+
+def test_best_checkpoint_of_each_family(spark):
+    truth = "abcdefghij"
+    rows = [(m, "d", 1, truth, p, None, T0) for m, p in
+            (("x.model_1", "abcdefgh"), ("x.model_2", "abcdefghi"), ("x.model_3", "abcdefghi"), ("y", "zzz"))]
+    lines = spark.createDataFrame([(1, "d", True)], "sample_id long, dataset string, test boolean")
+    last = spark.createDataFrame([("x.model_2", 0.5)], "model string, last_accuracy double")
+    got = {r.family: r for r in rates.best_checkpoint(spark.createDataFrame(rows, SCHEMA), lines, last).collect()}
+    assert (got["x"].best_model, got["x"].n_models, got["x"].last_accuracy) == ("x.model_2", 3, 0.5)  # ties by name
+    assert abs(got["x"].accuracy - 0.9) < 1e-12 and got["y"].last_accuracy is None and got["y"].accuracy == 0.0
