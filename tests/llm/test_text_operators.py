@@ -38,7 +38,7 @@ def test_byte_bpe_equals_the_reference_encoder(docs):
     encoder, rng = byte_bpe.ByteBpe(ranks), random.Random(1)
     for _ in range(300):
         text = "".join(rng.choices("aabcdeinorst é漢\n'", k=rng.randint(1, 300)))
-        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == known.encode_ordinary(text)
+        assert np.frombuffer(encoder.encode([text])[0], "<u4").tolist() == known.encode_ordinary(text)
 
 
 def test_packing_places_every_token_once(docs):
