@@ -18,7 +18,8 @@ from pyspark.sql import types as T
 from scriptorium.functions.align import ALIGNMENT_TYPE, alignment_array, mismatch_arrays
 from scriptorium.functions.text import GAP_SIGN, characters, error_kind, error_label, safe_ratio
 from scriptorium.operators.rates import with_fallback
-from scriptorium.operators.recognitions import scored_recognitions
+from scriptorium.operators.recognitions import scored_models, scored_recognitions
+from scriptorium.session import stored
 
 ALIGNMENT_SPARK_TYPE = T.ArrayType(T.StructType([
     T.StructField("gt_char", T.StringType()), T.StructField("pred_char", T.StringType())]))
@@ -112,7 +113,7 @@ def confusion_counts(recognitions: DataFrame) -> DataFrame:
 
 def error_totals(recognitions: DataFrame) -> DataFrame:
     """Total errors and distinct error labels per model with at least one scored line."""
-    models = scored_recognitions(recognitions).select("model").distinct()
+    models = scored_models(recognitions)
     counts = (confusion_counts(recognitions).groupBy("model")
               .agg(F.sum("n").alias("total_errors"), F.count_distinct("label").alias("distinct_errors")))
     return (models.join(counts, "model", "left")
@@ -133,7 +134,7 @@ def top_errors(recognitions: DataFrame, top_n: int = 20) -> DataFrame:
 
 def confusion_matrix(recognitions: DataFrame, top_n: int = 20) -> DataFrame:
     """Dense top_n x top_n substitution matrix per model over its most error-prone truth characters."""
-    counts = confusion_counts(recognitions).cache()
+    counts = stored(confusion_counts(recognitions), "confusion_counts")
     char_errors = (counts.filter(F.col("gt_char").isNotNull())
                    .groupBy("model", F.col("gt_char").alias("char")).agg(F.sum("n").alias("errors")))
     order = Window.partitionBy("model").orderBy(F.col("errors").desc(), F.col("char").asc())
@@ -153,12 +154,12 @@ def confusion_matrix(recognitions: DataFrame, top_n: int = 20) -> DataFrame:
 
 def compare_errors(recognitions: DataFrame, top_n: int = 10) -> DataFrame:
     """Top error labels pooled over all models, with each model's count or 0."""
-    counts = confusion_counts(recognitions).cache()
+    counts = stored(confusion_counts(recognitions), "confusion_counts")
     pooled = counts.groupBy("label").agg(F.sum("n").alias("total"))
     order = Window.orderBy(F.col("total").desc(), F.col("label").asc())
     top = (pooled.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= top_n)
            .agg(F.collect_list(F.struct("rank", "label")).alias("top")))
-    models = scored_recognitions(recognitions).select("model").distinct()
+    models = scored_models(recognitions)
     grid = models.select("model", F.explode(top.scalar()).alias("t")) \
         .select(F.col("t.rank").cast("int").alias("rank"), F.col("t.label").alias("label"), "model")
     per_model = counts.groupBy("model", "label").agg(F.sum("n").alias("_n"))

@@ -102,6 +102,8 @@ def extract_line_images(files: DataFrame, base: str) -> DataFrame:
     matched = page_rows.join(page_images(files, base), "path", "left")
     is_image = F.lower(F.col("path")).rlike(r"\.(" + "|".join(IMAGE_EXTENSIONS) + r")$")
     images = files.filter(is_image).select(F.col("path").alias("image_path"), "content")
-    joined = matched.join(images, "image_path", "left")
+    # a page without an image joins by its own path, so that such pages don't all share one key
+    joined = matched.join(images.withColumnRenamed("image_path", "_image"),
+                          F.coalesce("image_path", "path") == F.col("_image"), "left")
     return joined.select("path", "image_path", "page_width", "page_height", "lines", "content") \
         .mapInArrow(_crop_pages, CROP)

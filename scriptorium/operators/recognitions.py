@@ -42,6 +42,13 @@ def current_recognitions(recognitions: DataFrame, with_versions: bool = False) -
     return ranked.filter(F.col("_rank") == 1).drop("_rank")
 
 
+def scored_models(recognitions: DataFrame) -> DataFrame:
+    """Every model with at least one scored line, found without moving any text."""
+    light = recognitions.select(*KEY, "predicted_at",
+                                F.when(F.col("prediction").isNotNull(), F.lit("")).alias("prediction"))
+    return scored_recognitions(light).select("model").distinct()
+
+
 def scored_recognitions(recognitions: DataFrame) -> DataFrame:
     """Current rows that have a prediction: the rows every rate is computed over."""
     return current_recognitions(recognitions).filter(F.col("prediction").isNotNull())

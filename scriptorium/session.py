@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str | None = None, app_name: str = "scriptorium",
@@ -53,3 +53,10 @@ def run_folder(spark: SparkSession, name: str) -> str:
     if "://" not in folder or folder.startswith("file:"):
         os.makedirs(folder.replace("file:", "", 1), exist_ok=True)
     return folder
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a run folder and read back: for results that a query needs more than once."""
+    folder = run_folder(df.sparkSession, name)
+    df.write.mode("overwrite").parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
