@@ -124,6 +124,15 @@ def test_wrappers_drop_what_all_pages_of_a_host_say(spark):
     assert got[90].startswith("Subscribe today\nTitle 90") and got[91] == got[92] == ""
 
 
+def main_text_of(source: str) -> str:
+    return "\n".join(block for _, block in main_text.main_blocks(main_text.read_page(source)[1]))
+
+
+def test_icons_do_not_end_an_article():
+    for icon in ("<svg class='a>b' />", "<svg/>", "<svg-icon name=x></svg-icon>", "<svg><text>drawn</text></svg>"):
+        assert main_text_of(f"<article><p>Before<p>{icon}After</article>") == "Before\nAfter"
+
+
 def test_tree_matching_keeps_order_and_parents():
     assert main_text.match_trees(["r", ["a", ["b"]], ["c"]], ["r", ["x"], ["a", ["b"]], ["c"]]) == {0: 0, 1: 2, 2: 3, 3: 4}
     assert main_text.match_trees(["r"], ["s"]) == {}
