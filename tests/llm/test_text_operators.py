@@ -133,6 +133,17 @@ def test_icons_do_not_end_an_article():
         assert main_text_of(f"<article><p>Before<p>{icon}After</article>") == "Before\nAfter"
 
 
+def test_articles_in_wrappers_named_like_furniture():
+    for word in main_text.FURNITURE_WORDS:
+        side = "<div class=sidebar>Aside</div><p>Loose</p>"
+        assert main_text_of(f"<div class='content-{word}-wrap'>{side}<main><article><p>Said</article></main></div>") == "Said"
+        assert main_text_of(f"<form id={word}>{side}<article class=with-sidebar><p>Said</article></form>") == "Said"
+        assert main_text_of(f"<main><div class={word}><h1>Title</h1><article><p>Said</article></div></main>") == "Title\nSaid"
+    assert main_text_of("<article><header class=entry-header><h1>Title</h1></header><p>Said<div id=comments><article>Reply</article></div>"
+                        "</article><div class=related><article>Teaser</article></div><aside><article>More</article></aside>"
+                        "<div id=comments><article class=comment>Reply</article></div>") == "Title\nSaid"
+
+
 def test_tree_matching_keeps_order_and_parents():
     assert main_text.match_trees(["r", ["a", ["b"]], ["c"]], ["r", ["x"], ["a", ["b"]], ["c"]]) == {0: 0, 1: 2, 2: 3, 3: 4}
     assert main_text.match_trees(["r"], ["s"]) == {}
