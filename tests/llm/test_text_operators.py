@@ -124,6 +124,16 @@ def test_wrappers_drop_what_all_pages_of_a_host_say(spark):
     assert got[90].startswith("Subscribe today\nTitle 90") and got[91] == got[92] == ""
 
 
+def test_articles_and_copies_are_no_template(spark):
+    recipes = [(i, f"http://cook.example/{i}", f"<p>Cooking<article><h2>Ingredients</h2><p>Salt {i}</article>") for i in range(8)]
+    copies = [(10 + i, f"http://copy.example/{i}", f"<!-- {i} --><div><h1>Only</h1></div><table><tr><td>One</table>") for i in range(8)]
+    others = [(20 + i, f"http://copy.example/n{i}", f"<div><h1>Other {i}</h1></div>") for i in range(8)]
+    pages = spark.createDataFrame(recipes + copies + others, "page_id long, url string, html string")
+    got = {r.page_id: r.text for r in main_text.extract_main_text(pages).collect()}
+    assert got == {**{i: f"Ingredients\nSalt {i}" for i in range(8)}, **{10 + i: "Only\nOne" for i in range(8)},
+                   **{20 + i: f"Other {i}" for i in range(8)}}
+
+
 def main_text_of(source: str) -> str:
     return "\n".join(block for _, block in main_text.main_blocks(main_text.read_page(source)[1]))
 
