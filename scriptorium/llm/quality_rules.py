@@ -51,7 +51,7 @@ def measure(docs: DataFrame, text: Column) -> DataFrame:
     rows = docs.withColumn("_text", F.btrim(F.coalesce(text, F.lit("")), F.lit(_EDGES)))
     rows = rows.withColumn("_words", F.when(F.col("_text") == "", F.array().cast("array<string>"))
                            .otherwise(F.split("_text", WHITE)))
-    lines = F.filter(F.split("_text", "\n"), lambda line: F.btrim(line, F.lit(_EDGES)) != "")
+    lines = F.filter(F.split(F.coalesce(text, F.lit("")), "\n"), lambda line: F.btrim(line, F.lit(_EDGES)) != "")
     rows = rows.withColumn("_lines", lines)
     rows = rows.withColumns({
         "n_words": F.size("_words").cast("long"),

@@ -87,6 +87,12 @@ def test_quality_measures_and_host_verdicts(spark):
     assert (measured.n_repeat_words, measured.n_symbols) == (len(covered), 120)
 
 
+def test_repeated_lines_are_compared_as_written(spark):
+    texts = ["a\r\nb\r\na\r\n", " x\nx", "x\n\n\nx\n", " \n \n", None]
+    rows = quality_rules.measure(spark.createDataFrame([*enumerate(texts)], "i int, text string"), F.col("text")).collect()
+    assert [row.n_dup_lines for row in sorted(rows)] == [1, 0, 1, 0, 0]
+
+
 def test_languages_of_held_out_texts(spark):
     rng = random.Random(5)
     syllables = {"north": "ska berg fjor hol sund vik".split(), "south": "ola rio mente cion tar ez".split()}
