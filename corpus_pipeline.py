@@ -31,7 +31,7 @@ def exact_deduplication(spark: SparkSession, docs: DataFrame, tables: str) -> Da
 
 def near_deduplication(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """One document, that with the smallest id, of every group of similar ones."""
-    return keep_rows(docs, similar_documents(docs).filter("doc_id <=> component_id"), "doc_id", "text")
+    return keep_rows(docs, similar_documents(docs).filter("row_key = component_key"), "doc_id", "text")
 
 
 def passage_removal(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

@@ -63,7 +63,7 @@ def document_licenses(spark: SparkSession, tables: str) -> DataFrame:
 
 def similar_document_groups(spark: SparkSession, tables: str) -> DataFrame:
     """Groups of documents connected by a Jaccard similarity of 0.85 on shingles of four words."""
-    return near_duplicates.similar_documents(read_table(spark, tables, "documents"), words_each=4, percent=85).drop("row_key")
+    return near_duplicates.similar_documents(read_table(spark, tables, "documents"), words_each=4, percent=85).drop("row_key", "component_key")
 
 
 def packed_sequences(spark: SparkSession, tables: str, tokenizers: str | None = None) -> DataFrame:

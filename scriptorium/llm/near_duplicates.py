@@ -175,9 +175,9 @@ def similar_documents(docs: DataFrame, words_each: int = 5, percent: int = 80, i
 
     A document's set holds its distinct shingles of ``words_each`` words, ASCII letters in lower
     case; a shorter text is one shingle.  Returns one row per input row: ``doc_id, row_key, n_shingles,
-    component_id`` (the smallest id in the group, its own for a document alone).  Null and empty
-    texts have no shingles and stay alone; repeated rows are in one group; other columns play no part; an empty
-    table gives an empty table.  ``docs`` is read several times.
+    component_id`` (the smallest id in the group, its own for a document alone) and ``component_key`` (the
+    ``row_key`` of one row with that id).  Null and empty texts have no shingles and stay alone; repeated rows are in
+    one group; other columns play no part; an empty table gives an empty table.  ``docs`` is read several times.
 
     Sets and shingles are told apart by 64-bit hashes.  No pair, group or bucket is cut short.
     """
@@ -220,5 +220,8 @@ def similar_documents(docs: DataFrame, words_each: int = 5, percent: int = 80, i
 
     groups = connected_components(links).withColumnsRenamed({"node": "set_key", "component": "group"})
     grouped = stored(spark, rows.join(groups, "set_key", "left").withColumn("group", F.coalesce("group", "set_key")), "similar_groups")
-    return join_groups(grouped, ["group"], [F.min("doc_id").alias("least_id")], F.col("row_key")).select(
-        "doc_id", "row_key", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("least_id")).otherwise(F.col("doc_id")).alias("component_id"))
+    least = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")).alias("least")
+    alone = F.col("n_shingles") == 0
+    return join_groups(grouped, ["group"], [least], F.col("row_key")).select(
+        "doc_id", "row_key", "n_shingles", F.when(alone, F.col("doc_id")).otherwise(F.col("least.doc_id")).alias("component_id"),
+        F.when(alone, F.col("row_key")).otherwise(F.col("least.row_key")).alias("component_key"))

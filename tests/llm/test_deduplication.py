@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from corpus_pipeline import near_deduplication
 from scriptorium.llm.components import connected_components
 from scriptorium.llm.exact_copies import exact_copies
 from scriptorium.llm.fuse_filter import build_filter, may_contain
@@ -92,6 +93,15 @@ def test_similar_documents_equal_brute_force(docs, words_each, percent):
     assert in_order((r.doc_id, r.n_shingles, r.component_id) for r in got) == in_order(expected)
 
 
+def test_one_of_similar_documents_stays_whatever_their_ids(spark):
+    words = " ".join(f"word{i}" for i in range(100))
+    rows = [(i, f"{start} {words} {end}") for start, i in (("a", None), ("b", 7)) for end in "xyz"]
+    rows = [(i, text if i else text[::-1]) for i, text in rows] + [(8, rows[3][1] + " more"), (9, "alone"), (None, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = [row.doc_id for row in near_deduplication(spark, docs, "").collect()]
+    assert sorted(left, key=repr) == [7, 9, None, None]
+
+
 def test_empty_tables_give_empty_tables(docs):
     none = docs.filter("doc_id < 0")
     assert remove_repeated_passages(none).count() == exact_copies(none).count() == similar_documents(none).count() == 0
