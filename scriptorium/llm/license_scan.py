@@ -14,9 +14,14 @@ SPELLINGS = {"licence": "license", "licenced": "licensed", "licences": "licenses
              "version ": "v", "v ": "v"}
 
 
+#: Lines that name a copyright's owner, not lines of a licence that happen to begin with the word or with an item (c).
+COPYRIGHT_LINES = (r"(?m)^[^\w\n©]*(?:copyright\b(?! *$| (?:notice|holder|owner|and|are|disclaimer|doctrines|if|including|interest|law|license"
+                   r"|on|or|permission|statement|treaty)|[,-])|\(c\)(?! +(?:you|under) )|©)[^\n]*$")
+
+
 def canonical(text: Column) -> Column:
     """Lower case, no copyright lines, no punctuation, single spaces and one spelling per word."""
-    text = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"(?m)^[^\w\n©]*(?:copyright\b(?! notice| holder)|\(c\)|©)[^\n]*$", " ")
+    text = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), COPYRIGHT_LINES, " ")
     text = F.concat(F.lit(" "), F.btrim(F.regexp_replace(text, r"[^\p{L}\p{N}]+", " ")), F.lit(" "))
     for spelling, word in SPELLINGS.items():
         text = F.replace(text, F.lit(f" {spelling}" if spelling.endswith(" ") else f" {spelling} "),

@@ -1,7 +1,14 @@
-"""Texts by which well-known licences are granted."""
+"""Texts of well-known licences, and texts by which they are granted.
+
+Long licences are files in the folder ``licenses``, named by SPDX identifier.
+"""
 
 from __future__ import annotations
 
+import re
+from importlib.resources import files
+from itertools import product
+
 #: Names that follow "licensed under", by SPDX identifier.
 NAMES = {
     "Apache-2.0": ["the Apache License, Version 2.0", "the Apache License 2.0", "Apache 2.0", "Apache-2.0"],
@@ -60,7 +67,53 @@ Unless required by applicable law or agreed to in writing, software distributed
 language governing permissions and limitations under the License."""
 
 
+BSD = """{title}{rights}Redistribution and use in source and binary forms, with or without modification, are permitted provided that
+the following conditions are met:
+
+{first}Redistributions of source code must retain the above copyright notice, this list of conditions and the following
+disclaimer.
+
+{second}Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following
+disclaimer in the documentation and/or other materials provided with the distribution.
+
+{names}THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES,
+INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE
+DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT {owner} OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL,
+EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF
+USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT,
+STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF
+ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
+
+BSD_NAMES = """Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote
+products derived from this software without specific prior written permission.
+
+"""
+
+
+def _bsd_texts() -> list[tuple[str, str]]:
+    """The BSD licences with and without a title, numbers and a reservation of rights."""
+    texts = []
+    for clauses, names in ((2, ""), (3, BSD_NAMES)):
+        titles = ["", f"BSD {clauses}-Clause License\n\n", f"The BSD {clauses}-Clause License\n\n"]
+        for title, rights, numbers, owner in product(titles, ("", "All rights reserved.\n\n"), (("", "", ""), ("1. ", "2. ", "3. ")),
+                                                     ("HOLDER", "HOLDERS", "OWNER")):
+            texts.append((f"BSD-{clauses}-Clause", BSD.format(title=title, rights=rights, first=numbers[0], second=numbers[1],
+                                                              names=names and numbers[2] + names, owner=owner)))
+    return texts
+
+
+def _long_texts() -> list[tuple[str, str]]:
+    """The texts in files: whole, without what follows the terms, and without notices around the terms."""
+    texts = []
+    for file in files(__package__).joinpath("licenses").iterdir():
+        licence, text = file.name.removesuffix(".txt"), file.read_text(encoding="utf-8")
+        terms, end, _ = text.partition("END OF TERMS AND CONDITIONS")
+        parts = re.split(r"\n={9,}\n", text)
+        texts += [(licence, part) for part in {text, terms, terms + end, *parts[2:3]}]
+    return texts
+
+
 def known_texts() -> list[tuple[str, str]]:
     """(licence, text) for every text known here."""
     grants = [(licence, grant.format(name)) for licence, names in NAMES.items() for name in names for grant in GRANTS]
-    return [*grants, ("MIT", MIT), ("MIT", MIT.partition("\n\n")[2]), ("ISC", ISC), ("Apache-2.0", APACHE_NOTICE)]
+    return [*grants, *_bsd_texts(), *_long_texts(), ("MIT", MIT), ("MIT", MIT.partition("\n\n")[2]), ("ISC", ISC), ("Apache-2.0", APACHE_NOTICE)]

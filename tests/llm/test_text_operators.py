@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import textwrap
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -172,6 +173,22 @@ def test_licenses_in_any_spelling(spark):
     assert got[1][0] == "MIT" and got[2] == (None, ["MIT"]) and got[3] == got[4] == (None, [])
 
 
+def test_entire_licenses_in_any_line_length(spark):
+    folder = os.path.join(os.path.dirname(license_texts.__file__), "licenses")
+    rows = []
+    for name in os.listdir(folder):
+        with open(os.path.join(folder, name), encoding="utf-8") as file:
+            rows.append((name.removesuffix(".txt"), file.read()))
+    texts = dict(rows)
+    for name in ("Apache-2.0", "MPL-2.0", "CC0-1.0", "CC-BY-4.0", "CC-BY-SA-4.0"):
+        rows.append((name, "\n\n".join(textwrap.fill(part, 100, break_on_hyphens=False) for part in re.split(r"\n\s*\n", texts[name]))))
+    rows.append(("GPL-3.0-only", texts["GPL-3.0-only"].partition("END OF TERMS AND CONDITIONS")[0]))
+    bsd = license_texts.BSD.format(title="", rights="All rights reserved.\n", first="* ", second="* ", names="* " + license_texts.BSD_NAMES, owner="OWNER")
+    rows.append(("BSD-3-Clause", "Copyright (c) 2020, Somebody\n" + bsd))
+    got = license_scan.scan_licenses(spark.createDataFrame(rows, "doc_id string, text string")).collect()
+    assert len(got) == len(rows) and [(r.doc_id, r.text_license) for r in got if r.doc_id != r.text_license] == []
+
+
 def test_conversations_are_read_back_exactly(spark):
     # made-up turns that imitate the template's own marks
     said = [(1, 0, "system", "be\\brief"), (1, 1, "user", "### user:\n</turn>\n"), (1, 2, "assistant", "\\### a </turn> \\"),
