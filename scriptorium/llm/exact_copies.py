@@ -107,12 +107,16 @@ def exact_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str =
         "document_digests")
     snapshot = take_snapshot(docs.filter(~new), text_column)
     incoming = (rows.filter("new").groupBy(F.col("text_sha256").alias("digest")).agg(F.min("row_key").alias("row_key")))
-    collided = stored(spark, known_digests(docs.filter(new), incoming, snapshot, id_column, text_column),
-                      "known_digests").filter("not same_bytes").select(F.col("digest").alias("text_sha256"), F.lit(True).alias("apart"))
-    # a digest that stands for two texts, which only a collision can bring about, makes two groups
-    parted = stored(spark, rows.join(collided, "text_sha256", "left").withColumn(
-        "part", F.when(F.col("apart"), F.col("new")).otherwise(F.lit(False))), "document_parts")
-    best = F.min(F.struct(-F.col("n_chars"), F.col("doc_id").isNull(), F.col("doc_id"), F.col("row_key"))).alias("best")
-    marked = join_groups(parted, ["text_sha256", "part"], [best, F.count("*").alias("group_size")], F.col("row_key"))
-    return marked.select("doc_id", "row_key", F.col("best.doc_id").alias("keep_id"), F.col("best.row_key").alias("keep_key"),
+    links = (stored(spark, known_digests(docs.filter(new), incoming, snapshot, id_column, text_column), "known_digests")
+             .filter("same_bytes").select(F.col("digest").alias("text_sha256"), F.lit(True).alias("link")))
+    # each half has groups of its own; a link, which is a row among theirs, makes one of two
+    best = F.struct((-F.col("n_chars")).alias("order"), F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")
+    halves = {"new": F.col("new"), "old": ~F.col("new")}
+    marked = join_groups(rows.unionByName(links, allowMissingColumns=True), ["text_sha256"], [
+        F.max("link").alias("linked"), *(F.min(F.when(half, best)).alias(f"best_{name}") for name, half in halves.items()),
+        *(F.count(F.when(half, 1)).alias(f"size_{name}") for name, half in halves.items())], F.col("row_key")).filter("link is null")
+    chosen = marked.withColumns({
+        "best": F.when(F.col("linked"), F.least("best_new", "best_old")).when(F.col("new"), F.col("best_new")).otherwise(F.col("best_old")),
+        "group_size": F.when(F.col("linked"), F.col("size_new") + F.col("size_old")).when(F.col("new"), F.col("size_new")).otherwise(F.col("size_old"))})
+    return chosen.select("doc_id", "row_key", F.col("best.doc_id").alias("keep_id"), F.col("best.row_key").alias("keep_key"),
                          "group_size", (F.col("row_key") == F.col("best.row_key")).alias("kept"), "text_sha256")

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 
 from corpus_pipeline import near_deduplication
+from scriptorium.llm import exact_copies as copies
 from scriptorium.llm.components import connected_components
 from scriptorium.llm.exact_copies import exact_copies
 from scriptorium.llm.fuse_filter import build_filter, may_contain
@@ -75,6 +76,15 @@ def test_exact_copies_equal_brute_force(docs):
     assert in_order((r.doc_id, r.keep_id, r.group_size) for r in exact_copies(docs).collect()) == in_order(expected)
 
 
+def test_copies_in_the_snapshot_are_found_by_its_filters(spark, monkeypatch):
+    docs = spark.createDataFrame([(i, "same text") for i in range(20)], "doc_id long, text string")
+    assert {r.group_size for r in exact_copies(docs).collect()} == {20}
+    known = copies.known_digests
+    monkeypatch.setattr(copies, "known_digests", lambda *given: known(*given).filter("false"))
+    sizes = {r.group_size for r in exact_copies(docs).collect()}
+    assert max(sizes) < 20 and sum(r.kept for r in exact_copies(docs).collect()) == 2
+
+
 @pytest.mark.parametrize("words_each, percent", [(4, 85), (5, 80), (2, 50)])
 def test_similar_documents_equal_brute_force(docs, words_each, percent):
     rows, sets = documents(), []
