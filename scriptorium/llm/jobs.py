@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scriptorium.llm import (byte_bpe, exact_copies, language_id, license_scan, main_text, near_duplicates, packing,
-                             quality_rules, repeated_passages)
+from scriptorium.llm import (byte_bpe, exact_copies, language_id, license_scan, main_text, manifest, near_duplicates, packing,
+                             quality_rules, ranked_search, repeated_passages, secret_scan)
 from scriptorium.sources.tables import read_table
 
 
@@ -70,3 +70,37 @@ def packed_sequences(spark: SparkSession, tables: str, tokenizers: str | None =
     """Where every piece of every tokenised document lies in the training sequences, with a checksum."""
     pieces = packing.pack_documents(read_table(spark, tables, "documents"), _tokenizer("word_bpe_49k.json", tokenizers))
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def document_secrets(spark: SparkSession, tables: str) -> DataFrame:
+    """Secrets of known forms per document, with a digest of where they lie, and the spans of all secrets."""
+    found = secret_scan.scan_secrets(read_table(spark, tables, "documents"))
+
+    def of_kind(*kinds: str) -> Column:
+        return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
+
+    return found.select("doc_id", *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in secret_scan.KNOWN_FORMS),
+                        F.sha2(secret_scan.listed(of_kind(*secret_scan.KNOWN_FORMS)), 256).alias("base_sha256"),
+                        secret_scan.listed(F.col("secrets")).alias("spans"))
+
+
+def document_manifest(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document's place in the dataset's tree, and whether its proof holds after a tampering test.
+
+    Of about half the documents, chosen by a checksum of their ids, the test presents the text without line ends.
+    """
+    docs = read_table(spark, tables, "documents")
+    values = [F.col(name) for name in ("doc_id", "source", "lang", "n_chars")]
+    tampered = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(2)) == 0
+    presented = F.when(tampered, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+    leaves = docs.select("doc_id", "source", manifest.leaf_digest(*values, F.col("text")).alias("leaf"),
+                         manifest.leaf_digest(*values, presented).alias("presented"))
+    folded = manifest.folded_root(F.col("document.presented"), F.col("path"))
+    return manifest.build_manifest(leaves).select(
+        "document.doc_id", "leaf", "subroot", "root", manifest.proof_digest(F.col("path")).alias("proof_sha256"),
+        folded.alias("folded_root")).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def benchmark_search(spark: SparkSession, tables: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return ranked_search.search_items(read_table(spark, tables, "documents"), read_table(spark, tables, "benchmark"))
