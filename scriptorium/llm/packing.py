@@ -7,6 +7,7 @@ remains is placed in descending order, each piece into the cheapest sequence tha
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
@@ -22,12 +23,18 @@ from scriptorium.llm.tables import row_key
 
 #: Text bytes packed together; each group leaves at most one sequence short.
 GROUP_BYTES = 1 << 21
-#: Words whose ids a worker remembers; all are forgotten when it is full.
-REMEMBERED_WORDS = 800_000
+#: Pieces of text whose ids a worker remembers; all are forgotten when there are more.
+REMEMBERED_PIECES = 800_000
 
 
 class WordEncoder:
-    """A tokenizer that drops white space, and so encodes each white-space-separated word alone."""
+    """A tokenizer that lower-cases text, drops white space and encodes each word, digit or run of signs alone."""
+
+    #: Lower-case letters of the characters up to U+017F, for which splitting and lower-casing need no tokenizer.
+    LETTERS = "a-zªµºß-öø-ſ"
+    PIECE = re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|[{LETTERS}]+|[0-9²³¹¼½¾]|[^\t-\r \x85\xa0{LETTERS}0-9²³¹¼½¾]+")
+    OTHER = re.compile("[^\0-ſ]")
+    WORD = re.compile(r"[^\t-\r ]+")
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
@@ -35,19 +42,37 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.type = np.uint16 if self.tokenizer.get_vocab_size() <= 65536 else np.uint32
-        self.remembered: dict[bytes, bytes] = {}
+        self.remembered: dict[str, bytes] = {}
+        printable = [*range(33, 127), *range(161, 173), *range(174, 256)]  # byte-level vocabularies write other bytes from U+0100 on
+        others = [byte for byte in range(256) if byte not in printable]
+        self.written = {byte: 256 + place for place, byte in enumerate(others)}
+
+    def _ids(self, piece: str) -> bytes:
+        if self.OTHER.search(piece):
+            ids = self.tokenizer.encode(piece, add_special_tokens=False).ids
+        else:
+            ids = [token.id for token in self.tokenizer.model.tokenize(piece.encode().decode("latin-1").translate(self.written))]
+        return np.array(ids, dtype=self.type).tobytes()
+
+    def _pieces(self, text: str) -> list[str]:
+        if not self.OTHER.search(text):
+            return self.PIECE.findall(text.lower())
+        pieces = []
+        for word in self.WORD.findall(text):  # words with further characters are left to the tokenizer whole
+            pieces += [word] if self.OTHER.search(word) else self.PIECE.findall(word.lower())
+        return pieces
 
     def encode(self, text: str) -> bytes:
         """All token ids of a text, as numbers of ``type``."""
-        words = text.encode().split()
-        encoded = list(map(self.remembered.get, words))
+        pieces = self._pieces(text)
+        encoded = list(map(self.remembered.get, pieces))
         if None in encoded:
-            missing = [place for place, ids in enumerate(encoded) if ids is None]
-            made = self.tokenizer.encode_batch_fast([words[place].decode() for place in missing], add_special_tokens=False)
-            if len(self.remembered) > REMEMBERED_WORDS:
+            if len(self.remembered) > REMEMBERED_PIECES:
                 self.remembered.clear()
-            for place, encoding in zip(missing, made):
-                encoded[place] = self.remembered[words[place]] = np.array(encoding.ids, dtype=self.type).tobytes()
+            for place, ids in enumerate(encoded):
+                if ids is None:
+                    piece = pieces[place]
+                    encoded[place] = self.remembered.get(piece) or self.remembered.setdefault(piece, self._ids(piece))
         return b"".join(encoded)
 
 
