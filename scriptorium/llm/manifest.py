@@ -4,7 +4,7 @@ Every group of documents (such as a source) is a tree whose leaves are document
 their ids; the groups' roots are the leaves of a last tree.  Leaves are never sorted to find their places.
 Each group's ids are a bitmap instead, stored as its non-empty 64-bit words.  A directory holds the number
 of rows before each word, so an id's place is that number plus the bits set below its own.  Nodes then go
-into arrays by place, ``SLOTS`` to an array, and each array becomes one node of a higher level.
+into arrays by place, and each array is folded into one node some levels higher.
 """
 
 from __future__ import annotations
@@ -20,9 +20,6 @@ from scriptorium.llm.tables import stored
 
 #: Nodes that one parent joins.
 RUN = 3
-#: Levels that one task folds at once, and the leaves below one node so many levels up.
-LEVELS = 6
-SLOTS = RUN ** LEVELS
 #: Bits of a bitmap word's number that each upper level of the directory leaves to the level below.
 DIRECTORY = (20, 19)
 
@@ -112,76 +109,80 @@ def _digest(run: list[str]) -> str:
     return sha256("".join(run).encode()).hexdigest()
 
 
-def _levels(nodes: pa.Table) -> list[list[list[str]]]:
+def _levels(nodes: pa.Table, height: int) -> list[list[list[str]]]:
     """The runs of every level that the nodes of one array are folded through; the last level is the top node alone."""
     slots = [""] * nodes.num_rows
     for position, digest in zip(nodes["position"].to_pylist(), nodes["digest"].to_pylist()):
-        slots[position % SLOTS] = digest
+        slots[position % RUN ** height] = digest
     levels, width = [], nodes["total"][0].as_py()
-    while width > 1 and len(levels) < LEVELS:
+    while width > 1 and len(levels) < height:
         runs = [slots[start:start + RUN] for start in range(0, len(slots), RUN)]
         levels.append(runs)
         slots, width = list(map(_digest, runs)), -(-width // RUN)
     return [*levels, [slots]]
 
 
-def _fold(nodes: pa.Table) -> pa.Table:
-    total = nodes["total"][0].as_py()
-    return pa.table({"tree": nodes["tree"][:1], "position": [nodes["position"][0].as_py() // SLOTS], "total": [-(-total // SLOTS)],
-                     "digest": _levels(nodes)[-1][0]})
+def _fold(height: int):
+    def run(nodes: pa.Table) -> pa.Table:
+        total = nodes["total"][0].as_py()
+        return pa.table({"tree": nodes["tree"][:1], "position": [nodes["position"][0].as_py() // RUN ** height],
+                         "total": [-(-total // RUN ** height)], "digest": _levels(nodes, height)[-1][0]})
+    return run
 
 
-def _prove(nodes: pa.Table, above: pa.Table) -> pa.Table:
-    *levels, _ = _levels(nodes)
-    further, paths = above["path"][0].as_py(), []
-    for position in nodes["position"].to_pylist():
-        place, path = position % SLOTS, []
-        for runs in levels:
-            run = runs[place // RUN].copy()
-            run[place % RUN] = ""
-            path.append(run)
-            place //= RUN
-        paths.append(path + further)
-    for name in above.column_names:
-        if name not in ("tree", "array", "path"):
-            nodes = nodes.append_column(name, above[name].take(pa.array([0] * nodes.num_rows)))
-    return nodes.drop_columns("array").append_column("path", pa.array(paths, pa.list_(pa.list_(pa.string()))))
+def _prove(height: int):
+    def run(nodes: pa.Table, above: pa.Table) -> pa.Table:
+        *levels, _ = _levels(nodes, height)
+        further, paths = above["path"][0].as_py(), []
+        for position in nodes["position"].to_pylist():
+            place, path = position % RUN ** height, []
+            for runs in levels:
+                siblings = runs[place // RUN].copy()
+                siblings[place % RUN] = ""
+                path.append(siblings)
+                place //= RUN
+            paths.append(path + further)
+        for name in above.column_names:
+            if name not in ("tree", "array", "path"):
+                nodes = nodes.append_column(name, above[name].take(pa.array([0] * nodes.num_rows)))
+        return nodes.drop_columns("array").append_column("path", pa.array(paths, pa.list_(pa.list_(pa.string()))))
+    return run
 
 
-def _array() -> Column:
-    return F.expr(f"position div {SLOTS}").alias("array")
+def _array(height: int) -> Column:
+    return F.expr(f"position div {RUN ** height}").alias("array")
 
 
-def _fold_up(nodes: DataFrame) -> list[DataFrame]:
+def _fold_up(nodes: DataFrame, height: int) -> list[DataFrame]:
     """The nodes (tree, position, total, digest) of every level that starts an array; the last one holds the roots."""
     spark, levels = nodes.sparkSession, [nodes]
     width = nodes.agg(F.max("total")).first()[0] or 0
     while width > 1:
-        folded = (levels[-1].select("tree", "position", "total", "digest").groupBy("tree", _array())
-                  .applyInArrow(_fold, "tree string, position long, total long, digest string"))
+        folded = (levels[-1].select("tree", "position", "total", "digest").groupBy("tree", _array(height))
+                  .applyInArrow(_fold(height), "tree string, position long, total long, digest string"))
         levels.append(stored(spark, folded, "manifest_nodes"))
-        width = -(-width // SLOTS)
+        width = -(-width // RUN ** height)
     return levels
 
 
-def _prove_down(levels: list[DataFrame], above: DataFrame) -> DataFrame:
+def _prove_down(levels: list[DataFrame], above: DataFrame, height: int) -> DataFrame:
     """Add ``path`` and the other columns of ``above`` (tree, path, ...: one row per root) to the lowest nodes."""
     above = above.withColumn("position", F.lit(0).cast("long"))
     if len(levels) == 1:
         return levels[0].join(above.drop("position"), "tree")
     further = [name for name in above.columns if name not in ("tree", "position", "path")]
     for nodes in reversed(levels[:-1]):
-        nodes = nodes.withColumn("array", _array())
+        nodes = nodes.withColumn("array", _array(height))
         schema = T.StructType([field for field in nodes.schema if field.name != "array"]
                               + [above.schema[name] for name in further] + [above.schema["path"]])
         above = (nodes.groupBy("tree", "array")
                  .cogroup(above.select("tree", F.col("position").alias("array"), "path", *further).groupBy("tree", "array"))
-                 .applyInArrow(_prove, schema))
+                 .applyInArrow(_prove(height), schema))
     return above
 
 
 def build_manifest(leaves: DataFrame, id_column: str = "doc_id", group_column: str = "source",
-                   leaf_column: str = "leaf") -> DataFrame:
+                   leaf_column: str = "leaf", height: int = 6) -> DataFrame:
     """Place all leaves in the dataset's tree.
 
     ``leaves`` holds one row per document: an integer id, its group and its digest (see ``leaf_digest``).  In a group,
@@ -190,6 +191,8 @@ def build_manifest(leaves: DataFrame, id_column: str = "doc_id", group_column: s
     Returns the columns of ``leaves`` as struct ``document``, and ``leaf, subroot`` (its group's root), ``root`` and ``path``:
     for every level the run that the document's node is in, with an empty string in place of that node.
 
+    One task folds arrays of 3 ** ``height`` nodes at a time.
+
     A null id stands before all others.  Rows with the same id are leaves each, in the order of their digests.  Null and
     empty texts are the business of ``leaf_digest``, which tells them apart.  Texts of any length are one digest
     here.  An empty table gives an empty table.
@@ -198,14 +201,14 @@ def build_manifest(leaves: DataFrame, id_column: str = "doc_id", group_column: s
     documents = _placed(leaves.select(
         F.struct("*").alias("document"), framed(F.col(f"`{group_column}`")).alias("tree"), F.col(f"`{group_column}`").cast("string").alias("name"),
         F.col(f"`{id_column}`").cast("long").alias("id"), F.col(f"`{leaf_column}`").alias("leaf"))).withColumn("digest", F.col("leaf"))
-    levels = _fold_up(documents)
+    levels = _fold_up(documents, height)
     roots = levels[-1].select("tree", "digest")
     names = documents.groupBy("tree").agg(F.first("name").alias("name"))
     numbered = (names.join(roots.distinct(), "tree").orderBy("name").select("tree", "digest").rdd.zipWithIndex()
                 .map(lambda entry: (entry[0].tree, entry[1], entry[0].digest)))
     groups = stored(spark, spark.createDataFrame(numbered, "group string, position long, digest string"), "manifest_groups")
-    top = _fold_up(groups.withColumns({"tree": F.lit("all"), "total": F.lit(groups.count()).cast("long")}))
+    top = _fold_up(groups.withColumns({"tree": F.lit("all"), "total": F.lit(groups.count()).cast("long")}), height)
     nothing = F.array().cast("array<array<string>>")
-    subroots = _prove_down(top, top[-1].select("tree", F.col("digest").alias("root"), nothing.alias("path")).distinct())
-    return (_prove_down(levels, subroots.select(F.col("group").alias("tree"), F.col("digest").alias("subroot"), "root", "path"))
+    subroots = _prove_down(top, top[-1].select("tree", F.col("digest").alias("root"), nothing.alias("path")).distinct(), height)
+    return (_prove_down(levels, subroots.select(F.col("group").alias("tree"), F.col("digest").alias("subroot"), "root", "path"), height)
             .select("document", "leaf", "subroot", "root", "path"))
