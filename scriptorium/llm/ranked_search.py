@@ -1,9 +1,9 @@
 """Ranked lexical search: the best documents for every item of a query set, found exactly.
 
-Only the items' terms matter, so each document is restricted to them: a vector of terms, rarest first, with their
-frequencies.  The vectors of a task's documents form a prefix tree.  For every subtree the largest frequency of its
-first term and the smallest length measure of its documents bound the score of all of them.  Each item searches the
-tree depth first, the most promising branch first, and leaves out branches that cannot reach its list of the best.
+Only the items' terms matter, so each document is restricted to them: a vector of terms, the most frequent first, with
+their frequencies in it.  The vectors of a task's documents form a prefix tree.  For every subtree the largest frequency
+of each term and the smallest length measure bound the scores of all its documents.  Each item searches the tree depth
+first, the most promising branch first, and leaves out branches that cannot reach its list of the best.
 """
 
 from __future__ import annotations
@@ -24,8 +24,9 @@ from scriptorium.llm.tables import stored
 PASS_BYTES = 8 << 20
 #: Entries of the vectors in one tree.
 TREE_ENTRIES = 4 << 20
-#: Subtrees of up to so many documents are scored without going deeper.
+#: Subtrees of up to so many documents are scored without going deeper; more with many terms, to keep to so many bounds.
 SMALL_SUBTREE = 64
+TREE_CELLS = 32 << 20
 #: Letters to lower case; every other ASCII character but digits and letters to a space.
 _TERM_BYTES = bytes(code if code > 127 or chr(code).isalnum() else 32 for code in range(256)).lower()
 
@@ -84,40 +85,61 @@ class Best:
 
 
 class DocumentTree:
-    """A prefix tree over restricted documents, kept as ranges of their sorted vectors."""
+    """A prefix tree over restricted documents, with bounds for every subtree.
 
-    def __init__(self, ids: list, measures: np.ndarray, lengths: np.ndarray, ranks: np.ndarray, counts: np.ndarray, n_terms: int):
+    Documents are sorted by their vectors, so a subtree is a range of them.  Small branches beside each other share a leaf.
+    """
+
+    def __init__(self, ids: list, measures: np.ndarray, lengths: np.ndarray, ranks: np.ndarray, counts: np.ndarray, n_terms: int,
+                 small: int = SMALL_SUBTREE):
         owner = np.repeat(np.arange(len(ids)), lengths)
         by_rank = np.lexsort((ranks, owner))
         starts = np.concatenate([[0], np.cumsum(lengths)])
-        keys = ranks[by_rank].astype(">u4").tobytes()
-        keys = [keys[4 * start:4 * end] for start, end in zip(starts[:-1].tolist(), starts[1:].tolist())]
+        written = ranks[by_rank].astype(">u4").tobytes()
+        keys = [written[4 * start:4 * end] for start, end in zip(starts[:-1].tolist(), starts[1:].tolist())]
         order = np.array(sorted(range(len(ids)), key=keys.__getitem__), dtype=np.int64)
-        self.keys = [keys[place] for place in order.tolist()]
         self.ids = [ids[place] for place in order.tolist()]
         self.measures, self.lengths = measures[order], lengths[order]
         self.starts = np.concatenate([[0], np.cumsum(self.lengths)])
         entries = by_rank[np.repeat(starts[order] - self.starts[:-1], self.lengths) + np.arange(self.starts[-1])]
         self.ranks, self.counts = ranks[entries].astype(np.int64), counts[entries].astype(np.int64)
         self.entry_measures = np.repeat(self.measures, self.lengths)
-        self.most = np.zeros(n_terms, np.int64)
-        np.maximum.at(self.most, self.ranks, self.counts)
         self.weights = np.zeros(n_terms, np.int64)
-        self.known: dict[tuple[int, int, int], tuple] = {}
-
-    def branches(self, low: int, high: int, depth: int) -> tuple:
-        """Of the subtree over documents low to high: where those that end here end, and for each branch its
-        bounds, first term, that term's largest frequency and the smallest measure."""
-        key = (low, high, depth)
-        if key not in self.known:
-            first = low + int(np.count_nonzero(self.lengths[low:high] == depth))
-            entries = self.starts[first:high] + depth
-            ranks = self.ranks[entries]
-            cuts = np.concatenate([[0], np.flatnonzero(np.diff(ranks)) + 1]) if len(ranks) else np.zeros(0, np.int64)
-            self.known[key] = (first, first + cuts, np.append(first + cuts[1:], high)[:len(cuts)], ranks[cuts],
-                               np.maximum.reduceat(self.counts[entries], cuts) if len(cuts) else cuts,
-                               np.minimum.reduceat(self.measures[first:high], cuts) if len(cuts) else cuts)
-        return self.known[key]
+        self._grow(max(small, 4 * len(ids) * n_terms // TREE_CELLS))
+
+    def _grow(self, small: int) -> None:
+        """Split the documents into subtrees, down to ``small`` ones, and take their bounds from below upwards."""
+        self.ranges, self.children = [(0, len(self.ids))], [range(0)]
+        for node, (low, high) in enumerate(self.ranges):  # grows meanwhile
+            if high - low <= small:
+                continue
+            first, last = (self.ranks[self.starts[place]:self.starts[place + 1]] for place in (low, high - 1))
+            length = min(len(first), len(last))
+            apart = np.flatnonzero(first[:length] != last[:length])
+            depth = int(apart[0]) if len(apart) else length
+            if depth == len(last):  # all alike
+                continue
+            longer = low + int(np.count_nonzero(self.lengths[low:high] <= depth))
+            branch = self.ranks[self.starts[longer:high] + depth]
+            cuts = [low]
+            ends = [*([longer] if longer > low else []), *(longer + 1 + np.flatnonzero(np.diff(branch))).tolist(), high]
+            for end, next_end in zip(ends, ends[1:]):
+                if next_end - cuts[-1] > small:
+                    cuts.append(end)
+            self.children[node] = range(len(self.ranges), len(self.ranges) + len(cuts))
+            self.ranges += zip(cuts, [*cuts[1:], high])
+            self.children += [range(0)] * len(cuts)
+        self.most = np.zeros((len(self.ranges), len(self.weights)), np.int32)
+        self.least_measure = np.zeros(len(self.ranges), np.int64)
+        for node in reversed(range(len(self.ranges))):
+            low, high = self.ranges[node]
+            self.least_measure[node] = self.measures[low:high].min()
+            if self.children[node]:
+                children = self.children[node]
+                self.most[children.start:children.stop].max(axis=0, out=self.most[node])
+            else:
+                span = slice(self.starts[low], self.starts[high])
+                np.maximum.at(self.most[node], self.ranks[span], self.counts[span].astype(np.int32))
 
     def score(self, low: int, high: int, best: Best) -> None:
         """List those of the documents low to high that are good enough."""
@@ -135,35 +157,31 @@ class DocumentTree:
     def search(self, best: Best) -> None:
         """Bring the documents of this tree that belong there into the list of an item."""
         self.weights[best.terms] = best.weights
-        most = self.most[best.terms]
-        open_subtrees = [(1 << 62, 0, 0, len(self.ids), 0)]  # bound, bound of the terms on the path, range, depth
+        open_subtrees = [(1 << 62, 0)]
         while open_subtrees:
-            bound, path, low, high, depth = open_subtrees.pop()
+            bound, node = open_subtrees.pop()
             if bound < best.least():
                 continue
-            if high - low <= SMALL_SUBTREE or self.keys[low] == self.keys[high - 1]:
-                self.score(low, high, best)
+            children = self.children[node]
+            if not children:
+                self.score(*self.ranges[node], best)
                 continue
-            first, lows, highs, ranks, counts, measures = self.branches(low, high, depth)
-            if first > low:
-                self.score(low, first, best)
-            paths = path + self.weights[ranks] * saturated(counts, measures)
-            later = best.weights * saturated(most, measures[:, None]) * (best.terms > ranks[:, None])
-            bounds = paths + later.sum(axis=1)
-            promising = np.flatnonzero(bounds >= best.least())
-            for place in promising[np.argsort(bounds[promising], kind="stable")].tolist():
-                open_subtrees.append((int(bounds[place]), int(paths[place]), int(lows[place]), int(highs[place]), depth + 1))
+            most = self.most[children.start:children.stop, best.terms].astype(np.int64)
+            bounds = (best.weights * saturated(most, self.least_measure[children.start:children.stop, None])).sum(axis=1)
+            for place in np.argsort(bounds, kind="stable").tolist():
+                if bounds[place] >= best.least():
+                    open_subtrees.append((int(bounds[place]), children[place]))
         self.weights[best.terms] = 0
 
 
-def _search(items: list[dict[int, int]], rank_of: np.ndarray, n_docs: int, n_words: int, top: int):
+def _search(items: list[dict[int, int]], rank_of: np.ndarray, n_docs: int, n_words: int, top: int, small: int):
     def tree(batches: list[pa.RecordBatch]) -> DocumentTree:
         table = pa.Table.from_batches(batches).combine_chunks()
         measures = np.array([25 + 75 * length * n_docs // n_words for length in table["length"].to_pylist()], dtype=np.int64)
         terms_, counts = (table[name].combine_chunks() for name in ("terms", "counts"))
         lengths = np.diff(terms_.offsets.to_numpy()).astype(np.int64)
         return DocumentTree(table["doc_id"].to_pylist(), measures, lengths, rank_of[terms_.flatten().to_numpy()],
-                            counts.flatten().to_numpy(), len(rank_of))
+                            counts.flatten().to_numpy(), len(rank_of), small)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lists = [Best(weights, top) for weights in items]
@@ -208,11 +226,11 @@ def _search_pass(docs: DataFrame, items: list, top: int) -> DataFrame | None:
     for term, n in vectors.select(F.explode("terms").alias("term")).groupBy("term").count().collect():  # one row per term of the items
         frequency[term] = n
     rank_of = np.empty(len(vocabulary), np.int64)
-    rank_of[np.argsort(frequency, kind="stable")] = np.arange(len(vocabulary))
+    rank_of[np.argsort(-frequency, kind="stable")] = np.arange(len(vocabulary))
     weight = [floor(1000 * log((2 * n_docs + 2) / (2 * n + 1))) for n in frequency.tolist()]
     weights = [{int(rank_of[vocabulary[term]]): n * weight[vocabulary[term]] for term, n in counts.items() if weight[vocabulary[term]]}
                for counts in wanted]
-    found = vectors.mapInArrow(_search(weights, rank_of, n_docs, n_words, top), f"item int, doc_id {id_type}, score long")
+    found = vectors.mapInArrow(_search(weights, rank_of, n_docs, n_words, top, SMALL_SUBTREE), f"item int, doc_id {id_type}, score long")
     order = Window.partitionBy("item").orderBy(F.desc("score"), F.asc_nulls_last("doc_id"))
     names = spark.createDataFrame([(place, name) for place, (name, _) in enumerate(items)], "item int, item_id long")
     return (found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= top)
