@@ -1,8 +1,8 @@
 """Binary PGM/PPM line images: header checks in the JVM, pixels in NumPy on executors.
 
 A valid image is a complete binary PGM (``P5``, grey) or PPM (``P6``, RGB): the magic number,
-width, height and a maximum value of 255 separated by white space, one white-space byte, then
-width x height x channels bytes.  Null, truncated or other images are invalid.
+width, height and a maximum value of 255 separated by white space or comment lines, one
+white-space byte, then width x height x channels bytes.  Null, truncated or other images are invalid.
 """
 
 from __future__ import annotations
@@ -14,18 +14,24 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Magic number, width, height and maximum value of a binary PGM/PPM header.
-_HEADER = r"^(P[56])\s+(\d+)\s+(\d+)\s+(\d+)\s"
-_HEADER_BYTES = re.compile(rb"^(P[56])\s+(\d+)\s+(\d+)\s+(\d+)\s")
+_GAP = r"(?:\s|#[^\n]*\n)+"
+_HEADER = rf"^(P[56]){_GAP}(\d+){_GAP}(\d+){_GAP}(\d+)\s"
+_HEADER_BYTES = re.compile(_HEADER.encode())
+#: Bytes that hold nearly every header; images with a longer one are looked at whole.
+_HEADER_LENGTH = 64
 
 
 def image_header(im: Column) -> dict[str, Column]:
     """width, height, channels and ok for a binary image column, checked inside the JVM."""
-    head = F.decode(im, "ISO-8859-1")
+    def header(data: Column) -> Column:
+        return F.nullif(F.regexp_extract(F.decode(data, "ISO-8859-1"), _HEADER, 0), F.lit(""))
+
+    head = F.coalesce(header(F.substring(im, 1, _HEADER_LENGTH)), header(im), F.lit(""))
     magic = F.regexp_extract(head, _HEADER, 1)
     width = F.regexp_extract(head, _HEADER, 2).try_cast("long")
     height = F.regexp_extract(head, _HEADER, 3).try_cast("long")
     maxval = F.regexp_extract(head, _HEADER, 4).try_cast("int")
-    header_len = F.length(F.regexp_extract(head, _HEADER, 0))
+    header_len = F.length(head)
     channels = F.when(magic == "P5", F.lit(1)).when(magic == "P6", F.lit(3))
     ok = (im.isNotNull() & channels.isNotNull() & (maxval == 255) & (width > 0) & (height > 0)
           & (F.octet_length(im) - header_len >= width * height * channels))

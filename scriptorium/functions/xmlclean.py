@@ -23,6 +23,25 @@ LOOSE_TAG_MARKS = ("page", "textregion", "textline", "coords")
 _SEP = " "
 
 
+def as_utf8(data: bytes | None) -> bytes | None:
+    """The text of an XML file in UTF-8, read in the encoding of its byte order mark or declaration.
+
+    Bytes that are not in that encoding are read as ISO-8859-1.  The declaration stays as it is.
+    """
+    if data is None:
+        return None
+    declared = re.match(rb"""\s*<\?xml[^>]*?encoding\s*=\s*["']([\w.-]+)""", data)
+    encoding = declared.group(1).decode() if declared else "utf-8"
+    if data[:2] in (b"\xff\xfe", b"\xfe\xff"):
+        encoding = "utf-16"
+    elif b"\0" in data[:2]:
+        encoding = "utf-16-be" if data[0] == 0 else "utf-16-le"
+    try:
+        return data.decode(encoding).encode()
+    except (UnicodeDecodeError, LookupError):
+        return data.decode("latin-1").encode()
+
+
 def _local(name: str) -> str:
     return name.rsplit(_SEP, 1)[-1]
 

@@ -17,6 +17,8 @@ import xml.etree.ElementTree as ET
 
 from pyspark.sql import types as T
 
+from scriptorium.functions.xmlclean import LOOSE_ROOT_MARKS, LOOSE_TAG_MARKS
+
 LINE = T.StructType([
     T.StructField("line_id", T.StringType()),
     T.StructField("custom", T.StringType()),
@@ -112,16 +114,14 @@ _CDATA = re.compile(rb"<!\[CDATA\[(.*?)\]\]>", re.S)
 # What may stand before the root element, where character references are not allowed.
 _PROLOG = re.compile(rb"(?:\s|\xef\xbb\xbf|<\?.*?\?>|<!--.*?-->|<!DOCTYPE[^>\[]*(?:\[.*?\]\s*)?>)*", re.S)
 
-# Substrings of lower-cased tags (namespace included) that make the loose PAGE test succeed.
-LOOSE_ROOT_MARKS = ("pcgts", "pagecontent")
-LOOSE_TAG_MARKS = ("page", "textregion", "textline", "coords")
-
 
 def _protect_cr(data: bytes) -> bytes:
     """Keep the carriage returns of the root element's text, which parsers turn into line feeds."""
     if b"\r" not in data or b"\0" in data[:4]:
         return data
     start, end = _PROLOG.match(data).end(), data.rfind(b"</") + 1
+    if end <= start:  # no text at all
+        return data
     inside = _CDATA.sub(lambda m: m.group(1).replace(b"&", b"&amp;").replace(b"<", b"&lt;").replace(b">", b"&gt;"), data[start:end])
     return data[:start] + _TEXT_SEGMENT.sub(lambda m: m.group(0).replace(b"\r", b"&#13;"), inside) + data[end:]
 
@@ -257,13 +257,13 @@ def _mets_record(root) -> dict:
     """Document metadata and one entry per page div, its files resolved by file id.
 
     Pages are the divs nested in the structMap's top div; a repeated ORDER keeps the first div.
-    Files are looked up in the IMG and PAGEXML file groups (named by USE or ID).
+    Files are looked up in the IMG and PAGEXML file groups (named by ID, or by USE without one).
     """
     meta = next(iter(_descendants(root, "trpDocMetadata")), None)
     files: dict[tuple[str, str], tuple[str | None, str | None]] = {}
     listed: dict[str | None, dict] = {}
     for group in _descendants(root, "fileGrp"):
-        name = _attr(group, "USE") or _attr(group, "ID")
+        name = _attr(group, "ID") or _attr(group, "USE")
         for f in _children(group, "file"):
             locat = _first(f, "FLocat")
             checksum = _attr(f, "CHECKSUM")

@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 
 from scriptorium.functions.markup import (LATEST_PAGE_VERSION, alto_points, attr, convert_page_text,
                                           declare_utf8, metadata_text, number_text, page_version, set_root_attribute,
-                                          xml_escape, xml_text, ALTO_NAMESPACE)
+                                          xml_escape, ALTO_NAMESPACE)
 from scriptorium.functions.partitioning import spread_for_cpu
 from scriptorium.functions.xmlclean import strip_vendor
 from scriptorium.operators.layout import _page_types, box, region_type
@@ -126,7 +126,7 @@ def strip_vendor_metadata(files: DataFrame) -> DataFrame:
 
 def convert_page_version(files: DataFrame, base: str, version: str = LATEST_PAGE_VERSION) -> DataFrame:
     """Every PAGE file migrated to ``version`` (2019-07-15 by default, or back to 2013-07-15)."""
-    pages = page_documents(files, base, keep_content=True).withColumn("source", xml_text(F.col("content")))
+    pages = page_documents(files, base, keep_content=True).withColumn("source", declare_utf8(F.col("content").cast("string")))
     converted = convert_page_text(F.col("source"), version)
     return (pages.withColumn("xml", converted)
             .select("path", page_version(F.col("source")).alias("from_version"), F.lit(version).alias("to_version"),
@@ -140,7 +140,7 @@ def assign_page_ids(files: DataFrame, base: str, prefix: str = "pc-", start: int
     gts_id = F.concat(F.lit(prefix), F.col("name").substr(start + 1, end - start + 1))
     return (pages.withColumn("gts_id", gts_id)
             .select("path", "gts_id",
-                    set_root_attribute(xml_text(F.col("content")), PAGE_ROOT, "pcGtsId", F.col("gts_id")).alias("xml")))
+                    set_root_attribute(declare_utf8(F.col("content").cast("string")), PAGE_ROOT, "pcGtsId", F.col("gts_id")).alias("xml")))
 
 
 def file_status(cleaning: Column, strict: bool = True) -> Column:

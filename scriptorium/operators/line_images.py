@@ -34,6 +34,9 @@ _CROP_ARROW = pa.schema([("path", pa.string()), ("region_pos", pa.int32()), ("li
                          ("x", pa.int32()), ("y", pa.int32()), ("width", pa.int32()), ("height", pa.int32()),
                          ("status", pa.string()), ("im", pa.binary())])
 
+#: Extensions of scans whose pixels can be read.
+SCAN_EXTENSIONS = ("pgm", "ppm")
+
 
 def page_images(files: DataFrame, base: str, roots=PAGE_ROOTS) -> DataFrame:
     """(path, image_path) for every XML file under the roots, matched within root and work."""
@@ -90,20 +93,35 @@ def _crop_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pydict(out, schema=_CROP_ARROW)
 
 
-def extract_line_images(files: DataFrame, base: str) -> DataFrame:
-    """One row per text line of every PAGE file: its clipped box and, when the page image
-    decodes, the cropped grey line image as PGM bytes."""
-    pages = page_documents(files, base)
+def _page_lines(pages: DataFrame) -> DataFrame:
+    """Per parsed page its size, the name of its image, and all lines with their polygons."""
     lines = F.flatten(F.transform("page.regions", lambda r, ri: F.transform(
         r["lines"], lambda ln, li: F.struct(ri.alias("region_pos"), li.alias("line_pos"), ln["line_id"].alias("line_id"),
                                             ln["text"].alias("text"), parse_points(ln["points"]).alias("polygon")))))
-    page_rows = pages.select("path", F.col("page.width").alias("page_width"), F.col("page.height").alias("page_height"),
-                             lines.alias("lines"))
-    matched = page_rows.join(page_images(files, base), "path", "left")
-    is_image = F.lower(F.col("path")).rlike(r"\.(" + "|".join(IMAGE_EXTENSIONS) + r")$")
+    return pages.select("path", F.col("page.width").alias("page_width"), F.col("page.height").alias("page_height"),
+                        F.col("page.image_name").alias("image_name"), lines.alias("lines"))
+
+
+def _crop(matched: DataFrame, files: DataFrame, extensions) -> DataFrame:
+    """Cut the lines of pages (with their ``image_path``, or null) out of the images among ``files``."""
+    is_image = F.lower(F.col("path")).rlike(r"\.(" + "|".join(extensions) + r")$")
     images = files.filter(is_image).select(F.col("path").alias("image_path"), "content")
     # a page without an image joins by its own path, so that such pages don't all share one key
     joined = matched.join(images.withColumnRenamed("image_path", "_image"),
                           F.coalesce("image_path", "path") == F.col("_image"), "left")
-    return joined.select("path", "image_path", "page_width", "page_height", "lines", "content") \
+    return joined.select("path", F.col("_image").alias("image_path"), "page_width", "page_height", "lines", "content") \
         .mapInArrow(_crop_pages, CROP)
+
+
+def extract_line_images(files: DataFrame, base: str) -> DataFrame:
+    """One row per text line of every PAGE file: its clipped box and, when the page image
+    decodes, the cropped grey line image as PGM bytes."""
+    pages = _page_lines(page_documents(files, base))
+    return _crop(pages.join(page_images(files, base), "path", "left"), files, IMAGE_EXTENSIONS)
+
+
+def scanned_line_images(files: DataFrame, base: str) -> DataFrame:
+    """``extract_line_images`` for folders of scans: a page's XML, in ``page/`` or beside the image, names its image."""
+    folder = F.regexp_replace("path", r"/(?:page/)?[^/]*$", "/")
+    pages = _page_lines(page_documents(files, base, roots=None)).withColumn("image_path", F.concat(folder, "image_name"))
+    return _crop(pages, files, SCAN_EXTENSIONS)

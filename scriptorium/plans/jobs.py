@@ -11,11 +11,13 @@ folder (``spark.checkpoint.dir``).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from scriptorium.operators import alignment, blocks, conversion, datasets, layout, line_images, models, rates
+from scriptorium.operators import alignment, blocks, conversion, datasets, layout, line_images, models, rates, recogniser
 from scriptorium.plans import conversion as conversion_runs
 from scriptorium.plans import corpus as corpus_runs
 from scriptorium.plans import datasets as dataset_runs
+from scriptorium.plans import recognition, transcription
 from scriptorium.session import run_folder
 from scriptorium.streaming import conversion as conversion_stream
 from scriptorium.streaming import recognitions as recognition_stream
@@ -24,6 +26,8 @@ from scriptorium.sources.tables import read_table
 # Folder under which the export roots (abbreviated, expanded, repolygonized, alto_export) were
 # listed; corpus_files paths start with it.
 EXPORT_BASE = "file:/data/htr"
+# Where the scanned pages of the stored listing lie.
+SCAN_BASE = "file:/data/scans"
 # The export root converted by default: the abbreviated transcriptions.
 DEFAULT_ROOT = EXPORT_BASE + "/abbreviated"
 
@@ -441,6 +445,43 @@ def build_line_dataset(spark: SparkSession, tables: str, base: str = EXPORT_BASE
     return dataset_runs.build_line_dataset(spark, _files(spark, tables), base, folder)
 
 
+# Recognition -----------------------------------------------------------------------------
+
+def train_recognizer(spark: SparkSession, tables: str, folder: str | None = None, rounds: int = 4) -> DataFrame:
+    """Train a recogniser on the training lines; returns validation errors per round and stores the best model."""
+    return transcription.train_recogniser(spark, read_table(spark, tables, "training_lines"), folder or run_folder(spark, "train_recognizer"), rounds)
+
+
+def _trained_recognisers(spark: SparkSession, tables: str, rounds: int) -> dict:
+    lines = recogniser.readable_lines(read_table(spark, tables, "training_lines").filter("train"))
+    return {f"glyphs_round_{number}": recogniser.predictor(glyphs) for number, glyphs in enumerate(recogniser.learn_glyphs(lines, rounds), 1)}
+
+
+def recognize_lines(spark: SparkSession, tables: str, split: str = "test", recognisers: dict | None = None, folder: str | None = None) -> DataFrame:
+    """One stored prediction per model and line of a split; without ``recognisers``, those of two training rounds."""
+    recognisers = recognisers or _trained_recognisers(spark, tables, rounds=2)
+    lines = read_table(spark, tables, "training_lines").filter(F.col(split)).withColumn("dataset", F.lit("training_lines"))
+    folder = folder or run_folder(spark, "recognize_lines")
+    recognition.recognize_lines(lines, recognisers, height=None).write.mode("overwrite").parquet(folder)
+    return spark.read.parquet(folder)
+
+
+def evaluate_models(spark: SparkSession, tables: str, split: str = "validation", recognisers: dict | None = None,
+                    folder: str | None = None) -> DataFrame:
+    """Run every recogniser over a split, store its predictions, and report rates and errors per model."""
+    recognisers = recognisers or _trained_recognisers(spark, tables, rounds=2)
+    lines = read_table(spark, tables, "training_lines").withColumn("dataset", F.lit("training_lines"))
+    return recognition.evaluate_models(spark, lines, recognisers, folder or run_folder(spark, "evaluate_models"), split, height=None)["report"]
+
+
+def transcribe_pages(spark: SparkSession, tables: str, base: str = SCAN_BASE, folder: str | None = None) -> DataFrame:
+    """Read the lines of all scanned pages with a recogniser trained on the training lines; PAGE files with the
+    readings are written below ``folder``."""
+    folder = folder or run_folder(spark, "transcribe_pages")
+    train_recognizer(spark, tables, folder)
+    return transcription.transcribe_pages(read_table(spark, tables, "scan_files"), base, spark.read.parquet(f"{folder}/model"), folder)
+
+
 # Streams ---------------------------------------------------------------------------------
 
 def _stream_folders(spark: SparkSession, name: str, state_dir: str | None, checkpoint_dir: str | None) -> tuple[str, str]:

@@ -38,17 +38,19 @@ _ARROW = pa.schema([("model", pa.string()), ("dataset", pa.string()), ("sample_i
                     ("predicted_at", pa.timestamp("us"))])
 
 
-def prepare(data: bytes | None, height: int) -> np.ndarray | None:
-    """Grey float image of ``height`` rows scaled to 0-1, or None for an invalid image."""
+def prepare(data: bytes | None, height: int | None) -> np.ndarray | None:
+    """Grey float image of ``height`` rows (None: as it is) scaled to 0-1, or None for an invalid image."""
     pixels = decode_image(data)
     if pixels is None:
         return None
     grey = to_grey(pixels)
     h, w = grey.shape
+    if height is None:
+        return grey.astype(np.float32) / 255.0
     return resize_lanczos(grey, height, max(scaled_width(w, h, height), 1)).astype(np.float32) / 255.0
 
 
-def _recognise(recognisers: Mapping[str, RecogniserFactory], batch_size: int, height: int):
+def _recognise(recognisers: Mapping[str, RecogniserFactory], batch_size: int, height: int | None):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         models = {name: factory() for name, factory in recognisers.items()}
         for batch in batches:
@@ -87,7 +89,7 @@ def _recognise(recognisers: Mapping[str, RecogniserFactory], batch_size: int, he
 
 
 def recognize_lines(samples: DataFrame, recognisers: Mapping[str, RecogniserFactory], batch_size: int = 8,
-                    height: int = 48) -> DataFrame:
+                    height: int | None = 48) -> DataFrame:
     """One prediction row per (recogniser, line) of ``samples`` (``line_records`` layout).
 
     Model names key the output; they are the mapping's keys, so duplicates cannot occur.
@@ -99,7 +101,7 @@ def recognize_lines(samples: DataFrame, recognisers: Mapping[str, RecogniserFact
 
 
 def evaluate_models(spark: SparkSession, line_records: DataFrame, recognisers: Mapping[str, RecogniserFactory],
-                    work_dir: str, split: str = "validation", batch_size: int = 8, height: int = 48) -> dict[str, DataFrame]:
+                    work_dir: str, split: str = "validation", batch_size: int = 8, height: int | None = 48) -> dict[str, DataFrame]:
     """Recognise one split with every recogniser, store the predictions once, and report.
 
     Returns ``predictions`` (stored Parquet) and ``report``: per model the corpus CER and

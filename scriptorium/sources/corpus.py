@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from scriptorium.functions.partitioning import spread_for_cpu
+from scriptorium.functions.xmlclean import as_utf8
 from scriptorium.functions.xmldoc import DOCUMENT, parse_document
 
 # Lower-cased substrings that exclude a file from a conversion listing.
@@ -107,7 +108,8 @@ def _parse_batches(keep: list[str], arrow_schema: pa.Schema):
         for batch in batches:
             contents = batch.column("content").to_pylist()
             docs = pa.array([parse_document(c) for c in contents], type=doc_type)
-            yield pa.RecordBatch.from_arrays([batch.column(k) for k in keep] + [docs], schema=arrow_schema)
+            kept = [pa.array(map(as_utf8, contents), pa.binary()) if k == "content" else batch.column(k) for k in keep]
+            yield pa.RecordBatch.from_arrays([*kept, docs], schema=arrow_schema)
 
     return run
 
@@ -115,7 +117,7 @@ def _parse_batches(keep: list[str], arrow_schema: pa.Schema):
 def parse_documents(files: DataFrame, keep_content: bool = False, spread: bool = True) -> DataFrame:
     """Parse the ``content`` of every row into ``doc`` (see ``xmldoc.DOCUMENT``).
 
-    ``content`` is dropped unless ``keep_content``.  Malformed files are rows with
+    ``content`` is dropped unless ``keep_content``, and is then UTF-8.  Malformed files are rows with
     ``doc.well_formed = false``, never failures.  ``spread=False`` leaves rows that an earlier
     step has spread over the cores where they are.
     """

@@ -75,7 +75,7 @@ def line_changes(rows: DataFrame, lateness: str | None = None, with_scores: bool
         scored = (scored.withColumn("event_time", F.col("predicted_at").cast("timestamp"))
                   .withWatermark("event_time", lateness))
     order = F.struct(
-        (-F.unix_micros(F.col("predicted_at").cast("timestamp"))).alias("neg_time"),
+        (F.lit("1970-01-01").cast("timestamp_ntz") - F.col("predicted_at")).alias("neg_time"),  # the same in every time zone
         F.col("prediction").isNull().alias("failed"), F.col("prediction").alias("prediction"),
         F.col("ground_truth").alias("ground_truth"), F.col("error").alias("error"),
         F.col("predicted_at").alias("predicted_at"), *[F.col(c).alias(c) for c in (SCORES if with_scores else [])])
