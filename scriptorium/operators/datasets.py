@@ -228,6 +228,43 @@ def batch_lines(line_records: DataFrame, batch_size: int = 8) -> DataFrame:
         F.max("true_width").over(batch).alias("padded_width"), F.max("_height").over(batch).alias("padded_height"))
 
 
+PADDED = T.StructType([
+    T.StructField("split", T.StringType()), T.StructField("batch_no", T.LongType()), T.StructField("sample_ids", T.ArrayType(T.LongType())),
+    T.StructField("texts", T.ArrayType(T.StringType())), T.StructField("widths", T.ArrayType(T.IntegerType())),
+    T.StructField("height", T.IntegerType()), T.StructField("width", T.IntegerType()), T.StructField("pixels", T.ArrayType(T.FloatType()))])
+
+
+def _pad(lines: pa.Table) -> pa.Table:
+    """One batch as one row: images side by side in a box of zeros, widest first."""
+    rows = lines.select(["sample_id", "text"]).to_pylist()
+    images = [to_grey(decode_image(im.as_py())) for im in lines["im"]]
+    order = sorted(range(len(rows)), key=lambda row: (-images[row].shape[1], rows[row]["sample_id"]))
+    height, width = (max(image.shape[axis] for image in images) for axis in (0, 1))
+    pixels = np.zeros((len(rows), height, width), np.float32)
+    for place, row in enumerate(order):
+        image = images[row]
+        pixels[place, :image.shape[0], :image.shape[1]] = image / np.float32(255)
+    return pa.table({
+        "split": lines["split"][:1], "batch_no": lines["batch_no"][:1], "sample_ids": pa.array([[rows[row]["sample_id"] for row in order]], pa.list_(pa.int64())),
+        "texts": pa.array([[rows[row]["text"] for row in order]], pa.list_(pa.string())),
+        "widths": pa.array([[images[row].shape[1] for row in order]], pa.list_(pa.int32())), "height": pa.array([height], pa.int32()),
+        "width": pa.array([width], pa.int32()), "pixels": pa.ListArray.from_arrays(pa.array([0, pixels.size], pa.int32()), pa.array(pixels.ravel()))})
+
+
+def padded_batches(lines: DataFrame, batch_size: int = 8) -> DataFrame:
+    """Pixel batches of each split, ready for a recogniser: consecutive lines by ``sample_id``, widest first in a batch.
+
+    ``pixels`` holds grey values from 0 to 1, image after image and row by row, filled up with 0 at the right and at
+    the bottom to the batch's ``width`` and ``height``; ``widths`` are the true ones.  Lines without a complete image are
+    left out, texts may be null, and a line of two splits counts in both.
+    """
+    split = F.explode(F.array_compact(F.array(*(F.when(F.col(name), F.lit(name)) for name in SPLITS))))
+    readable = lines.filter(image_header(F.col("lines.im"))["ok"]).select(
+        split.alias("split"), "sample_id", F.col("lines.text").alias("text"), F.col("lines.im").alias("im"))
+    numbered = group_ordinal(readable, ["split"], ["sample_id", "text"])
+    return numbered.withColumn("batch_no", F.expr(f"ordinal div {batch_size}")).groupBy("split", "batch_no").applyInArrow(_pad, PADDED)
+
+
 # Reference SQL (DuckDB) for the dataset queries, over tables registered under their names.
 FILTER_SPLIT_SQL = """
 SELECT sample_id, dataset, lines.text AS text, train, validation, test FROM line_records WHERE validation

@@ -78,7 +78,7 @@ def _sums(chars: list[str], widths: np.ndarray, margin: float, glyphs: Glyphs |
     return run
 
 
-def learn_glyphs(lines: DataFrame, rounds: int = 4) -> list[Glyphs]:
+def learn_glyphs(lines: DataFrame, rounds: int = 2) -> list[Glyphs]:
     """Models of the alphabet after each round of training on ``lines`` (see ``readable_lines``).
 
     Lines without text, or whose image is too narrow or too wide for it, teach nothing.  Images must show one line each, at the size in which others will be read.

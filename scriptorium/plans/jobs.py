@@ -427,6 +427,11 @@ def batch_lines(spark: SparkSession, tables: str, batch_size: int = 8) -> DataFr
     return datasets.batch_lines(_lines(spark, tables), batch_size)
 
 
+def padded_batches(spark: SparkSession, tables: str, batch_size: int = 8) -> DataFrame:
+    """All readable line images as zero-padded pixel batches per split, with texts and true widths."""
+    return datasets.padded_batches(read_table(spark, tables, "training_lines"), batch_size)
+
+
 def write_line_dataset(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
     """Write line rows as shards under folder/<dataset>/ and report per dataset."""
     folder = folder or run_folder(spark, "write_line_dataset") + "/shards"
@@ -447,7 +452,7 @@ def build_line_dataset(spark: SparkSession, tables: str, base: str = EXPORT_BASE
 
 # Recognition -----------------------------------------------------------------------------
 
-def train_recognizer(spark: SparkSession, tables: str, folder: str | None = None, rounds: int = 4) -> DataFrame:
+def train_recognizer(spark: SparkSession, tables: str, folder: str | None = None, rounds: int = 2) -> DataFrame:
     """Train a recogniser on the training lines; returns validation errors per round and stores the best model."""
     return transcription.train_recogniser(spark, read_table(spark, tables, "training_lines"), folder or run_folder(spark, "train_recognizer"), rounds)
 

@@ -22,7 +22,7 @@ def _store(df: DataFrame, folder: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
-def train_recogniser(spark: SparkSession, lines: DataFrame, folder: str, rounds: int = 4) -> DataFrame:
+def train_recogniser(spark: SparkSession, lines: DataFrame, folder: str, rounds: int = 2) -> DataFrame:
     """Train on the train split and store the model with the fewest validation errors in ``folder/model``.
 
     Returns the history: per round the validation lines, their characters, wrong characters and error rate, and

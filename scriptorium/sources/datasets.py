@@ -7,8 +7,9 @@ schema metadata under ``lines``.  Files written here, the shards of a dataset, a
 
 Every run of the writer gives its shards new names and lists them in a manifest that is stored
 last.  Readers take the newest manifest, so shards of earlier, retried or interrupted runs
-never count.  Reading lists shard paths (never their bytes) and streams each file's record
-batches on an executor, numbering rows by their position in the file.
+never count.  Reading first lists every file's record batches with the position of their first
+row, from one mask column, and then deals the batches over the executors: one large file is read
+by many tasks, and a row's number is still its position in the file.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from __future__ import annotations
 import json
 import time
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -26,13 +27,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from scriptorium.functions.partitioning import spread_for_cpu
+from scriptorium.functions.partitioning import cpu_partitions, spread_for_cpu
 from scriptorium.sources.files import _filesystem
 
 METADATA_KEY = b"lines"
 MASKS = ("train", "validation", "test")
-#: A dataset is dealt over up to this many shards.
-SHARDS_PER_DATASET = 64
+#: Bytes of texts and images in one shard, about.
+SHARD_BYTES = 256 << 20
 #: Rows handed to Spark at a time; line images take a few kB each.
 ROWS_PER_BATCH = 1024
 
@@ -99,18 +100,21 @@ def _write_shards(folder: str, run: str):
     return write
 
 
-def write_shards(rows: DataFrame, metadata: DataFrame, folder: str) -> DataFrame:
+def write_shards(rows: DataFrame, metadata: DataFrame, folder: str, shard_bytes: int = SHARD_BYTES) -> DataFrame:
     """Write (dataset, sample_id, text, im, train, validation, test) rows as shards under
     ``folder/<dataset>/``, replacing what the folder held for readers.
 
     ``metadata`` is a stored table of (dataset, meta), one JSON object each.  Each dataset is
-    dealt over ``SHARDS_PER_DATASET`` groups of rows, so a large one is written by many tasks and
+    dealt over as many shards of about ``shard_bytes`` as it needs, each written by one task, and
     a task has one file open at a time.  Returns the manifest: one row per shard with its counts.
     """
     folder = folder.rstrip("/")
     run = f"run{time.time_ns():020d}"
-    dealt = (rows.select("dataset", "sample_id", "text", "im", *MASKS).join(metadata, "dataset")
-             .repartition("dataset", F.pmod(F.xxhash64("sample_id"), F.lit(SHARDS_PER_DATASET)))
+    size = F.sum(F.octet_length("text").cast("long") + F.octet_length("im"))
+    counts = rows.groupBy("dataset").agg(F.greatest(F.ceil(size / shard_bytes), F.lit(1)).alias("_shards")).collect()  # one row per dataset
+    shards = rows.sparkSession.createDataFrame(counts, "dataset string, _shards long")
+    dealt = (rows.select("dataset", "sample_id", "text", "im", *MASKS).join(metadata.join(shards, "dataset"), "dataset")
+             .repartition(max(sum(row["_shards"] for row in counts), 1), "dataset", F.pmod(F.xxhash64("sample_id"), F.col("_shards"))).drop("_shards")
              .sortWithinPartitions("dataset"))
     manifest = f"{folder}/_manifests/run={run}"
     dealt.mapInArrow(_write_shards(folder, run), WRITTEN).write.parquet(manifest)
@@ -130,10 +134,10 @@ def list_shards(spark: SparkSession, folder: str) -> DataFrame:
     return manifests.join(newest, "run").select("dataset", F.concat(F.lit(folder + "/"), "shard").alias("path"))
 
 
-def _line_batches(reader: pa.ipc.RecordBatchFileReader) -> Iterator[pa.RecordBatch]:
-    """Rows as sample_id, row_index, text, im and the masks, in small batches."""
-    position = 0
-    for i in range(reader.num_record_batches):
+def _line_batches(reader: pa.ipc.RecordBatchFileReader, numbers: Iterable[int] | None = None, position: int = 0) -> Iterator[pa.RecordBatch]:
+    """Rows of some record batches (by default all) as sample_id, row_index from ``position``, text, im and
+    the masks, in small batches."""
+    for i in range(reader.num_record_batches) if numbers is None else numbers:
         whole = reader.get_batch(i)
         for begin in range(0, whole.num_rows, ROWS_PER_BATCH):
             b = whole.slice(begin, ROWS_PER_BATCH)
@@ -147,13 +151,38 @@ def _line_batches(reader: pa.ipc.RecordBatchFileReader) -> Iterator[pa.RecordBat
             position += b.num_rows
 
 
-def _read_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _list_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The record batches of each file and the position of their first rows; only one mask is read."""
     for batch in batches:
+        parts = []
         for path, dataset in zip(batch.column("path").to_pylist(), batch.column("dataset").to_pylist()):
+            fs, local = _filesystem(path)
+            with fs.open_input_file(local) as source:
+                mask = pa.ipc.open_file(source).schema.get_field_index(MASKS[0])
+                reader = pa.ipc.open_file(source, options=pa.ipc.IpcReadOptions(included_fields=[mask]))
+                first_row = 0
+                for number in range(reader.num_record_batches):
+                    parts.append((dataset, path, number, first_row))
+                    first_row += reader.get_batch(number).num_rows
+        columns = list(zip(*parts)) or [()] * 4
+        yield pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(columns, (pa.string(), pa.string(), pa.int32(), pa.int64()))],
+                                         names=["dataset", "path", "part", "first_row"])
+
+
+def shard_parts(spark: SparkSession, folder: str) -> DataFrame:
+    """(dataset, path, part, first_row) for every record batch of the dataset files under ``folder``."""
+    return spread_for_cpu(list_shards(spark, folder).select("path", "dataset")).mapInArrow(
+        _list_parts, "dataset string, path string, part int, first_row long")
+
+
+def _read_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for row in batch.to_pylist():
+            path, dataset = row["path"], row["dataset"]
             fs, local = _filesystem(path)
             shard = "/".join(path.rsplit("/", 2)[-2:])
             with fs.open_input_file(local) as source:
-                for b in _line_batches(pa.ipc.open_file(source)):
+                for b in _line_batches(pa.ipc.open_file(source), [row["part"]], row["first_row"]):
                     n = b.num_rows
                     lines = pa.StructArray.from_arrays([b.column("text"), b.column("im")], fields=list(LINES_ARROW))
                     yield pa.RecordBatch.from_arrays(
@@ -164,7 +193,8 @@ def _read_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def read_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Rows of the dataset files under ``folder/<dataset>/`` in the ``line_records`` layout."""
-    return spread_for_cpu(list_shards(spark, folder).select("path", "dataset")).mapInArrow(_read_shards, RECORDS)
+    parts = shard_parts(spark, folder)
+    return parts.repartition(cpu_partitions(parts), "path", "part").mapInArrow(_read_parts, RECORDS)
 
 
 def _metadata(reader: pa.ipc.RecordBatchFileReader) -> str | None:
