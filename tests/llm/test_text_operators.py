@@ -161,6 +161,20 @@ def test_articles_in_wrappers_named_like_furniture():
                         "<div id=comments><article class=comment>Reply</article></div>") == "Title\nSaid"
 
 
+@pytest.mark.parametrize("source, expected", [
+    ("<article><h2 id='search'>Search</h2><p>One</article>", "Search\nOne"),
+    ("<article><section id='related-work'><p>Earlier</section><section id=search><h2>Search</h2></section><section id=comments>Nice</section></article>", "Earlier\nSearch"),
+    ("<div class='share-price'>12</div>", "12"),
+    ("<article><p title=it's>One</p><p>Don't lose this</p></article>", "One\nDon't lose this"),
+    ("<div class='post-header'><h1>Title</h1></div><div class='site-header'>Site</div><p>One", "Title\nOne"),
+    ("<article><p>One <span class='ad'>Buy <span>now</span></span>two</p></article>", "One two"),
+    ("<article><p>One <span class=ad>Buy<p>Two</article>", "One\nTwo"),
+    ("<p data-id=menu title='a > b'>One</p>", "One"),
+])
+def test_only_clear_furniture_is_cut(source, expected):
+    assert main_text_of(source) == expected
+
+
 def test_tree_matching_keeps_order_and_parents():
     assert main_text.match_trees(["r", ["a", ["b"]], ["c"]], ["r", ["x"], ["a", ["b"]], ["c"]]) == {0: 0, 1: 2, 2: 3, 3: 4}
     assert main_text.match_trees(["r"], ["s"]) == {}
