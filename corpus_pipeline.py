@@ -2,6 +2,9 @@
 
 Each stage takes ``(spark, docs, tables)`` and returns a DataFrame; its result is stored and
 read again as the next stage's documents.  All but the last return the columns of the documents.
+
+A null text counts as empty in every stage, and repeated rows as copies of each other; of equal or similar documents
+that with the smallest id stays, null last.  Texts are read whole, and an empty table gives an empty table.
 """
 
 from __future__ import annotations
@@ -36,7 +39,10 @@ def near_deduplication(spark: SparkSession, docs: DataFrame, tables: str) -> Dat
 
 def passage_removal(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents without the passages of 50 words or more that occur elsewhere too."""
-    return remove_repeated_passages(docs).select(*docs.columns)
+    plain = [f"column_{place}" for place in range(len(docs.columns))]  # names that can't clash with those of the result
+    cut = remove_repeated_passages(docs.toDF(*plain), id_column=plain[docs.columns.index("doc_id")],
+                                   text_column=plain[docs.columns.index("text")])
+    return cut.select(*plain).toDF(*docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
