@@ -94,6 +94,10 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def read_conversations(written: DataFrame) -> DataFrame:
-    """Read turns back from column ``written``: adds ``turns``, an array of (role, text)."""
+    """Read turns back from column ``written``: adds ``turns``, an array of (role, text), in place of a column of that name.
+
+    Null and empty texts have no turns; an empty table gives an empty table.
+    """
+    written = written.drop("turns")
     turn = T.StructType([T.StructField("role", T.StringType()), T.StructField("text", T.StringType())])
     return written.mapInArrow(_read, T.StructType([*written.schema.fields, T.StructField("turns", T.ArrayType(turn))]))
