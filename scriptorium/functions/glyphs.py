@@ -17,6 +17,8 @@ ROWS, COLUMNS = 14, 10
 SPECK = 0.01
 #: Rows that a character may stand above or below its usual place.
 SHIFTS = 2
+#: Of the table of an alignment, one row in so many is kept; very long lines fit into little memory so.
+KEPT_EVERY = 64
 #: Logarithmic costs of touching the next character, and of one empty column more than usual.
 TOUCHING, WIDER = -2.0, -5.0
 
@@ -46,19 +48,23 @@ def inked(grey: np.ndarray) -> np.ndarray:
 
 
 def boxes(ink: np.ndarray, shifts: int) -> np.ndarray:
-    """All boxes of a line as (shift, column, cells), for so many shifts up and down from its first row."""
+    """All boxes of a line as (shift, column, row, column in it), for so many shifts up and down from its first row."""
     height, width = ink.shape
     padded = np.zeros((max(height, ROWS) + 2 * shifts, width + COLUMNS), np.float32)
     padded[shifts:shifts + height, :width] = ink
-    views = np.lib.stride_tricks.sliding_window_view(padded, (ROWS, COLUMNS))[:, :width]
-    return views.reshape(views.shape[0], width, ROWS * COLUMNS)
+    return np.lib.stride_tricks.sliding_window_view(padded, (ROWS, COLUMNS))[:, :width]  # a view: boxes share their pixels
 
 
 def evidence(cells: np.ndarray, glyphs: Glyphs) -> tuple[np.ndarray, np.ndarray]:
     """For each glyph and column the best evidence over all shifts, and that shift."""
     weights, empty = glyphs.weights()
-    scores = cells @ weights.T + empty  # shift, column, glyph
-    return scores.max(axis=0).T, scores.argmax(axis=0).T
+    best = np.full((len(glyphs.chars), cells.shape[1]), -np.inf, np.float32)
+    shifts = np.zeros(best.shape, np.int8)
+    for shift, boxes_ in enumerate(cells):
+        scores = weights @ boxes_.reshape(len(boxes_), -1).T + empty[:, None]
+        better = scores > best
+        best[better], shifts[better] = scores[better], shift
+    return best, shifts
 
 
 def read_line(ink: np.ndarray, glyphs: Glyphs) -> str:
@@ -97,27 +103,38 @@ def align(cells: np.ndarray, places: list[int], glyphs: Glyphs, slack: int) -> t
     """
     scores, shifts = evidence(cells, glyphs)
     width = cells.shape[1]
-    total = np.zeros(width, np.float32)
     steps = np.arange(-max(slack, 1), slack + 1)
     costs = np.where(steps < 0, TOUCHING * -steps, WIDER * steps / max(slack, 1))
-    chosen = np.zeros((len(places), width), np.int8)
-    for number, place in enumerate(places[:-1]):
-        value, best = total + scores[place], np.full(width, -np.inf, np.float32)
+
+    def following(total: np.ndarray, place: int) -> tuple[np.ndarray, np.ndarray]:
+        """The best evidence up to a start of the next character at each column, and the advance that leads there."""
+        value, best, by = total + scores[place], np.full(width, -np.inf, np.float32), np.zeros(width, np.int8)
         for step, cost in zip(steps.tolist(), costs.tolist()):
-            by = max(int(glyphs.advances[place]) + step, 1)
+            advance = max(int(glyphs.advances[place]) + step, 1)
             moved = np.full(width, -np.inf, np.float32)
-            moved[by:] = value[:width - by] + cost if by < width else -np.inf
+            if advance < width:
+                moved[advance:] = value[:width - advance] + cost
             better = moved > best
-            best[better] = moved[better]
-            chosen[number + 1][better] = by
-        total = best
+            best[better], by[better] = moved[better], advance
+        return best, by
+
+    total, kept = np.zeros(width, np.float32), []
+    for number, place in enumerate(places[:-1]):
+        if number % KEPT_EVERY == 0:
+            kept.append(total)
+        total, _ = following(total, place)
     last = total + scores[places[-1]]
     column = int(last.argmax())
     if not np.isfinite(last[column]):
         return None
     columns = [column]
-    for number in range(len(places) - 1, 0, -1):
-        column -= int(chosen[number][column])
-        columns.append(column)
+    for block in reversed(range(len(kept))):  # rows between the kept ones are computed again, a block at a time
+        total, advances = kept[block], []
+        for place in places[:-1][block * KEPT_EVERY:(block + 1) * KEPT_EVERY]:
+            total, by = following(total, place)
+            advances.append(by)
+        for by in reversed(advances):
+            column -= int(by[column])
+            columns.append(column)
     columns.reverse()
     return columns, [int(shifts[place, column]) for place, column in zip(places, columns)]

@@ -61,14 +61,14 @@ def _sums(chars: list[str], widths: np.ndarray, margin: float, glyphs: Glyphs |
                 cells = shapes.boxes(ink, SHIFTS)
                 if glyphs is None:
                     for place, column in _first_places(text, ink, widths, margin):
-                        total[text[place], :_CELLS] += cells[SHIFTS, column]
+                        total[text[place], :_CELLS] += cells[SHIFTS, column].ravel()
                         total[text[place], _CELLS] += 1
                     continue
                 found = shapes.align(cells, text, glyphs, slack)
                 if found is None:  # the image is too narrow for its text
                     continue
                 for place, column, shift in zip(text, *found):
-                    total[place, :_CELLS] += cells[shift, column]
+                    total[place, :_CELLS] += cells[shift, column].ravel()
                     total[place, _CELLS] += 1
                 for place, column, following in zip(text, found[0], found[0][1:]):
                     total[place, _CELLS + 1 + min(following - column, 2 * COLUMNS - 1)] += 1
