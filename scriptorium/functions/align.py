@@ -252,7 +252,7 @@ def align_many(truths: list[str], predictions: list[str],
         pj = np.concatenate([pj, np.arange(len(q) - cut, len(q))])
         out[k] = (np.where(gi >= 0, g[np.maximum(gi, 0)] if len(g) else -1, -1),
                   np.where(pj >= 0, q[np.maximum(pj, 0)] if len(q) else -1, -1))
-    return out  # type: ignore[return-value]
+    return out
 
 
 def utf8_strings(code_points: np.ndarray) -> pa.Array:
