@@ -13,6 +13,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import SparkSession
 
+from scriptorium.llm.wordhash import SLICE_BYTES
+
 ANSWER_SCHEMA = "home int, texts binary, positions binary"
 GATHERED_SCHEMA = "text_key long, found binary"
 ITEM_SCHEMA = "bucket int, texts binary, firsts binary, steps binary, hashes binary"
@@ -25,20 +27,28 @@ def bucket_count(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def slice_bytes(buckets: int) -> int:
+    """Text to send at once: more for more buckets, so that each still gets some hundred items in its row."""
+    return SLICE_BYTES * min(max(1, buckets // 1000), 16)
+
+
 def pack(ascending: np.ndarray) -> bytes:
-    """Mostly ascending numbers as steps, byte planes apart, so that the empty high bytes compress."""
+    """Mostly ascending numbers as steps, byte planes apart, without the high planes that are empty."""
     steps = np.diff(ascending, prepend=0).astype("<u4")
-    return steps.view(np.uint8).reshape(-1, 4).T.tobytes()
+    planes = max(1, (int(steps.max(initial=0)).bit_length() + 7) // 8)
+    return bytes([planes]) + steps.view(np.uint8).reshape(-1, 4).T[:planes].tobytes()
 
 
 def unpack(packed: bytes) -> np.ndarray:
-    planes = np.frombuffer(packed, dtype=np.uint8).reshape(4, -1)
-    return np.cumsum(np.ascontiguousarray(planes.T).view("<u4").ravel(), dtype=np.uint32).astype(np.int64)
+    planes = np.frombuffer(packed, dtype=np.uint8, offset=1).reshape(packed[0], -1)
+    steps = np.zeros((planes.shape[1], 4), dtype=np.uint8)
+    steps[:, :len(planes)] = planes.T
+    return np.cumsum(steps.view("<u4").ravel(), dtype=np.uint32).astype(np.int64)
 
 
 def send(keys: np.ndarray, first: np.ndarray, at: np.ndarray, hashes: np.ndarray, buckets: int,
          width: type = np.uint64, offset: int = 0) -> Iterator[pa.RecordBatch]:
-    """Deal the items of one slice to their buckets.
+    """Deal the items of one slice to their buckets, each with the keys of only those texts that it has items of.
 
     ``keys`` names the texts, ``first`` their first positions, ``at`` (ascending) the items'
     positions.  ``width`` is the number type in which the hashes travel; ``offset`` shifts the
@@ -47,12 +57,15 @@ def send(keys: np.ndarray, first: np.ndarray, at: np.ndarray, hashes: np.ndarray
     bucket = ((hashes >> np.uint64(40)) % np.uint64(buckets)).astype(np.uint16 if buckets < 65536 else np.uint32)
     order = np.argsort(bucket, kind="stable")
     stops = np.cumsum(np.bincount(bucket, minlength=buckets))
-    texts, firsts = keys.astype("<i8").tobytes(), pack(first[:-1])
+    owner = np.searchsorted(first, at, side="right") - 1
     rows = []
     for number in range(buckets):
         items = order[stops[number - 1] if number else 0:stops[number]]
         if len(items):
-            rows.append((number + offset, texts, firsts, pack(at[items]), hashes[items].astype(width).tobytes()))
+            texts = owner[items]
+            texts = texts[np.diff(texts, prepend=-1) > 0]
+            rows.append((number + offset, keys[texts].astype("<i8").tobytes(), pack(first[texts]), pack(at[items]),
+                         hashes[items].astype(width).tobytes()))
     if rows:
         yield pa.RecordBatch.from_arrays([pa.array(column, type=field.type) for column, field in zip(zip(*rows), _ARROW)],
                                          schema=_ARROW)

@@ -86,7 +86,7 @@ def _describe(words_each: int):
 
 def _prefixes(words_each: int, percent: int, buckets: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", exchange.slice_bytes(buckets)):
             hashes, first = shingle_sets(batch.column("text"), words_each)
             keys, sizes = set_keys(hashes, first), np.diff(first)
             once = np.zeros(len(keys), dtype=bool)

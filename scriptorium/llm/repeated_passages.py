@@ -26,7 +26,7 @@ def _probes(window: int, buckets: int):
     block = (window + 1) // 2
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", exchange.slice_bytes(buckets)):
             words = words_of(batch.column("text"))
             at, hashes = words.windows(block)
             long_enough = np.repeat(words.counts() >= window, words.counts())[at]
@@ -64,7 +64,7 @@ def _extensions(window: int, buckets: int):
             texts = pa.RecordBatch.from_arrays(
                 [batch.column("text_key"), batch.column("document").field("text"), batch.column("found")],
                 names=["text_key", "text", "found"])
-            for part in slices(iter([texts]), "text"):
+            for part in slices(iter([texts]), "text", exchange.slice_bytes(buckets)):
                 words = words_of(part.column("text"))
                 edges = np.zeros(len(words.hashes) + window + 1, dtype=np.int64)
                 for first, found in zip(words.first, part.column("found").to_pylist()):

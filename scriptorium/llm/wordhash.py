@@ -104,14 +104,14 @@ def words_of(texts: pa.Array | pa.ChunkedArray, fold_case: bool = False) -> Word
                  _range_hashes(codes, starts, ends, _BYTE_BASE))
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each holds about ``SLICE_BYTES`` of text, or one longer text."""
+def slices(batches: Iterator[pa.RecordBatch], column: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that each holds about ``size`` bytes of text, or one longer text."""
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
         totals = np.cumsum(sizes)
         start = 0
         while start < len(sizes):
             before = totals[start - 1] if start else 0
-            stop = max(start + 1, int(np.searchsorted(totals, before + SLICE_BYTES, side="right")))
+            stop = max(start + 1, int(np.searchsorted(totals, before + size, side="right")))
             yield batch.slice(start, stop - start)
             start = stop
