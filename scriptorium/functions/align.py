@@ -10,11 +10,14 @@ is filled row by row for the whole block, using the identity
 cumulative minimum.  Only the diagonal band |i - j| <= w is filled, which is exact once the
 distance found is at most w (otherwise the pair is redone with w set to that upper bound), and
 only a one-byte choice per cell is kept for the traceback.  A common suffix is cut first: equal
-last characters are always matched on the diagonal, so the traceback is unchanged.
+last characters are always matched on the diagonal, so the traceback is unchanged.  Of a very long
+and very different pair only some rows are kept, and the choices between them computed twice.
 """
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 
@@ -23,6 +26,9 @@ DIAGONAL, DELETE, INSERT = 0, 1, 2
 # Upper bound on table cells (bytes of choice codes) held at once for one block of pairs.
 CELL_BUDGET = 8_000_000
 
+# A pair whose own table has more cells is traced back from a few kept rows instead.
+TABLE_BUDGET = 64_000_000
+
 
 def code_point_array(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), dtype="<u4").astype(np.int64)
@@ -38,54 +44,8 @@ def _common_suffix(g: np.ndarray, p: np.ndarray) -> int:
     return int(np.argmin(tail_equal))
 
 
-def _align_block(gs: list[np.ndarray], ps: list[np.ndarray]) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Align a block of pairs; returns per pair (gt index or -1, pred index or -1) in path order."""
-    b = len(gs)
-    n_max = max(len(g) for g in gs)
-    m_max = max(len(p) for p in ps)
-    G = np.full((b, n_max), -1, dtype=np.int64)
-    P = np.full((b, m_max), -2, dtype=np.int64)
-    for k, (g, p) in enumerate(zip(gs, ps)):
-        G[k, :len(g)] = g
-        P[k, :len(p)] = p
-    ramp = np.arange(m_max + 1, dtype=np.int64)
-    choice = np.empty((b, n_max + 1, m_max + 1), dtype=np.uint8)
-    choice[:, 0, :] = INSERT
-    choice[:, :, 0] = DELETE
-    prev = np.broadcast_to(ramp, (b, m_max + 1)).copy()
-    row = np.empty((b, m_max + 1), dtype=np.int64)
-    for i in range(1, n_max + 1):
-        diag = prev[:, :-1] + (G[:, i - 1][:, None] != P)
-        up = prev[:, 1:] + 1
-        row[:, 0] = i
-        np.minimum(diag, up, out=row[:, 1:])
-        cur = np.minimum.accumulate(row - ramp, axis=1) + ramp
-        inner = cur[:, 1:]
-        choice[:, i, 1:] = np.where(inner == diag, DIAGONAL, np.where(inner == up, DELETE, INSERT))
-        prev = cur
-    i = np.array([len(g) for g in gs], dtype=np.int64)
-    j = np.array([len(p) for p in ps], dtype=np.int64)
-    steps_g, steps_p = [], []
-    lengths = np.zeros(b, dtype=np.int64)
-    rows = np.arange(b)
-    active = (i > 0) | (j > 0)
-    while active.any():
-        code = choice[rows, i, j]
-        take_g = active & (code != INSERT)
-        take_p = active & (code != DELETE)
-        steps_g.append(np.where(take_g, i - 1, -1))
-        steps_p.append(np.where(take_p, j - 1, -1))
-        lengths += active
-        i = i - take_g
-        j = j - take_p
-        active = (i > 0) | (j > 0)
-    if not steps_g:
-        return [(np.empty(0, np.int64), np.empty(0, np.int64)) for _ in range(b)]
-    sg, sp = np.stack(steps_g), np.stack(steps_p)
-    return [(sg[:lengths[k], k][::-1], sp[:lengths[k], k][::-1]) for k in range(b)]
-
-
 INF = 1 << 40
+FAR = 1 << 30  # stands for INF in kept rows of 32 bits
 
 
 def bit_parallel_distance(a: np.ndarray, b: np.ndarray) -> int:
@@ -117,6 +77,25 @@ def bit_parallel_distance(a: np.ndarray, b: np.ndarray) -> int:
     return score
 
 
+def _band_row(i: int, g: np.ndarray, P: np.ndarray, m: np.ndarray, offs: np.ndarray, prev: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Row ``i`` of a block's banded tables and its choice codes, from the row before; ``g`` is each pair's truth character."""
+    ramp = offs - offs[0]
+    j = i + offs
+    invalid = (j[None, :] < 0) | (j[None, :] > m[:, None])
+    pj = P[:, np.clip(j - 1, 0, P.shape[1] - 1)]
+    diag = prev + ((g[:, None] != pj) | (j[None, :] < 1))
+    up = np.concatenate([prev[:, 1:], np.full((len(prev), 1), INF, dtype=np.int64)], axis=1) + 1
+    row = np.minimum(diag, up)
+    at_zero = j == 0
+    row[:, at_zero] = i
+    row[invalid] = INF
+    cur = np.minimum.accumulate(row - ramp, axis=1) + ramp
+    cur[invalid] = INF
+    code = np.where(cur == diag, DIAGONAL, np.where(cur == up, DELETE, INSERT)).astype(np.uint8)
+    code[:, at_zero] = DELETE
+    return cur, code
+
+
 def _banded_block(gs: list[np.ndarray], ps: list[np.ndarray], w: int):
     """Band-limited edit tables for a block of pairs, all with half-width ``w``.
 
@@ -138,7 +117,6 @@ def _banded_block(gs: list[np.ndarray], ps: list[np.ndarray], w: int):
         G[k, :len(g)] = g
         P[k, :len(p)] = p
     offs = np.arange(width, dtype=np.int64) - w
-    ramp = np.arange(width, dtype=np.int64)
     choice = np.empty((b, n_max + 1, width), dtype=np.uint8)
     choice[:, 0, :] = INSERT
     j0 = offs
@@ -148,25 +126,8 @@ def _banded_block(gs: list[np.ndarray], ps: list[np.ndarray], w: int):
     end_t = m - n + w
     inside = (end_t >= 0) & (end_t < width)
     last[done & inside] = prev[done & inside, end_t[done & inside]]
-    inf_col = np.full((b, 1), INF, dtype=np.int64)
     for i in range(1, n_max + 1):
-        j = i + offs
-        invalid = (j[None, :] < 0) | (j[None, :] > m[:, None])
-        pj = P[:, np.clip(j - 1, 0, P.shape[1] - 1)]
-        cost = (G[:, i - 1][:, None] != pj) | (j[None, :] < 1)
-        diag = prev + cost
-        up = np.concatenate([prev[:, 1:], inf_col], axis=1) + 1
-        row = np.minimum(diag, up)
-        at_zero = j == 0
-        if at_zero.any():
-            row[:, at_zero] = i
-        row[invalid] = INF
-        cur = np.minimum.accumulate(row - ramp, axis=1) + ramp
-        cur[invalid] = INF
-        code = np.where(cur == diag, DIAGONAL, np.where(cur == up, DELETE, INSERT)).astype(np.uint8)
-        if at_zero.any():
-            code[:, at_zero] = DELETE
-        choice[:, i, :] = code
+        cur, choice[:, i, :] = _band_row(i, G[:, i - 1], P, m, offs, prev)
         ends = (n == i) & inside
         if ends.any():
             last[ends] = cur[ends, end_t[ends]]
@@ -197,6 +158,44 @@ def _trace_banded(choice: np.ndarray, k: int, n: int, m: int, w: int) -> tuple[n
     return np.array(steps_g[::-1], dtype=np.int64), np.array(steps_p[::-1], dtype=np.int64)
 
 
+def _align_long(g: np.ndarray, p: np.ndarray, w: int) -> tuple[int, tuple[np.ndarray, np.ndarray] | None]:
+    """Distance and path of one long pair, the path only when the distance is at most ``w``.
+
+    Only every ``step``-th row of the table is kept.  The traceback computes the choices between two
+    kept rows anew, so memory grows with the square root of the table's height instead of with the height.
+    """
+    n, m = len(g), np.array([len(p)], dtype=np.int64)
+    step = 2 * math.isqrt(n) + 1
+    offs = np.arange(2 * w + 1, dtype=np.int64) - w
+    P = p[None, :] if len(p) else np.full((1, 1), -2, dtype=np.int64)
+    row = np.where((offs >= 0) & (offs <= m[0]), offs, INF)[None, :]
+    kept = []
+    for i in range(1, n + 1):
+        if (i - 1) % step == 0:
+            kept.append(np.minimum(row, FAR).astype(np.int32))
+        row, _ = _band_row(i, g[i - 1:i], P, m, offs, row)
+    t = len(p) - n + w
+    distance = int(row[0, t]) if 0 <= t <= 2 * w else INF
+    if distance > w:
+        return distance, None
+    i, steps_g, steps_p = n, [], []
+    for place in range(len(kept) - 1, -1, -1):
+        low, high = place * step, min(n, (place + 1) * step)
+        row = kept.pop().astype(np.int64)
+        codes = np.empty((high - low, 2 * w + 1), dtype=np.uint8)
+        for k in range(low + 1, high + 1):
+            row, codes[k - low - 1] = _band_row(k, g[k - 1:k], P, m, offs, row)
+        while i > low:
+            code = int(codes[i - low - 1, t])
+            steps_g.append(-1 if code == INSERT else i - 1)
+            steps_p.append(-1 if code == DELETE else i - w + t - 1)
+            i -= code != INSERT
+            t += (code == DELETE) - (code == INSERT)
+    rest = np.arange(t - w)
+    return distance, (np.concatenate([np.full(len(rest), -1), np.array(steps_g[::-1], dtype=np.int64)]),
+                      np.concatenate([rest, np.array(steps_p[::-1], dtype=np.int64)]))
+
+
 def _align_banded(pairs: list[tuple[int, np.ndarray, np.ndarray, int]]) -> dict[int, tuple[np.ndarray, np.ndarray]]:
     """Align (key, g, p, half_width) pairs; pairs whose band was too narrow are retried once with
     the width set to the upper bound found, which is then exact."""
@@ -212,6 +211,15 @@ def _align_banded(pairs: list[tuple[int, np.ndarray, np.ndarray, int]]) -> dict[
                 break
             w, n_max, stop = ww, nn, stop + 1
         block = pending[start:stop]
+        if len(block) == 1 and (n_max + 1) * (2 * w + 1) > TABLE_BUDGET:
+            key, g, p, _ = block[0]
+            distance, path = _align_long(g, p, w)
+            if path is not None:
+                out[key] = path
+            else:
+                retry.append((key, g, p, min(distance, len(g) + len(p))))
+            start = stop
+            continue
         last, choice = _banded_block([g for _, g, _, _ in block], [p for _, _, p, _ in block], w)
         for idx, (key, g, p, _) in enumerate(block):
             if last[idx] <= w:

@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import tracemalloc
+from random import Random
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from scriptorium.functions import align
 from scriptorium.functions.align import align_many, align_reference
 from scriptorium.operators import alignment
 from tests.test_rates import SCHEMA, levenshtein
@@ -35,6 +39,28 @@ def test_alignment_laws(g, p):
     assert sum(a != b for a, b in pairs) == levenshtein(g, p)
 
 
+@pytest.mark.parametrize("known", [None, 1])
+def test_pairs_traced_from_kept_rows_equal_the_definition(monkeypatch, known):
+    monkeypatch.setattr(align, "TABLE_BUDGET", 0)
+    monkeypatch.setattr(align, "CELL_BUDGET", 0)
+    random = Random(3)
+    for _ in range(300):
+        g, p = ("".join(random.choices("abc", k=random.randrange(40))) for _ in range(2))
+        (gi, pj), = align_many([g], [p], [known])
+        assert [(None if a < 0 else chr(a), None if b < 0 else chr(b)) for a, b in zip(gi, pj)] == align_reference(g, p)
+
+
+def test_long_unlike_texts_align_in_little_memory():
+    random = Random(4)
+    g, p = ("".join(random.choices(letters, k=7000)) for letters in ("abcdefgh", "efghijkl"))
+    tracemalloc.start()
+    (gi, pj), = align_many([g], [p])
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 20_000_000  # the whole table has over 70 million cells
+    assert sum(gi != pj) == align.bit_parallel_distance(align.code_point_array(g), align.code_point_array(p))
+
+
 def test_many_pairs_in_one_block_match_one_by_one():
     truths = ["kitten", "", "abc", "sitting" * 5, "ab\U0001D552"]
     preds = ["sitting", "xyz", "", "kitten" * 4, "a\U0001D552"]
