@@ -130,6 +130,28 @@ def reading_order_text(files: DataFrame, base: str) -> DataFrame:
         F.array_join(F.transform("lines", lambda ln: F.coalesce(ln["text"], F.lit(""))), "\n").alias("page_text"))
 
 
+def concordance(files: DataFrame, base: str, variant: str = "expanded", context: int = 5) -> DataFrame:
+    """Every word of a variant's pages with its line and up to ``context`` words on either side.
+
+    Words are runs of other characters than white space, as written, counted from 0 in reading order.  The context
+    crosses lines and regions but never pages.  It is cut out of the page's word list before the
+    list is exploded, so a row carries its own context only.
+    """
+    in_lines = F.flatten(F.transform(_lines_in_reading_order(F.col("page")), lambda line: F.transform(
+        words(F.coalesce(line["text"], F.lit(""))), lambda word: F.struct(word.alias("word"), line["line_id"].alias("line_id")))))
+
+    def around(start: Column, count: Column) -> Column:
+        return F.array_join(F.slice("words.word", start, count), " ")
+
+    places = F.transform("words", lambda word, at: F.struct(
+        at.alias("word_pos"), word["line_id"].alias("line_id"), word["word"].alias("word"),
+        around(F.greatest(at - context, F.lit(0)) + 1, F.least(at, F.lit(context))).alias("left"),
+        around(at + 2, F.lit(context)).alias("right")))
+    return (page_documents(files, base, roots=(variant,)).select("path", "work", "page_key", in_lines.alias("words"))
+            .select("path", "work", "page_key", F.explode(places).alias("place"))
+            .select("path", "place.word_pos", "work", "page_key", "place.line_id", "place.word", "place.left", "place.right"))
+
+
 def _entries(custom: Column) -> Column:
     names = F.regexp_extract_all(F.coalesce(custom, F.lit("")), F.lit(CUSTOM_ENTRY_PATTERN), 1)
     bodies = F.regexp_extract_all(F.coalesce(custom, F.lit("")), F.lit(CUSTOM_ENTRY_PATTERN), 2)

@@ -234,6 +234,11 @@ def reading_order_text(spark: SparkSession, tables: str, base: str = EXPORT_BASE
     return layout.reading_order_text(_files(spark, tables), base)
 
 
+def concordance(spark: SparkSession, tables: str, base: str = EXPORT_BASE, context: int = 5) -> DataFrame:
+    """Every word of the expanded transcriptions with its place and the words around it."""
+    return layout.concordance(_files(spark, tables), base, context=context)
+
+
 def extract_annotations(spark: SparkSession, tables: str, base: str = EXPORT_BASE) -> DataFrame:
     """One row per entry of the custom attribute of every region and line, spans resolved."""
     return layout.extract_annotations(_files(spark, tables), base)

@@ -71,6 +71,21 @@ def test_reading_order_puts_unreferenced_regions_last(spark):
     assert r.line_ids == ["b1", "a1", "c1"] and r.page_text == "second\nfirst\nthird"
 
 
+def test_concordance_crosses_lines_but_not_pages(spark):
+    regions = [[("a1", "dolor  sit", "0,0 1,1", None), ("a2", None, "0,0 1,1", None)], [("b1", "\u2003Lorem\u00a0ipsum ", "0,0 1,1", None)]]
+    entries = [(f"{BASE}/expanded/w/a.xml", page_xml(regions, reading_order=[(0, "r2"), (1, "r1")])),
+               (f"{BASE}/expanded/w/b.xml", page_xml([[("c1", "amet", "0,0 1,1", None)]])),
+               (f"{BASE}/expanded/w/empty.xml", page_xml([[("d1", "", "0,0 1,1", None)]])),
+               (f"{BASE}/abbreviated/w/a.xml", page_xml(regions))]
+    files = files_frame(spark, entries)
+    rows = layout.concordance(files, BASE, context=2).orderBy("path", "word_pos").collect()
+    assert [(r.page_key, r.word_pos, r.line_id, r.left, r.word, r.right) for r in rows] == [
+        ("a", 0, "b1", "", "Lorem", "ipsum dolor"), ("a", 1, "b1", "Lorem", "ipsum", "dolor sit"),
+        ("a", 2, "a1", "Lorem ipsum", "dolor", "sit"), ("a", 3, "a1", "ipsum dolor", "sit", ""),
+        ("b", 0, "c1", "", "amet", "")]
+    assert layout.concordance(files.limit(0), BASE).count() == 0
+
+
 def test_annotations_resolve_spans(spark):
     entries = [(f"{BASE}/abbreviated/w/a.xml", page_xml(LINES))]
     rows = layout.extract_annotations(files_frame(spark, entries), BASE).collect()
