@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -79,6 +80,27 @@ def mismatches(recognitions: DataFrame) -> DataFrame:
     return scored.mapInArrow(_mismatch_batches, MISMATCHES)
 
 
+LINE_MISMATCHES = T.StructType([*MISMATCHES.fields[:3], T.StructField("chars", T.IntegerType()),
+                                T.StructField("mismatches", T.ArrayType(T.StructType(MISMATCHES.fields[3:])))])
+
+
+def _line_mismatch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        rows, positions, chars = mismatch_arrays(batch.column("ground_truth").to_pylist(), batch.column("prediction").to_pylist())
+        found = pa.StructArray.from_arrays([pa.array(positions, pa.int32()), chars.field("gt_char"), chars.field("pred_char")],
+                                           names=["pos", "gt_char", "pred_char"])
+        offsets = np.searchsorted(rows, np.arange(batch.num_rows + 1))
+        yield pa.RecordBatch.from_arrays([*(batch.column(name) for name in (*EVENT_KEYS, "chars")),
+                                          pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), found)], names=LINE_MISMATCHES.names)
+
+
+def line_mismatches(recognitions: DataFrame) -> DataFrame:
+    """Every scored line with its truth length and all its unequal aligned pairs, in order of position."""
+    truth = F.coalesce("ground_truth", "prediction").alias("ground_truth")  # a line without a truth has no mismatch
+    return scored_recognitions(recognitions).select(*EVENT_KEYS, F.length("ground_truth").alias("chars"), truth, "prediction") \
+        .mapInArrow(_line_mismatch_batches, LINE_MISMATCHES)
+
+
 def _unequal(pair: Column) -> Column:
     return ~pair["gt_char"].eqNullSafe(pair["pred_char"])
 

@@ -9,12 +9,13 @@ A block is a run of unequal pairs in a line's character alignment.  Two older me
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scriptorium.functions.text import error_label, safe_ratio
-from scriptorium.operators.alignment import EVENT_KEYS, mismatches
+from scriptorium.operators.alignment import EVENT_KEYS, line_mismatches, mismatches
 from scriptorium.operators.recognitions import scored_recognitions
+from scriptorium.session import stored
 
 
 def mismatch_blocks(recognitions: DataFrame) -> DataFrame:
@@ -30,14 +31,26 @@ def mismatch_blocks(recognitions: DataFrame) -> DataFrame:
             .select(*EVENT_KEYS, side("gt_char"), side("pred_char")))
 
 
+def _block_errors(name: str) -> Column:
+    """Fold a line's mismatches, in order of position, into the sum of each block's longer side."""
+    zero = F.lit(0)
+
+    def add(state: Column, pair: Column) -> Column:
+        same = pair["pos"] == state["following"]
+        return F.struct(
+            (state["errors"] + F.when(same, zero).otherwise(F.greatest(state["gone"], state["new"]))).alias("errors"),
+            (F.when(same, state["gone"]).otherwise(zero) + pair["gt_char"].isNotNull().cast("int")).alias("gone"),
+            (F.when(same, state["new"]).otherwise(zero) + pair["pred_char"].isNotNull().cast("int")).alias("new"),
+            (pair["pos"] + 1).alias("following"))
+
+    start = F.struct(zero.alias("errors"), zero.alias("gone"), zero.alias("new"), zero.alias("following"))
+    return F.aggregate(name, start, add, lambda state: state["errors"] + F.greatest(state["gone"], state["new"]))
+
+
 def block_error_rates(recognitions: DataFrame) -> DataFrame:
     """Per scored line: truth length, block errors and their ratio (null for an empty truth)."""
-    lines = scored_recognitions(recognitions).select(*EVENT_KEYS, F.length("ground_truth").alias("chars"))
-    errors = mismatch_blocks(recognitions).groupBy(*EVENT_KEYS).agg(
-        F.sum(F.greatest(F.size("gt_chars"), F.size("pred_chars"))).cast("int").alias("errors"))
-    found = F.coalesce("errors", F.lit(0))
-    return (lines.join(errors, EVENT_KEYS, "left")
-            .select(*EVENT_KEYS, "chars", found.alias("block_errors"), safe_ratio(found, F.col("chars")).alias("block_rate")))
+    return (line_mismatches(recognitions).select(*EVENT_KEYS, "chars", _block_errors("mismatches").alias("block_errors"))
+            .withColumn("block_rate", safe_ratio("block_errors", "chars")))
 
 
 def error_by_length(recognitions: DataFrame, bins: int = 10) -> DataFrame:
@@ -48,10 +61,9 @@ def error_by_length(recognitions: DataFrame, bins: int = 10) -> DataFrame:
     lo = hi.  Empty buckets are kept with a null mean and a count of 0.  The mean is unweighted
     and skips lines with an empty truth.
     """
-    rates = block_error_rates(recognitions)
-    # Bounds need only truth lengths, so they come without a second alignment.
-    bounds = (scored_recognitions(recognitions).groupBy("model")
-              .agg(F.min(F.length("ground_truth")).alias("lo"), F.max(F.length("ground_truth")).alias("hi")))
+    # three numbers a line, stored once for both the bounds and the means
+    rates = stored(block_error_rates(recognitions).select("model", "chars", "block_rate"), "block_rates")
+    bounds = rates.groupBy("model").agg(F.min("chars").alias("lo"), F.max("chars").alias("hi"))
     span = (F.col("hi") - F.col("lo")).cast("long")
     bucket = F.when(span == 0, F.lit(max(bins // 2 - 1, 0))).otherwise(F.greatest(
         F.lit(0), F.ceil(F.lit(bins) * (F.col("chars") - F.col("lo")).cast("long") / span).cast("int") - 1))
@@ -89,7 +101,7 @@ def legacy_evaluation(recognitions: DataFrame, top_n: int = 10) -> DataFrame:
     and its commonest error labels."""
     scored = scored_recognitions(recognitions)
     chars = scored.groupBy("model").agg(F.sum(F.length("ground_truth").cast("long")).alias("total_chars"))
-    counts = legacy_confusions(recognitions)
+    counts = stored(legacy_confusions(recognitions), "legacy_confusions")
     totals = counts.groupBy("model").agg(F.sum("n").alias("n_errors"))
     order = Window.partitionBy("model").orderBy(F.col("n").desc(), F.col("label"))
     common = (counts.groupBy("model", "label").agg(F.sum("n").alias("n"))

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from random import Random
+
+from pyspark.sql import functions as F
+
 from scriptorium.operators import alignment, blocks
 from tests.test_rates import SCHEMA, T0
 
@@ -40,3 +44,15 @@ def test_labels_are_ranked_once_even_if_the_text_holds_the_gap_sign(spark):
     top = alignment.top_errors(df).collect()
     assert len({r.label for r in top}) == len(top)
     assert alignment.error_totals(df).first().distinct_errors == len(top)
+
+
+def test_folded_blocks_equal_grouped_ones_in_one_pass(spark):
+    random = Random(5)
+    texts = ["".join(random.choices("ab c", k=random.randrange(30))) for _ in range(400)]
+    rows = spark.createDataFrame([("m", "d", i, texts[i], texts[i + 200], None, T0) for i in range(200)], SCHEMA)
+    rates = blocks.block_error_rates(rows)
+    plan = rates._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("MapInArrow") == 1 and plan.count("Exchange") == 1 and "Join" not in plan
+    longer = F.greatest(F.size("gt_chars"), F.size("pred_chars"))
+    grouped = {r.sample_id: r.errors for r in blocks.mismatch_blocks(rows).groupBy("sample_id").agg(F.sum(longer).alias("errors")).collect()}
+    assert {r.sample_id: r.block_errors for r in rates.collect()} == {i: grouped.get(i, 0) for i in range(200)}
