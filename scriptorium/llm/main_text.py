@@ -2,8 +2,8 @@
 
 Each page becomes a small tree in which repeated siblings share one node.  The trees of a host's pages
 are aligned with the host's most common tree by simple tree matching.  A node whose text is the
-same on all pages is part of the host's template; nodes whose text varies are slots for content.  Nothing
-in an article or main element is template.  Menus, adverts and the like vary too, so page furniture is also
+same on all pages is part of the host's template; nodes whose text varies are slots for content.  In an
+article or main element only headings and labels stay although all pages have them.  Menus, adverts and the like vary too, so page furniture is also
 recognised by its markup.
 """
 
@@ -47,6 +47,8 @@ ADVERT_WORDS = set("ad ads advert adverts advertisement promo sponsor sponsored"
 #: Words for readers' comments.
 REPLY_WORDS = set("comment comments disqus replies respond".split())
 HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
+#: Elements that name what follows, as "Ingredients" does in every recipe; in an article they are never template.
+LABELS = HEADINGS | set("caption dt figcaption legend summary th".split())
 #: Words for articles beside the main one.  On an article, others tell of its layout, as in "post with-sidebar".
 SIDE_ARTICLE_WORDS = set("ad advert advertisement comment promo recommended related reply sponsored".split())
 #: Elements that are part of a line of text.
@@ -225,13 +227,13 @@ def _preorder(root: _Node) -> dict[int, int]:
 
 
 def _survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per page with text outside article and main elements only: its tree, the nodes with text, their texts."""
+    """Per page with text outside page furniture: its tree, the nodes with text, their texts."""
     for batch in slices(batches, "html"):
         rows = []
         for host, source in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist()):
             root, blocks = read_page(source or "")
             kept = main_blocks(blocks)
-            if not kept or kept[0][0].main:
+            if not kept:
                 continue
             order, said = _preorder(root), {}
             for node, block in kept:
@@ -284,9 +286,10 @@ def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for source, reference, template in zip(*(batch.column(name).to_pylist() for name in ("html", "reference", "template"))):
             root, blocks = read_page(source or "")
             kept = main_blocks(blocks)
-            if template and kept and not kept[0][0].main:
+            if template and kept:
                 order, pairs, gone = _preorder(root), _aligned(json.dumps(root.shape()), reference), set(template)
-                kept = [(node, block) for node, block in kept if pairs.get(order[node.number]) not in gone]
+                kept = [(node, block) for node, block in kept
+                        if node.main and node.tag in LABELS or pairs.get(order[node.number]) not in gone]
             texts.append("\n".join(block for _, block in kept))
         yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())],
                                          names=["page_id", "url", "text"])

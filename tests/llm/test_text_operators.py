@@ -141,6 +141,13 @@ def test_articles_and_copies_are_no_template(spark):
                    **{20 + i: f"Other {i}" for i in range(8)}}
 
 
+def test_wrappers_drop_what_all_articles_of_a_host_say(spark):
+    rows = [(i, f"http://host.example/{i}", f"<article><h1>Soup</h1><div>Get our app today.</div><p>Soup number {i}.</p></article>") for i in range(6)]
+    rows += [(10 + i, f"http://few.example/{i}", f"<article><div>Get our app today.</div><p>Soup {i}.</p></article>") for i in range(2)]
+    got = {r.page_id: r.text for r in main_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {**{i: f"Soup\nSoup number {i}." for i in range(6)}, **{10 + i: f"Get our app today.\nSoup {i}." for i in range(2)}}
+
+
 def main_text_of(source: str) -> str:
     return "\n".join(block for _, block in main_text.main_blocks(main_text.read_page(source)[1]))
 
