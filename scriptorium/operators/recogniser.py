@@ -67,11 +67,11 @@ def _sums(chars: list[str], widths: np.ndarray, margin: float, glyphs: Glyphs |
                 found = shapes.align(cells, text, glyphs, slack)
                 if found is None:  # the image is too narrow for its text
                     continue
-                for place, column, shift in zip(text, *found):
-                    total[place, :_CELLS] += cells[shift, column].ravel()
-                    total[place, _CELLS] += 1
-                for place, column, following in zip(text, found[0], found[0][1:]):
-                    total[place, _CELLS + 1 + min(following - column, 2 * COLUMNS - 1)] += 1
+                columns, under = np.array(found[0]), cells[found[1], found[0]].reshape(len(text), -1)
+                for place, box in zip(text, under):
+                    total[place, :_CELLS] += box
+                np.add.at(total, (text, _CELLS), 1)
+                np.add.at(total, (text[:-1], _CELLS + 1 + np.minimum(np.diff(columns), 2 * COLUMNS - 1)), 1)
         places, sums = np.nonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(places, pa.int32()), pa.array(sums, pa.int32()), pa.array(total[places, sums], pa.float64())],
                                          names=["place", "sum", "value"])

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from scriptorium.functions import glyphs
 from scriptorium.functions.images import encode_pgm
 from scriptorium.functions.xmldoc import parse_document
 from scriptorium.operators import recogniser
@@ -67,6 +68,13 @@ def test_training_reports_each_round_and_keeps_the_best(trained):
     assert {row.char: row.advance for row in model.collect()} == {letter: shape.shape[1] + 1 for letter, shape in SHAPES.items()}
 
 
+def test_boxes_of_a_line_share_their_pixels():
+    cells = glyphs.boxes(np.eye(14, 40, dtype=bool), glyphs.SHIFTS)
+    assert cells.shape == (2 * glyphs.SHIFTS + 1, 40, glyphs.ROWS, glyphs.COLUMNS)
+    assert all(np.shares_memory(cells, boxes.reshape(40, -1)) for boxes in cells)
+    assert cells[glyphs.SHIFTS, 3, :, 0].argmax() == 3
+
+
 def test_reads_lines_that_it_has_not_seen(lines, trained):
     glyphs = recogniser.load_model(trained[1])
     unseen = recogniser.readable_lines(lines.filter("test")).select("sample_id", "text", "im")
