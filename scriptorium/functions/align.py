@@ -4,7 +4,10 @@ The alignment is the unit-cost edit table traced back from its last cell, taking
 when ``D[i][j] = D[i-1][j-1] + (g_i != p_j)``, else a deletion when ``D[i][j] = D[i-1][j] + 1``,
 else an insertion.  Texts are compared by code point.
 
-Many pairs are aligned at once: pairs of similar size are stacked into a NumPy block and the table
+The table's columns are held as bits of Python integers, which say for each cell whether it equals its
+diagonal neighbour and whether it is one more than the cell above; these are all that a traceback asks.
+
+Pairs whose bits would take much memory are traced in a band: pairs of similar size are stacked into a NumPy block and the table
 is filled row by row for the whole block, using the identity
 ``D[i][j] = min_k<=j (T[k] + j - k)`` to resolve the left-neighbour dependency with one
 cumulative minimum.  Only the diagonal band |i - j| <= w is filled, which is exact once the
@@ -48,9 +51,11 @@ INF = 1 << 40
 FAR = 1 << 30  # stands for INF in kept rows of 32 bits
 
 
-def bit_parallel_distance(a: np.ndarray, b: np.ndarray) -> int:
+def bit_parallel_distance(a: np.ndarray, b: np.ndarray, columns: list[tuple[int, int]] | None = None) -> int:
     """Unit-cost edit distance of two code-point arrays (Myers, JACM 1999), with the columns of
-    the table held as bits of Python integers, so a long line costs len(b) word-parallel steps."""
+    the table held as bits of Python integers, so a long line costs len(b) word-parallel steps.
+
+    For each column ``columns`` gets the cells equal to their diagonal neighbours, and those one more than the cell above."""
     m = len(a)
     if m == 0:
         return len(b)
@@ -62,7 +67,7 @@ def bit_parallel_distance(a: np.ndarray, b: np.ndarray) -> int:
     pv, mv, score = mask, 0, m
     for c in b.tolist():
         eq = peq.get(c, 0)
-        xv = eq | mv
+        xv, before = eq | mv, mv
         xh = (((eq & pv) + pv) ^ pv) | eq
         ph = mv | (~(xh | pv) & mask)
         mh = pv & xh
@@ -73,10 +78,37 @@ def bit_parallel_distance(a: np.ndarray, b: np.ndarray) -> int:
         ph = ((ph << 1) | 1) & mask
         mh = (mh << 1) & mask
         pv = mh | (~(xv | ph) & mask)
+        if columns is not None:
+            columns.append((xh | before, pv))
         mv = ph & xv
     return score
 
 
+def _trace_columns(g: np.ndarray, p: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The alignment of one pair, traced back over the bits of its table's columns."""
+    columns: list[tuple[int, int]] = []
+    bit_parallel_distance(g, p, columns)
+    truth, prediction, i, j = g.tolist(), p.tolist(), len(g), len(p)
+    steps_g, steps_p = [], []
+    while i > 0 and j > 0:
+        same, more = columns[j - 1]
+        if truth[i - 1] == prediction[j - 1] or not same >> i - 1 & 1:
+            i, j = i - 1, j - 1
+            steps_g.append(i)
+            steps_p.append(j)
+        elif more >> i - 1 & 1:
+            i -= 1
+            steps_g.append(i)
+            steps_p.append(-1)
+        else:
+            j -= 1
+            steps_g.append(-1)
+            steps_p.append(j)
+    steps_g += [*range(i - 1, -1, -1), *[-1] * j]
+    steps_p += [*[-1] * i, *range(j - 1, -1, -1)]
+    return np.array(steps_g[::-1], dtype=np.int64), np.array(steps_p[::-1], dtype=np.int64)
+
+
 def _band_row(i: int, g: np.ndarray, P: np.ndarray, m: np.ndarray, offs: np.ndarray, prev: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Row ``i`` of a block's banded tables and its choice codes, from the row before; ``g`` is each pair's truth character."""
     ramp = offs - offs[0]
@@ -236,11 +268,11 @@ def align_many(truths: list[str], predictions: list[str],
                distances: list[int | None] | None = None) -> list[tuple[np.ndarray, np.ndarray]]:
     """Alignments of many pairs as (truth code points or -1, predicted code points or -1).
 
-    Each pair's band width is its edit distance: given in ``distances`` when already known,
-    else computed bit-parallel first.
+    The band width of a pair with a very large table is its edit distance: given in ``distances`` when already
+    known, else computed bit-parallel first.
     """
     out: list[tuple[np.ndarray, np.ndarray] | None] = [None] * len(truths)
-    pending = []
+    pending, paths = [], {}
     for k, (t, p) in enumerate(zip(truths, predictions)):
         g, q = code_point_array(t), code_point_array(p)
         if len(g) == len(q) and np.array_equal(g, q):
@@ -248,10 +280,14 @@ def align_many(truths: list[str], predictions: list[str],
             continue
         cut = _common_suffix(g, q)
         gg, qq = g[:len(g) - cut], q[:len(q) - cut]
+        if len(gg) * len(qq) < TABLE_BUDGET // 2:
+            paths[k] = _trace_columns(gg, qq)
+            pending.append((k, gg, qq, 0))
+            continue
         known = distances[k] if distances is not None else None
         width = known if known is not None else bit_parallel_distance(gg, qq)
         pending.append((k, gg, qq, max(int(width), 1)))
-    paths = _align_banded(pending)
+    paths |= _align_banded([pair for pair in pending if pair[0] not in paths])
     for k, gg, qq, _ in pending:
         g, q = code_point_array(truths[k]), code_point_array(predictions[k])
         cut = len(g) - len(gg)

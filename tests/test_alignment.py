@@ -61,6 +61,15 @@ def test_long_unlike_texts_align_in_little_memory():
     assert sum(gi != pj) == align.bit_parallel_distance(align.code_point_array(g), align.code_point_array(p))
 
 
+def test_long_alike_texts_align_without_filling_a_band(monkeypatch):
+    monkeypatch.setattr(align, "_band_row", None)
+    random = Random(5)
+    g = "".join(random.choices("abcdefgh", k=3000))
+    p = "".join(random.choice(["", letter, "x" + letter]) if random.random() < 0.1 else letter for letter in g)
+    (gi, pj), = align_many([g], [p])
+    assert sum(gi != pj) == align.bit_parallel_distance(align.code_point_array(g), align.code_point_array(p))
+
+
 def test_many_pairs_in_one_block_match_one_by_one():
     truths = ["kitten", "", "abc", "sitting" * 5, "ab\U0001D552"]
     preds = ["sitting", "xyz", "", "kitten" * 4, "a\U0001D552"]
