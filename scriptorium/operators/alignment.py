@@ -41,8 +41,8 @@ def _align_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 def add_alignment(pairs: DataFrame) -> DataFrame:
     """Add ``alignment`` to rows with non-null ``ground_truth`` and ``prediction`` columns.
 
-    The aligner fills only the diagonal band the optimal paths can use, its width being the
-    pair's edit distance (a ``_distance`` column when present, else computed bit-parallel).
+    Of pairs with a very large edit table the aligner fills only a diagonal band, its width being
+    the pair's edit distance (a ``_distance`` column when present, else computed bit-parallel).
     """
     fields = [f for f in pairs.schema.fields if f.name != "_distance"]
     schema = T.StructType(fields + [T.StructField("alignment", ALIGNMENT_SPARK_TYPE)])
