@@ -42,12 +42,12 @@ def char_accuracy(recognitions: DataFrame, by: str | Sequence[str] = "model") ->
     keys = _by(by)
     scored = F.col("prediction").isNotNull()
     return (current_recognitions(recognitions)
+            .withColumn("_edits", F.when(scored, edit_distance("ground_truth", "prediction")))
             .groupBy(*keys)
             .agg(F.count_if(scored).alias("n_lines"),
                  F.count_if(~scored).alias("n_failed"),
                  F.coalesce(F.sum(F.when(scored, code_points("ground_truth").cast("long"))), F.lit(0)).alias("chars"),
-                 F.coalesce(F.sum(F.when(scored, edit_distance("ground_truth", "prediction").cast("long"))),
-                            F.lit(0)).alias("edits"))
+                 F.coalesce(F.sum(F.col("_edits").cast("long")), F.lit(0)).alias("edits"))
             .withColumn("cer", safe_ratio("edits", "chars"))
             .withColumn("accuracy", 1 - F.col("cer"))
             .select(*keys, "n_lines", "n_failed", "chars", "edits", "cer", "accuracy"))
@@ -58,9 +58,10 @@ def caseless_accuracy(recognitions: DataFrame, by: str | Sequence[str] = "model"
     keys = _by(by)
     gt, pred = F.lower("ground_truth"), F.lower("prediction")
     return (scored_recognitions(recognitions)
+            .withColumn("_edits", edit_distance(gt, pred))
             .groupBy(*keys)
             .agg(F.sum(code_points(gt).cast("long")).alias("chars"),
-                 F.sum(edit_distance(gt, pred).cast("long")).alias("edits"))
+                 F.sum(F.col("_edits").cast("long")).alias("edits"))
             .withColumn("cer", safe_ratio("edits", "chars"))
             .withColumn("accuracy", 1 - F.col("cer"))
             .select(*keys, "chars", "edits", "cer", "accuracy"))
@@ -79,9 +80,10 @@ def word_accuracy(recognitions: DataFrame, by: str | Sequence[str] = "model") ->
 
 
 def _rate_sums(scored: DataFrame, keys: list[str], with_words: bool) -> DataFrame:
+    scored = scored.withColumn("_edits", edit_distance("ground_truth", "prediction"))
     aggs = [F.count(F.lit(1)).alias("n_lines"),
             F.sum(code_points("ground_truth").cast("long")).alias("chars"),
-            F.sum(edit_distance("ground_truth", "prediction").cast("long")).alias("edits")]
+            F.sum(F.col("_edits").cast("long")).alias("edits")]
     if with_words:
         scored = with_word_edits(scored, "ground_truth", "prediction", "_word_edits")
         aggs += [F.sum(F.size(words("ground_truth")).cast("long")).alias("words"),

@@ -35,8 +35,8 @@ def train_recogniser(spark: SparkSession, lines: DataFrame, folder: str, rounds:
     validation = validation.repartition(cpu_partitions(validation), "text")
     history = []
     for number, glyphs in enumerate(models, 1):
-        lines_read, chars, edits = recogniser.read_images(validation, glyphs).agg(
-            F.count(F.lit(1)), F.coalesce(F.sum(F.length("text")), F.lit(0)), F.coalesce(F.sum(edit_distance("text", "prediction")), F.lit(0))).first()
+        lines_read, chars, edits = recogniser.read_images(validation, glyphs).withColumn("edits", edit_distance("text", "prediction")).agg(
+            F.count(F.lit(1)), F.coalesce(F.sum(F.length("text")), F.lit(0)), F.coalesce(F.sum("edits"), F.lit(0))).first()
         history.append((number, lines_read, chars, edits, edits / chars if chars else None))
     best = min(history, key=lambda row: (row[3], row[0]), default=(0,))[0]
     table = recogniser.model_table(spark, models[best - 1]) if best else spark.createDataFrame([], recogniser.MODEL)

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
+import time
 
 from pyspark.sql import functions as F
 
-from scriptorium.functions.text import with_word_edits
+from scriptorium.functions.text import edit_distance, with_word_edits
 from scriptorium.operators import rates
 from scriptorium.operators.recognitions import current_recognitions
 
@@ -77,6 +78,24 @@ def test_word_edit_distance_matches_brute_force(spark):
     assert got == [levenshtein(g.split(), p.split()) for g, p in pairs]
 
 
+def test_edit_distance_of_long_and_unusual_pairs(spark):
+    page = "".join(chr(97 + i * i % 23) for i in range(700))
+    pairs = [(page, page[:90] + "x" + page[99:650]), (page, page[::-1]), (page, ""), (None, "a"), ("a", None), ("", ""),
+             ("a\U0001D552b", "a\U0001D553"), ("\U0001D552" * 40, "\U0001D552" * 9 + "b")]
+    df = spark.createDataFrame(pairs, "a string, b string")
+    got = [r.d for r in df.select(edit_distance("a", "b").alias("d")).collect()]
+    assert got == [None if a is None or b is None else levenshtein(a, b) for a, b in pairs]
+
+
+def test_edit_distance_of_very_long_texts_is_fast(spark):
+    """A few errors in 60,000 characters: a search that walks over all text for each character takes a minute."""
+    text = "".join(chr(97 + i * i % 23) for i in range(60_000))
+    df = spark.createDataFrame([(text, "".join("X" if i % 1500 == 7 else c for i, c in enumerate(text)))], "a string, b string")
+    start = time.monotonic()
+    assert df.select(edit_distance("a", "b").alias("d")).first().d == 40
+    assert time.monotonic() - start < 5
+
+
 def test_caseless_accuracy_ignores_case(spark):
     df = spark.createDataFrame(rows(), SCHEMA)
     upper = df.withColumn("ground_truth", F.upper("ground_truth")).withColumn("prediction", F.upper("prediction"))
