@@ -4,8 +4,10 @@ The alignment is the unit-cost edit table traced back from its last cell, taking
 when ``D[i][j] = D[i-1][j-1] + (g_i != p_j)``, else a deletion when ``D[i][j] = D[i-1][j] + 1``,
 else an insertion.  Texts are compared by code point.
 
-The table's columns are held as bits of Python integers, which say for each cell whether it equals its
-diagonal neighbour and whether it is one more than the cell above; these are all that a traceback asks.
+The table's columns are held as bits, which say for each cell whether it equals its diagonal neighbour
+and whether it is one more than the cell above; these are all that a traceback asks.  Pairs of lines are
+filled and traced many at a time, with their bits in NumPy arrays; the bits of longer texts, and of pairs
+with few others of their size, are Python integers.
 
 Pairs whose bits would take much memory are traced in a band: pairs of similar size are stacked into a NumPy block and the table
 is filled row by row for the whole block, using the identity
@@ -26,6 +28,13 @@ import pyarrow as pa
 
 DIAGONAL, DELETE, INSERT = 0, 1, 2
 
+# Texts up to this length are aligned in blocks of pairs, if a block has enough of them to be worth it.
+LINE_LENGTH = 512
+FEWEST_IN_BLOCK = 32
+
+# Upper bound on the 64-bit words of column bits held at once for one block of pairs.
+WORD_BUDGET = 1_000_000
+
 # Upper bound on table cells (bytes of choice codes) held at once for one block of pairs.
 CELL_BUDGET = 8_000_000
 
@@ -109,6 +118,83 @@ def _trace_columns(g: np.ndarray, p: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return np.array(steps_g[::-1], dtype=np.int64), np.array(steps_p[::-1], dtype=np.int64)
 
 
+def _padded(texts: list[str], width: int, filler: int) -> np.ndarray:
+    """Code points of many texts as the rows of one array."""
+    lengths = np.fromiter(map(len, texts), np.int64, len(texts))
+    rows = np.full((len(texts), width), filler, dtype=np.int32)
+    rows[np.arange(width) < lengths[:, None]] = np.frombuffer("".join(texts).encode("utf-32-le", "surrogatepass"), dtype="<i4")
+    return rows
+
+
+def _column_bits(G: np.ndarray, P: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For every pair the column bits of ``bit_parallel_distance``, as (column, word, pair)."""
+    words, one = G.shape[1] // 64, np.uint64(1)
+    same = np.empty((P.shape[1], words, len(G)), dtype=np.uint64)
+    more = np.empty_like(same)
+    pv, mv = np.full((words, len(G)), ~np.uint64(0)), np.zeros((words, len(G)), dtype=np.uint64)
+    for j in range(P.shape[1]):
+        eq = np.packbits(G == P[:, j, None], axis=1, bitorder="little").view("<u8").T
+        xv, carried = eq | mv, eq & pv
+        total = carried + pv
+        over = total[0] < carried[0]
+        for word in range(1, words):  # add what the word below carries over
+            summed = total[word] + over
+            over = (total[word] < carried[word]) | (summed < total[word])
+            total[word] = summed
+        xh = (total ^ pv) | eq
+        ph, mh = mv | ~(xh | pv), pv & xh
+        np.bitwise_or(xh, mv, out=same[j])
+        up, down = ph << one, mh << one
+        up[0] |= one
+        up[1:] |= ph[:-1] >> np.uint64(63)
+        down[1:] |= mh[:-1] >> np.uint64(63)
+        pv, mv = np.bitwise_or(down, ~(xv | up), out=more[j]), up & xv
+    return same, more
+
+
+def _trace_lines(truths: list[str], predictions: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Alignments of a block of pairs as (truth code points or -1, predicted code points or -1), all traced back together."""
+    i, j = (np.fromiter(map(len, texts), np.int64, len(texts)) for texts in (truths, predictions))
+    G, P = _padded(truths, 64 * max(-(-int(i.max()) // 64), 1), -1), _padded(predictions, max(int(j.max()), 1), -2)
+    same, more = (bits.reshape(-1) for bits in _column_bits(G, P))
+    words, pairs, steps = G.shape[1] // 64, len(truths), int((i + j).max())
+    paths = np.full((2, pairs, steps), -1, dtype=np.int32)
+    place, ends, active = steps, np.full(pairs, 0), np.arange(pairs)
+    while len(active):
+        finished = (i == 0) & (j == 0)
+        if finished.any():
+            ends[active[finished]] = place
+            i, j, active = i[~finished], j[~finished], active[~finished]
+            continue
+        place -= 1
+        row, column = np.maximum(i - 1, 0), np.maximum(j - 1, 0)
+        cell, bit = (column * words + (row >> 6)) * pairs + active, (row & 63).astype(np.uint64)
+        g, p = G[active, row], P[active, column]
+        inside = (i > 0) & (j > 0)
+        diagonal = inside & ((g == p) | (same[cell] >> bit & 1 == 0))
+        delete = ~diagonal & (i > 0) & (~inside | (more[cell] >> bit & 1 == 1))
+        insert = ~(diagonal | delete)
+        paths[0, active, place], paths[1, active, place] = np.where(insert, -1, g), np.where(delete, -1, p)
+        i, j = i - ~insert, j - ~delete
+    return [(paths[0, k, end:], paths[1, k, end:]) for k, end in enumerate(ends.tolist())]
+
+
+def _align_lines(truths: list[str], predictions: list[str], out: list[tuple[np.ndarray, np.ndarray] | None]) -> None:
+    """Fill in the alignments of unequal pairs of lines, in blocks of pairs of similar size."""
+    sizes = sorted((-(-len(t) // 64), len(p), k) for k, (t, p) in enumerate(zip(truths, predictions))
+                   if max(len(t), len(p)) <= LINE_LENGTH and t != p)
+    start = 0
+    while start < len(sizes):
+        words, stop = sizes[start][0], start + 1
+        while stop < len(sizes) and sizes[stop][0] == words and (stop - start + 1) * max(words, 1) * sizes[stop][1] <= WORD_BUDGET:
+            stop += 1
+        block = [k for *_, k in sizes[start:stop]]
+        if len(block) >= FEWEST_IN_BLOCK:
+            for k, path in zip(block, _trace_lines([truths[k] for k in block], [predictions[k] for k in block])):
+                out[k] = path
+        start = stop
+
+
 def _band_row(i: int, g: np.ndarray, P: np.ndarray, m: np.ndarray, offs: np.ndarray, prev: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Row ``i`` of a block's banded tables and its choice codes, from the row before; ``g`` is each pair's truth character."""
     ramp = offs - offs[0]
@@ -272,8 +358,11 @@ def align_many(truths: list[str], predictions: list[str],
     known, else computed bit-parallel first.
     """
     out: list[tuple[np.ndarray, np.ndarray] | None] = [None] * len(truths)
+    _align_lines(truths, predictions, out)
     pending, paths = [], {}
     for k, (t, p) in enumerate(zip(truths, predictions)):
+        if out[k] is not None:
+            continue
         g, q = code_point_array(t), code_point_array(p)
         if len(g) == len(q) and np.array_equal(g, q):
             out[k] = (g, q)

@@ -157,3 +157,14 @@ def test_legacy_confusions_zip_replaced_blocks(spark):
 def test_error_samples_fall_back_to_seeded_lines(spark):
     got = alignment.samples_with_error(recognition_rows(spark), "q → ∅", n=1, fallback=True).collect()
     assert {r.model for r in got} == {"m", "n"} and all(r.rank == 1 for r in got)
+
+
+def test_lines_are_aligned_in_blocks(monkeypatch):
+    """Many lines at once give the alignments of the definition, and none is traced on its own."""
+    draw = Random(5)
+    truths = ["".join(draw.choices("abcd", k=draw.choice((0, 1, 5, 40, 63, 64, 65, 130)))) for _ in range(600)]
+    readings = ["".join(draw.choice(("", c, c, c, c, c + "a", "b")) for c in truth) + draw.choice(("", "x")) for truth in truths]
+    expected = [align.align_reference(*pair) for pair in zip(truths, readings)]
+    monkeypatch.setattr(align, "_trace_columns", None)
+    got = align.alignment_array(truths, readings).to_pylist()
+    assert [[(pair["gt_char"], pair["pred_char"]) for pair in line] for line in got] == expected
