@@ -29,6 +29,8 @@ MODEL = "char string, seen long, advance int, ink array<double>"
 KNOWN_ENDS = 6
 #: Columns that any character takes at least.
 NARROWEST = 3
+#: Line images decoded at once.
+LINES_AT_ONCE = 128
 _CELLS = ROWS * COLUMNS
 #: What is summed for a character: ink by cell, its occurrences, and its distances to the next one.
 _SUMS = _CELLS + 1 + 2 * COLUMNS
@@ -41,6 +43,13 @@ def readable_lines(lines: DataFrame) -> DataFrame:
             .drop("lines"))
 
 
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches in parts of few enough lines to hold their decoded images."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, LINES_AT_ONCE):
+            yield batch.slice(start, LINES_AT_ONCE)
+
+
 def _first_places(text: list[int], ink: np.ndarray, widths: np.ndarray, margin: float) -> Iterator[tuple[int, int]]:
     """Places in ``text`` near its ends, and the columns where they start if widths are right."""
     ends = np.concatenate([[0], np.cumsum(widths[text])])
@@ -54,20 +63,23 @@ def _sums(chars: list[str], widths: np.ndarray, margin: float, glyphs: Glyphs |
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((len(chars), _SUMS))
-        for batch in batches:
-            for written, image in zip(batch.column("text").to_pylist(), batch.column("im")):
+        for part in _parts(batches):
+            cells, texts = [], []
+            for written, image in zip(part.column("text").to_pylist(), part.column("im")):
                 ink = shapes.inked(to_grey(decode_image(image.as_py())))
                 text = [number[char] for char in written]
-                cells = shapes.boxes(ink, SHIFTS)
+                cells.append(shapes.boxes(ink, SHIFTS))
+                texts.append(text)
                 if glyphs is None:
                     for place, column in _first_places(text, ink, widths, margin):
-                        total[text[place], :_CELLS] += cells[SHIFTS, column].ravel()
+                        total[text[place], :_CELLS] += cells[-1][SHIFTS, column].ravel()
                         total[text[place], _CELLS] += 1
-                    continue
-                found = shapes.align(cells, text, glyphs, slack)
+            if glyphs is None:
+                continue
+            for boxes, text, found in zip(cells, texts, shapes.align_lines(cells, texts, glyphs, slack)):
                 if found is None:  # the image is too narrow for its text
                     continue
-                columns, under = np.array(found[0]), cells[found[1], found[0]].reshape(len(text), -1)
+                columns, under = np.array(found[0]), boxes[found[1], found[0]].reshape(len(text), -1)
                 for place, box in zip(text, under):
                     total[place, :_CELLS] += box
                 np.add.at(total, (text, _CELLS), 1)
@@ -123,8 +135,8 @@ def load_model(table: DataFrame) -> Glyphs:
 
 def _read(glyphs: Glyphs):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = [shapes.read_line(shapes.inked(to_grey(decode_image(image.as_py()))), glyphs) for image in batch.column("im")]
+        for batch in _parts(batches):
+            texts = shapes.read_lines([shapes.inked(to_grey(decode_image(image.as_py()))) for image in batch.column("im")], glyphs)
             names = [name for name in batch.schema.names if name != "im"]
             yield pa.RecordBatch.from_arrays([*map(batch.column, names), pa.array(texts, pa.string())], names=[*names, "prediction"])
     return run
@@ -139,5 +151,5 @@ def read_images(lines: DataFrame, glyphs: Glyphs) -> DataFrame:
 def predictor(glyphs: Glyphs) -> Callable[[], Callable[[list[np.ndarray]], list[str]]]:
     """A model as a recogniser for ``plans.recognition``; images must keep their size."""
     def load():
-        return lambda images: [shapes.read_line(shapes.inked(image * 255), glyphs) for image in images]
+        return lambda images: shapes.read_lines([shapes.inked(image * 255) for image in images], glyphs)
     return load

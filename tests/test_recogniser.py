@@ -75,6 +75,18 @@ def test_boxes_of_a_line_share_their_pixels():
     assert cells[glyphs.SHIFTS, 3, :, 0].argmax() == 3
 
 
+def test_lines_together_give_what_each_gives_alone(trained):
+    model = recogniser.load_model(trained[1])
+    rng = random.Random(8)
+    texts = [random_text(rng)[:size] for size in (1, 2, 9, 30, 30, 30)] + ["ab" * 200]
+    images = [written(text, rng) < 128 for text in texts] + [np.zeros((14, 30), bool)]
+    assert glyphs.read_lines(images, model) == [glyphs.read_lines([image], model)[0] for image in images]
+    cells, places = [glyphs.boxes(image, glyphs.SHIFTS) for image in images], [[model.chars.index(c) for c in text] for text in texts]
+    places.append([0] * 40)  # too long for its image
+    for slack in (1, 2):
+        assert glyphs.align_lines(cells, places, model, slack) == [glyphs.align(*line, model, slack) for line in zip(cells, places)]
+
+
 def test_reads_lines_that_it_has_not_seen(lines, trained):
     glyphs = recogniser.load_model(trained[1])
     unseen = recogniser.readable_lines(lines.filter("test")).select("sample_id", "text", "im")
