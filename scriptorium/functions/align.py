@@ -118,6 +118,57 @@ def _trace_columns(g: np.ndarray, p: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return np.array(steps_g[::-1], dtype=np.int64), np.array(steps_p[::-1], dtype=np.int64)
 
 
+def _trace_near_diagonal(g: np.ndarray, p: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``_trace_columns`` for long texts that are mostly alike: only cells near the diagonal are computed.
+
+    Cells outside count as too large, never as too small, so a path with no more edits than the band's width is the one
+    that the whole table gives.  Otherwise the band is widened.
+    """
+    truth, prediction, band = g.tolist(), p.tolist(), LINE_LENGTH // 8
+    peq: dict[int, int] = {}
+    for i, c in enumerate(truth):
+        peq[c] = peq.get(c, 0) | (1 << i)
+    while 4 * band < max(len(truth), len(prediction)):
+        columns, low, high, pv, mv = [], 0, 0, 0, 0
+        for start in range(0, len(prediction), band):
+            top, end = min(max(start - band, 0), len(truth)), min(start + 2 * band, len(truth))
+            pv, mv = (pv | (1 << end - low) - (1 << high - low)) >> top - low, mv >> top - low
+            low, high, mask, near = top, end, (1 << end - top) - 1, {}
+            for c in prediction[start:start + band]:
+                if c not in near:
+                    near[c] = peq.get(c, 0) >> low & mask
+                eq = near[c]
+                xv, xh = eq | mv, (((eq & pv) + pv) ^ pv) | eq
+                ph, mh = (mv | (~(xh | pv) & mask)) << 1 | 1, (pv & xh) << 1
+                same = xh | mv
+                pv, mv = (mh | ~(xv | ph)) & mask, ph & xv & mask
+                columns.append((low, high, same, pv))
+        i, j, edits, steps_g, steps_p = len(truth), len(prediction), 0, [], []
+        while i > 0 and j > 0 and edits <= band:
+            low, high, same, more = columns[j - 1]
+            if not low < i <= high:
+                edits = band + 1
+            elif truth[i - 1] == prediction[j - 1] or not same >> i - 1 - low & 1:
+                edits += truth[i - 1] != prediction[j - 1]
+                i, j = i - 1, j - 1
+                steps_g.append(i)
+                steps_p.append(j)
+            elif more >> i - 1 - low & 1:
+                i, edits = i - 1, edits + 1
+                steps_g.append(i)
+                steps_p.append(-1)
+            else:
+                j, edits = j - 1, edits + 1
+                steps_g.append(-1)
+                steps_p.append(j)
+        if edits + i + j <= band:
+            steps_g += [*range(i - 1, -1, -1), *[-1] * j]
+            steps_p += [*[-1] * i, *range(j - 1, -1, -1)]
+            return np.array(steps_g[::-1], dtype=np.int64), np.array(steps_p[::-1], dtype=np.int64)
+        band *= 4
+    return _trace_columns(g, p)
+
+
 def _padded(texts: list[str], width: int, filler: int) -> np.ndarray:
     """Code points of many texts as the rows of one array."""
     lengths = np.fromiter(map(len, texts), np.int64, len(texts))
@@ -370,7 +421,7 @@ def align_many(truths: list[str], predictions: list[str],
         cut = _common_suffix(g, q)
         gg, qq = g[:len(g) - cut], q[:len(q) - cut]
         if len(gg) * len(qq) < TABLE_BUDGET // 2:
-            paths[k] = _trace_columns(gg, qq)
+            paths[k] = _trace_near_diagonal(gg, qq)
             pending.append((k, gg, qq, 0))
             continue
         known = distances[k] if distances is not None else None

@@ -168,3 +168,18 @@ def test_lines_are_aligned_in_blocks(monkeypatch):
     monkeypatch.setattr(align, "_trace_columns", None)
     got = align.alignment_array(truths, readings).to_pylist()
     assert [[(pair["gt_char"], pair["pred_char"]) for pair in line] for line in got] == expected
+
+
+def test_long_texts_are_traced_near_the_diagonal(monkeypatch):
+    """Long texts with few errors, or a missing passage, give the whole table's alignment without computing it."""
+    draw, pairs = Random(6), []
+    for _ in range(12):
+        truth = "".join(draw.choices("abcd", k=1500))
+        cut = draw.randrange(1400)
+        reading = "".join(draw.choice(("", "a", c + "b")) if draw.random() < 0.01 else c for c in truth)
+        pairs += [(truth, reading + "x"), (truth, truth[:cut] + truth[cut + 62:] + "x")]
+    arrays = [tuple(map(align.code_point_array, pair)) for pair in pairs]
+    expected = [align._trace_columns(*pair) for pair in arrays]
+    monkeypatch.setattr(align, "_trace_columns", None)
+    for pair, path in zip(arrays, expected):
+        assert [side.tolist() for side in align._trace_near_diagonal(*pair)] == [side.tolist() for side in path]
