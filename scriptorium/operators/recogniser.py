@@ -23,6 +23,7 @@ from scriptorium.functions.glyphs import COLUMNS, ROWS, SHIFTS, Glyphs
 from scriptorium.functions.images import decode_image, image_header, to_grey
 from scriptorium.functions.partitioning import cpu_partitions
 from scriptorium.functions.text import characters
+from scriptorium.session import stored
 
 MODEL = "char string, seen long, advance int, ink array<double>"
 #: Characters at each end of a line whose places are known well enough from widths alone.
@@ -98,6 +99,8 @@ def learn_glyphs(lines: DataFrame, rounds: int = 2) -> list[Glyphs]:
     length = F.length("text")
     lines = (lines.filter((length > 0) & F.col("width").between(NARROWEST * length, COLUMNS * (length + KNOWN_ENDS)))
              .select("text", "im", "width"))
+    # every round reads all lines, so their images are checked and dealt out once
+    lines = stored(lines.repartition(cpu_partitions(lines), "text"), "readable_lines")
     counted = lines.select(characters("text").alias("chars"), F.col("width").cast("double").alias("label"))
     if counted.isEmpty():
         return []
@@ -105,9 +108,8 @@ def learn_glyphs(lines: DataFrame, rounds: int = 2) -> list[Glyphs]:
     fit = LinearRegression(regParam=0.01, standardization=False).fit(vocabulary.transform(counted).select("features", "label"))
     chars, widths = list(vocabulary.vocabulary), np.clip(fit.coefficients.toArray(), NARROWEST, COLUMNS)
     advances, glyphs, models = np.ceil(widths - 0.4).astype(np.int64), None, []
-    spread = lines.select("text", "im").repartition(cpu_partitions(lines), "text")
     for number in range(rounds + 1):
-        summed = spread.mapInArrow(_sums(chars, widths, max(fit.intercept, 0.0), glyphs, 2 if number < rounds else 1), "place int, sum int, value double")
+        summed = lines.select("text", "im").mapInArrow(_sums(chars, widths, max(fit.intercept, 0.0), glyphs, 2 if number < rounds else 1), "place int, sum int, value double")
         total = np.zeros((len(chars), _SUMS))
         for row in summed.groupBy("place", "sum").agg(F.sum("value").alias("value")).collect():  # bounded by the alphabet
             total[row.place, row.sum] = row.value
@@ -151,5 +153,5 @@ def read_images(lines: DataFrame, glyphs: Glyphs) -> DataFrame:
 def predictor(glyphs: Glyphs) -> Callable[[], Callable[[list[np.ndarray]], list[str]]]:
     """A model as a recogniser for ``plans.recognition``; images must keep their size."""
     def load():
-        return lambda images: shapes.read_lines([shapes.inked(image * 255) for image in images], glyphs)
+        return lambda images: shapes.read_lines([shapes.inked(np.rint(image * 255).astype(np.uint8)) for image in images], glyphs)
     return load

@@ -95,6 +95,26 @@ def test_reads_lines_that_it_has_not_seen(lines, trained):
     assert recogniser.predictor(glyphs)()([np.ones((14, 40), np.float32)]) == [""]
 
 
+def test_all_rounds_read_their_lines_once(spark, lines):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    assert len(recogniser.learn_glyphs(recogniser.readable_lines(lines.mapInArrow(counted, lines.schema)), rounds=2)) == 2
+    assert seen.value == lines.count()
+
+
+def test_ink_is_nearer_to_the_darkest_writing_than_to_the_ground():
+    random_bytes = np.random.default_rng(3)
+    for size in range(1, 60):
+        grey = random_bytes.choice([10, 60, 130, 240], (3, size), p=[0.03, 0.1, 0.07, 0.8]).astype(np.uint8)
+        ground, dark = np.median(grey), np.percentile(grey, 5)
+        assert np.array_equal(glyphs.inked(grey), (grey < (ground + dark) / 2) & (ground - dark > 20))
+
+
 def test_nothing_to_learn_from(spark, lines, scratch):
     assert transcription.train_recogniser(spark, lines.limit(0), scratch).collect() == []
     assert spark.read.parquet(scratch + "/model").collect() == []
