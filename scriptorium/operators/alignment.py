@@ -68,16 +68,20 @@ def _mismatch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
             names=[f.name for f in MISMATCHES.fields])
 
 
+def unequal_lines(recognitions: DataFrame) -> DataFrame:
+    """Keys and texts of the scored lines with at least one edit: the only lines that carry mismatches."""
+    return (scored_recognitions(recognitions)
+            .filter(F.col("ground_truth") != F.col("prediction"))
+            .select(*EVENT_KEYS, "ground_truth", "prediction"))
+
+
 def mismatches(recognitions: DataFrame) -> DataFrame:
     """(model, dataset, sample_id, pos, gt_char, pred_char) for every unequal aligned pair.
 
     Only mismatches leave the Python worker, a few percent of all aligned positions, and lines
     whose JVM-side edit distance is 0 never reach it.
     """
-    scored = (scored_recognitions(recognitions)
-              .filter(F.col("ground_truth") != F.col("prediction"))
-              .select(*EVENT_KEYS, "ground_truth", "prediction"))
-    return scored.mapInArrow(_mismatch_batches, MISMATCHES)
+    return unequal_lines(recognitions).mapInArrow(_mismatch_batches, MISMATCHES)
 
 
 LINE_MISMATCHES = T.StructType([*MISMATCHES.fields[:3], T.StructField("chars", T.IntegerType()),
@@ -112,11 +116,8 @@ def align_lines(recognitions: DataFrame) -> DataFrame:
 
 
 def aligned_mismatching_lines(recognitions: DataFrame) -> DataFrame:
-    """Scored lines with at least one edit, aligned: the only lines that carry mismatches."""
-    scored = (scored_recognitions(recognitions)
-              .filter(F.col("ground_truth") != F.col("prediction"))
-              .select("model", "dataset", "sample_id", "ground_truth", "prediction"))
-    return add_alignment(scored)
+    """Scored lines with at least one edit, aligned."""
+    return add_alignment(unequal_lines(recognitions))
 
 
 def error_events(recognitions: DataFrame) -> DataFrame:

@@ -9,11 +9,17 @@ A block is a run of unequal pairs in a line's character alignment.  Two older me
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from scriptorium.functions.text import error_label, safe_ratio
-from scriptorium.operators.alignment import EVENT_KEYS, line_mismatches, mismatches
+from scriptorium.functions.align import mismatch_arrays
+from scriptorium.functions.text import error_kind, error_label, safe_ratio
+from scriptorium.operators.alignment import EVENT_KEYS, line_mismatches, mismatches, unequal_lines
 from scriptorium.operators.recognitions import scored_recognitions
 from scriptorium.session import stored
 
@@ -78,16 +84,44 @@ def error_by_length(recognitions: DataFrame, bins: int = 10) -> DataFrame:
                     F.coalesce("n_lines", F.lit(0)).alias("n_lines")))
 
 
+def _zipped_blocks(rows: np.ndarray, positions: np.ndarray, truth: np.ndarray, read: np.ndarray) -> tuple[pa.Array, pa.Array]:
+    """Pair the characters of every block of mismatches: the mismatches that hold each pair's two sides, null for none.
+
+    ``truth`` and ``read`` say which mismatches have a truth character and a predicted one.
+    """
+    starts = np.ones(len(rows), dtype=bool)
+    starts[1:] = (np.diff(rows) != 0) | (np.diff(positions) != 1)
+    block = np.cumsum(starts) - 1
+    gone, new = np.flatnonzero(truth), np.flatnonzero(read)
+    n_gone, n_new = (np.bincount(block[side], minlength=int(starts.sum())) for side in (gone, new))
+    within = block[gone]
+    place = np.arange(len(gone)) - (np.cumsum(n_gone) - n_gone)[within]
+    paired = place < n_new[within]
+    partner = new[(np.cumsum(n_new) - n_new)[within[paired]] + place[paired]]
+    deleted, inserted = gone[n_new[within] == 0], new[n_gone[block[new]] == 0]
+    return (pa.concat_arrays([pa.array(np.concatenate([gone[paired], deleted]), pa.int64()), pa.nulls(len(inserted), pa.int64())]),
+            pa.concat_arrays([pa.array(partner, pa.int64()), pa.nulls(len(deleted), pa.int64()), pa.array(inserted, pa.int64())]))
+
+
+def _legacy_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        rows, positions, chars = mismatch_arrays(batch.column("ground_truth").to_pylist(), batch.column("prediction").to_pylist())
+        truth, read = chars.field("gt_char"), chars.field("pred_char")
+        left, right = _zipped_blocks(rows, positions, *(side.is_valid().to_numpy(zero_copy_only=False) for side in (truth, read)))
+        line = pa.array(rows, pa.int64()).take(pc.coalesce(left, right))
+        yield pa.RecordBatch.from_arrays([batch.column("model").take(line), truth.take(left), read.take(right)],
+                                         names=["model", "gt_char", "pred_char"])
+
+
 def legacy_errors(recognitions: DataFrame) -> DataFrame:
-    """One row per error of the legacy evaluator: (model, gt_char, pred_char, kind, label)."""
-    gone, new = F.size("pred_chars") == 0, F.size("gt_chars") == 0
-    kind = F.when(gone, F.lit("delete")).when(new, F.lit("insert")).otherwise(F.lit("replace"))
-    kept = F.when(gone | new, F.greatest(F.size("gt_chars"), F.size("pred_chars"))).otherwise(
-        F.least(F.size("gt_chars"), F.size("pred_chars")))
-    pairs = F.slice(F.arrays_zip("gt_chars", "pred_chars"), F.lit(1), kept)
-    return (mismatch_blocks(recognitions).select("model", kind.alias("kind"), F.explode(pairs).alias("e"))
-            .select("model", F.col("e.gt_chars").alias("gt_char"), F.col("e.pred_chars").alias("pred_char"), "kind",
-                    error_label("e.gt_chars", "e.pred_chars").alias("label")))
+    """One row per error of the legacy evaluator: (model, gt_char, pred_char, kind, label).
+
+    A line's blocks are paired where the line is aligned, so no mismatch crosses the network.
+    """
+    return (unequal_lines(recognitions).select("model", "ground_truth", "prediction")
+            .mapInArrow(_legacy_batches, "model string, gt_char string, pred_char string")
+            .select("model", "gt_char", "pred_char", error_kind("gt_char", "pred_char").alias("kind"),
+                    error_label("gt_char", "pred_char").alias("label")))
 
 
 def legacy_confusions(recognitions: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from random import Random
 
 from pyspark.sql import functions as F
@@ -56,3 +57,17 @@ def test_folded_blocks_equal_grouped_ones_in_one_pass(spark):
     longer = F.greatest(F.size("gt_chars"), F.size("pred_chars"))
     grouped = {r.sample_id: r.errors for r in blocks.mismatch_blocks(rows).groupBy("sample_id").agg(F.sum(longer).alias("errors")).collect()}
     assert {r.sample_id: r.block_errors for r in rates.collect()} == {i: grouped.get(i, 0) for i in range(200)}
+
+
+def test_legacy_errors_zip_every_block_where_its_line_is_aligned(spark):
+    random = Random(6)
+    texts = ["".join(random.choices("ab c", k=random.randrange(30))) for _ in range(400)]
+    rows = spark.createDataFrame([("m" if i % 3 else "n", "d", i, texts[i], texts[i + 200], None, T0) for i in range(200)], SCHEMA)
+    errors = blocks.legacy_errors(rows)
+    assert errors._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    expected = Counter()
+    for block in blocks.mismatch_blocks(rows).collect():
+        truth, read = block.gt_chars, block.pred_chars
+        pairs = zip(truth, read) if truth and read else [(char, None) for char in truth] + [(None, char) for char in read]
+        expected.update((block.model, *pair) for pair in pairs)
+    assert Counter((r.model, r.gt_char, r.pred_char) for r in errors.collect()) == expected
