@@ -124,7 +124,7 @@ def _trace_near_diagonal(g: np.ndarray, p: np.ndarray) -> tuple[np.ndarray, np.n
     Cells outside count as too large, never as too small, so a path with no more edits than the band's width is the one
     that the whole table gives.  Otherwise the band is widened.
     """
-    truth, prediction, band = g.tolist(), p.tolist(), LINE_LENGTH // 8
+    truth, prediction, band = g.tolist(), p.tolist(), LINE_LENGTH // 2
     peq: dict[int, int] = {}
     for i, c in enumerate(truth):
         peq[c] = peq.get(c, 0) | (1 << i)
