@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from scriptorium.functions.text import code_points, edit_distance, safe_ratio, with_word_edits, words
+from scriptorium.functions.text import code_points, edit_distance, safe_ratio, with_word_edits
 from scriptorium.operators.recognitions import current_recognitions, scored_recognitions
 
 SPLITS = ("train", "validation", "test")
@@ -70,9 +70,9 @@ def caseless_accuracy(recognitions: DataFrame, by: str | Sequence[str] = "model"
 def word_accuracy(recognitions: DataFrame, by: str | Sequence[str] = "model") -> DataFrame:
     """Corpus word error rate and word accuracy per group."""
     keys = _by(by)
-    return (with_word_edits(scored_recognitions(recognitions), "ground_truth", "prediction", "_word_edits")
+    return (with_word_edits(scored_recognitions(recognitions), "ground_truth", "prediction", "_word_edits", "_words")
             .groupBy(*keys)
-            .agg(F.sum(F.size(words("ground_truth")).cast("long")).alias("words"),
+            .agg(F.sum(F.col("_words").cast("long")).alias("words"),
                  F.sum(F.col("_word_edits").cast("long")).alias("word_edits"))
             .withColumn("wer", safe_ratio("word_edits", "words"))
             .withColumn("word_accuracy", 1 - F.col("wer"))
@@ -85,8 +85,8 @@ def _rate_sums(scored: DataFrame, keys: list[str], with_words: bool) -> DataFram
             F.sum(code_points("ground_truth").cast("long")).alias("chars"),
             F.sum(F.col("_edits").cast("long")).alias("edits")]
     if with_words:
-        scored = with_word_edits(scored, "ground_truth", "prediction", "_word_edits")
-        aggs += [F.sum(F.size(words("ground_truth")).cast("long")).alias("words"),
+        scored = with_word_edits(scored, "ground_truth", "prediction", "_word_edits", "_words")
+        aggs += [F.sum(F.col("_words").cast("long")).alias("words"),
                  F.sum(F.col("_word_edits").cast("long")).alias("word_edits")]
     out = scored.groupBy(*keys).agg(*aggs).withColumn("cer", safe_ratio("edits", "chars"))
     if with_words:

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from scriptorium.functions.text import code_points, edit_distance, safe_ratio, with_word_edits, words
+from scriptorium.functions.text import code_points, edit_distance, safe_ratio, with_word_edits
 from scriptorium.operators.recognitions import KEY
 
 # Recognition rows later than this behind the latest predicted_at seen may be dropped.
@@ -48,7 +48,7 @@ def scored_arrivals(rows: DataFrame) -> DataFrame:
     """Arriving rows with their score: one line or one failure, characters, edits, words."""
     ok = F.col("prediction").isNotNull()
     scored = with_word_edits(rows.withColumn("_prediction", F.coalesce("prediction", F.lit(""))),
-                             "ground_truth", "_prediction", "_word_edits")
+                             "ground_truth", "_prediction", "_word_edits", "_words")
     zero = F.lit(0).cast("long")
     return scored.select(
         *KEY, "ground_truth", "prediction", "error", "predicted_at",
@@ -56,7 +56,7 @@ def scored_arrivals(rows: DataFrame) -> DataFrame:
         F.when(ok, 0).otherwise(1).cast("long").alias("n_failed"),
         F.when(ok, code_points("ground_truth")).otherwise(zero).cast("long").alias("chars"),
         F.when(ok, edit_distance("ground_truth", "prediction")).otherwise(zero).cast("long").alias("edits"),
-        F.when(ok, F.size(words("ground_truth"))).otherwise(zero).cast("long").alias("words"),
+        F.when(ok, F.col("_words")).otherwise(zero).cast("long").alias("words"),
         F.when(ok, F.col("_word_edits")).otherwise(zero).cast("long").alias("word_edits"))
 
 

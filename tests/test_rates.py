@@ -78,6 +78,17 @@ def test_word_edit_distance_matches_brute_force(spark):
     assert got == [levenshtein(g.split(), p.split()) for g, p in pairs]
 
 
+def test_word_edit_distance_with_many_distinct_words(spark):
+    pairs = [(" ".join(f"w{i}" for i in range(n)), " ".join(f"w{i}" for i in range(5, n + 5) if i % 7)) for n in (126, 200, 250, 251, 300)]
+    rows = with_word_edits(spark.createDataFrame(pairs, "g string, p string"), "g", "p", "d", "n").collect()
+    assert [(r.d, r.n) for r in rows] == [(levenshtein(g.split(), p.split()), len(g.split())) for g, p in pairs]
+
+
+def test_rates_split_every_text_into_words_once(spark):
+    plan = rates.model_dataset_matrix(spark.createDataFrame(rows(), SCHEMA))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_extract_all") == 2
+
+
 def test_edit_distance_of_long_and_unusual_pairs(spark):
     page = "".join(chr(97 + i * i % 23) for i in range(700))
     pairs = [(page, page[:90] + "x" + page[99:650]), (page, page[::-1]), (page, ""), (None, "a"), ("a", None), ("", ""),
