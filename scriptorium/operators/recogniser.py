@@ -81,8 +81,8 @@ def _sums(chars: list[str], widths: np.ndarray, margin: float, glyphs: Glyphs |
                 if found is None:  # the image is too narrow for its text
                     continue
                 columns, under = np.array(found[0]), boxes[found[1], found[0]].reshape(len(text), -1)
-                for place, box in zip(text, under):
-                    total[place, :_CELLS] += box
+                chosen, numbers = np.unique(text, return_inverse=True)
+                total[chosen, :_CELLS] += (np.arange(len(chosen))[:, None] == numbers).astype(np.float32) @ under
                 np.add.at(total, (text, _CELLS), 1)
                 np.add.at(total, (text[:-1], _CELLS + 1 + np.minimum(np.diff(columns), 2 * COLUMNS - 1)), 1)
         places, sums = np.nonzero(total)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -87,6 +88,19 @@ def test_lines_together_give_what_each_gives_alone(trained):
         assert glyphs.align_lines(cells, places, model, slack) == [glyphs.align(*line, model, slack) for line in zip(cells, places)]
 
 
+def test_alignment_leaves_out_columns_closed_to_a_character(trained):
+    """Most columns of a line leave no room for the characters before or after, so no table of all columns is held."""
+    model, rng = recogniser.load_model(trained[1]), random.Random(9)
+    texts = ["".join(rng.choices(LETTERS, k=250)) for _ in range(8)]
+    cells = [glyphs.boxes(written(text, rng) < 128, glyphs.SHIFTS) for text in texts]
+    places = [[model.chars.index(c) for c in text] for text in texts]
+    tracemalloc.start()
+    found = glyphs.align_lines(cells, places, model, 1)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert all(found) and peak < 4 * sum(len(text) * boxes.shape[1] for text, boxes in zip(texts, cells)) / 2
+
+
 def test_reads_lines_that_it_has_not_seen(lines, trained):
     glyphs = recogniser.load_model(trained[1])
     unseen = recogniser.readable_lines(lines.filter("test")).select("sample_id", "text", "im")
