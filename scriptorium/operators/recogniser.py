@@ -99,8 +99,8 @@ def learn_glyphs(lines: DataFrame, rounds: int = 2) -> list[Glyphs]:
     length = F.length("text")
     lines = (lines.filter((length > 0) & F.col("width").between(NARROWEST * length, COLUMNS * (length + KNOWN_ENDS)))
              .select("text", "im", "width"))
-    # every round reads all lines, so their images are checked and dealt out once
-    lines = stored(lines.repartition(cpu_partitions(lines), "text"), "readable_lines")
+    # every round reads all lines, so their images are checked and dealt out once, evenly even if many have the same text
+    lines = stored(lines.repartition(cpu_partitions(lines)), "readable_lines")
     counted = lines.select(characters("text").alias("chars"), F.col("width").cast("double").alias("label"))
     if counted.isEmpty():
         return []

@@ -109,6 +109,20 @@ def test_reads_lines_that_it_has_not_seen(lines, trained):
     assert recogniser.predictor(glyphs)()([np.ones((14, 40), np.float32)]) == [""]
 
 
+def test_lines_with_the_same_text_are_dealt_out_evenly(spark, monkeypatch):
+    dealt = []
+
+    def kept(df, name):
+        dealt.append([row.n for row in df.groupBy(F.spark_partition_id()).agg(F.count(F.lit(1)).alias("n")).collect()])
+        return df
+
+    monkeypatch.setattr(recogniser, "stored", kept)
+    image = encode_pgm(written("abc", random.Random(1)))
+    lines = spark.createDataFrame([("abc", image, 21)] * 400, "text string, im binary, width int").coalesce(1)
+    recogniser.learn_glyphs(lines, rounds=1)
+    assert sum(dealt[0]) == 400 and max(dealt[0]) <= 400 / len(dealt[0]) * 1.5 and len(dealt[0]) > 1
+
+
 def test_all_rounds_read_their_lines_once(spark, lines):
     seen = spark.sparkContext.accumulator(0)
 
