write_line_dataset: deal every shard to a task of its own

Symptom: writing line datasets sorted all line images twice and spilled them to disk once a task's share no longer fitted in memory.
Evidence: on 2.2 million lines (local[6], 3 GB heap) the join with the dataset metadata and the sort before writing spilled 4,530 and 4,463 MB from memory, 715 MB on disk; the images were shuffled twice, the second time with their dataset's metadata on every row.
Fix: number the shards and send each to its own partition, so nothing needs sorting; join the metadata there, one row per shard.
Effect: at 1 GB of input CPU 370 -> 213 s, shuffle 2.09 -> 0.98 GB, spill 0.15 -> 0.00 GB, read 0.92 -> 0.92 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 881 -> 168 MB; at 6 GB of input CPU 1262 -> 875 s, shuffle 15.15 -> 7.09 GB, spill 1.66 -> 0.00 GB, read 6.02 -> 6.02 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 1015 -> 168 MB; with hot keys, at 1 GB of input CPU 250 -> 214 s, shuffle 2.09 -> 0.98 GB, spill 0.15 -> 0.00 GB, read 0.92 -> 0.92 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 881 -> 168 MB.

@@ -18,6 +18,7 @@ import json
 import time
 import uuid
 from collections.abc import Iterable, Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -105,22 +106,37 @@ def write_shards(rows: DataFrame, metadata: DataFrame, folder: str, shard_bytes:
     ``folder/<dataset>/``, replacing what the folder held for readers.
 
     ``metadata`` is a stored table of (dataset, meta), one JSON object each.  Each dataset is
-    dealt over as many shards of about ``shard_bytes`` as it needs, each written by one task, and
-    a task has one file open at a time.  Returns the manifest: one row per shard with its counts.
+    dealt over as many shards of about ``shard_bytes`` as it needs, each written by one task as
+    its rows arrive.  Returns the manifest: one row per shard with its counts.
     """
     folder = folder.rstrip("/")
     run = f"run{time.time_ns():020d}"
-    size = F.sum(F.octet_length("text").cast("long") + F.octet_length("im"))
-    counts = rows.groupBy("dataset").agg(F.greatest(F.ceil(size / shard_bytes), F.lit(1)).alias("_shards")).collect()  # one row per dataset
-    shards = rows.sparkSession.createDataFrame(counts, "dataset string, _shards long")
-    dealt = (rows.select("dataset", "sample_id", "text", "im", *MASKS).join(metadata.join(shards, "dataset"), "dataset")
-             .repartition(max(sum(row["_shards"] for row in counts), 1), "dataset", F.pmod(F.xxhash64("sample_id"), F.col("_shards"))).drop("_shards")
-             .sortWithinPartitions("dataset"))
     manifest = f"{folder}/_manifests/run={run}"
-    dealt.mapInArrow(_write_shards(folder, run), WRITTEN).write.parquet(manifest)
+    deal_shards(rows, metadata, shard_bytes).mapInArrow(_write_shards(folder, run), WRITTEN).write.parquet(manifest)
     return rows.sparkSession.read.schema(WRITTEN).parquet(manifest)
 
 
+def deal_shards(rows: DataFrame, metadata: DataFrame, shard_bytes: int) -> DataFrame:
+    """``rows`` with their dataset's ``meta``, every partition being one shard of one dataset.
+
+    As no partition mixes datasets, images need no sorting.  The metadata, which can be as large
+    as a line image, is sent once per shard and joined there, not carried through the shuffle by every row.
+    """
+    size = F.sum(F.octet_length("text").cast("long") + F.octet_length("im"))
+    counts = rows.groupBy("dataset").agg(F.greatest(F.ceil(size / shard_bytes), F.lit(1)).alias("n")).collect()  # one row per dataset
+    stops = list(accumulate(row["n"] for row in counts))
+    total = max(stops, default=1)
+    shards = F.broadcast(rows.sparkSession.createDataFrame(
+        [(row["dataset"], stop - row["n"], row["n"]) for row, stop in zip(counts, stops)], "dataset string, _first int, _shards int"))
+    number = (F.col("_first") + F.pmod(F.xxhash64("sample_id"), F.col("_shards"))).cast("int")
+    lines = (rows.select("dataset", "sample_id", "text", "im", *MASKS).join(shards, "dataset")
+             .withColumn("_shard", number).drop("_first", "_shards").repartitionById(total, "_shard"))
+    about = (metadata.join(shards, "dataset")
+             .select(F.explode(F.sequence("_first", F.col("_first") + F.col("_shards") - 1)).alias("_shard"), "meta")
+             .repartitionById(total, "_shard"))
+    return lines.join(about.hint("shuffle_hash"), "_shard").drop("_shard")
+
+
 def list_shards(spark: SparkSession, folder: str) -> DataFrame:
     """(dataset, path) of the shards in the newest manifest, or of all .arrow files if there is none."""
     folder = folder.rstrip("/")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from scriptorium.functions.images import decode_image, encode_pgm, to_grey
 from scriptorium.operators.datasets import padded_batches
-from scriptorium.sources.datasets import LINES_ARROW, MASKS, read_shards, shard_parts, write_shards
+from scriptorium.sources.datasets import LINES_ARROW, MASKS, deal_shards, read_shards, shard_parts, write_shards
 
 
 def test_one_file_is_read_in_parts_with_the_same_positions(spark, scratch):
@@ -35,6 +35,20 @@ def test_shards_follow_the_size_of_a_dataset(spark, scratch):
     assert read_shards(spark, scratch).count() == 400
 
 
+def test_a_task_writes_one_shard_without_sorting_images(spark, scratch):
+    rows = spark.range(600).select(
+        F.when(F.col("id") % 21 < 20, F.concat(F.lit("d"), F.col("id") % 21)).alias("dataset"),
+        F.when(F.col("id") % 5 > 0, F.col("id") % 100).alias("sample_id"), F.col("id").cast("string").alias("text"),
+        F.repeat(F.lit("x"), 100).cast("binary").alias("im"), *(F.lit(True).alias(m) for m in MASKS))
+    metadata = rows.groupBy("dataset").agg(F.lit("{}").alias("meta"))
+    assert "Sort" not in deal_shards(rows, metadata, 2000)._jdf.queryExecution().executedPlan().toString()
+    shards = [row.shard for row in write_shards(rows, metadata, scratch, shard_bytes=2000).collect()]
+    assert len(shards) > 20 and len({shard.split("/")[1] for shard in shards}) == len(shards)
+    # rows without a dataset have no place; those without an id or with a repeated one stay
+    written = {(row.dataset, row.sample_id, row.lines.text) for row in read_shards(spark, scratch).collect()}
+    assert written == {(row.dataset, row.sample_id, row.text) for row in rows.collect() if row.dataset}
+
+
 def test_padded_batches_hold_every_image_once_per_split(spark):
     rng = np.random.default_rng(1)
     images = {number: encode_pgm(rng.integers(0, 255, (rng.integers(3, 6), rng.integers(2, 9)), dtype=np.uint8)) for number in range(21)}
