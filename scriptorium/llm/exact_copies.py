@@ -1,8 +1,8 @@
 """Exact copies among documents, found batch by batch against immutable snapshots.
 
-A snapshot holds the texts of one batch, once each, in buckets by digest, and per bucket a static
-filter of the digests.  A new batch first groups its own copies.  Each new digest is screened by the
-filters; only the few that pass are joined with the snapshot's buckets, where the texts themselves are compared.
+A snapshot holds the texts of one batch with their digests, stored without a shuffle, and per bucket of
+digests a static filter.  A new batch first groups its own copies.  Each new digest is screened by the
+filters; for the few that pass, one text of the batch and one of the snapshot are fetched and compared themselves.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ FILTER_SCHEMA = "bucket int, seed int, segment int, span long, cells binary"
 
 @dataclass(frozen=True)
 class Snapshot:
-    """Stored tables of one batch: ``texts`` (digest, bucket, text) and ``filters`` (per bucket)."""
+    """Stored tables of one batch: ``texts`` (row, digest, bucket, text) and ``filters`` (per bucket)."""
 
     texts: DataFrame
     filters: DataFrame
@@ -51,21 +51,21 @@ def _filter(bucket: pa.Table) -> pa.Table:
 
 def _screen(incoming: pa.Table, filters: pa.Table) -> pa.Table:
     if not len(incoming) or not len(filters):
-        return incoming.select(["digest"]).slice(0, 0)
+        return incoming.select(["digest", "row_key"]).slice(0, 0)
     made = filters.to_pylist()[0]
     passed = may_contain(_digest_keys(incoming["digest"]), made["seed"], made["segment"], made["span"],
                          np.frombuffer(made["cells"], dtype=np.uint16))
-    return incoming.select(["digest"]).filter(pa.array(passed))
+    return incoming.select(["digest", "row_key"]).filter(pa.array(passed))
 
 
 def take_snapshot(docs: DataFrame, text_column: str = "text") -> Snapshot:
-    """Store the distinct normalised texts of ``docs`` and the filters of their digests."""
+    """Store the normalised texts of ``docs`` and the filters of their digests."""
     spark = docs.sparkSession
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    text = docs.select(normalised(F.col(text_column)).alias("text"))
-    texts = stored(spark, text.groupBy(F.sha2("text", 256).alias("digest")).agg(F.min("text").alias("text"))
-                   .withColumn("bucket", _bucket(F.col("digest"), buckets)), "snapshot_texts")
-    filters = stored(spark, texts.select("bucket", "digest").groupBy("bucket").applyInArrow(_filter, FILTER_SCHEMA),
+    text = docs.select(F.monotonically_increasing_id().alias("row"), normalised(F.col(text_column)).alias("text"))
+    texts = stored(spark, text.withColumn("digest", F.sha2("text", 256)).withColumn("bucket", _bucket(F.col("digest"), buckets)),
+                   "snapshot_texts")
+    filters = stored(spark, texts.select("bucket", "digest").distinct().groupBy("bucket").applyInArrow(_filter, FILTER_SCHEMA),
                      "snapshot_filters")
     return Snapshot(texts, filters)
 
@@ -77,13 +77,16 @@ def known_digests(docs: DataFrame, groups: DataFrame, snapshot: Snapshot, id_col
     Column ``same_bytes`` tells whether the texts are equal, as they are unless SHA-256 collides.
     """
     buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    passed = (groups.select("digest", _bucket(F.col("digest"), buckets).alias("bucket")).groupBy("bucket")
-              .cogroup(snapshot.filters.groupBy("bucket")).applyInArrow(_screen, "digest string"))
-    positives = groups.join(passed, "digest").select("digest", "row_key")
-    texts = docs.select(row_key(id_column, text_column).alias("row_key"), F.col(text_column).alias("new_text"))
-    held = texts.join(positives, "row_key").dropDuplicates(["digest"])
-    return (held.join(snapshot.texts.select("digest", "text"), "digest")
-            .select("digest", (normalised(F.col("new_text")) == F.col("text")).alias("same_bytes")))
+    passed = (groups.select("digest", "row_key", _bucket(F.col("digest"), buckets).alias("bucket")).groupBy("bucket")
+              .cogroup(snapshot.filters.groupBy("bucket")).applyInArrow(_screen, "digest string, row_key long"))
+    known = passed.join(snapshot.texts.groupBy("digest").agg(F.min("row").alias("row")), "digest")
+    wanted = known.select("digest", F.explode(F.create_map(F.lit(True), "row_key", F.lit(False), "row")).alias("new", "key"))
+    texts = docs.select(F.lit(True).alias("new"), row_key(id_column, text_column).alias("key"), F.col(text_column).alias("text")).union(
+        snapshot.texts.select(F.lit(False), "row", "text"))
+    # hashing the few wanted keys lets the texts stream past unsorted
+    pairs = (texts.join(wanted.hint("shuffle_hash"), ["new", "key"]).groupBy("digest")
+             .agg(F.min(F.when(F.col("new"), F.col("text"))).alias("new_text"), F.min(F.when(~F.col("new"), F.col("text"))).alias("text")))
+    return pairs.select("digest", (normalised(F.col("new_text")) == F.col("text")).alias("same_bytes"))
 
 
 def exact_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

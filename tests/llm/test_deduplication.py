@@ -85,6 +85,21 @@ def test_copies_in_the_snapshot_are_found_by_its_filters(spark, monkeypatch):
     assert max(sizes) < 20 and sum(r.kept for r in exact_copies(docs).collect()) == 2
 
 
+def test_texts_are_shuffled_once_and_not_sorted(spark, monkeypatch):
+    plans = {}
+
+    def keep_plan(session, df, name):
+        plans[name] = df._jdf.queryExecution().executedPlan().toString()
+        return stored(session, df, name)
+
+    monkeypatch.setattr(copies, "stored", keep_plan)
+    rows = [(i, text) for i, text in enumerate(["a b", "ab", "ab", None, "", "alone"] * 9)] + [(None, "ab"), (None, None), (3, None), (3, None)]
+    found = exact_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert "Exchange" not in plans["snapshot_texts"] and "ShuffledHashJoin [new" in plans["known_digests"]
+    assert Counter(r.group_size for r in found) == {28: 28, 21: 21, 9: 9}
+    assert {(r.group_size, r.keep_id) for r in found} == {(28, 0), (21, 3), (9, 5)}
+
+
 @pytest.mark.parametrize("words_each, percent", [(4, 85), (5, 80), (2, 50)])
 def test_similar_documents_equal_brute_force(docs, words_each, percent):
     rows, sets = documents(), []
