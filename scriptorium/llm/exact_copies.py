@@ -33,13 +33,18 @@ def normalised(text: Column) -> Column:
     return F.regexp_replace(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+", "")
 
 
+def _digest(text: Column) -> Column:
+    """SHA-256 as bytes, half as long as its hexadecimal form."""
+    return F.unhex(F.sha2(text, 256))
+
+
 def _bucket(digest: Column, buckets: int) -> Column:
     return F.pmod(F.xxhash64(digest), F.lit(buckets)).cast("int")
 
 
 def _digest_keys(digests: pa.ChunkedArray) -> np.ndarray:
-    """The first 64 bits of hexadecimal digests."""
-    return np.array([int(digest[:16], 16) for digest in digests.to_pylist()], dtype=np.uint64)
+    """The first 64 bits of digests."""
+    return np.array([int.from_bytes(digest[:8]) for digest in digests.to_pylist()], dtype=np.uint64)
 
 
 def _filter(bucket: pa.Table) -> pa.Table:
@@ -63,7 +68,7 @@ def take_snapshot(docs: DataFrame, text_column: str = "text") -> Snapshot:
     spark = docs.sparkSession
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     text = docs.select(F.monotonically_increasing_id().alias("row"), normalised(F.col(text_column)).alias("text"))
-    texts = stored(spark, text.withColumn("digest", F.sha2("text", 256)).withColumn("bucket", _bucket(F.col("digest"), buckets)),
+    texts = stored(spark, text.withColumn("digest", _digest(F.col("text"))).withColumn("bucket", _bucket(F.col("digest"), buckets)),
                    "snapshot_texts")
     filters = stored(spark, texts.select("bucket", "digest").distinct().groupBy("bucket").applyInArrow(_filter, FILTER_SCHEMA),
                      "snapshot_filters")
@@ -78,7 +83,7 @@ def known_digests(docs: DataFrame, groups: DataFrame, snapshot: Snapshot, id_col
     """
     buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     passed = (groups.select("digest", "row_key", _bucket(F.col("digest"), buckets).alias("bucket")).groupBy("bucket")
-              .cogroup(snapshot.filters.groupBy("bucket")).applyInArrow(_screen, "digest string, row_key long"))
+              .cogroup(snapshot.filters.groupBy("bucket")).applyInArrow(_screen, "digest binary, row_key long"))
     known = passed.join(snapshot.texts.groupBy("digest").agg(F.min("row").alias("row")), "digest")
     wanted = known.select("digest", F.explode(F.create_map(F.lit(True), "row_key", F.lit(False), "row")).alias("new", "key"))
     texts = docs.select(F.lit(True).alias("new"), row_key(id_column, text_column).alias("key"), F.col(text_column).alias("text")).union(
@@ -106,7 +111,7 @@ def exact_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     text = F.col(f"`{text_column}`")
     rows = stored(spark, docs.select(
         F.col(f"`{id_column}`").alias("doc_id"), row_key(id_column, text_column).alias("row_key"), new.alias("new"),
-        F.length(F.coalesce(text, F.lit(""))).alias("n_chars"), F.sha2(normalised(text), 256).alias("text_sha256")),
+        F.length(F.coalesce(text, F.lit(""))).alias("n_chars"), _digest(normalised(text)).alias("text_sha256")),
         "document_digests")
     snapshot = take_snapshot(docs.filter(~new), text_column)
     incoming = (rows.filter("new").groupBy(F.col("text_sha256").alias("digest")).agg(F.min("row_key").alias("row_key")))
@@ -122,4 +127,4 @@ def exact_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str =
         "best": F.when(F.col("linked"), F.least("best_new", "best_old")).when(F.col("new"), F.col("best_new")).otherwise(F.col("best_old")),
         "group_size": F.when(F.col("linked"), F.col("size_new") + F.col("size_old")).when(F.col("new"), F.col("size_new")).otherwise(F.col("size_old"))})
     return chosen.select("doc_id", "row_key", F.col("best.doc_id").alias("keep_id"), F.col("best.row_key").alias("keep_key"),
-                         "group_size", (F.col("row_key") == F.col("best.row_key")).alias("kept"), "text_sha256")
+                         "group_size", (F.col("row_key") == F.col("best.row_key")).alias("kept"), F.lower(F.hex("text_sha256")).alias("text_sha256"))

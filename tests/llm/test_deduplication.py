@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 from collections import Counter, defaultdict
+from hashlib import sha256
 
 import numpy as np
 import pytest
@@ -100,6 +101,20 @@ def test_texts_are_shuffled_once_and_not_sorted(spark, monkeypatch):
     assert {(r.group_size, r.keep_id) for r in found} == {(28, 0), (21, 3), (9, 5)}
 
 
+def test_digests_travel_as_bytes_and_are_returned_in_hexadecimal(docs, monkeypatch):
+    types = {}
+
+    def keep_types(session, df, name):
+        types[name] = dict(df.dtypes)
+        return stored(session, df, name)
+
+    monkeypatch.setattr(copies, "stored", keep_types)
+    found = exact_copies(docs).collect()
+    assert types["document_digests"]["text_sha256"] == types["snapshot_texts"]["digest"] == "binary"
+    expected = [(i, sha256("".join(WORD.findall(text or "")).encode()).hexdigest()) for i, text, _ in documents()]
+    assert in_order((r.doc_id, r.text_sha256) for r in found) == in_order(expected)
+
+
 @pytest.mark.parametrize("words_each, percent", [(4, 85), (5, 80), (2, 50)])
 def test_similar_documents_equal_brute_force(docs, words_each, percent):
     rows, sets = documents(), []
